@@ -1,0 +1,99 @@
+"""Folders on any file system that Hadoop knows, and the shared scratch space.
+
+Nothing here overwrites or deletes existing data. New content is written to a hidden draft and renamed into place,
+so readers see all of it or none. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A path, with the few file operations that Spark's readers and writers do not offer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.path}/{name}")
+
+    def __repr__(self) -> str:
+        return f"Folder({self.path!r})"
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._files.exists(self._location)
+
+    def create(self) -> Self:
+        """Make the folder unless something is already there."""
+        if not self.exists():
+            self._files.mkdirs(self._location)
+        return self
+
+    def names(self) -> list[str]:
+        """The visible entries, sorted; none if the folder does not exist."""
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+
+    def n_bytes(self) -> int:
+        """The size of everything at this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file in the folder."""
+        with closing(self._files.open((self / name)._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a small new UTF-8 file into the folder."""
+        with self.publishing(name) as draft, closing(self._files.create(draft._location, False)) as stream:
+            stream.write(text.encode())
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[Self]:
+        """Yield a draft path, which becomes the entry ``name`` if the block succeeds and is discarded if not."""
+        draft_name = f"_draft-{uuid.uuid4().hex}"
+        draft, final = self / draft_name, self / name
+        try:
+            yield draft
+            renamed = not final.exists() and self._files.rename(draft._location, final._location)
+            # If another writer got there in between, Hadoop has moved the draft inside its folder, where it is hidden.
+            if not renamed or (final / draft_name).exists():
+                raise FileExistsError(f"Could not publish {final.path}; has another job written it?")
+        finally:
+            self._files.delete(draft._location, True)
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder under ``spark.checkpoint.dir``, which all executors can reach. It goes when the application ends."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
+        root = tempfile.gettempdir()
+    folder = (Folder(spark, root) / f"textscore-{uuid.uuid4().hex}").create()
+    folder._files.deleteOnExit(folder._location)
+    return folder
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write rows to the scratch space and read them from there.
+
+    Later passes then skip the work that made the rows, prune columns, and survive the loss of any executor.
+    """
+    path = (scratch_folder(df.sparkSession) / "rows").path
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def output_folder(spark: SparkSession, path: str | None) -> Folder:
+    """The folder at ``path``, or new scratch space for output that the caller does not want to keep."""
+    return scratch_folder(spark) if path is None else Folder(spark, path)
