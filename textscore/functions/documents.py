@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from textscore.functions.json_values import (
     bind,
+    is_string_member,
     json_object,
     json_string,
-    number_value,
     object_members,
-    parse_object,
-    string_value,
+    parse_object_with_number,
 )
 
 _SCORE_MEMBERS = ["sentiment", "score"]
@@ -19,16 +18,13 @@ _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 def read_processed(document: Column) -> Column:
     """A struct of the top-level ``sentiment`` (if a string) and ``score`` (if a number); null for a non-object."""
-    return bind(
-        parse_object(document, "sentiment variant, score variant"),
-        lambda parsed: F.when(
-            parsed.isNotNull(),
-            F.struct(
-                string_value(parsed["sentiment"]).alias("sentiment"),
-                number_value(parsed["score"]).alias("score"),
-            ),
-        ),
-    )
+
+    def without_other_types(parsed: Column) -> Column:
+        sentiment = parsed["sentiment"]
+        return parsed.withField("sentiment", F.when(is_string_member(document, "sentiment", sentiment), sentiment))
+
+    parsed = parse_object_with_number(document, "sentiment string", "score double", tolerant=True)
+    return bind(parsed, without_other_types)
 
 
 def patch_processed(document: Column, sentiment: Column, score: Column) -> Column:

@@ -24,12 +24,30 @@ def utf8_text(payload: Column) -> Column:
 
 
 def parse_object(document: Column, members: str) -> Column:
-    """A struct of the declared ``members``, or null unless the text is exactly one JSON object.
+    """A struct of the declared ``members``; null unless the text is exactly one JSON object that fits their types.
 
-    Declare a member as ``string`` to get any value as text, or as ``variant`` to learn its JSON type.
-    Of repeated members the last counts.
+    A ``string`` member takes any value, as its JSON text. Absent and null members are null, and of repeated members
+    the last counts.
     """
-    return _parse_one(document, f"struct<{members}, {_END} string>")
+    return _parse_one(document, f"struct<{_END} string, {members}>")
+
+
+def parse_object_with_number(document: Column, members: str, number: str, tolerant: bool) -> Column:
+    """``parse_object`` with a further member ``number``, declared as ``"<name> bigint"`` or ``"<name> double"``.
+
+    If that member has another type, it is null when ``tolerant``; otherwise the whole result is.
+    """
+    name, data_type = number.split()
+    member = _variant_member(document, name)
+    json_types = ["BIGINT"] if data_type == "bigint" else ["BIGINT", "DECIMAL", "DOUBLE"]
+    value = F.when(_type_name(member).isin(json_types), member.try_cast(data_type))
+
+    def converted(parsed: Column) -> Column:
+        is_usable = F.lit(True) if tolerant else parsed[name].isNull() | value.isNotNull()
+        return F.when(is_usable, parsed.withField(name, value))
+
+    second_try = bind(parse_object(document, f"{members}, {name} string"), converted)
+    return F.coalesce(parse_object(document, f"{members}, {number}"), second_try)
 
 
 def object_members(document: Column) -> Column:
@@ -49,28 +67,25 @@ def _parse_one(document: Column, object_type: str) -> Column:
     return bind(F.from_json(framed, f"items array<{object_type}>, damage string", _STRICT), only_item)
 
 
-def json_type(member: Column) -> Column:
-    """The type of a variant member: STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN, OBJECT, ARRAY, or VOID.
-
-    VOID stands for a JSON null as well as for an absent member.
-    """
-    name = F.substring_index(F.substring_index(F.schema_of_variant(member), "<", 1), "(", 1)
-    return F.coalesce(name, F.lit("VOID"))
+def is_string_member(document: Column, name: str, text: Column) -> Column:
+    """Whether a member that ``parse_object`` read as ``text`` is a JSON string; null if ``text`` is."""
+    return ~text.rlike(r"\A(?:[-0-9\[{]|true\z|false\z)") | (_type_name(_variant_member(document, name)) == "STRING")
 
 
-def string_value(member: Column) -> Column:
-    """The value of a variant member if it is a JSON string, else null."""
-    return F.when(json_type(member) == "STRING", member.try_cast("string"))
+def is_nested_member(document: Column, name: str, text: Column) -> Column:
+    """Whether a member that ``parse_object`` read as ``text`` is a JSON object or array."""
+    looks_nested = text.isNotNull() & (text.startswith("{") | text.startswith("["))
+    return looks_nested & ~_type_name(_variant_member(document, name)).eqNullSafe("STRING")
 
 
-def integer_value(member: Column) -> Column:
-    """The value of a variant member if it is written as an integer that fits 64 bits, else null."""
-    return F.when(json_type(member) == "BIGINT", member.try_cast("bigint"))
+def _variant_member(document: Column, name: str) -> Column:
+    # Only a variant tells a value's JSON type. Reading one doubles the cost of a record, so it is kept for the few
+    # members whose type is in doubt.
+    return F.from_json(document, f"{name} variant")[name]
 
 
-def number_value(member: Column) -> Column:
-    """The value of a variant member if it is a JSON number, else null."""
-    return F.when(json_type(member).isin("DECIMAL", "BIGINT", "DOUBLE"), member.try_cast("double"))
+def _type_name(variant: Column) -> Column:
+    return F.regexp_extract(F.schema_of_variant(variant), "[A-Z]+", 0)
 
 
 def json_string(text: Column) -> Column:

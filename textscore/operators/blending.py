@@ -5,34 +5,62 @@ the number of posts in which that model saw the term, so a term that the new pos
 word enters with what the new posts say about it.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscore.operators.corpus import hold_out
 from textscore.operators.frames import top
+from textscore.operators.metrics import quality_per_model
 from textscore.operators.model import Model, ModelClass
+from textscore.operators.training import TrainingConfig, fit_model
 from textscore.operators.vocabulary import inverse_document_frequency
 
+# How much a new post may count against an old one. A batch is noisier than the corpus, so less is often better.
+TRUST_LEVELS = (1.0, 0.25)
+
 
-def blend(old: Model, n_old: int, new: Model, n_new: int, vocabulary_size: int) -> Model:
+def improve(old: Model, n_old: int, posts: DataFrame, config: TrainingConfig) -> tuple[Model, int]:
+    """The best of ``old`` and its blends with a model of prepared ``posts``, and the number of posts behind it.
+
+    A fifth of the posts is held out to make that choice, so a misleading batch does not replace a good model.
+    """
+    training, held_out = hold_out(posts, "id")
+    new, n_new = fit_model(training, old.analyzer, config), training.count()
+    candidates = [(blend(old, n_old, new, n_new, config.vocabulary_size, trust), n_old + n_new) for trust in TRUST_LEVELS]
+    candidates.append((replace(old, version=None), n_old))
+    qualities = quality_per_model(held_out, [model for model, _ in candidates])
+    return max(zip(candidates, qualities), key=lambda judged: judged[1].weighted_f1 or 0.0)[0]
+
+
+def blend(old: Model, n_old: int, new: Model, n_new: int, vocabulary_size: int, trust: float = 1.0) -> Model:
     """Average two models with the same labels, fitted on ``n_old`` and ``n_new`` posts.
 
-    The ``vocabulary_size`` terms found in the most posts are kept, with their idf over all posts.
+    Each new post counts ``trust`` times. The ``vocabulary_size`` terms found in the most posts are kept, with
+    their idf over all posts.
     """
     if sorted(old.labels) != sorted(new.labels):
         raise ValueError(f"Cannot blend a model of {old.labels} with one of {new.labels}.")
     places = range(len(old.labels))
-    both = _evidence(old, n_old, old.labels).unionByName(_evidence(new, n_new, old.labels))
-    mixed = [F.sum(F.col("doc_count") * F.col("evidence")[place]) / F.sum("doc_count") for place in places]
+    doc_count = F.col("doc_count")
+    both = (
+        _evidence(old, n_old, old.labels)
+        .withColumn("say", doc_count)
+        .unionByName(_evidence(new, n_new, old.labels).withColumn("say", trust * doc_count))
+    )
+    mixed = [F.sum(F.col("say") * F.col("evidence")[place]) / F.sum("say") for place in places]
     merged = both.groupBy("term").agg(F.sum("doc_count").alias("doc_count"), F.array(*mixed).alias("evidence"))
     kept = top(merged, [F.desc("doc_count"), "term"], vocabulary_size)
-    terms = kept.withColumn("idf", inverse_document_frequency(F.col("doc_count"), n_old + n_new)).select(
+    terms = kept.withColumn("idf", inverse_document_frequency(doc_count, n_old + n_new)).select(
         "term",
         "idf",
         F.transform("evidence", lambda value: F.coalesce(F.try_divide(value, "idf"), F.lit(0.0))).alias("weights"),
     )
     old_intercepts, new_intercepts = _centred_intercepts(old), _centred_intercepts(new)
+    new_share = trust * n_new / (n_old + trust * n_new)
     classes = [
-        ModelClass(place, label, (n_old * old_intercepts[label] + n_new * new_intercepts[label]) / (n_old + n_new))
+        ModelClass(place, label, (1 - new_share) * old_intercepts[label] + new_share * new_intercepts[label])
         for place, label in enumerate(old.labels)
     ]
     return Model(tuple(classes), terms, old.analyzer)

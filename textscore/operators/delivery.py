@@ -81,7 +81,7 @@ def scoring_latency(events: DataFrame, scores: DataFrame) -> DataFrame:
         scores.select("id", *LOG_ORDER, F.lit(True).alias("is_score")),
     )
     sliced = SlicedRows.of(stage(timeline), ["id"], ["logged_at", "is_score", "partition_no", "log_offset"])
-    swept = sliced.with_least_ahead("scored_at", F.when(F.col("is_score"), F.col("logged_at")))
+    swept = sliced.with_least_ahead("scored_at", F.when(F.col("is_score"), F.col("logged_at"))).to_frame()
     return swept.where(~F.col("is_score")).select(
         "partition_no",
         "log_offset",
@@ -109,8 +109,8 @@ def backlog_by_hour(latencies: DataFrame) -> DataFrame:
 def lost_offset_ranges(logs: Mapping[str, DataFrame]) -> DataFrame:
     """The holes between neighbouring offsets in each partition of the named logs."""
     records = _stacked(*[log.select(F.lit(name).alias("log_name"), *LOG_ORDER) for name, log in logs.items()])
-    sliced = SlicedRows.of(records, ["log_name", "partition_no"], ["log_offset"])
-    neighbours = sliced.numbered("record_no", previous=["log_offset", "logged_at"])
+    sliced = SlicedRows.of(records, ["log_name", "partition_no"], ["log_offset"], carry=["logged_at"])
+    neighbours = sliced.with_previous("log_offset", "logged_at").to_frame()
     lower, upper = F.col("previous_log_offset"), F.col("log_offset")
     return neighbours.where(lower + 1 < upper).select(
         "log_name",

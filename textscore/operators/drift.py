@@ -8,7 +8,7 @@ from textscore.functions.times import day_of
 from textscore.operators.frames import top
 from textscore.operators.model import Model, predict
 from textscore.operators.term_lookup import TermVectors
-from textscore.operators.terms import Analyzer, term_counts, with_letters
+from textscore.operators.terms import Analyzer, term_totals, with_letters
 from textscore.sources.folders import stage
 
 _CLEANING_RULES = {
@@ -64,17 +64,13 @@ def vocabulary_coverage(texts: DataFrame, model: Model) -> DataFrame:
 
 def top_unknown_terms(texts: DataFrame, model: Model, n_terms: int = 200) -> DataFrame:
     """The words outside the model's vocabulary that occur in the most texts, and when each was first seen."""
-    spread = (
-        term_counts(model.analyzer.analyze(texts), "ingested_at")
-        .where(F.col("term") != "")
-        .groupBy("term")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.sum("term_count").alias("n_occurrences"),
-            F.min("ingested_at").alias("first_seen"),
-        )
+    spread = term_totals(model.analyzer.analyze(texts), first_of="ingested_at").select(
+        "term",
+        F.col("doc_count").alias("n_messages"),
+        F.col("total_count").alias("n_occurrences"),
+        F.col("ingested_at").alias("first_seen"),
     )
-    unknown = spread.join(model.terms.select("term"), "term", "left_anti")
+    unknown = spread.where(F.col("term") != "").join(model.terms.select("term"), "term", "left_anti")
     ranked = top(unknown, [F.desc("n_messages"), "term"], n_terms)
     return ranked.select("term", "rank_no", "n_messages", "n_occurrences", "first_seen")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscore.functions.identifiers import parse_id
-from textscore.functions.json_values import bind, integer_value, json_object, json_type, parse_object, utf8_text
+from textscore.functions.json_values import json_object, parse_object_with_number, utf8_text
 from textscore.functions.labels import normalize_sentiment
 from textscore.functions.times import epoch_seconds
 from textscore.operators.frames import with_once
@@ -29,15 +29,19 @@ def is_ok() -> Column:
     return F.col("status") == OK
 
 
+def _payload() -> Column:
+    return utf8_text(F.col("payload"))
+
+
 def decode_messages(records: DataFrame) -> DataFrame:
     """Add ``status`` (``ok``, ``no_text`` or ``malformed``), ``tweet_id``, ``text`` and ``event_timestamp``."""
-    parsed = parse_object(utf8_text(F.col("payload")), "tweetId string, text string, timestamp variant")
+    parsed = parse_object_with_number(_payload(), "tweetId string, text string", "timestamp bigint", tolerant=True)
     event = F.col("event")
     fields = {
         "status": F.when(event.isNull(), MALFORMED).when(event["text"].isNull(), NO_TEXT).otherwise(OK),
         "tweet_id": event["tweetId"],
         "text": event["text"],
-        "event_timestamp": integer_value(event["timestamp"]),
+        "event_timestamp": event["timestamp"],
     }
     return with_once(records, "event", parsed).withColumns(fields).drop("event")
 
@@ -47,27 +51,15 @@ def decode_scores(records: DataFrame) -> DataFrame:
 
     A score that is not a number makes the record malformed; a missing one counts as 0.
     """
-
-    def with_numeric_score(parsed: Column) -> Column:
-        is_usable = parsed.isNotNull() & json_type(parsed["score"]).isin("DECIMAL", "BIGINT", "DOUBLE", "VOID")
-        return F.when(
-            is_usable,
-            F.struct(
-                parse_id(parsed["tweetId"]).alias("id"),
-                parsed["sentiment"].alias("sentiment"),
-                F.coalesce(parsed["score"].try_cast("double"), F.lit(0.0)).alias("score"),
-            ),
-        )
-
-    parsed = parse_object(utf8_text(F.col("payload")), "tweetId string, sentiment string, score variant")
+    parsed = parse_object_with_number(_payload(), "tweetId string, sentiment string", "score double", tolerant=False)
     event = F.col("event")
     fields = {
-        "status": F.when(event.isNull(), MALFORMED).when(event["id"].isNull(), BAD_ID).otherwise(OK),
-        "id": event["id"],
+        "status": F.when(event.isNull(), MALFORMED).when(F.col("id").isNull(), BAD_ID).otherwise(OK),
         "sentiment": F.when(event.isNotNull(), normalize_sentiment(event["sentiment"])),
-        "score": event["score"],
+        "score": F.when(event.isNotNull(), F.coalesce(event["score"], F.lit(0.0))),
     }
-    return with_once(records, "event", bind(parsed, with_numeric_score)).withColumns(fields).drop("event")
+    with_id = with_once(with_once(records, "event", parsed), "id", parse_id(event["tweetId"]))
+    return with_id.withColumns(fields).drop("event")
 
 
 def usable_messages(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from textscore.functions.text import tags
 from textscore.functions.times import day_of
 from textscore.operators.frames import top_per_group
 from textscore.operators.model import Model, predict
-from textscore.operators.terms import term_counts
+from textscore.operators.terms import term_counts, term_totals
 
 
 def _net_sentiment(total: str) -> Column:
@@ -43,9 +43,8 @@ def sentiment_by_tag(texts: DataFrame, model: Model) -> DataFrame:
     return counts.select("*", _net_sentiment("n_messages"))
 
 
-def _predicted_term_counts(texts: DataFrame, model: Model, *keep: str) -> DataFrame:
-    predictions = model.analyzer.with_terms(predict(texts, model)).withColumn("sentiment", F.col("predicted"))
-    return term_counts(predictions, *keep, "sentiment", "best_class")
+def _predictions_with_terms(texts: DataFrame, model: Model) -> DataFrame:
+    return model.analyzer.with_terms(predict(texts, model)).withColumn("sentiment", F.col("predicted"))
 
 
 def _with_contribution(counts: DataFrame, model: Model, name: str) -> DataFrame:
@@ -55,19 +54,16 @@ def _with_contribution(counts: DataFrame, model: Model, name: str) -> DataFrame:
 
 def explain_predictions(texts: DataFrame, model: Model, n_terms: int = 3) -> DataFrame:
     """For each ``id``, the terms that add most to the margin of its predicted label."""
-    contributions = _with_contribution(_predicted_term_counts(texts, model, "id"), model, "contribution")
-    pushing = contributions.where(F.col("contribution") > 0)
+    counts = term_counts(_predictions_with_terms(texts, model), "id", "sentiment", "best_class")
+    pushing = _with_contribution(counts, model, "contribution").where(F.col("contribution") > 0)
     strongest = top_per_group(pushing, ["id"], [F.desc("contribution"), "term"], n_terms)
     return strongest.select("id", "rank_no", "sentiment", "term", "term_count", "contribution")
 
 
 def influential_terms(texts: DataFrame, model: Model, n_terms: int = 25) -> DataFrame:
     """For each predicted label, the terms that add most to its margin over all texts with that label."""
-    totals = (
-        _predicted_term_counts(texts, model)
-        .join(model.joinable_terms().select("term"), "term", "left_semi")
-        .groupBy("sentiment", "best_class", "term")
-        .agg(F.count("*").alias("n_messages"), F.sum("term_count").alias("term_count"))
+    totals = term_totals(_predictions_with_terms(texts, model), "sentiment", "best_class").withColumnsRenamed(
+        {"doc_count": "n_messages", "total_count": "term_count"}
     )
     contributions = _with_contribution(totals, model, "total_contribution")
     strongest = top_per_group(contributions, ["sentiment"], [F.desc("total_contribution"), "term"], n_terms)

@@ -187,7 +187,7 @@ def most_confident_errors(predictions: DataFrame, per_pair: int = 20) -> DataFra
 
 def _with_label_per_model(posts: DataFrame, models: Sequence[Model]) -> DataFrame:
     """``target`` and the array ``labels`` of every model's prediction; each text is read and cleaned once."""
-    df = with_letters(posts)
+    df = posts if "letters" in posts.columns else with_letters(posts)
     labels = []
     for place, model in enumerate(models):
         df = with_margins(df, model, f"margins_{place}")
@@ -196,7 +196,7 @@ def _with_label_per_model(posts: DataFrame, models: Sequence[Model]) -> DataFram
 
 
 def quality_per_model(posts: DataFrame, models: Sequence[Model]) -> list[Quality]:
-    """The ``quality`` of each model on the same prepared posts, measured in one pass."""
+    """The ``quality`` of each model on the same prepared or already cleaned posts, measured in one pass."""
     predictions = _with_label_per_model(posts, models).select(
         "target", F.posexplode_outer("labels").alias("place", "predicted")
     )

@@ -1,17 +1,20 @@
 """Row numbers, neighbours and as-of lookups that stay parallel when one key holds most of the rows.
 
 A window sorts all rows of a key in one task. Here the sort order is cut, at sampled rows, into slices of about
-equal size. Windows run per key and slice, and a summary of two rows per slice carries counts and neighbouring
-values across the cuts. The sample only balances the work; results are exact wherever the cuts fall.
+equal size. Windows run per key and slice, and a summary of at most two rows per slice carries counts and
+minima across the cuts. The sample only balances the work; results are exact wherever the cuts fall.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from textscore.operators.frames import parallelism, with_once
 
@@ -24,11 +27,15 @@ _SAMPLES_PER_SLICE = 16
 _SLICE = "slice_no"
 _UNCUT = -1
 _ROW_BITS = 33
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class SlicedRows:
-    """Rows ordered within keys, where each key that a cut runs through is divided into slices."""
+    """Rows ordered within keys, where each key that a cut runs through is divided into slices.
+
+    Build one with ``of``, chain the other methods, and take the result from ``to_frame``.
+    """
 
     rows: DataFrame
     cut_rows: DataFrame
@@ -37,20 +44,20 @@ class SlicedRows:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def of(cls, table: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> Self:
         """Slice a stored table, which is read several times.
 
-        ``keys`` may be empty but not null, and ``order`` must be unique within a key. The cuts become constants of
-        the plan, so a task that runs again puts every row into the same slice.
+        ``keys`` may be empty but not null, and ``order`` must be unique within a key. ``carry`` names further
+        columns for ``with_previous``. The cuts become constants of the plan, so a task that runs again puts every
+        row into the same slice.
         """
-        key = F.struct(F.lit(0).alias("everything"), *keys)
-        position = F.struct(key.alias("key"), F.struct(*order).alias("place"))
-        cuts, n_cuts = _sample_cuts(table.select(position.alias("position")))
-        slice_no = F.col(_SLICE)
-        is_cut = (F.get(cuts, slice_no)["key"] == key) | (F.get(cuts, slice_no - 1)["key"] == key)
-        sliced = with_once(table, _SLICE, _count_below(cuts, n_cuts, position))
+        candidates = table.select(*keys, *order, *carry)
+        cuts = _sample_cuts(candidates)
+        sliced = _with_slice_no(table, [*keys, *order], cuts)
+        all_cuts, slice_no = _literal(cuts, candidates.schema), F.col(_SLICE)
+        is_cut = _shares_key(F.get(all_cuts, slice_no), keys) | _shares_key(F.get(all_cuts, slice_no - 1), keys)
         rows = sliced.withColumn(_SLICE, F.when(is_cut, slice_no).otherwise(_UNCUT))
-        return cls(rows, sliced.where(is_cut), cuts, keys, order)
+        return cls(rows, sliced.where(is_cut), all_cuts, keys, order)
 
     def join(self, table: DataFrame) -> Self:
         """Inner join with a table that has one row per key, which is copied to each slice of its key.
@@ -61,76 +68,90 @@ class SlicedRows:
         slices = (
             table.sparkSession.range(0, 1, numPartitions=1)
             .select(F.posexplode(self.cuts).alias("cut_no", "cut"))
-            .select(*[F.col("cut.key")[key].alias(key) for key in self.keys], either_side)
+            .select(*[F.col("cut")[key].alias(key) for key in self.keys], either_side)
             .distinct()
         )
         copies = table.join(F.broadcast(slices), list(self.keys), "left").fillna({_SLICE: _UNCUT})
         return replace(self, rows=self.rows.join(copies, [*self.keys, _SLICE]))
 
-    def numbered(self, name: str, previous: Sequence[str] = ()) -> DataFrame:
-        """Number each key's rows from 1, and add ``previous_<column>`` from the preceding row for given columns."""
-        within = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        last_values = [F.max_by(column, F.struct(*self.order)).alias(column) for column in previous]
-        carried = self._per_slice(F.count("*").alias("n_rows"), *last_values).select(
-            *self.keys,
-            _SLICE,
-            F.struct(
-                (F.sum("n_rows").over(across) - F.col("n_rows")).alias("n_rows"),
-                *[F.lag(column).over(across).alias(column) for column in previous],
-            ).alias("carried"),
-        )
-        local = self.rows.withColumns(
-            {name: F.row_number().over(within)} | {f"previous_{c}": F.lag(c).over(within) for c in previous}
+    def with_row_number(self, name: str) -> Self:
+        """Number each key's rows from 1."""
+        n_rows = F.col("n_rows")
+        before = F.sum(n_rows).over(Window.partitionBy(*self.keys).orderBy(_SLICE)) - n_rows
+        return self._across_slices(
+            name,
+            within=F.row_number().over(self._slice().orderBy(*self.order)),
+            summary=F.count("*").alias("n_rows"),
+            carried=before,
+            combined=F.col(name) + F.coalesce("carried", F.lit(0)),
         )
-        is_first = F.col(name) == 1
-        completed = {name: F.col(name) + F.coalesce("carried.n_rows", F.lit(0))} | {
-            f"previous_{c}": F.when(is_first, F.col("carried")[c]).otherwise(F.col(f"previous_{c}")) for c in previous
-        }
-        return self._complete(local, carried, completed)
 
-    def with_least_ahead(self, name: str, value: Column) -> DataFrame:
+    def with_previous(self, *columns: str) -> Self:
+        """Add ``previous_<column>`` from the key's preceding row. Before a slice's first row stands the cut itself."""
+        forwards = self._slice().orderBy(*self.order)
+        cut = F.get(self.cuts, F.col(_SLICE) - 1)
+        follows_cut = (F.row_number().over(forwards) == 1) & _shares_key(cut, self.keys)
+        previous = {f"previous_{c}": F.when(follows_cut, cut[c]).otherwise(F.lag(c).over(forwards)) for c in columns}
+        return replace(self, rows=self.rows.withColumns(previous))
+
+    def with_least_ahead(self, name: str, value: Column) -> Self:
         """Add the least non-null ``value`` among each row and the rows after it with the same key."""
-        backwards = Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.desc, self.order))
+        backwards = self._slice().orderBy(*map(F.desc, self.order)).rowsBetween(Window.unboundedPreceding, 0)
         later_slices = Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._per_slice(F.min(value).alias("least")).select(
-            *self.keys, _SLICE, F.min("least").over(later_slices).alias("carried")
+        return self._across_slices(
+            name,
+            within=F.min(value).over(backwards),
+            summary=F.min(value).alias("least"),
+            carried=F.min("least").over(later_slices),
+            combined=F.least(name, "carried"),
         )
-        local = self.rows.withColumn(name, F.min(value).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
-        return self._complete(local, carried, {name: F.least(name, "carried")})
 
-    def _per_slice(self, *aggregates: Column) -> DataFrame:
-        return self.cut_rows.groupBy(*self.keys, _SLICE).agg(*aggregates)
+    def to_frame(self) -> DataFrame:
+        """The rows with everything that has been added."""
+        return self.rows.drop(_SLICE)
+
+    def _slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _SLICE)
+
+    def _across_slices(self, name: str, within: Column, summary: Column, carried: Column, combined: Column) -> Self:
+        """Combine a window ``within`` each slice with a value ``carried`` over from each other slice's ``summary``."""
+        slice_key = [*self.keys, _SLICE]
+        carries = self.cut_rows.groupBy(slice_key).agg(summary).select(*slice_key, carried.alias("carried"))
+        joined = self.rows.withColumn(name, within).join(F.broadcast(carries), slice_key, "left")
+        return replace(self, rows=joined.withColumn(name, combined).drop("carried"))
+
+
+def _shares_key(cut: Column, keys: Sequence[str]) -> Column:
+    return reduce(and_, [cut[key] == F.col(key) for key in keys], F.lit(True))
+
 
-    def _complete(self, local: DataFrame, carried: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        joined = local.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
-        return joined.withColumns(columns).drop(_SLICE, "carried")
+def _sample_cuts(rows: DataFrame) -> list[dict]:
+    """Evenly spaced rows in the order of their columns, as JSON values."""
+    n_rows = rows.count()
+    n_slices = min(max(4 * parallelism(rows.sparkSession), n_rows // ROWS_PER_SLICE), MAX_SLICES)
+    sample = rows.sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / max(n_rows, 1)), seed=0)
+    in_order = F.sort_array(F.collect_list(F.struct(*rows.columns)))
+    spaced = F.filter(in_order, lambda _, place: (place + 1) % _SAMPLES_PER_SLICE == 0)
+    return json.loads(sample.agg(F.to_json(spaced, _EXACT_TIMES)).first()[0])
 
 
-def _sample_cuts(positions: DataFrame) -> tuple[Column, int]:
-    """A sorted array literal of evenly spaced positions, and its length."""
-    n_rows = positions.count()
-    n_slices = min(max(4 * parallelism(positions.sparkSession), n_rows // ROWS_PER_SLICE), MAX_SLICES)
-    sample = positions.sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / max(n_rows, 1)), seed=0)
-    spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, place: (place + 1) % _SAMPLES_PER_SLICE == 0)
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    text, n_cuts = sample.agg(spaced.alias("cuts")).select(F.to_json("cuts", exact_times), F.size("cuts")).first()
-    return F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType), exact_times), n_cuts
+def _literal(cuts: list[dict], schema: StructType) -> Column:
+    return F.from_json(F.lit(json.dumps(cuts)), ArrayType(schema), _EXACT_TIMES)
 
 
-def _count_below(cuts: Column, n_cuts: int, position: Column) -> Column:
-    """How many of the sorted cuts lie below a position, by binary search."""
-    steps = [2**power for power in range(n_cuts.bit_length(), -1, -1)]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < position, below + step).otherwise(below),
-    )
+def _with_slice_no(table: DataFrame, columns: Sequence[str], cuts: list[dict]) -> DataFrame:
+    """Add the number of cuts below each row, by a binary search that takes one projection per bit."""
+    position, schema = F.struct(*columns), table.select(*columns).schema
+    table = table.withColumn("bits", F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        pivot = F.get(_literal(cuts[2**power - 1 :: 2 ** (power + 1)], schema), "bits")
+        table = table.withColumn("bits", 2 * F.col("bits") + F.when(pivot < position, 1).otherwise(0))
+    return with_once(table, _SLICE, F.col("bits")).drop("bits")
 
 
 def assign_ids(table: DataFrame, order_by: Sequence[str], above: int = 0) -> DataFrame:
     """Add consecutive ``id`` values, starting just above ``above``, along a unique order of a stored table."""
-    return SlicedRows.of(table, [], order_by).numbered("id").withColumn("id", F.col("id") + above)
+    return SlicedRows.of(table, [], order_by).with_row_number("id").to_frame().withColumn("id", F.col("id") + above)
 
 
 def with_unique_numbers(df: DataFrame, name: str, above: int) -> DataFrame:

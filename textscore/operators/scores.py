@@ -31,7 +31,8 @@ def score_conflicts(scores: DataFrame) -> DataFrame:
 def match_scores(scores: DataFrame, messages: DataFrame) -> DataFrame:
     """Each score of a stored message, with the message's source and time, its ``seq_no`` and the label before it."""
     stored = messages.select("id", F.col("raw_data.source").alias("source"), "ingested_at")
-    history = SlicedRows.of(stage(scores), ["id"], LOG_ORDER).join(stored).numbered("seq_no", previous=["sentiment"])
+    matched = SlicedRows.of(stage(scores), ["id"], LOG_ORDER, carry=["sentiment"]).join(stored)
+    history = matched.with_previous("sentiment").with_row_number("seq_no").to_frame()
     return history.select(*scores.columns, "source", "ingested_at", "seq_no", "previous_sentiment")
 
 

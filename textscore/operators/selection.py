@@ -7,13 +7,14 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from textscore.operators.corpus import fold_of, index_labels
 from textscore.operators.frames import cached, concurrently
 from textscore.operators.metrics import Quality, quality_per_model
 from textscore.operators.model import Model
-from textscore.operators.terms import Analyzer
-from textscore.operators.training import STANDARD, TrainingConfig, fit_classifier, training_set
+from textscore.operators.terms import Analyzer, term_totals, with_letters
+from textscore.operators.training import STANDARD, TrainingConfig, TrainingSet, fit_classifier, training_set
 
 VOCABULARY_SIZES = (1000, 5000)
 STRENGTHS = (0.001, 0.01, 0.1)
@@ -74,16 +75,25 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 def cross_validate(
     posts: DataFrame, analyzer: Analyzer, n_folds: int = 5, config: TrainingConfig = STANDARD
 ) -> list[FoldResult]:
-    """Judge each fold of prepared posts by a model whose labels, vocabulary, idf and weights never saw it."""
-    fold = fold_of("id", n_folds)
-
-    def judge(held_out: int) -> FoldResult:
-        training = posts.where(fold != held_out)
-        if training.isEmpty():
-            return FoldResult(held_out)
-        with training_set(training, analyzer, config) as data, cached(data.features()) as features:
-            model = fit_classifier(data, features, config)
-        (measured,) = quality_per_model(index_labels(posts.where(fold == held_out), model.labels), [model])
-        return FoldResult(held_out, data.n_posts, data.vocabulary.num_rows, *measured)
-
-    return concurrently(posts.sparkSession, [partial(judge, held_out) for held_out in range(n_folds)])
+    """Judge each fold of prepared posts by a model whose labels, vocabulary, idf and weights never saw it.
+
+    Texts are cleaned once, and terms are counted once per fold; each vocabulary adds up the other folds' counts.
+    """
+    folded = with_letters(posts).select(fold_of("id", n_folds).alias("fold"), "target", "letters")
+    with cached(folded) as cleaned, cached(term_totals(analyzer.with_terms(cleaned), "fold")) as totals:
+        runs = [partial(_judge_fold, cleaned, totals, fold, analyzer, config) for fold in range(n_folds)]
+        return concurrently(posts.sparkSession, runs)
+
+
+def _judge_fold(
+    cleaned: DataFrame, totals: DataFrame, fold: int, analyzer: Analyzer, config: TrainingConfig
+) -> FoldResult:
+    trains = F.col("fold") != fold
+    if cleaned.where(trains).isEmpty():
+        return FoldResult(fold)
+    sums = [F.sum(count).alias(count) for count in ("total_count", "doc_count")]
+    data = TrainingSet.of(cleaned.where(trains), totals.where(trains).groupBy("term").agg(*sums), analyzer, config)
+    with cached(data.features()) as features:
+        model = fit_classifier(data, features, config)
+    (quality,) = quality_per_model(index_labels(cleaned.where(~trains), model.labels), [model])
+    return FoldResult(fold, data.n_posts, data.vocabulary.num_rows, *quality)

@@ -55,7 +55,8 @@ def frequent_terms(texts: DataFrame, analyzer: Analyzer, min_share: float = 0.00
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(term, {_TRACKED_ITEMS})").alias("sketch"), F.count("*").alias("n"))
     )
-    merged = partial.agg(
+    # Combining no sketches at all is an error. With a constant key, empty input gives no group to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS})").alias("sketch"), F.sum("n").alias("n_total")
     )
     items = merged.select("n_total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})")))

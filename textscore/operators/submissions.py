@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textscore.functions.json_values import json_type, parse_object
+from textscore.functions.json_values import bind, is_nested_member, parse_object
 from textscore.functions.text import is_blank
 from textscore.operators.events import MALFORMED
 from textscore.operators.frames import with_once
@@ -19,23 +19,16 @@ def parse_submissions(submissions: DataFrame, default_source: str = DEFAULT_SOUR
 
     Numbers and booleans count as their text. The default replaces an absent source only, not an explicit null.
     """
-    parsed = F.col("parsed")
+    body = F.col("body")
 
-    def scalar(name: str) -> Column:
-        # A variant forgets the point of 12.0, so the rare number with one is read again as text.
-        reread = F.from_json("body", f"{name} string")[name]
-        return F.when(json_type(parsed[name]) == "DECIMAL", reread).otherwise(parsed[name].try_cast("string"))
+    def checked(parsed: Column) -> Column:
+        text, source = parsed["text"], parsed["source"]
+        is_flat = ~is_nested_member(body, "text", text) & ~is_nested_member(body, "source", source)
+        default = F.when(~F.array_contains(F.json_object_keys(body), "source"), default_source)
+        fields = F.struct(text.alias("text"), F.coalesce(source, default).alias("source"))
+        return F.when(parsed.isNotNull() & is_flat, fields)
 
-    def is_scalar(name: str) -> Column:
-        return ~json_type(parsed[name]).isin("OBJECT", "ARRAY")
-
-    source = F.when(parsed["source"].isNull(), default_source).otherwise(scalar("source"))
-    fields = F.when(
-        parsed.isNotNull() & is_scalar("text") & is_scalar("source"),
-        F.struct(scalar("text").alias("text"), source.alias("source")),
-    )
-    with_parsed = with_once(submissions, "parsed", parse_object(F.col("body"), "text variant, source variant"))
-    return with_once(with_parsed, "fields", fields).drop("parsed")
+    return with_once(submissions, "fields", bind(parse_object(body, "text string, source string"), checked))
 
 
 def validate_submissions(submissions: DataFrame, default_source: str = DEFAULT_SOURCE) -> DataFrame:

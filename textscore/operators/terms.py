@@ -76,6 +76,25 @@ def term_occurrences(df: DataFrame, *keep: str) -> DataFrame:
     return df.select(*keep, F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull())
 
 
+def term_totals(df: DataFrame, *groups: str, first_of: str | None = None) -> DataFrame:
+    """Per group and ``term``, its ``total_count`` of occurrences and the ``doc_count`` of rows that hold it.
+
+    Each row emits its distinct terms, marked, ahead of all its terms, so one partial aggregate yields both counts.
+    ``first_of`` names a column whose least value is kept as well.
+    """
+    kept = [*groups, first_of] if first_of else groups
+    both = df.withColumn("distinct_terms", F.array_distinct("terms")).select(
+        *kept,
+        F.size("distinct_terms").alias("n_distinct"),
+        F.posexplode(F.concat("distinct_terms", "terms")).alias("place", "term"),
+    )
+    return both.groupBy(*groups, "term").agg(
+        F.count_if(F.col("place") >= F.col("n_distinct")).alias("total_count"),
+        F.count_if(F.col("place") < F.col("n_distinct")).alias("doc_count"),
+        *([F.min(first_of).alias(first_of)] if first_of else []),
+    )
+
+
 def term_counts(df: DataFrame, *keep: str) -> DataFrame:
     """One row per input row and distinct ``term`` in ``terms``, with its ``term_count``.
 

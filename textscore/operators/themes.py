@@ -9,7 +9,7 @@ from textscore.operators.bounded import broadcast_if_small
 from textscore.operators.frames import share_within, small_table, top, top_per_group
 from textscore.operators.model import Model, predict
 from textscore.operators.term_lookup import n_features, with_features
-from textscore.operators.terms import Analyzer
+from textscore.operators.terms import Analyzer, term_totals
 from textscore.operators.training import MIN_POSTS_PER_TASK, TrainingConfig, fetch_vocabulary
 from textscore.sources.folders import stage
 
@@ -21,10 +21,12 @@ _N_MOOD_WORDS = 100
 
 
 def _mood_words(model: Model, label: str) -> set[str]:
-    """The terms that speak most for or against a label. They say how people feel, not what about."""
+    """The common terms that speak most for or against a label. They say how people feel, not what about."""
     weights = model.class_weights()
     lead = weights[model.labels.index(label)] - sum(weights) / len(weights) if label in model.labels else F.lit(0.0)
-    strongest = top(model.terms, [F.abs(F.col("idf") * lead).desc(), "term"], _N_MOOD_WORDS)
+    # A term occurs in about exp(-idf) of all texts, so this is its part in the variance of the label's margin.
+    influence = F.pow(F.col("idf") * lead, 2) * F.exp(-F.col("idf"))
+    strongest = top(model.terms, [influence.desc(), "term"], _N_MOOD_WORDS)
     return {row.term for row in strongest.select("term").collect()}
 
 
@@ -37,7 +39,8 @@ def find_themes(texts: DataFrame, model: Model, label: str, n_themes: int = 8, n
     analyzer = Analyzer(model.analyzer.stop_words | _mood_words(model, label) | {""})
     chosen = stage(predict(texts, model).where(F.col("predicted") == label).select("id", "score", "letters"))
     n_texts = chosen.count()
-    vocabulary = fetch_vocabulary(analyzer.with_terms(chosen), n_texts, _VOCABULARY).filter(pc.field("idf") > 0)
+    vocabulary = fetch_vocabulary(term_totals(analyzer.with_terms(chosen)), n_texts, _VOCABULARY)
+    vocabulary = vocabulary.filter(pc.field("idf") > 0)
     vectors = stage(with_features(chosen, vocabulary, analyzer).drop("letters"))
     assigned = _assign_themes(vectors, min(n_themes, vocabulary.num_rows), n_texts // MIN_POSTS_PER_TASK + 1)
 
@@ -47,6 +50,7 @@ def find_themes(texts: DataFrame, model: Model, label: str, n_themes: int = 8, n
         assigned.select("theme_no", F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("place", "value"))
         .groupBy("theme_no", "place")
         .agg(F.sum("value").alias("weight"))
+        .withColumn("weight", F.col("weight") * share_within("weight", "place"))
         .join(broadcast_if_small(names, vocabulary.num_rows), "place")
     )
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"]

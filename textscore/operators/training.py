@@ -15,8 +15,8 @@ from textscore.operators.corpus import fit_labels, index_labels
 from textscore.operators.frames import cached
 from textscore.operators.model import Model, ModelClass
 from textscore.operators.term_lookup import with_features
-from textscore.operators.terms import Analyzer, with_letters
-from textscore.operators.vocabulary import MIN_DOC_COUNT, VOCABULARY_SIZE, fit_idf, fit_vocabulary
+from textscore.operators.terms import Analyzer, term_totals, with_letters
+from textscore.operators.vocabulary import MIN_DOC_COUNT, VOCABULARY_SIZE, choose_vocabulary, fit_idf
 
 # MLlib holds a dense gradient over all terms in every task.
 MAX_VOCABULARY_SIZE = 1_000_000
@@ -66,6 +66,19 @@ class TrainingSet:
     vocabulary: pa.Table
     analyzer: Analyzer
 
+    @classmethod
+    def of(cls, cleaned: DataFrame, totals: DataFrame, analyzer: Analyzer, config: TrainingConfig) -> Self:
+        """Fit labels on cached ``target, letters`` rows, and the vocabulary on their ``term_totals``."""
+        label_counts = fit_labels(cleaned)
+        n_posts = sum(label_counts.values())
+        vocabulary = fetch_vocabulary(totals, n_posts, config)
+        if vocabulary.num_rows == 0:
+            raise EmptyVocabularyError(
+                f"No term occurs in at least {config.min_df} of the {n_posts:,} training posts; "
+                "supply more posts or lower min_df."
+            )
+        return cls(cleaned, n_posts, list(label_counts), vocabulary, analyzer)
+
     def first_terms(self, size: int) -> Self:
         """The same posts with a smaller vocabulary, which is a prefix of the larger one."""
         return replace(self, vocabulary=self.vocabulary.slice(0, size))
@@ -76,9 +89,9 @@ class TrainingSet:
         return vectors.select("label_index", "features").coalesce(self.n_posts // MIN_POSTS_PER_TASK + 1)
 
 
-def fetch_vocabulary(documents: DataFrame, n_docs: int, config: TrainingConfig) -> pa.Table:
+def fetch_vocabulary(totals: DataFrame, n_docs: int, config: TrainingConfig) -> pa.Table:
     """The vocabulary with its idf, in the order of ``term_index``. ``config.vocabulary_size`` bounds its size."""
-    vocabulary = fit_vocabulary(documents, config.vocabulary_size, config.min_df)
+    vocabulary = choose_vocabulary(totals, config.vocabulary_size, config.min_df)
     return fit_idf(vocabulary, n_docs).select("term", "term_index", "doc_count", "idf").toArrow().sort_by("term_index")
 
 
@@ -86,15 +99,7 @@ def fetch_vocabulary(documents: DataFrame, n_docs: int, config: TrainingConfig)
 def training_set(posts: DataFrame, analyzer: Analyzer, config: TrainingConfig = STANDARD) -> Iterator[TrainingSet]:
     """Clean prepared posts once, keep them for the block, and fit labels and vocabulary on them."""
     with cached(with_letters(posts).select("target", "letters")) as cleaned:
-        label_counts = fit_labels(cleaned)
-        n_posts = sum(label_counts.values())
-        vocabulary = fetch_vocabulary(analyzer.with_terms(cleaned), n_posts, config)
-        if vocabulary.num_rows == 0:
-            raise EmptyVocabularyError(
-                f"No term occurs in at least {config.min_df} of the {n_posts:,} training posts; "
-                "supply more posts or lower min_df."
-            )
-        yield TrainingSet(cleaned, n_posts, list(label_counts), vocabulary, analyzer)
+        yield TrainingSet.of(cleaned, term_totals(analyzer.with_terms(cleaned)), analyzer, config)
 
 
 def fit_classifier(data: TrainingSet, features: DataFrame, config: TrainingConfig = STANDARD) -> Model:

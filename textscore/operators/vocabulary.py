@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from textscore.operators.bounded import broadcast_if_small
 from textscore.operators.frames import top
-from textscore.operators.terms import term_counts
+from textscore.operators.terms import term_counts, term_totals
 
 # The default vocabulary: the most frequent terms among those found in enough posts.
 VOCABULARY_SIZE = 5000
@@ -18,13 +18,12 @@ def fit_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE, min_df: in
     Returns ``term, term_index, total_count, doc_count``. Ties go by term, so unlike MLlib's ``CountVectorizer``
     the result does not depend on how the rows are divided.
     """
-    counts = (
-        term_counts(documents)
-        .groupBy("term")
-        .agg(F.sum("term_count").alias("total_count"), F.count("*").alias("doc_count"))
-        .where(F.col("doc_count") >= min_df)
-    )
-    chosen = top(counts, [F.desc("total_count"), "term"], size)
+    return choose_vocabulary(term_totals(documents), size, min_df)
+
+
+def choose_vocabulary(totals: DataFrame, size: int, min_df: int) -> DataFrame:
+    """``fit_vocabulary`` for terms that have been counted already."""
+    chosen = top(totals.where(F.col("doc_count") >= min_df), [F.desc("total_count"), "term"], size)
     return chosen.select("term", (F.col("rank_no") - 1).alias("term_index"), "total_count", "doc_count")
 
 

@@ -62,15 +62,20 @@ class FileSource:
         if "maxFilesPerTrigger" not in self._options:
             options["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_TASK * parallelism(spark))
         reader = spark.readStream.schema(self._schema).options(**options | self._options)
-        rows = reader.parquet(self.folder.create().path)
+        rows = reader.parquet(self.folder.path)
         return rows.repartition(self._min_partitions) if self._min_partitions else rows
 
+    def read(self, extra_columns: str = "") -> DataFrame:
+        """Everything that has arrived so far. ``extra_columns`` declares further columns, such as a log's headers."""
+        reader = self.folder.spark.read.schema(", ".join(filter(None, [self._schema, extra_columns])))
+        return reader.option("recursiveFileLookup", "true").parquet(self.folder.path)
+
 
 class FileLog(FileSource):
     """A log in a folder, with one writer at a time. Publishing is exactly once: a repeated part is skipped."""
 
     def __init__(self, folder: Folder, min_partitions: int | None = None, **options: str):
-        super().__init__(folder, schemas.LOG_RECORDS, min_partitions, **options)
+        super().__init__(folder.create(), schemas.LOG_RECORDS, min_partitions, **options)
         self._parts = PartTable(folder, schemas.LOG_RECORDS)
 
     def publish(self, part: str, records: DataFrame) -> None:
@@ -87,10 +92,6 @@ class FileLog(FileSource):
         }
         self._parts.append(part, numbered.withColumns(placement))
 
-    def read(self, headers: str = "") -> DataFrame:
-        """Everything published so far, with the declared header columns."""
-        return self._parts.read(extra_columns=headers)
-
 
 class KafkaLog:
     """A Kafka topic, which needs Spark's ``spark-sql-kafka`` package. Publishing is at least once.

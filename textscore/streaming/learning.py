@@ -6,10 +6,10 @@ import math
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textscore.operators.blending import blend
-from textscore.operators.corpus import fit_labels, index_labels, prepare_posts
+from textscore.operators.blending import improve
+from textscore.operators.corpus import fit_labels, hold_out, index_labels, prepare_posts
 from textscore.operators.model import Model
-from textscore.operators.training import STANDARD, EmptyVocabularyError, TrainingConfig, fit_model
+from textscore.operators.training import EmptyVocabularyError, TrainingConfig
 from textscore.sources.folders import Folder
 from textscore.sources.logs import Source
 from textscore.sources.model_store import load_model, load_notes, save_model
@@ -18,13 +18,16 @@ from textscore.streaming.runner import EVERY_SECOND, Batch, Trigger, resume_stre
 
 logger = logging.getLogger(__name__)
 
+# A batch has few posts per term, so its fit needs a stronger penalty than that of a whole corpus.
+PER_BATCH = TrainingConfig(strength=0.1)
+
 
 def learn_stream(
     source: Source,
     model_folder: Folder,
     progress: Folder,
     trigger: Trigger = EVERY_SECOND,
-    config: TrainingConfig = STANDARD,
+    config: TrainingConfig = PER_BATCH,
     min_posts_per_label: int = 50,
 ) -> StreamingQuery:
     """Fit on each batch of labelled posts, blend the result into the saved model, and save that as its successor.
@@ -34,26 +37,27 @@ def learn_stream(
     Each saved model notes the batch that it includes, so a replay learns nothing twice. No other job may save
     into ``model_folder`` meanwhile.
     """
-    received = PartTable(progress / "posts", "text string, target string")
+    received = PartTable(progress / "posts", "id bigint, text string, target string")
 
     def learn(batch: Batch) -> None:
         model, notes = load_model(model_folder), load_notes(model_folder)
-        received.append(batch.name, index_labels(prepare_posts(batch.rows), model.labels).select("text", "target"))
+        known = index_labels(prepare_posts(batch.rows), model.labels)
+        received.append(batch.name, known.select("id", "text", "target"))
         parts = received.folder.names()
-        learnt = parts.index(notes["last_batch"]) + 1 if notes.get("last_batch") in parts else 0
-        posts = received.read(parts[learnt:])
-        counts = fit_labels(posts)
+        n_learnt = parts.index(notes["last_batch"]) + 1 if notes.get("last_batch") in parts else 0
+        posts = received.read(parts[n_learnt:])
+        counts = fit_labels(hold_out(posts, "id")[0])
         if min(counts.get(label, 0) for label in model.labels) < min_posts_per_label:
             logger.info("Waiting for more posts; so far there are %s", counts)
             return
+        n_old = notes.get("n_posts") or _least_corpus_size(model, config)
         try:
-            update = fit_model(posts, model.analyzer, config)
+            successor, n_posts = improve(model, n_old, posts, config)
         except EmptyVocabularyError as error:
             logger.info("Waiting for more posts: %s", error)
             return
-        n_old, n_new = notes.get("n_posts") or _least_corpus_size(model, config), sum(counts.values())
-        successor = blend(model, n_old, update, n_new, config.vocabulary_size)
-        save_model(successor, model_folder, {"last_batch": batch.name, "n_posts": n_old + n_new, "n_new_posts": n_new})
+        notes = {"last_batch": batch.name, "n_posts": n_posts, "n_new_posts": n_posts - n_old}
+        save_model(successor, model_folder, notes)
 
     return resume_stream(source.stream(), progress, learn, trigger)
 
