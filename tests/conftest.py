@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_data import odd_tables, write_folder
+from textscore.sources.dataset import Dataset
 from textscore.sources.folders import Folder
 
 
@@ -42,3 +44,19 @@ def tiny_dir() -> str:
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A data folder with a model and no other rows."""
+    return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def odd(spark, odd_dir) -> Dataset:
+    return Dataset(spark, odd_dir)

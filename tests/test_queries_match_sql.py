@@ -92,5 +92,7 @@ OPEN_COLUMNS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir, OPEN_COLUMNS.get(query, ()))
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
+def test_query_matches_its_statement(spark, request, data, query):
+    data_dir = request.getfixturevalue(data)
+    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir, OPEN_COLUMNS.get(query, ()))
