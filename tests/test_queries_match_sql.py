@@ -42,6 +42,8 @@ STATEMENTS = {
     insights.influential_terms_by_label: insights_sql.INFLUENTIAL_TERMS_BY_LABEL,
     insights.sentiment_by_tag: insights_sql.SENTIMENT_BY_TAG,
     insights.daily_sentiment_by_source: insights_sql.DAILY_SENTIMENT_BY_SOURCE,
+    insights.daily_sentiment_by_entity: insights_sql.DAILY_SENTIMENT_BY_ENTITY,
+    insights.label_shifts_between_versions: insights_sql.LABEL_SHIFTS_BETWEEN_VERSIONS,
     insights.cleaning_loss_by_source: insights_sql.CLEANING_LOSS_BY_SOURCE,
     insights.vocabulary_coverage_by_day: insights_sql.VOCABULARY_COVERAGE_BY_DAY,
     insights.top_unknown_terms: insights_sql.TOP_UNKNOWN_TERMS,

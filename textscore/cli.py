@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from textscore import schemas
@@ -23,7 +24,8 @@ from textscore.sources.csv_corpus import QUOTED_TEXTS
 from textscore.sources.folders import Folder
 from textscore.sources.logs import FileSource, open_log
 from textscore.sources.message_table import MessageTable
-from textscore.sources.model_store import load_model
+from textscore.sources.mllib import from_pipeline
+from textscore.sources.model_store import load_model, save_model
 from textscore.streaming.ingest import archive_raw_stream, archive_table, ingest_stream
 from textscore.streaming.runner import EVERY_SECOND, UNTIL_CAUGHT_UP, Trigger
 from textscore.streaming.scoring import score_stream
@@ -36,6 +38,7 @@ Args = argparse.Namespace
 _RESOURCES: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
     "training": ("CSV file or folder of training posts", lambda spark, path: path),
     "validation": ("CSV file or folder of validation posts", lambda spark, path: path),
+    "mllib": ("folder of a saved PipelineModel", lambda spark, path: path),
     "data": ("folder of the service's Parquet tables", lambda spark, path: path),
     "run": ("name of this run; repeating it adds nothing", lambda spark, name: name),
     "model": ("model folder", Folder),
@@ -78,6 +81,11 @@ def train(args: Args) -> None:
     print(f"validation posts: {quality.n_rows}\naccuracy: {quality.accuracy}\nweighted F1: {quality.weighted_f1}")
 
 
+def import_model(args: Args) -> None:
+    """Put a classifier that was saved as an MLlib pipeline into service."""
+    save_model(from_pipeline(args.spark, PipelineModel.load(args.mllib)), args.model)
+
+
 def ingest(args: Args) -> None:
     """Validate submissions as they arrive, store them and publish a message event for each."""
     ingest_stream(args.submissions, args.table, args.message_log, args.progress, _trigger(args)).awaitTermination()
@@ -175,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
         trainer.add_argument(f"--{_flag(field.name)}", type=field.type, default=field.default, help="%(default)s")
     trainer.add_argument("--negations", action="store_true", help="keep negations and learn word pairs")
     trainer.add_argument("--line-per-record", action="store_true", help="no text spans lines, so files can be split")
+    add(import_model, "mllib", "model")
     add(ingest, "submissions", "table", "message_log", "progress")
     add(score, "message_log", "score_log", "model", "progress").add_argument(
         "--start", choices=["latest", "earliest"], default="latest", help="where the first run begins"

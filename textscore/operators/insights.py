@@ -1,20 +1,33 @@
 """What the sentiment is, where it comes from, and why the model says so."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscore.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
-from textscore.functions.text import tags
+from textscore.functions.text import tags, tokenize
 from textscore.functions.times import day_of
-from textscore.operators.frames import top_per_group
-from textscore.operators.model import Model, predict
-from textscore.operators.terms import term_counts, term_totals
+from textscore.operators.bounded import broadcast_if_small
+from textscore.operators.frames import share_within, top_per_group
+from textscore.operators.model import Model, labels_by_version, predict
+from textscore.operators.terms import term_counts, term_totals, with_letters
+from textscore.sources.folders import stage
 
 
 def _net_sentiment(total: str) -> Column:
     return F.try_divide(F.col("n_positive") - F.col("n_negative"), total).alias("net_sentiment")
 
 
+def _predicted_mood(predictions: DataFrame, *groups: str) -> DataFrame:
+    counts = predictions.groupBy(*groups).agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(F.col("predicted") == POSITIVE).alias("n_positive"),
+        F.count_if(F.col("predicted") == NEGATIVE).alias("n_negative"),
+    )
+    return counts.select("*", _net_sentiment("n_messages"))
+
+
 def daily_sentiment_by_source(listed: DataFrame) -> DataFrame:
     """Volume, scoring coverage and stored sentiment of listed messages, per day and source."""
     sentiment = F.col("sentiment")
@@ -31,16 +44,41 @@ def sentiment_by_tag(texts: DataFrame, model: Model) -> DataFrame:
     """Predicted sentiment per hashtag and mentioned account. Texts without a ``#`` or ``@`` are not even scored."""
     text = F.col("text")
     predictions = predict(texts.where(text.contains("#") | text.contains("@")), model)
-    counts = (
-        predictions.select("predicted", F.explode(tags(text)).alias("tag"))
-        .groupBy("tag")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if(F.col("predicted") == POSITIVE).alias("n_positive"),
-            F.count_if(F.col("predicted") == NEGATIVE).alias("n_negative"),
-        )
+    return _predicted_mood(predictions.select("predicted", F.explode(tags(text)).alias("tag")), "tag")
+
+
+def sentiment_by_entity(texts: DataFrame, posts: DataFrame, model: Model) -> DataFrame:
+    """Predicted sentiment per day around each ``entity`` of the labelled posts that a text names.
+
+    A text names an entity if the words of the cleaned name follow each other in the cleaned text. Texts meet only
+    the names that start with one of their words.
+    """
+    words = F.array_remove(tokenize("letters"), "")
+    phrase = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    names = stage(
+        with_letters(posts.select("entity").distinct(), "entity")
+        .withColumn("words", words)
+        .select("entity", F.get("words", 0).alias("word"), phrase.alias("name"))
     )
-    return counts.select("*", _net_sentiment("n_messages"))
+    mentions = (
+        predict(texts, model)
+        .withColumn("words", words)
+        .select("ingested_at", "predicted", phrase.alias("phrase"), "words")
+        .withColumn("word", F.explode(F.array_distinct("words")))
+        .join(broadcast_if_small(names, names.count()), "word")
+        .where(F.contains("phrase", "name"))
+    )
+    return _predicted_mood(mentions.withColumn("ingest_day", day_of("ingested_at")), "ingest_day", "entity")
+
+
+def label_shifts(texts: DataFrame, models: Mapping[int, Model], current: int) -> DataFrame:
+    """For each model version but the ``current`` one, how its labels for the same texts differ from that one's.
+
+    This shows what a switch of models would do to live traffic, for which there are no true labels.
+    """
+    answers = labels_by_version(texts, models, current).where(F.col("model_version") != current)
+    counts = answers.groupBy("model_version", "label", "current_label").agg(F.count("*").alias("n_messages"))
+    return counts.withColumn("share_of_label", share_within("n_messages", "model_version", "label"))
 
 
 def _predictions_with_terms(texts: DataFrame, model: Model) -> DataFrame:

@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textscore.functions.labels import NEGATIVE, POSITIVE, decode_labels, merge_labels
-from textscore.functions.probability import best_class
+from textscore.functions.labels import NEGATIVE, POSITIVE, merge_labels
 from textscore.operators.corpus import index_labels
 from textscore.operators.frames import share_within, top_per_group
-from textscore.operators.model import Model, class_rows, predict, with_margins
+from textscore.operators.model import Model, class_rows, labels_by_version, predict, with_label_per_model
 from textscore.operators.terms import with_letters
 
 MEASURES = ("precision", "recall", "f1")
@@ -185,19 +184,10 @@ def most_confident_errors(predictions: DataFrame, per_pair: int = 20) -> DataFra
     return worst.select("target", "predicted", "rank_no", "id", "text", "score")
 
 
-def _with_label_per_model(posts: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """``target`` and the array ``labels`` of every model's prediction; each text is read and cleaned once."""
-    df = posts if "letters" in posts.columns else with_letters(posts)
-    labels = []
-    for place, model in enumerate(models):
-        df = with_margins(df, model, f"margins_{place}")
-        labels.append(decode_labels(best_class(F.col(f"margins_{place}")), model.labels))
-    return df.select("target", F.array(*labels).alias("labels"))
-
-
 def quality_per_model(posts: DataFrame, models: Sequence[Model]) -> list[Quality]:
     """The ``quality`` of each model on the same prepared or already cleaned posts, measured in one pass."""
-    predictions = _with_label_per_model(posts, models).select(
+    cleaned = posts if "letters" in posts.columns else with_letters(posts)
+    predictions = with_label_per_model(cleaned, models).select(
         "target", F.posexplode_outer("labels").alias("place", "predicted")
     )
     measured = {place: Quality(*values) for place, *values in quality(predictions, "place").collect()}
@@ -209,16 +199,12 @@ def compare_models(posts: DataFrame, models: Mapping[int, Model], current: int)
 
     Predictions are folded like the corpus, so that a model which still knows ``Irrelevant`` is judged fairly.
     """
-    versions = list(models)
-    labelled = _with_label_per_model(index_labels(posts, models[current].labels), list(models.values()))
-    answers = labelled.select(
-        "target",
-        merge_labels(F.col("labels")[versions.index(current)]).alias("current"),
-        F.explode(F.map_from_arrays(F.lit(versions).cast("array<bigint>"), "labels")).alias("model_version", "label"),
-    ).withColumn("predicted", merge_labels(F.col("label")))
+    answers = labels_by_version(index_labels(posts, models[current].labels), models, current, "target").withColumns(
+        {"predicted": merge_labels(F.col("label")), "current": merge_labels(F.col("current_label"))}
+    )
     current_correct = F.col("target") == F.col("current")
     return (
-        _with_keys(answers, model_version=versions)
+        _with_keys(answers, model_version=list(models))
         .groupBy("model_version")
         .agg(
             F.count("target").alias("n_rows"),

@@ -1,5 +1,6 @@
 """The linear text classifier, and its application to tables and streams."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -80,6 +81,26 @@ def predict(df: DataFrame, model: Model, text: Column | str = "text") -> DataFra
     return scored.withColumn("predicted", decode_labels(F.col("best_class"), model.labels))
 
 
+def with_label_per_model(df: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Add ``labels``, the array of every model's label for ``letters``, in one pass."""
+    labels = []
+    for place, model in enumerate(models):
+        df = with_margins(df, model, f"margins_{place}")
+        labels.append(decode_labels(best_class(F.col(f"margins_{place}")), model.labels))
+    return df.withColumn("labels", F.array(*labels))
+
+
+def labels_by_version(df: DataFrame, models: Mapping[int, Model], current: int, *keep: str) -> DataFrame:
+    """One row per text and ``model_version``, with that version's ``label`` and the ``current_label``."""
+    versions = list(models)
+    by_version = F.map_from_arrays(F.lit(versions).cast("array<bigint>"), "labels")
+    return with_label_per_model(with_letters(df), list(models.values())).select(
+        *keep,
+        F.col("labels")[versions.index(current)].alias("current_label"),
+        F.explode(by_version).alias("model_version", "label"),
+    )
+
+
 def class_rows(predictions: DataFrame, model: Model, *keep: str) -> DataFrame:
     """One row per prediction and class: ``class_index, label, margin, probability, is_predicted``."""
     place = F.col("place")

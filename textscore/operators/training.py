@@ -7,8 +7,8 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscore.operators.corpus import fit_labels, index_labels
@@ -103,25 +103,31 @@ def training_set(posts: DataFrame, analyzer: Analyzer, config: TrainingConfig =
 
 
 def fit_classifier(data: TrainingSet, features: DataFrame, config: TrainingConfig = STANDARD) -> Model:
-    """Fit MLlib's logistic regression on ``data.features()``, which should be cached: MLlib reads it twice.
-
-    Above two labels the regression is multinomial. With two, the first label keeps zeros; with one, all do.
-    """
-    n_labels, n_terms = len(data.labels), data.vocabulary.num_rows
+    """Fit MLlib's logistic regression on ``data.features()``, which should be cached: MLlib reads it twice."""
+    estimator = LogisticRegression(
+        labelCol="label_index", maxIter=config.max_iter, regParam=config.strength, elasticNetParam=config.l1_ratio
+    )
+    regression = estimator.fit(features) if len(data.labels) > 1 else None
+    return from_regression(features.sparkSession, regression, data.labels, data.vocabulary, data.analyzer)
+
+
+def from_regression(
+    spark: SparkSession,
+    regression: LogisticRegressionModel | None,
+    labels: list[str],
+    vocabulary: pa.Table,
+    analyzer: Analyzer,
+) -> Model:
+    """A fitted regression as a model. Of two labels, the first has only zeros; so has a single one, which needs no fit."""
+    n_labels, n_terms = len(labels), vocabulary.num_rows
     weights, intercepts = np.zeros((n_labels, n_terms)), np.zeros(n_labels)
-    if n_labels > 1:
-        fitted = LogisticRegression(
-            labelCol="label_index",
-            maxIter=config.max_iter,
-            regParam=config.strength,
-            elasticNetParam=config.l1_ratio,
-        ).fit(features)
-        free = slice(1 if n_labels == 2 else 0, None)
-        weights[free], intercepts[free] = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+    if regression is not None:
+        coefficients = regression.coefficientMatrix.toArray()
+        weights[-len(coefficients) :] = coefficients
+        intercepts[-len(coefficients) :] = regression.interceptVector.toArray()
     per_term = pa.ListArray.from_arrays(np.arange(n_terms + 1, dtype=np.int32) * n_labels, weights.T.ravel())
-    terms = features.sparkSession.createDataFrame(data.vocabulary.append_column("weights", per_term))
-    classes = tuple(map(ModelClass, range(n_labels), data.labels, intercepts.tolist()))
-    return Model(classes, terms, data.analyzer)
+    terms = spark.createDataFrame(vocabulary.append_column("weights", per_term))
+    return Model(tuple(map(ModelClass, range(n_labels), labels, intercepts.tolist())), terms, analyzer)
 
 
 def fit_model(posts: DataFrame, analyzer: Analyzer, config: TrainingConfig = STANDARD) -> Model:

@@ -65,6 +65,18 @@ def daily_sentiment_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.daily_sentiment_by_source(listing(Dataset(spark, data_dir).spread("stored_messages")))
 
 
+def daily_sentiment_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted sentiment per day around each product or brand of the training posts that messages name."""
+    data = Dataset(spark, data_dir)
+    return insights.sentiment_by_entity(_texts(data), data.table("training_posts"), data.model)
+
+
+def label_shifts_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each older model version labels the stored messages, against the current one."""
+    data = Dataset(spark, data_dir)
+    return insights.label_shifts(_texts(data), data.models, data.model.version)
+
+
 def negative_message_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people complain about: the messages predicted negative, in themes with their typical terms."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``insights``."""
 
-from textscore.plans.shared_sql import CLEANING_RULES, STEPS, class_scores, predicted, terms
+from textscore.plans.shared_sql import CLEANING_RULES, STEPS, class_scores, cleaned, predicted, terms
 
 PREDICT_MESSAGES = f"{STEPS} SELECT id, predicted AS sentiment, confidence AS score FROM {predicted('texts')}"
 
@@ -40,6 +40,21 @@ SELECT ingested_at::DATE AS ingest_day, source, count(*) AS n_messages, count(se
        avg(score) FILTER (sentiment IS NOT NULL) AS mean_score
 FROM listed GROUP BY ingest_day, source"""
 
+DAILY_SENTIMENT_BY_ENTITY = f"""{STEPS},
+names AS (SELECT DISTINCT entity, trim({cleaned("entity")}) AS name FROM training_posts),
+phrases AS (SELECT ingest_day, predicted, ' ' || {cleaned("text")} || ' ' AS phrase FROM {predicted("texts")})
+SELECT ingest_day, entity, count(*) AS n_messages, count(*) FILTER (predicted = 'Positive') AS n_positive,
+       count(*) FILTER (predicted = 'Negative') AS n_negative, (n_positive - n_negative) / n_messages AS net_sentiment
+FROM phrases JOIN names ON name <> '' AND contains(phrase, ' ' || name || ' ') GROUP BY ingest_day, entity"""
+
+LABEL_SHIFTS_BETWEEN_VERSIONS = f"""{STEPS},
+answers AS (
+    SELECT model_version, predicted AS label, arg_max(predicted, model_version) OVER (PARTITION BY id) AS current_label
+    FROM {predicted("texts", version="model_version")})
+SELECT model_version, label, current_label, count(*) AS n_messages,
+       count(*) / sum(count(*)) OVER (PARTITION BY model_version, label) AS share_of_label
+FROM answers WHERE model_version <> (FROM current_version) GROUP BY model_version, label, current_label"""
+
 CLEANING_LOSS_BY_SOURCE = f"""{STEPS},
 stages AS (
     SELECT id, source, text AS t0, {", ".join(f"{rule.format(f't{n}')} AS t{n + 1}" for n, rule in enumerate(CLEANING_RULES))}

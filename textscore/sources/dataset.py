@@ -30,7 +30,7 @@ TABLES = {
 MAX_STOP_WORDS = 100_000
 
 # Parsing and cleaning this much Parquet takes a task longer than a shuffle takes to set up.
-_MIN_BYTES_PER_TASK = 2**19
+_MIN_BYTES_PER_TASK = 2**17
 # Beyond this, a file has row groups enough for Spark to split it.
 _MAX_BYTES_PER_TASK = 2**27
 
