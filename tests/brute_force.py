@@ -53,7 +53,8 @@ def decode_message(payload: bytes | None) -> tuple:
     if (event := json_object(payload)) is None:
         return "malformed", None, None, None
     text, time = as_text(event.get("text")), event.get("timestamp")
-    return "no_text" if text is None else "ok", as_text(event.get("tweetId")), text, time if fits_64_bits(time) else None
+    status = "no_text" if text is None else "ok"
+    return status, as_text(event.get("tweetId")), text, time if fits_64_bits(time) else None
 
 
 def decode_score(payload: bytes | None) -> tuple:
@@ -67,12 +68,19 @@ def decode_score(payload: bytes | None) -> tuple:
     return "bad_id" if number is None else "ok", number, label, float(event.get("score") or 0)
 
 
+def reasons_against_scores(data_dir: str) -> Counter:
+    """How many score records cannot be applied to the stored messages, by reason."""
+    stored = {message["id"] for message in read_table(data_dir, "stored_messages")}
+    decoded = [decode_score(record["payload"]) for record in read_table(data_dir, "score_events")]
+    return Counter("unknown_id" if status == "ok" else status for status, number, *_ in decoded if number not in stored)
+
+
 def validate_submission(body: str | None) -> tuple:
     request = json_object(body)
     if request is None or any(isinstance(request.get(name), dict | list) for name in ("text", "source")):
         return "malformed", None, None
     text = as_text(request.get("text")) or ""
-    if all(char.isspace() and char not in "\x85\xa0  " for char in text):
+    if all(char.isspace() and char not in "\x85\xa0\u2007\u202f" for char in text):
         return "blank", None, None
     return "accepted", text, as_text(request.get("source", "api"))
 

@@ -28,7 +28,7 @@ ODD_TEXTS = [
     "the it",
     "@ana GOOD!! http://x.example/a",
     "mail bo@site.example #Deal #deal#more",
-    "İyi Key caf\xe9\x0bbad\r\nbad\xa0day",
+    "\u0130yi \u212aey caf\xe9\x0bbad\r\nbad\xa0day",
     'say "not good", \\ twice',
     "@abhttp://x.example/y good",
     "bad " * 3000,
@@ -130,7 +130,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     sources = [None, "", "web", "Web ", "api"]
     stamps = [1772937000, 1772937000123, 9999999999, 0, -5, 12.5, "1772937000", None, 2**63]
     bodies = [json.dumps({"text": text()} | rng.choice([{}, {"source": rng.choice(sources)}])) for _ in range(80)]
-    bodies += [None, "", "[]", '{"text":["a"]}', '{"text":"[a]","source":7}', '{"text":true}', '{"text":" "}']
+    bodies += [None, "", "[]", '{"text":["a"]}', '{"text":"[a]","source":7}', '{"text":true}', '{"text":"\u2003"}']
     return {
         "training_posts": posts(200, labels),
         "validation_posts": posts(120, [*labels, "Mixed"]),

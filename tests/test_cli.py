@@ -35,7 +35,8 @@ def test_serving_compacting_and_exporting(spark, run, folder, capsys):
     run("export --table {out}/compact --output {out}/export")
     run("show --table {out}/compact --rows 1")
     n_messages = assert_all_scored(folder / "compact")
-    assert spark.read.json((folder / "export").path).count() == archive_table(folder / "archive").read().count() == n_messages
+    assert spark.read.json((folder / "export").path).count() == n_messages
+    assert archive_table(folder / "archive").read().count() == n_messages
     assert "ingested_at" in capsys.readouterr().out
 
 

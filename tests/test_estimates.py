@@ -63,7 +63,8 @@ def assert_quantiles(estimates, values, levels, rank_error):
 
 def test_confidence_quantiles(spark, data_dir):
     groups = defaultdict(list)
-    for day, sentiment, score in run_sql(f"{STEPS} SELECT logged_at::DATE, sentiment, score FROM ok_scores", data_dir)[1]:
+    _, scores = run_sql(f"{STEPS} SELECT logged_at::DATE, sentiment, score FROM ok_scores", data_dir)
+    for day, sentiment, score in scores:
         groups[day, sentiment].append(score)
     rows = logs.approx_confidence_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.n_scores for row in rows} == {group: len(scores) for group, scores in groups.items()}

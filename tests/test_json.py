@@ -15,8 +15,8 @@ from textscore.operators.submissions import validate_submissions
 VALUES = [
     *["null", "true", "false", "7", "-12", "0.5", "12.0", str(2**63 - 1), str(2**63), "1" + "0" * 50],
     *["[]", '[1,"a",null]', "{}", '{"text":"inner","score":2,"source":1.0}'],
-    *map(json.dumps, ["", " ", "7", "+7", " 7", "7\n", "٧", "0.5", "true", "null", "NaN", "[a]", "{", "\xa0"]),
-    *map(json.dumps, ["\x1c ", "Irrelevant", "\x00irrelevant ", "stra\xdfe", 'a "b" \\ \n \U0001f600']),
+    *map(json.dumps, ["", " ", "7", "+7", " 7", "7\n", "\u0667", "0.5", "true", "null", "NaN", "[a]", "{", "\xa0"]),
+    *map(json.dumps, ["\x1c\u2003", "Irrelevant", "\x00irrelevant ", "stra\xdfe", 'a "b" \\ \n \U0001f600']),
 ]
 DAMAGE = [
     lambda text: text[:-1],
@@ -65,7 +65,8 @@ def test_score_events(spark):
 
 
 def test_submissions(spark):
-    validated = validate_submissions(small_table(spark, [(body,) for body in documents(["text", "source"])], "body string"))
+    bodies = [(body,) for body in documents(["text", "source"])]
+    validated = validate_submissions(small_table(spark, bodies, "body string"))
     for body, *fields in validated.select("body", "status", "text", "source").collect():
         assert tuple(fields) == brute_force.validate_submission(body), body
 

@@ -47,9 +47,8 @@ def test_merging_reports_what_does_not_apply_and_can_be_repeated(spark, odd, odd
         assert row.n_members == (None if members is None else len(members))
         assert row.updated or row.processed_data == stored[row.id]["processed_data"]
 
-    decoded = [brute_force.decode_score(record["payload"]) for record in brute_force.read_table(odd_dir, "score_events")]
-    reasons = Counter("unknown_id" if status == "ok" else status for status, number, *_ in decoded if number not in stored)
-    assert Counter(row.reason for row in record_quarantine(folder / "rejected").read().collect()) == reasons
+    reasons = Counter(row.reason for row in record_quarantine(folder / "rejected").read().collect())
+    assert reasons == brute_force.reasons_against_scores(odd_dir)
 
     once = MessageTable(folder / "table").scan_messages()
     twice = apply_scores(once, usable_scores(odd.table("score_events"))).drop("updated")
@@ -84,13 +83,15 @@ def test_the_export_holds_every_message_as_json(spark, odd_dir, tmp_path, stored
         message = stored[line["id"]]
         document = brute_force.json_object(message["processed_data"])
         assert line["processedData"] == (message["processed_data"] if document is None else document)
-        assert (line["rawData"], datetime.fromisoformat(line["ingestedAt"])) == (message["raw_data"], message["ingested_at"])
+        assert line["rawData"] == message["raw_data"]
+        assert datetime.fromisoformat(line["ingestedAt"]) == message["ingested_at"]
 
 
 @pytest.mark.parametrize("query", [messages.republish_unscored_messages, messages.publish_direct_events])
 def test_published_payloads_hold_exactly_the_three_members(spark, odd_dir, query):
     for row in query(spark, odd_dir).collect():
-        assert json.loads(row.payload) == {"tweetId": row.message_key, "text": row.text, "timestamp": row.event_timestamp}
+        members = {"tweetId": row.message_key, "text": row.text, "timestamp": row.event_timestamp}
+        assert json.loads(row.payload) == members
 
 
 def test_direct_publishing_refuses_only_malformed_bodies(spark, odd, odd_dir, folder):
@@ -108,7 +109,8 @@ def test_malformed_csv_records_keep_their_raw_text(odd, folder):
         (3, 2, None, None, None),
         (4, None, None, None, None),
     ]
-    assert sorted(table.quarantine.read().collect()) == odd.table("csv_records").where("record_id NOT IN (2, 3, 4, 13)").collect()
+    malformed = odd.table("csv_records").where("record_id NOT IN (2, 3, 4, 13)")
+    assert_same_rows(table.quarantine.read().collect(), malformed.collect())
 
 
 def test_the_classification_report_is_written_as_text(spark, odd_dir, tmp_path):

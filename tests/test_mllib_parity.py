@@ -32,7 +32,8 @@ def stages(posts) -> PipelineModel:
 
 
 def assert_same_answers(posts, stages, model, tolerance):
-    for row in predict(stages.transform(posts), model).select("expected", "probability", "predicted", "score").collect():
+    both = predict(stages.transform(posts), model)
+    for row in both.select("expected", "probability", "predicted", "score").collect():
         assert (row.predicted, row.score) == (row.expected, pytest.approx(max(row.probability), abs=tolerance))
 
 

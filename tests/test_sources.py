@@ -35,7 +35,8 @@ def test_csv_lines_are_read_leniently(spark, tmp_path):
 
 def test_quoted_csv_keeps_texts_intact(spark, folder):
     texts = ["a\r\nb", "\rc\n", ' "quoted", ', '\\"', "ends in \\", '""', " ", "\t", "#a", "\x00 \U0001f600", None]
-    posts = small_table(spark, [(None if n == 1 else n, "A, Ltd", "Positive ", t) for n, t in enumerate(texts)], schemas.LABELED_POSTS)
+    rows = [(number or None, "A, Ltd", "Positive ", text) for number, text in enumerate(texts)]
+    posts = small_table(spark, rows, schemas.LABELED_POSTS)
     write_labeled_csv(posts, (folder / "csv").path)
     assert_same_rows(read_labeled_csv(spark, (folder / "csv").path, **QUOTED_TEXTS).collect(), posts.collect())
 
@@ -108,7 +109,8 @@ def test_kafka_rows(spark):
     records = from_kafka(received)
     assert records.dtypes == small_table(spark, [], schemas.LOG_RECORDS).dtypes
     assert records.first() == ("7", 9, 2, datetime(2026, 3, 8, 2, 30, 0, 500000), b"{}")
-    assert to_kafka(records.select("message_key", "payload", "log_offset")).first() == ("7", b"{}", [("log_offset", b"9")])
+    sent = to_kafka(records.select("message_key", "payload", "log_offset"))
+    assert sent.first() == ("7", b"{}", [("log_offset", b"9")])
     assert to_kafka(records.select("message_key", "payload")).first().headers == []
 
 
@@ -116,9 +118,10 @@ def test_database_rows_and_options(spark, odd):
     messages = odd.table("stored_messages")
     assert_same_rows(from_database(to_database(messages)).collect(), messages.collect())
     # A made-up address; nothing connects to it.
-    options = JdbcMessages(spark, "jdbc:postgresql://db.example/app", "messages", {"numPartitions": "4"}).scan_options(1, 9)
-    wanted = {"dbtable": "messages", "partitionColumn": "id", "lowerBound": "1", "upperBound": "9", "numPartitions": "4"}
-    assert wanted.items() <= options.items()
+    table = JdbcMessages(spark, "jdbc:postgresql://db.example/app", "messages", {"numPartitions": "4"})
+    ranges = {"partitionColumn": "id", "lowerBound": "1", "upperBound": "9", "numPartitions": "4"}
+    assert ranges.items() <= table.scan_options(1, 9).items()
+    assert table.append_options()["dbtable"] == "messages"
 
 
 def test_collecting_too_much_is_an_error(spark):

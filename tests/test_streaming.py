@@ -122,7 +122,8 @@ def test_scoring_answers_or_quarantines_every_record_once(odd, odd_dir, folder,
     for row in scores.collect():
         members = {"tweetId": row.tweet_id, "sentiment": row.sentiment, "score": row.score}
         assert json.loads(row.payload) == {name: value for name, value in members.items() if value is not None}
-    statuses = [brute_force.decode_message(row["payload"])[0] for row in brute_force.read_table(odd_dir, "message_events")]
+    records = brute_force.read_table(odd_dir, "message_events")
+    statuses = [brute_force.decode_message(record["payload"])[0] for record in records]
     assert reasons(record_quarantine(quarantine_folder(folder / "job"))) == Counter(s for s in statuses if s != "ok")
 
 
@@ -163,13 +164,17 @@ def assert_ids_rise_by_wave(feed, table_name, ids, key, above):
 def test_ingestion_stores_and_announces_each_submission_once(odd, folder, feed):
     source, log = feed.source("submissions"), FileLog(folder / "log")
     table = copy_of_messages(odd, folder / "table")
-    feed.run_with_restarts(
-        lambda: ingest_stream(source, MessageTable(folder / "table"), log, folder / "job", UNTIL_CAUGHT_UP).awaitTermination()
-    )
+
+    def run():
+        ingest_stream(source, MessageTable(folder / "table"), log, folder / "job", UNTIL_CAUGHT_UP).awaitTermination()
+
+    feed.run_with_restarts(run)
     rows = table.scan_messages(RECEIPT)
-    assert_same_rows(rows.where("request_id IS NULL").drop("request_id").collect(), odd.table("stored_messages").collect())
+    old = rows.where("request_id IS NULL").drop("request_id")
+    assert_same_rows(old.collect(), odd.table("stored_messages").collect())
     new = rows.where("request_id IS NOT NULL AND processed_data IS NULL").collect()
-    assert_ids_rise_by_wave(feed, "submissions", {row.request_id: row.id for row in new}, lambda row: row["request_id"], 2**40)
+    ids = {row.request_id: row.id for row in new}
+    assert_ids_rise_by_wave(feed, "submissions", ids, lambda row: row["request_id"], 2**40)
     announced = published_messages(log.read()).select("message_key", "tweet_id", "text").collect()
     assert_same_rows(announced, [(str(row.id), str(row.id), row.raw_data.text) for row in new])
     rejected = reasons(submission_quarantine(quarantine_folder(folder / "job")))
@@ -193,9 +198,12 @@ def test_ingestion_publishes_the_stored_ids_after_the_log_was_down(folder, feed)
 
 def test_the_archive_holds_every_payload_once(spark, odd_dir, folder, feed):
     source = feed.source("message_events")
-    feed.run_with_restarts(
-        lambda: archive_raw_stream(source, archive_table(folder / "archive"), folder / "job", UNTIL_CAUGHT_UP).awaitTermination()
-    )
+
+    def run():
+        archive = archive_table(folder / "archive")
+        archive_raw_stream(source, archive, folder / "job", UNTIL_CAUGHT_UP).awaitTermination()
+
+    feed.run_with_restarts(run)
     expected = [
         (row["partition_no"], row["log_offset"], row["payload"].decode(errors="replace"), "kafka", row["logged_at"])
         for row in brute_force.read_table(odd_dir, "message_events")
@@ -216,10 +224,7 @@ def test_write_back_lets_the_last_score_win_whenever_it_arrives(odd, odd_dir, fo
     has_ticket = "processed_data LIKE '%9007199254740993%'"
     assert table.scan_messages().where(has_ticket).count() == odd.table("stored_messages").where(has_ticket).count()
 
-    stored = {row["id"] for row in brute_force.read_table(odd_dir, "stored_messages")}
-    decoded = [brute_force.decode_score(row["payload"]) for row in brute_force.read_table(odd_dir, "score_events")]
-    expected = Counter("unknown_id" if status == "ok" else status for status, number, *_ in decoded if number not in stored)
-    assert reasons(record_quarantine(quarantine_folder(folder / "job"))) == expected
+    assert reasons(record_quarantine(quarantine_folder(folder / "job"))) == brute_force.reasons_against_scores(odd_dir)
 
     compacted = MessageTable(folder / "compacted")
     table.compact_into(compacted)

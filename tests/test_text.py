@@ -18,7 +18,8 @@ from textscore.operators.vocabulary import fit_idf, fit_vocabulary
 from textscore.sources.dataset import Dataset
 
 PIECES = ["a", "B", "not", "the", "http", "HTTP://", "@", "_", "7", "-", " ", " ", "\t", "\n", "\x0b", "\x1f", "\xa0"]
-TEXTS = st.lists(st.lists(st.sampled_from([*PIECES, "\xe9", "İ", "K"]), max_size=12).map("".join), min_size=60)
+LETTERS = ["\xe9", "\u0130", "\u212a"]
+TEXTS = st.lists(st.lists(st.sampled_from(PIECES + LETTERS), max_size=12).map("".join), min_size=60)
 
 
 def frame(spark, texts):
@@ -75,7 +76,8 @@ def test_tags_are_distinct_and_leave_mail_addresses_out(spark):
 
 def test_features_equal_those_of_mllib(spark, tiny_dir):
     posts = Dataset(spark, tiny_dir).table("training_posts").where("text IS NOT NULL")
-    tokens = Tokenizer(inputCol="cleaned", outputCol="tokens").transform(posts.withColumn("cleaned", clean_text("text")))
+    cleaned = posts.withColumn("cleaned", clean_text("text"))
+    tokens = Tokenizer(inputCol="cleaned", outputCol="tokens").transform(cleaned)
     words = StopWordsRemover(inputCol="tokens", outputCol="words").transform(tokens)
     counter = CountVectorizer(inputCol="words", outputCol="counts", minDF=5).fit(words)
     counted = counter.transform(words)

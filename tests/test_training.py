@@ -42,7 +42,8 @@ def problem(training_posts, stop_words):
 
 
 def posts_of(spark, *rows):
-    return small_table(spark, [(number, *row) for number, row in enumerate(rows)], "id bigint, text string, target string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return small_table(spark, numbered, "id bigint, text string, target string")
 
 
 def share_correct(rows, truth="target") -> float:
@@ -53,7 +54,9 @@ def majority_share(rows) -> float:
     return max(Counter(row.target for row in rows).values()) / len(rows)
 
 
-@pytest.mark.parametrize("query, l1_ratio", [(training.fit_classifier_weights, 0.0), (training.fit_sparse_classifier, 0.5)])
+@pytest.mark.parametrize(
+    "query, l1_ratio", [(training.fit_classifier_weights, 0.0), (training.fit_sparse_classifier, 0.5)]
+)
 def test_weights_come_close_to_the_minimum(spark, sample_dir, problem, query, l1_ratio):
     rows = query(spark, sample_dir).collect()
     assert {row.term: row.term_index for row in rows} == problem.vocabulary | {None: -1}

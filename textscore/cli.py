@@ -158,7 +158,7 @@ def show(args: Args) -> None:
 
 
 def query(args: Args) -> None:
-    """Run a ready-made query over a data folder. Its rows go to OUTPUT/result, and what its job writes to OUTPUT/job."""
+    """Run a ready-made query. Its rows go to OUTPUT/result, and what its job writes to OUTPUT/job."""
     function = ready_made_queries()[args.name]
     job = {"out_dir": (args.output / "job").path} if "out_dir" in inspect.signature(function).parameters else {}
     function(args.spark, args.data, **job).write.parquet((args.output / "result").path)

@@ -42,7 +42,9 @@ def bulk_load(submissions: DataFrame, table: MessageTable, quarantine: Folder, r
     concurrently(quarantine.spark, [store, lambda: submission_quarantine(quarantine).append(run, rejected)])
 
 
-def merge_score_log(messages: DataFrame, records: DataFrame, target: MessageTable, quarantine: Folder, run: str) -> None:
+def merge_score_log(
+    messages: DataFrame, records: DataFrame, target: MessageTable, quarantine: Folder, run: str
+) -> None:
     """Write the messages to ``target`` with a whole score log merged in; set aside the records that do not apply."""
     merged = apply_scores(messages, events.usable_scores(records))
     rejected = events.rejected_records(flag_unknown_ids(events.decode_scores(records), messages))

@@ -28,8 +28,8 @@ def improve(old: Model, n_old: int, posts: DataFrame, config: TrainingConfig) ->
     """
     training, held_out = hold_out(posts, "id")
     new, n_new = fit_model(training, old.analyzer, config), training.count()
-    candidates = [(blend(old, n_old, new, n_new, config.vocabulary_size, trust), n_old + n_new) for trust in TRUST_LEVELS]
-    candidates.append((replace(old, version=None), n_old))
+    blends = [blend(old, n_old, new, n_new, config.vocabulary_size, trust) for trust in TRUST_LEVELS]
+    candidates = [*[(model, n_old + n_new) for model in blends], (replace(old, version=None), n_old)]
     qualities = quality_per_model(held_out, [model for model, _ in candidates])
     return max(zip(candidates, qualities), key=lambda judged: judged[1].weighted_f1 or 0.0)[0]
 

@@ -64,6 +64,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def shared(df: DataFrame) -> Iterator[DataFrame]:
+    """``cached`` for rows that concurrent jobs read. They are computed up front, or each job would compute them."""
+    with cached(df):
+        df.count()
+        yield df
+
+
 def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

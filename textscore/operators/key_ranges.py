@@ -36,7 +36,9 @@ class BatchKeys:
         key = F.col(column)
         keys = batch.select(key).where(key.isNotNull())
         magnitude = F.signum(key) * F.floor(F.log2(F.abs(key.cast("double")) + 1) * _GROUPS_PER_DOUBLING)
-        summary = keys.groupBy(magnitude).agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("n"))
+        summary = keys.groupBy(magnitude).agg(
+            F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("n")
+        )
         groups = sorted(summary.select("low", "high", "n").collect())
         gaps = [(before.high, after.low) for before, after in pairwise(groups)]
         widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])

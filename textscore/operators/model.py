@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from textscore.functions.labels import decode_labels
 from textscore.functions.probability import best_class, confidence, probability
 from textscore.operators.bounded import broadcast_if_small
+from textscore.operators.frames import with_once
 from textscore.operators.term_lookup import TermVectors
 from textscore.operators.terms import Analyzer, with_letters
 
@@ -56,6 +57,11 @@ class Model:
         vector = F.array(*[F.col("idf") * weight for weight in self.class_weights()])
         return TermVectors(self.terms.select("term", vector.alias("vector")), len(self.classes), self.analyzer)
 
+    def preloaded(self) -> Self:
+        """The model with its terms read now instead of on first use, so that a damaged one fails a job at its start."""
+        _ = self.evidence
+        return self
+
     def joinable_terms(self) -> DataFrame:
         """``term, idf, weights`` with one weight per class, marked for broadcast if the size check allows."""
         terms = self.terms.select("term", "idf", F.array(*self.class_weights()).alias("weights"))
@@ -76,7 +82,8 @@ def predict(df: DataFrame, model: Model, text: Column | str = "text") -> DataFra
     classes), ``margins`` and ``letters``. A text without known terms, or a null one, is decided by the intercepts.
     """
     margins = F.col("margins")
-    scored = with_margins(with_letters(df, text), model)
+    looked_up = with_margins(with_letters(df, text), model, "looked_up")
+    scored = with_once(looked_up, "margins", F.col("looked_up")).drop("looked_up")
     scored = scored.withColumns({"best_class": best_class(margins), "score": confidence(margins)})
     return scored.withColumn("predicted", decode_labels(F.col("best_class"), model.labels))
 

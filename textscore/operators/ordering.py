@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from textscore.operators.bounded import broadcast_if_small
 from textscore.operators.frames import parallelism, with_once
 
 ROWS_PER_SLICE = 2_000_000
@@ -27,6 +28,7 @@ _SAMPLES_PER_SLICE = 16
 _SLICE = "slice_no"
 _UNCUT = -1
 _ROW_BITS = 33
+_MAX_TASKS_PER_CORE = 16
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -40,6 +42,7 @@ class SlicedRows:
     rows: DataFrame
     cut_rows: DataFrame
     cuts: Column
+    n_cuts: int
     keys: Sequence[str]
     order: Sequence[str]
 
@@ -57,7 +60,7 @@ class SlicedRows:
         all_cuts, slice_no = _literal(cuts, candidates.schema), F.col(_SLICE)
         is_cut = _shares_key(F.get(all_cuts, slice_no), keys) | _shares_key(F.get(all_cuts, slice_no - 1), keys)
         rows = sliced.withColumn(_SLICE, F.when(is_cut, slice_no).otherwise(_UNCUT))
-        return cls(rows, sliced.where(is_cut), all_cuts, keys, order)
+        return cls(rows, sliced.where(is_cut), all_cuts, len(cuts), keys, order)
 
     def join(self, table: DataFrame) -> Self:
         """Inner join with a table that has one row per key, which is copied to each slice of its key.
@@ -71,7 +74,7 @@ class SlicedRows:
             .select(*[F.col("cut")[key].alias(key) for key in self.keys], either_side)
             .distinct()
         )
-        copies = table.join(F.broadcast(slices), list(self.keys), "left").fillna({_SLICE: _UNCUT})
+        copies = table.join(self._two_per_cut(slices), list(self.keys), "left").fillna({_SLICE: _UNCUT})
         return replace(self, rows=self.rows.join(copies, [*self.keys, _SLICE]))
 
     def with_row_number(self, name: str) -> Self:
@@ -110,6 +113,9 @@ class SlicedRows:
         """The rows with everything that has been added."""
         return self.rows.drop(_SLICE)
 
+    def _two_per_cut(self, df: DataFrame) -> DataFrame:
+        return broadcast_if_small(df, 2 * self.n_cuts + 1)
+
     def _slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE)
 
@@ -117,7 +123,7 @@ class SlicedRows:
         """Combine a window ``within`` each slice with a value ``carried`` over from each other slice's ``summary``."""
         slice_key = [*self.keys, _SLICE]
         carries = self.cut_rows.groupBy(slice_key).agg(summary).select(*slice_key, carried.alias("carried"))
-        joined = self.rows.withColumn(name, within).join(F.broadcast(carries), slice_key, "left")
+        joined = self.rows.withColumn(name, within).join(self._two_per_cut(carries), slice_key, "left")
         return replace(self, rows=joined.withColumn(name, combined).drop("carried"))
 
 
@@ -157,10 +163,10 @@ def assign_ids(table: DataFrame, order_by: Sequence[str], above: int = 0) -> Dat
 def with_unique_numbers(df: DataFrame, name: str, above: int) -> DataFrame:
     """Add unique numbers greater than ``above``, with gaps and in no particular order, in one pass without a shuffle.
 
-    Tasks take turns: with n tasks, each uses every n-th number. ``monotonically_increasing_id`` alone would use
+    Tasks take turns: with at most n tasks, each uses every n-th number. ``monotonically_increasing_id`` alone would use
     up 2**33 numbers per task and batch, and a long-running stream would overflow. Write the result before using it
     twice.
     """
-    n_tasks = parallelism(df.sparkSession)
+    n_tasks = _MAX_TASKS_PER_CORE * parallelism(df.sparkSession)
     row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
     return df.coalesce(n_tasks).withColumn(name, row_in_task * n_tasks + F.spark_partition_id() + above + 1)

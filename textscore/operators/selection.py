@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscore.operators.corpus import fold_of, index_labels
-from textscore.operators.frames import cached, concurrently
+from textscore.operators.frames import cached, concurrently, shared
 from textscore.operators.metrics import Quality, quality_per_model
 from textscore.operators.model import Model
 from textscore.operators.terms import Analyzer, term_totals, with_letters
@@ -57,7 +57,7 @@ def search_grid(
         largest = replace(base, vocabulary_size=max(vocabulary_sizes))
         data = held.enter_context(training_set(training, analyzer, largest))
         n_terms = [min(config.vocabulary_size, data.vocabulary.num_rows) for config in configs]
-        features = {size: held.enter_context(cached(data.first_terms(size).features())) for size in set(n_terms)}
+        features = {size: held.enter_context(shared(data.first_terms(size).features())) for size in set(n_terms)}
         fits = [
             partial(fit_classifier, data.first_terms(size), features[size], config)
             for size, config in zip(n_terms, configs)
@@ -80,7 +80,7 @@ def cross_validate(
     Texts are cleaned once, and terms are counted once per fold; each vocabulary adds up the other folds' counts.
     """
     folded = with_letters(posts).select(fold_of("id", n_folds).alias("fold"), "target", "letters")
-    with cached(folded) as cleaned, cached(term_totals(analyzer.with_terms(cleaned), "fold")) as totals:
+    with cached(folded) as cleaned, shared(term_totals(analyzer.with_terms(cleaned), "fold")) as totals:
         runs = [partial(_judge_fold, cleaned, totals, fold, analyzer, config) for fold in range(n_folds)]
         return concurrently(posts.sparkSession, runs)
 

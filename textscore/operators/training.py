@@ -118,7 +118,7 @@ def from_regression(
     vocabulary: pa.Table,
     analyzer: Analyzer,
 ) -> Model:
-    """A fitted regression as a model. Of two labels, the first has only zeros; so has a single one, which needs no fit."""
+    """A fitted regression as a model. The first of two labels has only zeros, and so has a single label."""
     n_labels, n_terms = len(labels), vocabulary.num_rows
     weights, intercepts = np.zeros((n_labels, n_terms)), np.zeros(n_labels)
     if regression is not None:

@@ -54,7 +54,8 @@ FROM binned GROUP BY bin_no"""
 ROC_AUC_BY_LABEL = f"""{_JUDGED},
 ranked AS (
     SELECT label, target = label AS is_own, round(probability, 6) AS level,
-           rank() OVER (PARTITION BY label ORDER BY level) + (count(*) OVER (PARTITION BY label, level) - 1) / 2 AS mid_rank
+           rank() OVER (PARTITION BY label ORDER BY level)
+               + (count(*) OVER (PARTITION BY label, level) - 1) / 2 AS mid_rank
     FROM judgeable JOIN {class_scores("judgeable")} USING (text) WHERE model_version = (FROM current_version))
 SELECT label, count(*) FILTER (is_own) AS n_own, count(*) FILTER (NOT is_own) AS n_other,
        (sum(mid_rank) FILTER (is_own) - n_own * (n_own + 1) / 2) / nullif(n_own * n_other, 0) AS auc
@@ -69,7 +70,8 @@ SELECT model_version, count(target) AS n_rows, avg((this = target)::INT) AS accu
        count(*) FILTER (this <> newest) AS n_disagree,
        count(*) FILTER (this = target AND newest <> target) AS n_only_this,
        count(*) FILTER (this <> target AND newest = target) AS n_only_current
-FROM (SELECT DISTINCT model_version FROM model_classes) LEFT JOIN answers USING (model_version) GROUP BY model_version"""
+FROM (SELECT DISTINCT model_version FROM model_classes) LEFT JOIN answers USING (model_version)
+GROUP BY model_version"""
 
 MOST_CONFIDENT_ERRORS = f"""{_JUDGED}
 SELECT target, predicted,

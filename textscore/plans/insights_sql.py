@@ -55,10 +55,10 @@ SELECT model_version, label, current_label, count(*) AS n_messages,
        count(*) / sum(count(*)) OVER (PARTITION BY model_version, label) AS share_of_label
 FROM answers WHERE model_version <> (FROM current_version) GROUP BY model_version, label, current_label"""
 
+_STAGES = ", ".join(f"{rule.format(f't{n}')} AS t{n + 1}" for n, rule in enumerate(CLEANING_RULES))
+
 CLEANING_LOSS_BY_SOURCE = f"""{STEPS},
-stages AS (
-    SELECT id, source, text AS t0, {", ".join(f"{rule.format(f't{n}')} AS t{n + 1}" for n, rule in enumerate(CLEANING_RULES))}
-    FROM texts)
+stages AS (SELECT id, source, text AS t0, {_STAGES} FROM texts)
 SELECT source, count(*) AS n_messages, count(*) FILTER (t1 <> t0) AS n_lowered, count(*) FILTER (t2 <> t1) AS n_links,
        count(*) FILTER (t3 <> t2) AS n_mentions, count(*) FILTER (t4 <> t3) AS n_non_letters,
        count(*) FILTER (t5 <> t4) AS n_respaced, sum(length(t0))::BIGINT AS chars_before,
@@ -72,8 +72,9 @@ words AS (
     FROM {terms("texts")} WHERE term <> '')"""
 
 VOCABULARY_COVERAGE_BY_DAY = f"""{_WORDS}
-SELECT ingest_day, count(DISTINCT id) AS n_messages, count(term) AS n_terms, count(*) FILTER (NOT is_known) AS n_unknown,
-       n_unknown / nullif(n_terms, 0) AS unknown_share, n_messages - count(DISTINCT id) FILTER (is_known) AS n_blind
+SELECT ingest_day, count(DISTINCT id) AS n_messages, count(term) AS n_terms,
+       count(*) FILTER (NOT is_known) AS n_unknown, n_unknown / nullif(n_terms, 0) AS unknown_share,
+       n_messages - count(DISTINCT id) FILTER (is_known) AS n_blind
 FROM texts LEFT JOIN words USING (id) GROUP BY ingest_day"""
 
 TOP_UNKNOWN_TERMS = f"""{_WORDS}
@@ -100,8 +101,8 @@ sides AS (
     GROUP BY ingest_day, kind, item),
 distances AS (
     SELECT ingest_day, kind, sum(abs(p - q)) / 2 AS variation,
-           sum(coalesce(p * log2(nullif(2 * p, 0) / (p + q)), 0) + coalesce(q * log2(nullif(2 * q, 0) / (p + q)), 0)) / 2
-               AS divergence
+           sum(coalesce(p * log2(nullif(2 * p, 0) / (p + q)), 0)
+               + coalesce(q * log2(nullif(2 * q, 0) / (p + q)), 0)) / 2 AS divergence
     FROM sides GROUP BY ingest_day, kind HAVING sum(p) > 0 AND sum(q) > 0)
 SELECT ingest_day, n_messages, max(divergence) FILTER (kind = 'term') AS term_divergence,
        max(variation) FILTER (kind = 'label') AS label_distance

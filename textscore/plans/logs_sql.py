@@ -32,7 +32,8 @@ LEFT JOIN winners w USING (id)"""
 
 REUSED_MESSAGE_IDS = f"""{STEPS}
 SELECT id, count(*) AS n_events, count(*) FILTER (is_foreign) AS n_foreign,
-       count(DISTINCT text) FILTER (is_foreign) AS n_foreign_texts, max(logged_at) FILTER (is_foreign) AS last_foreign_at
+       count(DISTINCT text) FILTER (is_foreign) AS n_foreign_texts,
+       max(logged_at) FILTER (is_foreign) AS last_foreign_at
 FROM (SELECT *, text IS DISTINCT FROM raw_data.text AS is_foreign FROM identified JOIN stored_messages USING (id))
 GROUP BY id HAVING n_foreign > 0"""
 

@@ -121,8 +121,8 @@ ok_messages AS (
            CASE WHEN event_timestamp > 0 AND length(event_timestamp::VARCHAR) = 10 THEN 'seconds'
                 WHEN event_timestamp > 0 AND length(event_timestamp::VARCHAR) = 13 THEN 'milliseconds'
                 ELSE 'unusable' END AS time_unit,
-           epoch_ms(CASE time_unit WHEN 'seconds' THEN event_timestamp * 1000 WHEN 'milliseconds' THEN event_timestamp END)
-               AS written_at
+           epoch_ms(CASE time_unit WHEN 'seconds' THEN event_timestamp * 1000
+                                   WHEN 'milliseconds' THEN event_timestamp END) AS written_at
     FROM decoded_messages WHERE status = 'ok'),
 identified AS (FROM ok_messages WHERE id IS NOT NULL),
 decoded_scores AS (

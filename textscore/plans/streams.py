@@ -73,7 +73,9 @@ def ingest_submission_stream(spark: SparkSession, data_dir: str, out_dir: str |
         F.col("text").alias("event_text"),
         "event_timestamp",
     )
-    return stored.join(events, "id", "left").select("request_id", "id", "raw_data.*", "ingested_at", *events.columns[1:])
+    return stored.join(events, "id", "left").select(
+        "request_id", "id", "raw_data.*", "ingested_at", "event_key", "event_text", "event_timestamp"
+    )
 
 
 def write_back_score_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

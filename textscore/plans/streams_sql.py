@@ -35,7 +35,8 @@ counts AS (
 rises AS (
     SELECT today.log_day, today.term, today.n AS n_events, coalesce(yesterday.n, 0) AS n_previous,
            n_events - n_previous AS rise
-    FROM counts today LEFT JOIN counts yesterday ON yesterday.term = today.term AND yesterday.log_day = today.log_day - 1)
+    FROM counts today
+    LEFT JOIN counts yesterday ON yesterday.term = today.term AND yesterday.log_day = today.log_day - 1)
 SELECT log_day, row_number() OVER (PARTITION BY log_day ORDER BY rise DESC, term)::INT AS rank_no, * EXCLUDE (log_day)
 FROM rises WHERE rise > 0 QUALIFY rank_no <= 10"""
 

@@ -11,6 +11,9 @@ LOG_RECORDS = "message_key string, log_offset bigint, partition_no int, logged_a
 SCORES = "id bigint, sentiment string, score double, logged_at timestamp_ntz, partition_no int, log_offset bigint"
 ARCHIVE = "partition_no int, log_offset bigint, id bigint, tweet_text string, source string, ingested_at timestamp_ntz"
 
+REJECTED_SUBMISSIONS = f"{SUBMISSIONS}, reason string"
+REJECTED_RECORDS = "logged_at timestamp_ntz, partition_no int, log_offset bigint, payload binary, reason string"
+
 MODEL_CLASSES = "model_version bigint, class_index int, label string, intercept double"
 MODEL_TERMS = "model_version bigint, term string, idf double, weights array<double>"
 STOP_WORDS = "word string"

@@ -37,7 +37,8 @@ class JdbcMessages:
         """Every message, in the shape of ``schemas.MESSAGES``."""
         ends = f"SELECT MIN(id) AS lowest, MAX(id) AS highest FROM {self._table}"
         lowest, highest = self._spark.read.format("jdbc").options(query=ends, **self._options).load().first()
-        return from_database(self._spark.read.format("jdbc").options(**self.scan_options(lowest or 0, highest or 0)).load())
+        options = self.scan_options(lowest or 0, highest or 0)
+        return from_database(self._spark.read.format("jdbc").options(**options).load())
 
     def append_messages(self, messages: DataFrame) -> None:
         """Insert messages. Each task commits by itself, so after a failure the primary key refuses repeats."""

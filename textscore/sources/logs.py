@@ -58,7 +58,8 @@ class FileSource:
     def stream(self, start: StartPosition = "earliest") -> DataFrame:
         """All files as a stream, oldest first."""
         spark = self.folder.spark
-        options = {"recursiveFileLookup": "true"}
+        # By default, Spark would silently skip a file that arrives a week after it was written.
+        options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
         if "maxFilesPerTrigger" not in self._options:
             options["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_TASK * parallelism(spark))
         reader = spark.readStream.schema(self._schema).options(**options | self._options)

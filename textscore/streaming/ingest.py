@@ -1,6 +1,5 @@
 """Accepting submissions, and archiving raw log records."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,20 +30,12 @@ def ingest_stream(
     """
     quarantine = submission_quarantine(quarantine_folder(progress))
 
-    def store_then_publish(accepted: DataFrame, part: str) -> None:
-        numbered = with_unique_numbers(accepted, "id", above=table.highest_id())
-        table.append_messages(part, submissions.build_message_rows(numbered, "request_id"))
-        publish_messages(table.messages.read([part]), sink, part)
-
     def ingest(batch: Batch) -> None:
         with cached(submissions.without_accepted_bodies(submissions.validate_submissions(batch.rows))) as validated:
-            concurrently(
-                progress.spark,
-                [
-                    lambda: store_then_publish(validated.where(submissions.is_accepted()), batch.name),
-                    lambda: quarantine.append(batch.name, submissions.rejected_submissions(validated)),
-                ],
-            )
+            quarantine.append(batch.name, submissions.rejected_submissions(validated))
+            numbered = with_unique_numbers(validated.where(submissions.is_accepted()), "id", above=table.highest_id())
+            table.append_messages(batch.name, submissions.build_message_rows(numbered, "request_id"))
+        publish_messages(table.messages.read([batch.name]), sink, batch.name)
 
     return resume_stream(source.stream(), progress, ingest, trigger)
 

@@ -90,7 +90,7 @@ class RejectRates(RunningAggregate):
 
 
 class DistinctMessages(RunningAggregate):
-    """Per day, the number of events and estimates of their different ids and texts. Floods and replays widen the gap."""
+    """Per day, the number of events and estimates of their different ids and texts, which floods leave behind."""
 
     schema = "log_day date, n_events bigint, distinct_ids bigint, distinct_texts bigint"
     keys = ("log_day",)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textscore.functions.json_values import json_object
 from textscore.operators import events
-from textscore.operators.frames import cached, concurrently
+from textscore.operators.frames import cached
 from textscore.operators.model import Model, predict
 from textscore.sources.folders import Folder
 from textscore.sources.logs import Log, Source, StartPosition
@@ -38,7 +38,7 @@ def score_stream(
     The model is loaded once; restart the job to pick up a new one. Malformed and textless records go to the
     job's quarantine. The job has no state and no shuffle.
     """
-    model = load_model(model_folder)
+    model = load_model(model_folder).preloaded()
     quarantine = record_quarantine(quarantine_folder(progress))
     headers = [
         F.col("partition_no").alias("message_partition_no"),
@@ -50,14 +50,9 @@ def score_stream(
         payload_if_rejected = F.when(~events.is_ok(), F.col("payload")).alias("payload")
         decoded = events.decode_messages(batch.rows)
         with cached(decoded.select(*events.LOG_ORDER, "status", "tweet_id", "text", payload_if_rejected)) as records:
+            quarantine.append(batch.name, events.rejected_records(records))
             scores = events.to_score_events(predict(records.where(events.is_ok()), model), *headers)
-            concurrently(
-                progress.spark,
-                [
-                    lambda: sink.publish(batch.name, events.encode_scores(scores)),
-                    lambda: quarantine.append(batch.name, events.rejected_records(records)),
-                ],
-            )
+            sink.publish(batch.name, events.encode_scores(scores))
 
     return resume_stream(subscribe(source, progress, start), progress, score, trigger)
 

@@ -15,6 +15,7 @@ from textscore.sources.result_table import ResultTable
 from textscore.streaming.runner import EVERY_SECOND, Batch, Trigger, resume_stream
 
 _EVENT = ("partition_no", "log_offset", "id", "logged_at")
+_EVENT_SCHEMA = "partition_no int, log_offset bigint, id bigint, logged_at timestamp_ntz"
 
 
 class UnansweredEvents:
@@ -31,9 +32,7 @@ class UnansweredEvents:
         self._progress = folder / "progress"
         self._spans = PartTable(folder / "spans", "id bigint, period bigint, since timestamp_ntz, until timestamp_ntz")
         self._events = ResultTable(
-            folder / "waiting",
-            "partition_no int, log_offset bigint, id bigint, logged_at timestamp_ntz, period bigint, is_waiting boolean",
-            [*_EVENT, "period"],
+            folder / "waiting", f"{_EVENT_SCHEMA}, period bigint, is_waiting boolean", [*_EVENT, "period"]
         )
 
     def start(self, messages: Source, scores: Source, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
@@ -56,7 +55,9 @@ class UnansweredEvents:
             waiting = self._events.read().where(nearby).where("is_waiting").drop("is_waiting")
             opened = _by_spans(new_events, self._spans.read().where(nearby), "left_anti")
             closed = _by_spans(waiting, self._spans.read([batch.name]), "left_semi")
-            changes = opened.withColumn("is_waiting", F.lit(True)).unionByName(closed.withColumn("is_waiting", F.lit(False)))
+            changes = opened.withColumn("is_waiting", F.lit(True)).unionByName(
+                closed.withColumn("is_waiting", F.lit(False))
+            )
             self._events.upsert(batch.number, changes)
 
     def _answered_spans(self, scores: DataFrame) -> DataFrame:
