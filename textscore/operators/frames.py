@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
@@ -22,8 +21,8 @@ def parallelism(spark: SparkSession) -> int:
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows computed in Python as a DataFrame. Going through Arrow spares a job on Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)
 
 
 def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:

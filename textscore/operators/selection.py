@@ -1,7 +1,6 @@
 """Choosing and vetting training settings: grid search and cross-validation."""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -50,21 +49,14 @@ def search_grid(
 ) -> list[Trial]:
     """Fit and judge one model per vocabulary size and strength.
 
-    Texts are cleaned and counted once, features are built once per size, and one pass judges all models.
+    Texts are cleaned and counted once, and one pass judges all models.
     """
     configs = [replace(base, vocabulary_size=size, strength=value) for size in vocabulary_sizes for value in strengths]
-    with ExitStack() as held:
-        largest = replace(base, vocabulary_size=max(vocabulary_sizes))
-        data = held.enter_context(training_set(training, analyzer, largest))
-        n_terms = [min(config.vocabulary_size, data.vocabulary.num_rows) for config in configs]
-        features = {size: held.enter_context(shared(data.first_terms(size).features())) for size in set(n_terms)}
-        fits = [
-            partial(fit_classifier, data.first_terms(size), features[size], config)
-            for size, config in zip(n_terms, configs)
-        ]
-        models = concurrently(training.sparkSession, fits)
+    with training_set(training, analyzer, replace(base, vocabulary_size=max(vocabulary_sizes))) as data:
+        sets = [data.first_terms(config.vocabulary_size) for config in configs]
+        models = concurrently(training.sparkSession, [partial(fit_classifier, *fit) for fit in zip(sets, configs)])
     qualities = quality_per_model(index_labels(validation, data.labels), models)
-    return list(map(Trial, configs, models, n_terms, qualities))
+    return list(map(Trial, configs, models, [fitted.vocabulary.num_rows for fitted in sets], qualities))
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -93,7 +85,6 @@ def _judge_fold(
         return FoldResult(fold)
     sums = [F.sum(count).alias(count) for count in ("total_count", "doc_count")]
     data = TrainingSet.of(cleaned.where(trains), totals.where(trains).groupBy("term").agg(*sums), analyzer, config)
-    with cached(data.features()) as features:
-        model = fit_classifier(data, features, config)
+    model = fit_classifier(data, config)
     (quality,) = quality_per_model(index_labels(cleaned.where(~trains), model.labels), [model])
     return FoldResult(fold, data.n_posts, data.vocabulary.num_rows, *quality)

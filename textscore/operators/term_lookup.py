@@ -25,32 +25,35 @@ MAX_SHIPPED_NUMBERS = 4_000_000
 Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _counter(vocabulary: pa.Array) -> Callable[[pa.Array], Counts]:
-    """A function from a batch of texts, or of term arrays, to ``(row, term index, count)`` in ascending order."""
-    width = max(len(vocabulary), 1)
+def _counter(vocabulary: pa.Array, analyzer: Analyzer) -> Callable[[pa.Array], Counts]:
+    """A function from a batch of ``letters`` to ``(row, term index, count)`` in ascending order.
 
-    def count(batch: pa.Array) -> Counts:
-        if not pa.types.is_nested(batch.type):
-            spoken = pc.if_else(pc.ascii_is_space(batch), None, pc.ascii_rtrim_whitespace(batch))
-            batch = pc.ascii_split_whitespace(spoken)
-        rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch).fill_null(0).to_numpy())
-        indexes = pc.index_in(batch.flatten(), value_set=vocabulary).fill_null(-1).to_numpy()
+    It splits the texts itself, since whole strings are much cheaper to transfer than arrays of terms.
+    """
+    width = max(len(vocabulary), 1)
+    stop_words, word_pairs = pa.array(sorted(analyzer.stop_words), pa.string()), analyzer.word_pairs
+
+    def count(texts: pa.Array) -> Counts:
+        tokens = pc.ascii_split_whitespace(pc.if_else(pc.ascii_is_space(texts), None, pc.ascii_rtrim_whitespace(texts)))
+        rows = np.repeat(np.arange(len(texts)), pc.list_value_length(tokens).fill_null(0).to_numpy())
+        terms = tokens.flatten()
+        # A vocabulary holds no stop words, so they need removing only where they would stand between a pair.
+        if word_pairs:
+            is_term = ~pc.is_in(terms, stop_words).to_numpy(zero_copy_only=False)
+            terms, rows = terms.filter(is_term), rows[is_term]
+            in_one_text = rows[:-1] == rows[1:]
+            pairs = pc.binary_join_element_wise(terms[:-1], terms[1:], pa.scalar(" ", terms.type)).filter(in_one_text)
+            terms, rows = pa.concat_arrays([terms, pairs]), np.concatenate([rows, rows[1:][in_one_text]])
+        indexes = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
         cells, counts = np.unique((rows * width + indexes)[indexes >= 0], return_counts=True)
         return *np.divmod(cells, width), counts
 
     return count
 
 
-def _apply(df: DataFrame, analyzer: Analyzer, lookup: Callable[[str], Column], name: str) -> DataFrame:
-    if analyzer.word_pairs:
-        return analyzer.with_terms(df).withColumn(name, lookup("terms"))
-    # A vocabulary holds no stop words, so single words can go to Arrow unsplit, which is much cheaper to transfer.
-    return df.withColumn(name, lookup("letters"))
-
-
 def with_features(df: DataFrame, vocabulary: pa.Table, analyzer: Analyzer) -> DataFrame:
     """Add ``features``: the sparse MLlib vector of count times ``idf`` for ``letters``, in the vocabulary's order."""
-    count = _counter(vocabulary["term"].combine_chunks())
+    count = _counter(vocabulary["term"].combine_chunks(), analyzer)
     idf = vocabulary["idf"].to_numpy()
 
     @F.arrow_udf(VectorUDT())
@@ -65,7 +68,7 @@ def with_features(df: DataFrame, vocabulary: pa.Table, analyzer: Analyzer) -> Da
         }
         return pa.StructArray.from_arrays(list(sparse_vector.values()), list(sparse_vector))
 
-    return _apply(df, analyzer, tf_idf_vector, "features")
+    return df.withColumn("features", tf_idf_vector("letters"))
 
 
 def n_features() -> Column:
@@ -92,13 +95,13 @@ class TermVectors:
     def with_sums(self, df: DataFrame, name: str) -> DataFrame:
         """Add the sum of the vectors of all terms in ``letters``; zeros for a text without any."""
         if self._lookup is not None:
-            return _apply(df, self._analyzer, self._lookup, name)
+            return df.withColumn(name, self._lookup("letters"))
         if df.isStreaming:
             raise ValueError("This model is too large to ship to the executors; apply it inside foreachBatch.")
         return self._with_joined_sums(df, name)
 
     def _summing_function(self, shipped: pa.Table) -> Callable[[str], Column]:
-        count = _counter(shipped["term"].combine_chunks())
+        count = _counter(shipped["term"].combine_chunks(), self._analyzer)
         width = self._width
         columns = pc.list_flatten(shipped["vector"]).to_numpy().reshape(-1, width).T.copy()
 

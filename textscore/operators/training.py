@@ -102,13 +102,13 @@ def training_set(posts: DataFrame, analyzer: Analyzer, config: TrainingConfig =
         yield TrainingSet.of(cleaned, term_totals(analyzer.with_terms(cleaned)), analyzer, config)
 
 
-def fit_classifier(data: TrainingSet, features: DataFrame, config: TrainingConfig = STANDARD) -> Model:
-    """Fit MLlib's logistic regression on ``data.features()``, which should be cached: MLlib reads it twice."""
+def fit_classifier(data: TrainingSet, config: TrainingConfig = STANDARD) -> Model:
+    """Fit MLlib's logistic regression on the features; above two labels it is multinomial. MLlib does the caching."""
     estimator = LogisticRegression(
         labelCol="label_index", maxIter=config.max_iter, regParam=config.strength, elasticNetParam=config.l1_ratio
     )
-    regression = estimator.fit(features) if len(data.labels) > 1 else None
-    return from_regression(features.sparkSession, regression, data.labels, data.vocabulary, data.analyzer)
+    regression = estimator.fit(data.features()) if len(data.labels) > 1 else None
+    return from_regression(data.posts.sparkSession, regression, data.labels, data.vocabulary, data.analyzer)
 
 
 def from_regression(
@@ -132,8 +132,8 @@ def from_regression(
 
 def fit_model(posts: DataFrame, analyzer: Analyzer, config: TrainingConfig = STANDARD) -> Model:
     """Fit a whole model on prepared posts. Its ``terms`` also have ``term_index`` and ``doc_count``."""
-    with training_set(posts, analyzer, config) as data, cached(data.features()) as features:
-        return fit_classifier(data, features, config)
+    with training_set(posts, analyzer, config) as data:
+        return fit_classifier(data, config)
 
 
 def weight_rows(model: Model) -> DataFrame:

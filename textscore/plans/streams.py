@@ -21,7 +21,7 @@ from textscore.sources.model_store import generations, load_model, load_notes, s
 from textscore.streaming import ingest, monitors
 from textscore.streaming.label_totals import LabelTotals
 from textscore.streaming.learning import learn_stream
-from textscore.streaming.runner import UNTIL_CAUGHT_UP
+from textscore.streaming.runner import UNTIL_CAUGHT_UP, catch_up
 from textscore.streaming.scoring import SCORE_HEADERS, DistinctScores, score_stream
 from textscore.streaming.service import Service
 from textscore.streaming.unanswered import UnansweredEvents
@@ -115,7 +115,7 @@ def live_concurrent_services(spark: SparkSession, data_dir: str, out_dir: str |
     """The same table, from all three stages running at once over folder logs while a reader keeps listing it."""
     service = _new_service(spark, data_dir, out_dir)
     with ThreadPoolExecutor(1) as watcher, service.running({"processingTime": "100 milliseconds"}) as stages:
-        caught_up = [watcher.submit(stage.processAllAvailable) for stage in stages]
+        caught_up = [watcher.submit(catch_up, stage) for stage in stages]
         while wait(caught_up, _SECONDS_BETWEEN_LISTINGS).not_done:
             counts = _served_messages(service).agg(F.count("*"), F.count("sentiment")).first()
             logger.info("The table lists %d messages, %d of them scored", *counts)

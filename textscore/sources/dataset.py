@@ -31,8 +31,8 @@ MAX_STOP_WORDS = 100_000
 
 # Parsing and cleaning this much Parquet takes a task longer than a shuffle takes to set up.
 _MIN_BYTES_PER_TASK = 2**17
-# Beyond this, a file has row groups enough for Spark to split it.
-_MAX_BYTES_PER_TASK = 2**27
+# About the size of a row group, the smallest piece of a file that Spark can give to a task.
+_ROW_GROUP_BYTES = 2**26
 
 
 class Dataset:
@@ -82,4 +82,4 @@ class Dataset:
             return None
         n_bytes = self._folder(name).n_bytes()
         n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
-        return n_tasks if n_tasks >= 2 * max(n_files, n_bytes // _MAX_BYTES_PER_TASK) else None
+        return n_tasks if n_tasks >= 2 * max(n_files, n_bytes // _ROW_GROUP_BYTES) else None

@@ -70,6 +70,13 @@ def subscribe(source: Source, progress: Folder, start: StartPosition) -> DataFra
     return stream
 
 
+def catch_up(job: StreamingQuery) -> None:
+    """Wait until a running job has processed everything that arrived before this call."""
+    job.processAllAvailable()
+    # The first wait may have been ended by a poll that had listed the source just before the call.
+    job.processAllAvailable()
+
+
 def quarantine_folder(progress: Folder) -> Folder:
     """Where the job with this progress folder keeps the input that it rejects."""
     return progress / _QUARANTINE
