@@ -7,6 +7,8 @@ from textscore.operators.messages import listing
 from textscore.sources.csv_corpus import write_labeled_csv
 from textscore.sources.message_table import MessageTable
 from textscore.streaming.ingest import archive_table
+from textscore.streaming.label_totals import LabelTotals
+from textscore.streaming.monitors import HourlySentiment
 
 
 @pytest.fixture
@@ -34,14 +36,19 @@ def test_serving_compacting_and_exporting(spark, run, folder, capsys):
     run("compact --table {out}/table --new-table {out}/compact")
     run("export --table {out}/compact --output {out}/export")
     run("show --table {out}/compact --rows 1")
+    run("hourly-sentiment --message-log {out}/messages --model {out}/model --progress {out}/hourly --until-caught-up")
+    run("label-totals --score-log {out}/scores --table {out}/table --progress {out}/totals --until-caught-up")
+    run("learn --posts {data}/training_posts.parquet --model {out}/model --progress {out}/learning --until-caught-up")
     n_messages = assert_all_scored(folder / "compact")
     assert spark.read.json((folder / "export").path).count() == n_messages
     assert archive_table(folder / "archive").read().count() == n_messages
+    assert sum(row.n_events for row in HourlySentiment(folder / "hourly").read().collect()) == n_messages
+    assert sum(row.n_messages for row in LabelTotals(folder / "totals").read().collect() if row.sentiment) == n_messages
     assert "ingested_at" in capsys.readouterr().out
 
 
 def test_a_loaded_backlog_is_scored_in_batch_or_through_the_logs(run, folder):
-    run("load --submissions {submissions} --table {out}/table --rejected {out}/rejected --run backlog")
+    run("load --backlog {submissions} --table {out}/table --rejected {out}/rejected --run backlog")
     run("backfill --table {out}/table --model {out}/model --new-table {out}/filled")
     run("rescore --table {out}/filled --model {out}/model --new-table {out}/rescored")
     run("republish --table {out}/table --message-log {out}/first --run retry")
@@ -50,10 +57,12 @@ def test_a_loaded_backlog_is_scored_in_batch_or_through_the_logs(run, folder):
         "score --message-log {out}/messages --score-log {out}/scores --model {out}/model --progress {out}/scoring"
         " --start earliest --until-caught-up"
     )
+    run("merge --table {out}/table --records {out}/scores --new-table {out}/merged --rejected {out}/unused --run all")
     run("write-back --score-log {out}/scores --table {out}/table --progress {out}/writing --until-caught-up")
     assert_all_scored(folder / "table")
-    streamed, rescored = (listing(MessageTable(folder / name).scan_messages()) for name in ("table", "rescored"))
-    assert sorted(streamed.collect()) == sorted(rescored.collect())
+    tables = [MessageTable(folder / name) for name in ("table", "merged", "rescored")]
+    streamed, merged, rescored = (sorted(listing(table.scan_messages()).collect()) for table in tables)
+    assert streamed == merged == rescored
 
 
 def test_a_query_by_name(spark, odd_dir, tmp_path):

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -93,8 +95,23 @@ OPEN_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected comparisons, started side by side: on small data each would leave most cores idle."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir, OPEN_COLUMNS.get(query, ()))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["data"]): pool.submit(compare, case["query"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, data, query):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir, OPEN_COLUMNS.get(query, ()))
+def test_query_matches_its_statement(comparisons, data, query):
+    comparisons[query, data].result()

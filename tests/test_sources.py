@@ -27,6 +27,7 @@ def test_csv_lines_are_read_leniently(spark, tmp_path):
         '5,a,b,"say \\"hi\\""': [(5, "a", "b", 'say "hi"')],
         '6,a,b,"say ""hi"" now"': [(6, "a", "b", '"say ""hi"" now"')],
         '7,a,b,"two\r\nlines"': [(7, "a", "b", "two"), (None, None, None, None)],
+        "8,a,b,c" + ",x" * 30_000: [(8, "a", "b", "c")],
         "": [],
     }
     (tmp_path / "posts.csv").write_bytes("".join(f"{line}\n" for line in lines).encode())

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -16,8 +17,9 @@ from textscore.operators.messages import listing
 from textscore.operators.model import predict
 from textscore.plans import streams, streams_sql
 from textscore.plans.messages import copy_of_messages
+from textscore.plans.shared_sql import STEPS
 from textscore.sources.dataset import TABLES, Dataset
-from textscore.sources.logs import FileLog, FileSource
+from textscore.sources.logs import FileLog, FileSource, LoggedSubmissions
 from textscore.sources.message_table import MessageTable
 from textscore.sources.model_store import generations, load_model, save_model
 from textscore.sources.parts import record_quarantine, submission_quarantine
@@ -91,7 +93,7 @@ MONITORS = {
     UnansweredEvents: (["message_events", "score_events"], lambda data: [], streams_sql.STREAM_UNANSWERED_EVENTS),
     LabelTotals: (
         ["score_events"],
-        lambda data: [data.table("stored_messages")],
+        lambda data: [data.source("stored_messages")],
         streams_sql.STREAM_CURRENT_LABEL_TOTALS,
     ),
 }
@@ -106,6 +108,28 @@ def test_monitors_end_with_the_result_of_one_batch(odd, odd_dir, folder, feed, m
     assert_matches_sql(reader.risers() if monitor is monitors.TrendingTerms else reader.read(), sql, odd_dir)
 
 
+def test_label_totals_follow_a_growing_table(odd, folder, feed):
+    save_model(odd.model, folder / "model")
+    service = Service.in_folder(folder / "home", feed.source("submissions"), folder / "model")
+    totals = LabelTotals(folder / "totals")
+    for wave in range(2):
+        feed.deliver(wave)
+        service.drain()
+        totals.start(service.score_log, service.table.as_stored(), UNTIL_CAUGHT_UP).awaitTermination()
+    expected = listing(service.table.scan_messages()).groupBy("source", "sentiment").agg(F.count("*"), F.avg("score"))
+    assert_same_rows(totals.read().collect(), expected.collect())
+
+
+def test_submissions_can_come_from_a_log(odd, odd_dir, folder):
+    requests, table = FileLog(folder / "requests"), MessageTable(folder / "table")
+    bodies = odd.table("submissions").selectExpr("string(null) AS message_key", "binary(body) AS payload")
+    requests.publish("gateway", bodies)
+    job = ingest_stream(LoggedSubmissions(requests), table, FileLog(folder / "log"), folder / "job", UNTIL_CAUGHT_UP)
+    job.awaitTermination()
+    stored = table.scan_messages().select("raw_data.*")
+    assert_matches_sql(stored, f"{STEPS} SELECT text, source FROM accepted", odd_dir)
+
+
 def test_a_job_leaves_the_session_settings_alone(spark, odd_dir):
     before = spark.conf.getAll
     streams.stream_trending_terms(spark, odd_dir)

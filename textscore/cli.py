@@ -7,6 +7,7 @@ environment, as for any Spark application.
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -22,41 +23,79 @@ from textscore.operators.training import TrainingConfig
 from textscore.plans import evaluation, features, insights, logs, messages, streams, training
 from textscore.sources.csv_corpus import QUOTED_TEXTS
 from textscore.sources.folders import Folder
-from textscore.sources.logs import FileSource, open_log
+from textscore.sources.logs import FileSource, LoggedSubmissions, Source, open_log
 from textscore.sources.message_table import MessageTable
 from textscore.sources.mllib import from_pipeline
 from textscore.sources.model_store import load_model, save_model
+from textscore.streaming import monitors
 from textscore.streaming.ingest import archive_raw_stream, archive_table, ingest_stream
+from textscore.streaming.label_totals import LabelTotals
+from textscore.streaming.learning import learn_stream
 from textscore.streaming.runner import EVERY_SECOND, UNTIL_CAUGHT_UP, Trigger
-from textscore.streaming.scoring import score_stream
+from textscore.streaming.scoring import DistinctScores, score_stream
 from textscore.streaming.service import Service
+from textscore.streaming.unanswered import UnansweredEvents
 from textscore.streaming.write_back import write_back_stream
 
 Args = argparse.Namespace
+Action = Callable[[Args], None]
+
+
+def _as_given(spark: SparkSession, value: str) -> str:
+    return value
+
+
+def _parquet(schema: str) -> Callable[[SparkSession, str], FileSource]:
+    return lambda spark, path: FileSource(Folder(spark, path), schema)
+
+
+def _submissions(spark: SparkSession, address: str) -> Source:
+    if address.startswith("kafka://"):
+        return LoggedSubmissions(open_log(spark, address))
+    return FileSource(Folder(spark, address), schemas.SUBMISSIONS)
+
+
+def _table(spark: SparkSession, path: str) -> MessageTable:
+    return MessageTable(Folder(spark, path))
+
 
 # Every argument that some command takes: what it names, and how to open it.
 _RESOURCES: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
-    "training": ("CSV file or folder of training posts", lambda spark, path: path),
-    "validation": ("CSV file or folder of validation posts", lambda spark, path: path),
-    "mllib": ("folder of a saved PipelineModel", lambda spark, path: path),
-    "data": ("folder of the service's Parquet tables", lambda spark, path: path),
-    "run": ("name of this run; repeating it adds nothing", lambda spark, name: name),
+    "training": ("CSV file or folder of training posts", _as_given),
+    "validation": ("CSV file or folder of validation posts", _as_given),
+    "mllib": ("folder of a saved PipelineModel", _as_given),
+    "data": ("folder of the service's Parquet tables", _as_given),
+    "run": ("name of this run; repeating it adds nothing", _as_given),
     "model": ("model folder", Folder),
-    "progress": ("folder for the job's position and its rejected input", Folder),
+    "progress": ("folder for the job's position and what it keeps for itself", Folder),
     "rejected": ("folder for rejected input", Folder),
     "output": ("new folder for the result", Folder),
     "message_log": ("log of message events", open_log),
     "score_log": ("log of score events", open_log),
-    "records": ("Parquet log records", lambda spark, path: FileSource(Folder(spark, path), schemas.LOG_RECORDS)),
-    "submissions": (
-        "folder of Parquet submissions",
-        lambda spark, path: FileSource(Folder(spark, path), schemas.SUBMISSIONS),
-    ),
-    "table": ("message table", lambda spark, path: MessageTable(Folder(spark, path))),
-    "new_table": ("message table to create", lambda spark, path: MessageTable(Folder(spark, path))),
+    "submissions": ("folder of Parquet submissions, or a Kafka topic of request bodies", _submissions),
+    "backlog": ("Parquet submissions", _parquet(schemas.SUBMISSIONS)),
+    "records": ("Parquet log records", _parquet(schemas.LOG_RECORDS)),
+    "posts": ("folder of labelled Parquet posts", _parquet(schemas.LABELED_POSTS)),
+    "table": ("message table", _table),
+    "new_table": ("message table to create", _table),
     "archive": ("archive table", lambda spark, path: archive_table(Folder(spark, path))),
 }
 
+# Each monitor with its arguments, and the way from those to what its start method takes.
+_MONITORS: dict[type, tuple[list[str], Callable[[Args], list]]] = {
+    monitors.HourlySentiment: (["message_log", "model"], lambda args: [args.message_log, load_model(args.model)]),
+    monitors.NegativeSpikes: (["message_log", "model"], lambda args: [args.message_log, load_model(args.model)]),
+    monitors.TrendingTerms: (["message_log"], lambda args: [args.message_log, Analyzer.of()]),
+    monitors.DistinctMessages: (["message_log"], lambda args: [args.message_log]),
+    monitors.RejectRates: (
+        ["submissions", "message_log", "score_log"],
+        lambda args: [args.submissions, args.message_log, args.score_log],
+    ),
+    DistinctScores: (["message_log", "model"], lambda args: [args.message_log, load_model(args.model)]),
+    UnansweredEvents: (["message_log", "score_log"], lambda args: [args.message_log, args.score_log]),
+    LabelTotals: (["score_log", "table"], lambda args: [args.score_log, args.table.as_stored()]),
+}
+
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The queries of ``textscore.plans`` by name."""
@@ -117,6 +156,18 @@ def serve(args: Args) -> None:
             args.spark.streams.awaitAnyTermination()
 
 
+def learn(args: Args) -> None:
+    """Keep improving the saved model from labelled posts as they arrive."""
+    learn_stream(args.posts, args.model, args.progress, _trigger(args)).awaitTermination()
+
+
+def monitor(args: Args) -> None:
+    """Run a monitor, and show the start of its result when it stops."""
+    job = args.monitor(args.progress)
+    job.start(*_MONITORS[args.monitor][1](args), _trigger(args)).awaitTermination()
+    job.read().show(truncate=60)
+
+
 def publish(args: Args) -> None:
     """Publish ready-made message events without validating or storing them."""
     message_jobs.publish_direct(args.records.read(), args.message_log, args.rejected, args.run)
@@ -129,7 +180,13 @@ def republish(args: Args) -> None:
 
 def load(args: Args) -> None:
     """Store a backlog of submissions under consecutive ids."""
-    message_jobs.bulk_load(args.submissions.read(), args.table, args.rejected, args.run)
+    message_jobs.bulk_load(args.backlog.read(), args.table, args.rejected, args.run)
+
+
+def merge(args: Args) -> None:
+    """Copy the message table with a whole score log merged in."""
+    scores = args.records.read()
+    message_jobs.merge_score_log(args.table.scan_messages(), scores, args.new_table, args.rejected, args.run)
 
 
 def backfill(args: Args) -> None:
@@ -169,8 +226,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="textscore", description=__doc__.split("\n\n")[1].replace("``", ""))
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(action: Callable[[Args], None], *resources: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(_flag(action.__name__), help=action.__doc__, description=action.__doc__)
+    def add(action: Action, *resources: str, named_after: type | None = None) -> argparse.ArgumentParser:
+        subject = named_after or action
+        command = commands.add_parser(_flag(subject.__name__), help=_summary(subject), description=_summary(subject))
         command.set_defaults(action=action)
         for name in resources:
             command.add_argument(f"--{_flag(name)}", required=True, help=_RESOURCES[name][0])
@@ -191,20 +249,31 @@ def build_parser() -> argparse.ArgumentParser:
     add(write_back, "score_log", "table", "progress")
     add(serve, "submissions", "table", "message_log", "score_log", "model", "progress")
     add(archive, "message_log", "archive", "progress")
+    add(learn, "posts", "model", "progress")
+    for job, (resources, _) in _MONITORS.items():
+        add(monitor, *resources, "progress", named_after=job).set_defaults(monitor=job)
     add(publish, "records", "message_log", "rejected", "run")
     add(republish, "table", "message_log", "run")
-    add(load, "submissions", "table", "rejected", "run")
+    add(load, "backlog", "table", "rejected", "run")
+    add(merge, "table", "records", "new_table", "rejected", "run")
     add(backfill, "table", "model", "new_table")
     add(rescore, "table", "model", "new_table")
     add(compact, "table", "new_table")
     add(export, "table", "output")
     add(show, "table").add_argument("--rows", type=int, default=20)
-    add(query, "data", "output").add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
+    runner = add(query, "data", "output")
+    runner.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of the queries below")
+    runner.formatter_class = argparse.RawDescriptionHelpFormatter
+    runner.epilog = "\n".join(f"{name}\n    {_summary(function)}" for name, function in ready_made_queries().items())
     return parser
 
 
 def _flag(name: str) -> str:
-    return name.replace("_", "-")
+    return re.sub(r"_|(?<=[a-z])(?=[A-Z])", "-", name).lower()
+
+
+def _summary(subject: Callable) -> str:
+    return subject.__doc__.splitlines()[0]
 
 
 def main(argv: Sequence[str] | None = None) -> None:

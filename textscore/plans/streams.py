@@ -155,7 +155,7 @@ def stream_unanswered_events(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_current_label_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Messages per source and current label, where each new score takes back the old one."""
     data, monitor = Dataset(spark, data_dir), LabelTotals(output_folder(spark, out_dir))
-    monitor.start(data.source("score_events"), data.spread("stored_messages"), UNTIL_CAUGHT_UP).awaitTermination()
+    monitor.start(data.source("score_events"), data.source("stored_messages"), UNTIL_CAUGHT_UP).awaitTermination()
     return monitor.read()
 
 

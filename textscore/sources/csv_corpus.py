@@ -12,6 +12,9 @@ COLUMNS = ("id", "entity", "sentiment", "text")
 # so a large corpus should come as many of them.
 QUOTED_TEXTS = {"multiLine": "true", "escape": '"', "lineSep": "\n"}
 
+# A line with more commas than maxColumns would fail the read even in permissive mode.
+_LENIENT = {"mode": "PERMISSIVE", "maxColumns": "1000000"}
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 
@@ -22,7 +25,7 @@ def read_labeled_csv(spark: SparkSession, path: str, **options: str) -> DataFram
     Pass ``**QUOTED_TEXTS`` to keep texts intact.
     """
     as_text = ", ".join(f"{column} string" for column in COLUMNS)
-    rows = spark.read.schema(as_text).options(mode="PERMISSIVE", **options).csv(path)
+    rows = spark.read.schema(as_text).options(**_LENIENT | options).csv(path)
     return rows.withColumn("id", parse_id(F.col("id")))
 
 

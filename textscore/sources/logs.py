@@ -126,6 +126,24 @@ class KafkaLog:
         to_kafka(records).write.format("kafka").options(**self.write_options()).mode("append").save()
 
 
+class LoggedSubmissions:
+    """Submissions that a gateway appends to a log, each request body as one payload."""
+
+    _MAX_PARTITIONS = 10_000
+
+    def __init__(self, log: Source):
+        self._log = log
+        self.can_seek = log.can_seek
+
+    def stream(self, start: StartPosition = "earliest") -> DataFrame:
+        """The records as ``schemas.SUBMISSIONS``. A request's id is its offset and four digits of partition."""
+        return self._log.stream(start).select(
+            (F.col("log_offset") * self._MAX_PARTITIONS + F.col("partition_no")).alias("request_id"),
+            F.col("logged_at").alias("received_at"),
+            F.col("payload").cast("string").alias("body"),
+        )
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as log records."""
     return rows.select(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from textscore import schemas
 from textscore.operators.scores import apply_scores, latest_scores
 from textscore.sources.folders import Folder
+from textscore.sources.logs import FileSource
 from textscore.sources.parts import PartTable
 
 
@@ -34,6 +35,10 @@ class MessageTable:
         messages = self.messages.read(extra_columns=extra_columns)
         return apply_scores(messages, self.scores.read(scored_parts)).drop("updated") if scored_parts else messages
 
+    def as_stored(self) -> FileSource:
+        """The messages as they were appended, without the scores written back since, for a job to follow."""
+        return FileSource(self.messages.folder.create(), schemas.MESSAGES)
+
     def highest_id(self) -> int:
         """The highest stored id; 0 for an empty table."""
         return self.messages.highest("id") or 0

@@ -1,6 +1,6 @@
 """Live totals of messages per source and current label."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from textscore.operators.key_ranges import BatchKeys
 from textscore.operators.messages import listing
 from textscore.operators.scores import latest_scores, score_event
 from textscore.sources.folders import Folder
-from textscore.sources.logs import Source
+from textscore.sources.logs import FileSource, Source
 from textscore.sources.parts import PartTable
 from textscore.sources.result_table import ResultTable
 from textscore.streaming.runner import EVERY_SECOND, Batch, Trigger, resume_stream
@@ -21,10 +21,10 @@ _SUMS = ("n_messages", "n_scores", "score_sum")
 
 
 class LabelTotals:
-    """Totals in which a new score takes back the one that it replaces.
+    """Messages per source and current label, where a new score takes back the one that it replaces.
 
     Spark's streaming aggregates cannot retract. So each batch first records its relabellings, with the old and the
-    new label, and then moves those messages between groups. The table is counted only once, at the first start.
+    new label, and then moves those messages between groups. Messages are counted once, when they first appear.
     """
 
     def __init__(self, folder: Folder):
@@ -38,25 +38,28 @@ class LabelTotals:
             _GROUP,
         )
 
-    def start(self, scores: Source, messages: DataFrame, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
-        """Start or resume the job. ``messages`` is the table before any of the scores, the same on every start."""
-        self._totals.upsert(0, _summed(_entries(listing(messages).withColumn("sign", F.lit(1)))))
+    def start(self, scores: Source, messages: FileSource, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
+        """Start or resume the job. ``messages`` are the rows as they were stored, before any of these scores."""
+        stored = listing(messages.stream()).select(*_GROUP, "score")
+        arrivals = usable_scores(scores.stream()).unionByName(stored, allowMissingColumns=True)
+        is_score = F.col("id").isNotNull()
 
         def apply(batch: Batch) -> None:
-            with cached(latest_scores(usable_scores(batch.rows))) as winners:
-                self._moves.append(batch.name, self._relabellings(winners, messages))
-            self._totals.upsert(batch.number + 1, self._totals_after(self._moves.read([batch.name])))
+            with cached(batch.rows) as rows:
+                self._moves.append(batch.name, self._relabellings(rows.where(is_score), messages.read()))
+                totals = self._totals_after(rows.where(~is_score), self._moves.read([batch.name]))
+                self._totals.upsert(batch.number, totals)
 
-        return resume_stream(scores.stream(), self._progress, apply, trigger)
+        return resume_stream(arrivals, self._progress, apply, trigger)
 
     def read(self) -> DataFrame:
         """The number of messages and their mean score, per source and current label."""
         occupied = self._totals.read().where(F.col("n_messages") > 0)
         return occupied.select(*_GROUP, "n_messages", F.try_divide("score_sum", "n_scores").alias("mean_score"))
 
-    def _relabellings(self, winners: DataFrame, messages: DataFrame) -> DataFrame:
+    def _relabellings(self, scores: DataFrame, messages: DataFrame) -> DataFrame:
         """The batch's scores that belong to a stored message and come later in the log than its current one."""
-        ids = BatchKeys.of(winners, "id")
+        ids, winners = BatchKeys.of(scores, "id"), latest_scores(scores)
         stored = listing(ids.rows_of(messages)).select("id", "source", F.struct("sentiment", "score").alias("stored"))
         applied = latest_scores(ids.rows_of(self._moves.read())).select("id", score_event().alias("applied"))
         is_first = F.col("applied").isNull()
@@ -71,19 +74,23 @@ class LabelTotals:
             .select(*winners.columns, "source", *replaced)
         )
 
-    def _totals_after(self, moves: DataFrame) -> DataFrame:
+    def _totals_after(self, new_messages: DataFrame, moves: DataFrame) -> DataFrame:
         """The new totals of the groups that some message leaves or enters."""
-        out_and_in = "stack(2, old_sentiment, old_score, -1, sentiment, score, 1)"
-        changes = _entries(moves.select("source", F.expr(out_and_in).alias("sentiment", "score", "sign")))
-        both = changes.withColumn("is_change", F.lit(True)).unionByName(self._totals.read(), allowMissingColumns=True)
-        return _summed(both, F.max("is_change").alias("is_change")).where("is_change").drop("is_change")
-
-
-def _entries(signed: DataFrame) -> DataFrame:
-    sign, score = F.col("sign"), F.col("score")
-    amounts = [sign, F.when(score.isNotNull(), sign).otherwise(0), F.coalesce(sign * score, F.lit(0.0))]
-    return signed.select(*_GROUP, *[amount.alias(name) for amount, name in zip(amounts, _SUMS)])
-
-
-def _summed(entries: DataFrame, *others: Column) -> DataFrame:
-    return entries.groupBy(*_GROUP).agg(*[F.sum(name).alias(name) for name in _SUMS], *others)
+        out_and_in = F.expr("stack(2, old_sentiment, old_score, -1, sentiment, score, 1)")
+        signed = moves.select("source", out_and_in.alias("sentiment", "score", "sign")).unionByName(
+            new_messages.select(*_GROUP, "score", F.lit(1).alias("sign"))
+        )
+        sign, score = F.col("sign"), F.col("score")
+        changes = signed.select(
+            *_GROUP,
+            sign.alias("n_messages"),
+            F.when(score.isNotNull(), sign).otherwise(0).alias("n_scores"),
+            F.coalesce(sign * score, F.lit(0.0)).alias("score_sum"),
+            F.lit(True).alias("is_change"),
+        )
+        totals = (
+            changes.unionByName(self._totals.read(), allowMissingColumns=True)
+            .groupBy(*_GROUP)
+            .agg(*[F.sum(name).alias(name) for name in _SUMS], F.max("is_change").alias("has_changed"))
+        )
+        return totals.where("has_changed").drop("has_changed")

@@ -19,10 +19,10 @@ _EVENT_SCHEMA = "partition_no int, log_offset bigint, id bigint, logged_at times
 
 
 class UnansweredEvents:
-    """The message events for whose id no score was logged within ``patience`` seconds.
+    """The message events for whose id no score was logged in time, by default within ten minutes.
 
     A stream-stream join would need a watermark, and so lose late records, and it would pair all events and scores
-    of a busy id. Instead, time is cut into periods of ``patience``. The scores of one id in one period answer exactly
+    of a busy id. Instead, time is cut into periods of ``patience`` seconds. One id's scores in one period answer just
     the events from ``patience`` before the first of them up to the last, so they are kept as that one span. An
     event is compared only with the few spans that reach into its own period, whichever of the two arrives first.
     """
