@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import odd_tables, write_folder
+from textscore.folders import Folder
 from textscore.sources.dataset import Dataset
-from textscore.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """The command line, from training to a compacted and exported table."""
 
+from pathlib import Path
+
 import pytest
 
 from textscore.cli import build_parser, main, ready_made_queries
@@ -71,5 +73,6 @@ def test_a_query_by_name(spark, odd_dir, tmp_path):
 
 
 def test_every_query_is_described():
-    assert all(query.__doc__ for query in ready_made_queries().values())
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert all(query.__doc__ and f"`{name}`" in readme for name, query in ready_made_queries().items())
     assert "write-back" in build_parser().format_help()

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from textscore import schemas
+from textscore.folders import scratch_folder
 from textscore.operators.bounded import collect_at_most
 from textscore.operators.frames import small_table
 from textscore.sources.csv_corpus import QUOTED_TEXTS, read_labeled_csv, write_labeled_csv
-from textscore.sources.folders import scratch_folder
 from textscore.sources.jdbc import JdbcMessages, from_database, to_database
 from textscore.sources.logs import FileLog, from_kafka, open_log, to_kafka
 from textscore.sources.parts import PartTable

@@ -28,7 +28,7 @@ from textscore.streaming.ingest import RECEIPT, archive_raw_stream, archive_tabl
 from textscore.streaming.label_totals import LabelTotals
 from textscore.streaming.learning import learn_stream
 from textscore.streaming.runner import UNTIL_CAUGHT_UP, quarantine_folder
-from textscore.streaming.scoring import DistinctScores, score_stream
+from textscore.streaming.scoring import DistinctScores, answered_records, score_stream
 from textscore.streaming.service import Service
 from textscore.streaming.unanswered import UnansweredEvents
 from textscore.streaming.write_back import write_back_stream
@@ -141,7 +141,7 @@ def test_scoring_answers_or_quarantines_every_record_once(odd, odd_dir, folder,
     save_model(odd.model, folder / "model")
     job = (feed.source("message_events"), FileLog(folder / "scores"), folder / "model", folder / "job")
     feed.run_with_restarts(lambda: score_stream(*job, "earliest", UNTIL_CAUGHT_UP).awaitTermination())
-    scores = streams.answered_records(job[1])
+    scores = answered_records(job[1])
     assert_matches_sql(scores.select("tweet_id", "sentiment", "score"), streams_sql.SCORE_EVENTS, odd_dir)
     for row in scores.collect():
         members = {"tweetId": row.tweet_id, "sentiment": row.sentiment, "score": row.score}
@@ -163,7 +163,7 @@ def test_scoring_starts_at_the_end_and_resumes_with_a_new_model(odd, folder, fee
         for row in feed.rows("message_events", wave)
         if brute_force.decode_message(row["payload"])[0] == "ok"
     ]
-    answered = streams.answered_records(job[1]).select("partition_no", "log_offset", "model_version")
+    answered = answered_records(job[1]).select("partition_no", "log_offset", "model_version")
     assert_same_rows(answered.collect(), expected)
 
 

@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from textscore import schemas
+from textscore.folders import Folder
 from textscore.jobs import messages as message_jobs
 from textscore.jobs.training import train_from_csv
 from textscore.operators.messages import listing
@@ -22,7 +23,6 @@ from textscore.operators.terms import Analyzer
 from textscore.operators.training import TrainingConfig
 from textscore.plans import evaluation, features, insights, logs, messages, streams, training
 from textscore.sources.csv_corpus import QUOTED_TEXTS
-from textscore.sources.folders import Folder
 from textscore.sources.logs import FileSource, LoggedSubmissions, Source, open_log
 from textscore.sources.message_table import MessageTable
 from textscore.sources.mllib import from_pipeline

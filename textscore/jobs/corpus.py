@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscore import schemas
+from textscore.folders import Folder
 from textscore.operators.frames import concurrently
 from textscore.sources.csv_corpus import COLUMNS, parse_csv_records
-from textscore.sources.folders import Folder
 from textscore.sources.parts import PartTable
 
 

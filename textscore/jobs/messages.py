@@ -7,6 +7,7 @@ whole result to a new table and leave the old one intact, so that readers can sw
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textscore.folders import Folder, stage
 from textscore.operators import events
 from textscore.operators.frames import concurrently
 from textscore.operators.messages import json_lines, label_moves, score_messages, with_stored_score
@@ -20,7 +21,6 @@ from textscore.operators.submissions import (
     validate_submissions,
     without_accepted_bodies,
 )
-from textscore.sources.folders import Folder, stage
 from textscore.sources.logs import Log
 from textscore.sources.message_table import MessageTable
 from textscore.sources.parts import record_quarantine, submission_quarantine

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from textscore.folders import Folder
 from textscore.operators.corpus import index_labels, prepare_posts
 from textscore.operators.metrics import Quality, quality_per_model
 from textscore.operators.model import Model
@@ -13,7 +14,6 @@ from textscore.operators.selection import Trial, best_trial, search_grid
 from textscore.operators.terms import Analyzer
 from textscore.operators.training import STANDARD, TrainingConfig, fit_model
 from textscore.sources.csv_corpus import QUOTED_TEXTS, read_labeled_csv
-from textscore.sources.folders import Folder
 from textscore.sources.model_store import load_model, save_model
 
 logger = logging.getLogger(__name__)

@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textscore.folders import stage
 from textscore.functions.times import day_of, event_time, hour_start, millis_between, time_unit
 from textscore.operators.events import LOG_ORDER
 from textscore.operators.messages import with_stored_score, with_text
 from textscore.operators.ordering import SlicedRows
-from textscore.sources.folders import stage
 
 _MINUTE_MS = 60_000
 _HOUR_MS = 3_600_000

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscore.folders import stage
 from textscore.functions import text as cleaning
 from textscore.functions.times import day_of
 from textscore.operators.frames import top
 from textscore.operators.model import Model, predict
 from textscore.operators.term_lookup import TermVectors
 from textscore.operators.terms import Analyzer, term_totals, with_letters
-from textscore.sources.folders import stage
 
 _CLEANING_RULES = {
     "lowered": cleaning.lowercase,

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscore.folders import stage
 from textscore.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from textscore.functions.text import tags, tokenize
 from textscore.functions.times import day_of
@@ -12,7 +13,6 @@ from textscore.operators.bounded import broadcast_if_small
 from textscore.operators.frames import share_within, top_per_group
 from textscore.operators.model import Model, labels_by_version, predict
 from textscore.operators.terms import term_counts, term_totals, with_letters
-from textscore.sources.folders import stage
 
 
 def _net_sentiment(total: str) -> Column:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscore.folders import stage
 from textscore.operators.events import LOG_ORDER, UNKNOWN_ID, is_ok
 from textscore.operators.messages import with_patch
 from textscore.operators.ordering import SlicedRows
-from textscore.sources.folders import stage
 
 
 def score_event() -> Column:

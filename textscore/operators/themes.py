@@ -5,13 +5,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textscore.folders import stage
 from textscore.operators.bounded import broadcast_if_small
 from textscore.operators.frames import share_within, small_table, top, top_per_group
 from textscore.operators.model import Model, predict
 from textscore.operators.term_lookup import n_features, with_features
 from textscore.operators.terms import Analyzer, term_totals
 from textscore.operators.training import MIN_POSTS_PER_TASK, TrainingConfig, fetch_vocabulary
-from textscore.sources.folders import stage
 
 # The theme of texts that hold no word of the theme vocabulary.
 NO_THEME = 0

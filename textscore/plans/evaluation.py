@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscore.folders import output_folder
 from textscore.operators import metrics
 from textscore.operators.calibration import fit_temperature
 from textscore.operators.corpus import prepare_posts
 from textscore.operators.frames import small_table
 from textscore.sources.dataset import Dataset
-from textscore.sources.folders import output_folder
 from textscore.sources.reports import write_classification_report
 
 

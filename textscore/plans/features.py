@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscore.folders import output_folder
 from textscore.functions import labels, text
 from textscore.jobs.corpus import CorpusTable
 from textscore.operators import corpus, vocabulary
@@ -10,7 +11,6 @@ from textscore.operators.messages import with_text
 from textscore.operators.terms import token_rows
 from textscore.sources.csv_corpus import COLUMNS
 from textscore.sources.dataset import Dataset
-from textscore.sources.folders import output_folder
 
 
 def read_multiline_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

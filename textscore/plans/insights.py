@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscore.folders import output_folder
 from textscore.functions.labels import NEGATIVE
 from textscore.operators import drift, insights, sketches
 from textscore.operators.corpus import prepare_posts
@@ -10,7 +11,6 @@ from textscore.operators.messages import having_text, listing
 from textscore.operators.model import class_rows, predict
 from textscore.operators.themes import find_themes
 from textscore.sources.dataset import Dataset
-from textscore.sources.folders import output_folder
 from textscore.sources.model_store import load_model, save_model
 
 # Probabilities below this are reported as 0.

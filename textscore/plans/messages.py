@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscore.folders import Folder, output_folder
 from textscore.jobs import messages as jobs
 from textscore.operators import submissions
 from textscore.operators.events import published_messages
 from textscore.operators.messages import listing, with_stored_score
 from textscore.sources.dataset import Dataset
-from textscore.sources.folders import Folder, output_folder
 from textscore.sources.logs import FileLog
 from textscore.sources.message_table import MessageTable
 

@@ -6,8 +6,9 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscore.folders import Folder, output_folder
 from textscore.operators.corpus import index_labels, prepare_posts
-from textscore.operators.events import published_messages, published_scores
+from textscore.operators.events import published_messages
 from textscore.operators.frames import small_table
 from textscore.operators.messages import listing
 from textscore.operators.metrics import quality_per_model
@@ -15,14 +16,13 @@ from textscore.operators.model import Model
 from textscore.operators.training import fit_model
 from textscore.plans.messages import copy_of_messages
 from textscore.sources.dataset import Dataset
-from textscore.sources.folders import Folder, output_folder
 from textscore.sources.logs import FileLog
 from textscore.sources.model_store import generations, load_model, load_notes, save_model
 from textscore.streaming import ingest, monitors
 from textscore.streaming.label_totals import LabelTotals
 from textscore.streaming.learning import learn_stream
 from textscore.streaming.runner import UNTIL_CAUGHT_UP, catch_up
-from textscore.streaming.scoring import SCORE_HEADERS, DistinctScores, score_stream
+from textscore.streaming.scoring import DistinctScores, answered_records, score_stream
 from textscore.streaming.service import Service
 from textscore.streaming.unanswered import UnansweredEvents
 from textscore.streaming.write_back import write_back_stream
@@ -32,12 +32,6 @@ logger = logging.getLogger(__name__)
 _SECONDS_BETWEEN_LISTINGS = 1.0
 
 
-def answered_records(score_log: FileLog) -> DataFrame:
-    """The events on a score log, each with the ``partition_no`` and ``log_offset`` of the record that it answers."""
-    scores = published_scores(score_log.read(SCORE_HEADERS))
-    return scores.withColumns({name: F.col(f"message_{name}") for name in ("partition_no", "log_offset")})
-
-
 def _score_whole_log(data: Dataset, model: Model, out: Folder) -> DataFrame:
     save_model(model, out / "model")
     log = FileLog(out / "score_log")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscore.folders import output_folder
 from textscore.jobs import training as jobs
 from textscore.operators.corpus import hold_out, prepare_posts
 from textscore.operators.frames import small_table
@@ -12,7 +13,6 @@ from textscore.operators.selection import best_trial, cross_validate
 from textscore.operators.term_lookup import n_features, with_features
 from textscore.operators.training import SPARSE, fit_model, weight_rows
 from textscore.sources.dataset import Dataset
-from textscore.sources.folders import output_folder
 from textscore.sources.model_store import save_model
 from textscore.sources.reports import write_classification_report
 

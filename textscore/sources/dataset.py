@@ -5,10 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from textscore import schemas
+from textscore.folders import Folder
 from textscore.operators.bounded import collect_at_most
 from textscore.operators.model import Model
 from textscore.operators.terms import Analyzer
-from textscore.sources.folders import Folder
 from textscore.sources.logs import FileSource
 from textscore.sources.model_store import models_from_tables
 

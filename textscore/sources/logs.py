@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscore import schemas
+from textscore.folders import Folder
 from textscore.functions.times import from_epoch_millis
 from textscore.operators.frames import parallelism
 from textscore.operators.ordering import with_unique_numbers
-from textscore.sources.folders import Folder
 from textscore.sources.parts import PartTable
 
 N_PARTITIONS = 3

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from textscore import schemas
+from textscore.folders import Folder
 from textscore.operators.scores import apply_scores, latest_scores
-from textscore.sources.folders import Folder
 from textscore.sources.logs import FileSource
 from textscore.sources.parts import PartTable
 

@@ -12,11 +12,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textscore.folders import Folder
 from textscore.operators.bounded import collect_at_most
 from textscore.operators.corpus import MAX_LABELS
 from textscore.operators.model import Model, ModelClass
 from textscore.operators.terms import Analyzer
-from textscore.sources.folders import Folder
 
 _GENERATION = "generation-"
 _HEADER = "model.json"

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, Row
 
+from textscore.folders import Folder
 from textscore.operators.bounded import collect_at_most
 from textscore.operators.corpus import MAX_LABELS
 from textscore.operators.frames import small_table
 from textscore.operators.metrics import MEASURES, classification_report
-from textscore.sources.folders import Folder
 
 REPORT_FILE = "classification_report.txt"
 

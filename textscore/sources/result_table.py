@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textscore.sources.folders import Folder
+from textscore.folders import Folder
 from textscore.sources.parts import PartTable
 
 SNAPSHOT_EVERY = 50

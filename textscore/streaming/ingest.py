@@ -4,11 +4,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textscore import schemas
+from textscore.folders import Folder
 from textscore.jobs.messages import publish_messages
 from textscore.operators import events, submissions
 from textscore.operators.frames import cached, concurrently
 from textscore.operators.ordering import with_unique_numbers
-from textscore.sources.folders import Folder
 from textscore.sources.logs import Log, Source
 from textscore.sources.message_table import MessageTable
 from textscore.sources.parts import PartTable, record_quarantine, submission_quarantine

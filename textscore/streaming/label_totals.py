@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textscore import schemas
+from textscore.folders import Folder
 from textscore.operators.events import usable_scores
 from textscore.operators.frames import cached
 from textscore.operators.key_ranges import BatchKeys
 from textscore.operators.messages import listing
 from textscore.operators.scores import latest_scores, score_event
-from textscore.sources.folders import Folder
 from textscore.sources.logs import FileSource, Source
 from textscore.sources.parts import PartTable
 from textscore.sources.result_table import ResultTable

@@ -6,11 +6,11 @@ import math
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from textscore.folders import Folder
 from textscore.operators.blending import improve
 from textscore.operators.corpus import fit_labels, hold_out, index_labels, prepare_posts
 from textscore.operators.model import Model
 from textscore.operators.training import EmptyVocabularyError, TrainingConfig
-from textscore.sources.folders import Folder
 from textscore.sources.logs import Source
 from textscore.sources.model_store import load_model, load_notes, save_model
 from textscore.sources.parts import PartTable

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textscore.sources.folders import Folder
+from textscore.folders import Folder
 from textscore.sources.logs import Source, StartPosition
 
 Trigger = Mapping[str, bool | str]

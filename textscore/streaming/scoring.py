@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from textscore.folders import Folder
 from textscore.functions.json_values import json_object
 from textscore.operators import events
 from textscore.operators.frames import cached
 from textscore.operators.model import Model, predict
-from textscore.sources.folders import Folder
-from textscore.sources.logs import Log, Source, StartPosition
+from textscore.sources.logs import FileLog, Log, Source, StartPosition
 from textscore.sources.model_store import load_model
 from textscore.sources.parts import PartTable, record_quarantine
 from textscore.streaming.runner import EVERY_SECOND, Batch, Trigger, quarantine_folder, resume_stream, subscribe
@@ -57,6 +57,12 @@ def score_stream(
     return resume_stream(subscribe(source, progress, start), progress, score, trigger)
 
 
+def answered_records(score_log: FileLog) -> DataFrame:
+    """The events on a score log, each with the ``partition_no`` and ``log_offset`` of the record that it answers."""
+    scores = events.published_scores(score_log.read(SCORE_HEADERS))
+    return scores.withColumns({name: F.col(f"message_{name}") for name in ("partition_no", "log_offset")})
+
+
 class DistinctScores:
     """Scores each distinct message event once, however often and however much later the log repeats it."""
 

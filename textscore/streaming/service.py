@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql.streaming import StreamingQuery
 
-from textscore.sources.folders import Folder
+from textscore.folders import Folder
 from textscore.sources.logs import FileLog, Log, Source
 from textscore.sources.message_table import MessageTable
 from textscore.streaming.ingest import ingest_stream

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from textscore.sources.folders import Folder
+from textscore.folders import Folder
 from textscore.sources.result_table import ResultTable
 from textscore.streaming.runner import Batch, Trigger, resume_stream
 

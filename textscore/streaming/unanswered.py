@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from textscore.folders import Folder
 from textscore.functions.times import epoch_seconds
 from textscore.operators.events import identified_messages, usable_scores
 from textscore.operators.frames import cached
 from textscore.operators.key_ranges import BatchKeys
-from textscore.sources.folders import Folder
 from textscore.sources.logs import Source
 from textscore.sources.parts import PartTable
 from textscore.sources.result_table import ResultTable

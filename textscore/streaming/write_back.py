@@ -2,11 +2,11 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
+from textscore.folders import Folder
 from textscore.operators import events
 from textscore.operators.frames import cached
 from textscore.operators.key_ranges import BatchKeys
 from textscore.operators.scores import flag_unknown_ids
-from textscore.sources.folders import Folder
 from textscore.sources.logs import Source
 from textscore.sources.message_table import MessageTable
 from textscore.sources.parts import record_quarantine
