@@ -130,6 +130,12 @@ def test_submissions_can_come_from_a_log(odd, odd_dir, folder):
     assert_matches_sql(stored, f"{STEPS} SELECT text, source FROM accepted", odd_dir)
 
 
+def test_the_number_of_state_partitions_is_the_jobs_own(odd, folder, tmp_path):
+    job = DistinctScores(folder, state_partitions=3)
+    job.start(odd.source("message_events"), odd.model, UNTIL_CAUGHT_UP).awaitTermination()
+    assert len(list(tmp_path.glob("progress/checkpoint/state/0/[0-9]*"))) == 3
+
+
 def test_a_job_leaves_the_session_settings_alone(spark, odd_dir):
     before = spark.conf.getAll
     streams.stream_trending_terms(spark, odd_dir)

@@ -17,7 +17,7 @@ from textscore.sources.logs import FileLog, Log, Source, StartPosition
 from textscore.sources.model_store import load_model
 from textscore.sources.parts import PartTable, record_quarantine
 from textscore.streaming.runner import EVERY_SECOND, Batch, Trigger, quarantine_folder, resume_stream, subscribe
-from textscore.streaming.state import STATE_ON_DISK
+from textscore.streaming.state import state_settings
 
 # Headers of a published score: the record that it answers, and the model that gave it.
 SCORE_HEADERS = "message_partition_no int, message_log_offset bigint, model_version bigint"
@@ -66,7 +66,8 @@ def answered_records(score_log: FileLog) -> DataFrame:
 class DistinctScores:
     """Scores each distinct message event once, however often and however much later the log repeats it."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, state_partitions: int | None = None):
+        self._settings = state_settings(folder.spark, is_large=True, n_partitions=state_partitions)
         self._progress = folder / "progress"
         self._scores = PartTable(
             folder / "scores", "tweet_id string, text string, event_timestamp bigint, sentiment string, score double"
@@ -85,7 +86,7 @@ class DistinctScores:
                 predictions = predict(batch.rows, model)
                 self._scores.append(batch.name, events.to_score_events(predictions, "text", "event_timestamp"))
 
-        return resume_stream(unseen, self._progress, score, trigger, settings=STATE_ON_DISK)
+        return resume_stream(unseen, self._progress, score, trigger, settings=self._settings)
 
     def read(self) -> DataFrame:
         """One row per distinct event so far."""

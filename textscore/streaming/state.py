@@ -1,8 +1,9 @@
 """Streaming aggregations whose current result is kept in a table."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from textscore.folders import Folder
@@ -10,7 +11,7 @@ from textscore.sources.result_table import ResultTable
 from textscore.streaming.runner import Batch, Trigger, resume_stream
 
 # For state that grows with the data: keep it off the heap, and checkpoint only what a batch changed.
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -18,6 +19,20 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Only partial aggregates reach a small state, so one partition can serve many cores.
+_CORES_PER_SMALL_PARTITION = 16
+
+
+def state_settings(spark: SparkSession, is_large: bool, n_partitions: int | None = None) -> dict[str, str]:
+    """The settings of a stateful job.
+
+    Every state partition writes checkpoint files in every batch, so their number follows the cores and not the
+    session's shuffle partitions. Spark fixes it at a job's first start; give ``n_partitions`` if the cluster will grow.
+    """
+    n_cores = spark.sparkContext.defaultParallelism
+    default = n_cores if is_large else math.ceil(n_cores / _CORES_PER_SMALL_PARTITION)
+    return {"spark.sql.shuffle.partitions": str(n_partitions or default)} | (_STATE_ON_DISK if is_large else {})
+
 
 class RunningAggregate:
     """Base of the monitors: a folder with a job's progress and its result, which other processes may read.
@@ -30,7 +45,8 @@ class RunningAggregate:
     keys: Sequence[str]
     has_large_state = False
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, state_partitions: int | None = None):
+        self._settings = state_settings(folder.spark, self.has_large_state, state_partitions)
         self._progress = folder / "progress"
         self._result = ResultTable(folder / "result", self.schema, self.keys)
 
@@ -45,10 +61,4 @@ class RunningAggregate:
             else:
                 self._result.upsert(batch.number, batch.rows)
 
-        return resume_stream(aggregated, self._progress, upsert, trigger, "update", self._state_settings())
-
-    def _state_settings(self) -> dict[str, str]:
-        if self.has_large_state:
-            return STATE_ON_DISK
-        # Each state partition writes a checkpoint file per batch, and only partial aggregates reach it.
-        return {"spark.sql.shuffle.partitions": str(max(2, self._progress.spark.sparkContext.defaultParallelism // 16))}
+        return resume_stream(aggregated, self._progress, upsert, trigger, "update", self._settings)
