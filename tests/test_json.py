@@ -14,6 +14,7 @@ from textscore.operators.submissions import validate_submissions
 
 VALUES = [
     *["null", "true", "false", "7", "-12", "0.5", "12.0", str(2**63 - 1), str(2**63), "1" + "0" * 50],
+    *["0", "01", "1.", "0.12345678901234568", '"caf\xe9 \ufffd"', '"raw\ttab"', '":, }"'],
     *["[]", '[1,"a",null]', "{}", '{"text":"inner","score":2,"source":1.0}'],
     *map(json.dumps, ["", " ", "7", "+7", " 7", "7\n", "\u0667", "0.5", "true", "null", "NaN", "[a]", "{", "\xa0"]),
     *map(json.dumps, ["\x1c\u2003", "Irrelevant", "\x00irrelevant ", "stra\xdfe", 'a "b" \\ \n \U0001f600']),
@@ -37,29 +38,31 @@ DAMAGE = [
 
 
 def documents(names: list[str]) -> list[str | None]:
-    """Objects with random, repeated and missing members, a fifth of them damaged."""
+    """Objects with the usual members in order, or with random, repeated and missing ones; a fifth are damaged."""
     rng = random.Random(0)
     texts = [None, "", " ", "null", "7", '"text"', "[]", "{}"]
-    for _ in range(4000):
-        members = rng.choices([*names, *names, names[0].upper(), "other"], k=rng.randint(1, 5))
-        text = "{" + ",".join(f'"{name}":{rng.choice(VALUES)}' for name in members) + "}"
+    for _ in range(12_000):
+        members = rng.choice([names, rng.choices([*names, *names, names[0].upper(), "other"], k=rng.randint(1, 5))])
+        space = rng.choice(["", " "])
+        text = "{" + f",{space}".join(f'"{name}":{space}{rng.choice(VALUES)}' for name in members) + "}"
         texts.append(rng.choice(DAMAGE)(text) if rng.random() < 0.2 else text)
     return texts
 
 
 def payloads(spark, names: list[str]):
     encoded = [text if text is None else text.encode() for text in documents(names)]
-    return small_table(spark, [(payload,) for payload in [*encoded, b'{"text":"\xff"}']], "payload binary")
+    not_utf8 = [payload.replace(b"caf", b"\xff") for payload in encoded if payload and b"caf" in payload]
+    return small_table(spark, [(payload,) for payload in encoded + not_utf8], "payload binary")
 
 
 def test_message_events(spark):
-    decoded = events.decode_messages(payloads(spark, ["text", "tweetId", "timestamp"]))
+    decoded = events.decode_messages(payloads(spark, ["tweetId", "text", "timestamp"]))
     for payload, *fields in decoded.select("payload", "status", "tweet_id", "text", "event_timestamp").collect():
         assert tuple(fields) == brute_force.decode_message(payload), payload
 
 
 def test_score_events(spark):
-    decoded = events.decode_scores(payloads(spark, ["score", "tweetId", "sentiment"]))
+    decoded = events.decode_scores(payloads(spark, ["tweetId", "sentiment", "score"]))
     for payload, *fields in decoded.select("payload", "status", "id", "sentiment", "score").collect():
         assert tuple(fields) == brute_force.decode_score(payload), payload
 
@@ -72,7 +75,7 @@ def test_submissions(spark):
 
 
 def test_documents_are_read_and_patched(spark):
-    stored = small_table(spark, [(text,) for text in documents(["sentiment", "score"])], "processed_data string")
+    stored = small_table(spark, [(text,) for text in documents(["score", "sentiment"])], "processed_data string")
     patched = patch_processed(F.col("processed_data"), F.lit('NEW "label"'), F.lit(0.25))
     for row in with_stored_score(stored).withColumn("patched", patched).collect():
         old = brute_force.json_object(row.processed_data)

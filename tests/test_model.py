@@ -24,6 +24,11 @@ def test_intercepts_decide_a_text_without_terms_and_ties_go_to_the_first_class(s
     assert answers(spark, odd.model, "unknown words", "the", " ") == [("Neutral", score)] * 3
 
 
+def test_predicting_again_replaces_the_earlier_answer(spark, odd):
+    first = predict(small_table(spark, [("day",)], "text string"), odd.models[1])
+    assert (first.first().predicted, predict(first, odd.model).first().predicted) == ("Irrelevant", "Neutral")
+
+
 def test_a_very_long_text_does_not_overflow(spark, odd):
     long_text = small_table(spark, [("bad " * 50_000,)], "text string")
     rows = class_rows(predict(long_text, odd.model), odd.model).collect()

@@ -31,7 +31,7 @@ def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     Spark copies a projected expression into every filter on it, so a parsed payload would be parsed again for each
     condition. Filters cannot pass a generator, and this one yields exactly one row.
     """
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    return df.withColumn(name, F.explode(F.array(value)))
 
 
 def top_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -82,8 +82,7 @@ def predict(df: DataFrame, model: Model, text: Column | str = "text") -> DataFra
     classes), ``margins`` and ``letters``. A text without known terms, or a null one, is decided by the intercepts.
     """
     margins = F.col("margins")
-    looked_up = with_margins(with_letters(df, text), model, "looked_up")
-    scored = with_once(looked_up, "margins", F.col("looked_up")).drop("looked_up")
+    scored = with_once(with_margins(with_letters(df, text), model), "margins", margins)
     scored = scored.withColumns({"best_class": best_class(margins), "score": confidence(margins)})
     return scored.withColumn("predicted", decode_labels(F.col("best_class"), model.labels))
 

@@ -47,11 +47,14 @@ def score_stream(
     ]
 
     def score(batch: Batch) -> None:
+        # Scoring comes before the cache, which then holds neither texts nor the payloads of usable records.
         payload_if_rejected = F.when(~events.is_ok(), F.col("payload")).alias("payload")
-        decoded = events.decode_messages(batch.rows)
-        with cached(decoded.select(*events.LOG_ORDER, "status", "tweet_id", "text", payload_if_rejected)) as records:
+        predictions = predict(events.decode_messages(batch.rows), model).select(
+            *events.LOG_ORDER, "status", payload_if_rejected, "tweet_id", "predicted", "score"
+        )
+        with cached(predictions) as records:
             quarantine.append(batch.name, events.rejected_records(records))
-            scores = events.to_score_events(predict(records.where(events.is_ok()), model), *headers)
+            scores = events.to_score_events(records.where(events.is_ok()), *headers)
             sink.publish(batch.name, events.encode_scores(scores))
 
     return resume_stream(subscribe(source, progress, start), progress, score, trigger)
