@@ -80,7 +80,7 @@ STATEMENTS = {
     streams.score_message_stream: streams_sql.SCORE_EVENTS,
     streams.ingest_submission_stream: streams_sql.INGESTED_SUBMISSIONS,
     streams.submit_score_and_store: streams_sql.SERVED_SUBMISSIONS,
-    streams.live_concurrent_services: streams_sql.SERVED_SUBMISSIONS,
+    streams.live_concurrent_services: streams_sql.STORED_AND_SERVED_MESSAGES,
 }
 
 # Columns whose spelling or value is free. The tests of each job check what does hold for them.

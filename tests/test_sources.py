@@ -10,7 +10,7 @@ from textscore import schemas
 from textscore.folders import scratch_folder
 from textscore.operators.bounded import collect_at_most
 from textscore.operators.frames import small_table
-from textscore.sources.csv_corpus import QUOTED_TEXTS, read_labeled_csv, write_labeled_csv
+from textscore.sources.csv_corpus import QUOTED_TEXTS, QUOTED_TEXTS_LF, read_labeled_csv, write_labeled_csv
 from textscore.sources.jdbc import JdbcMessages, from_database, to_database
 from textscore.sources.logs import FileLog, from_kafka, open_log, to_kafka
 from textscore.sources.parts import PartTable
@@ -39,7 +39,14 @@ def test_quoted_csv_keeps_texts_intact(spark, folder):
     rows = [(number or None, "A, Ltd", "Positive ", text) for number, text in enumerate(texts)]
     posts = small_table(spark, rows, schemas.LABELED_POSTS)
     write_labeled_csv(posts, (folder / "csv").path)
-    assert_same_rows(read_labeled_csv(spark, (folder / "csv").path, **QUOTED_TEXTS).collect(), posts.collect())
+    assert_same_rows(read_labeled_csv(spark, (folder / "csv").path, **QUOTED_TEXTS_LF).collect(), posts.collect())
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_quoted_csv_may_end_its_records_either_way(spark, tmp_path, ending):
+    (tmp_path / "posts.csv").write_bytes(ending.join(["1,a,b,plain", "2,a,b,", '3,a,b,"two\n""lines"""', ""]).encode())
+    texts = [row.text for row in read_labeled_csv(spark, str(tmp_path), **QUOTED_TEXTS).collect()]
+    assert texts == ["plain", None, 'two\n"lines"']
 
 
 def test_a_part_is_written_once_and_all_or_nothing(spark, folder):
@@ -54,6 +61,20 @@ def test_a_part_is_written_once_and_all_or_nothing(spark, folder):
     assert (table.read().count(), table.highest("id")) == (13, 19)
 
 
+def test_only_the_parts_that_reach_into_a_range_are_read(spark, folder):
+    table = PartTable(folder, "id bigint")
+    for name, ids in {"low": (0, 10), "empty": (0, 0), "middle": (10, 20), "high": (20, 30)}.items():
+        table.append(name, spark.range(*ids))
+    assert {row.id // 10 for row in table.read_within("id", [(-5, 0), (29, 99)]).collect()} == {0, 2}
+    assert table.read_within("id", []).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["", "_hidden", "../outside", "a*", "two words"])
+def test_a_part_cannot_have_a_name_that_readers_would_miss(spark, folder, name):
+    with pytest.raises(ValueError, match="must start with a letter"):
+        PartTable(folder, "id bigint").append(name, spark.range(1))
+
+
 def test_publishing_never_replaces_what_is_there(folder):
     folder.publish_text("note", "first \xe9")
     with pytest.raises(FileExistsError):

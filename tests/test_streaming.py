@@ -75,6 +75,13 @@ def feed(folder, odd_dir) -> Feed:
     return Feed(folder, odd_dir)
 
 
+@pytest.fixture
+def service(odd, folder, feed) -> Service:
+    save_model(odd.model, folder / "model")
+    table = MessageTable(folder / "table")
+    return Service.in_folder(folder / "home", feed.source("submissions"), table, folder / "model")
+
+
 def reasons(quarantine) -> Counter:
     return Counter(row.reason for row in quarantine.read().collect())
 
@@ -108,9 +115,7 @@ def test_monitors_end_with_the_result_of_one_batch(odd, odd_dir, folder, feed, m
     assert_matches_sql(reader.risers() if monitor is monitors.TrendingTerms else reader.read(), sql, odd_dir)
 
 
-def test_label_totals_follow_a_growing_table(odd, folder, feed):
-    save_model(odd.model, folder / "model")
-    service = Service.in_folder(folder / "home", feed.source("submissions"), folder / "model")
+def test_label_totals_follow_a_growing_table(folder, feed, service):
     totals = LabelTotals(folder / "totals")
     for wave in range(2):
         feed.deliver(wave)
@@ -261,9 +266,7 @@ def test_write_back_lets_the_last_score_win_whenever_it_arrives(odd, odd_dir, fo
     assert_same_rows(compacted.messages.read().collect(), table.scan_messages().collect())
 
 
-def test_the_service_scores_everything_across_restarts(odd, odd_dir, folder, feed):
-    save_model(odd.model, folder / "model")
-    service = Service.in_folder(folder / "home", feed.source("submissions"), folder / "model")
+def test_the_service_scores_everything_across_restarts(odd_dir, feed, service):
     feed.run_with_restarts(service.drain)
     table = listing(service.table.scan_messages(RECEIPT), "request_id")
     assert_matches_sql(table, streams_sql.SERVED_SUBMISSIONS, odd_dir, open_columns=["id"])

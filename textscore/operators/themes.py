@@ -11,7 +11,7 @@ from textscore.operators.frames import share_within, small_table, top, top_per_g
 from textscore.operators.model import Model, predict
 from textscore.operators.term_lookup import n_features, with_features
 from textscore.operators.terms import Analyzer, term_totals
-from textscore.operators.training import MIN_POSTS_PER_TASK, TrainingConfig, fetch_vocabulary
+from textscore.operators.training import TrainingConfig, fetch_vocabulary, useful_tasks
 
 # The theme of texts that hold no word of the theme vocabulary.
 NO_THEME = 0
@@ -42,31 +42,34 @@ def find_themes(texts: DataFrame, model: Model, label: str, n_themes: int = 8, n
     vocabulary = fetch_vocabulary(term_totals(analyzer.with_terms(chosen)), n_texts, _VOCABULARY)
     vocabulary = vocabulary.filter(pc.field("idf") > 0)
     vectors = stage(with_features(chosen, vocabulary, analyzer).drop("letters"))
-    assigned = _assign_themes(vectors, min(n_themes, vocabulary.num_rows), n_texts // MIN_POSTS_PER_TASK + 1)
+    assigned = _assign_themes(vectors, min(n_themes, vocabulary.num_rows), useful_tasks(n_texts, vocabulary))
+    sizes = assigned.groupBy("theme_no").agg(
+        F.count("*").alias("n_messages"),
+        F.avg("score").alias("mean_score"),
+        F.max_by("id", F.struct("score", "id")).alias("example_id"),
+    )
+    return sizes.join(_typical_terms(assigned, vocabulary["term"].to_pylist(), n_terms), "theme_no", "left").select(
+        "theme_no", "n_messages", share_within("n_messages").alias("share"), "mean_score", "typical_terms", "example_id"
+    )
+
 
-    names = small_table(texts.sparkSession, list(enumerate(vocabulary["term"].to_pylist())), "place int, term string")
+def _typical_terms(assigned: DataFrame, terms: list[str], n_terms: int) -> DataFrame:
+    """Per theme, the terms with the most weight in it, discounted by how much of their weight lies in other themes."""
+    names = small_table(assigned.sparkSession, list(enumerate(terms)), "place int, term string")
     vector = F.unwrap_udt("features")
     weights = (
         assigned.select("theme_no", F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("place", "value"))
         .groupBy("theme_no", "place")
         .agg(F.sum("value").alias("weight"))
         .withColumn("weight", F.col("weight") * share_within("weight", "place"))
-        .join(broadcast_if_small(names, vocabulary.num_rows), "place")
+        .join(broadcast_if_small(names, len(terms)), "place")
     )
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"]
-    typical = (
+    return (
         top_per_group(weights, ["theme_no"], [F.desc("weight"), "term"], n_terms)
         .groupBy("theme_no")
         .agg(F.array_join(in_rank_order, ", ").alias("typical_terms"))
     )
-    sizes = assigned.groupBy("theme_no").agg(
-        F.count("*").alias("n_messages"),
-        F.avg("score").alias("mean_score"),
-        F.max_by("id", F.struct("score", "id")).alias("example_id"),
-    )
-    return sizes.join(typical, "theme_no", "left").select(
-        "theme_no", "n_messages", share_within("n_messages").alias("share"), "mean_score", "typical_terms", "example_id"
-    )
 
 
 def _assign_themes(vectors: DataFrame, n_themes: int, n_tasks: int) -> DataFrame:

@@ -21,8 +21,8 @@ from textscore.operators.vocabulary import MIN_DOC_COUNT, VOCABULARY_SIZE, choos
 # MLlib holds a dense gradient over all terms in every task.
 MAX_VOCABULARY_SIZE = 1_000_000
 
-# Every optimiser step is a Spark job, so tasks with fewer posts than this cost more to start than to run.
-MIN_POSTS_PER_TASK = 25_000
+# Every optimiser step is a Spark job, so a task with fewer non-zero features costs more to start than to run.
+_MIN_VALUES_PER_TASK = 250_000
 
 
 class EmptyVocabularyError(ValueError):
@@ -86,7 +86,12 @@ class TrainingSet:
     def features(self) -> DataFrame:
         """``label_index`` and the TF-IDF vector of every post."""
         vectors = with_features(index_labels(self.posts, self.labels), self.vocabulary, self.analyzer)
-        return vectors.select("label_index", "features").coalesce(self.n_posts // MIN_POSTS_PER_TASK + 1)
+        return vectors.select("label_index", "features").coalesce(useful_tasks(self.n_posts, self.vocabulary))
+
+
+def useful_tasks(n_docs: int, vocabulary: pa.Table) -> int:
+    """The most tasks over which it pays to spread an iterative fit on these documents."""
+    return (n_docs + int(vocabulary["doc_count"].to_numpy().sum())) // _MIN_VALUES_PER_TASK + 1
 
 
 def fetch_vocabulary(totals: DataFrame, n_docs: int, config: TrainingConfig) -> pa.Table:

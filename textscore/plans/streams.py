@@ -17,6 +17,7 @@ from textscore.operators.training import fit_model
 from textscore.plans.messages import copy_of_messages
 from textscore.sources.dataset import Dataset
 from textscore.sources.logs import FileLog
+from textscore.sources.message_table import MessageTable
 from textscore.sources.model_store import generations, load_model, load_notes, save_model
 from textscore.streaming import ingest, monitors
 from textscore.streaming.label_totals import LabelTotals
@@ -88,10 +89,9 @@ def archive_raw_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     return archive.read()
 
 
-def _new_service(spark: SparkSession, data_dir: str, out_dir: str | None) -> Service:
-    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+def _new_service(data: Dataset, table: MessageTable, out: Folder) -> Service:
     save_model(data.model, out / "model")
-    return Service.in_folder(out, data.source("submissions"), out / "model")
+    return Service.in_folder(out, data.source("submissions"), table, out / "model")
 
 
 def _served_messages(service: Service) -> DataFrame:
@@ -100,14 +100,16 @@ def _served_messages(service: Service) -> DataFrame:
 
 def submit_score_and_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole service from an empty table: every accepted submission stored, published, scored and written back."""
-    service = _new_service(spark, data_dir, out_dir)
+    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    service = _new_service(data, MessageTable(out / "table"), out)
     service.drain()
     return _served_messages(service)
 
 
 def live_concurrent_services(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The same table, from all three stages running at once over folder logs while a reader keeps listing it."""
-    service = _new_service(spark, data_dir, out_dir)
+    """The stored messages and all new ones, after the three stages ran at once while a reader listed the table."""
+    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    service = _new_service(data, copy_of_messages(data, out / "table"), out)
     with ThreadPoolExecutor(1) as watcher, service.running({"processingTime": "100 milliseconds"}) as stages:
         caught_up = [watcher.submit(catch_up, stage) for stage in stages]
         while wait(caught_up, _SECONDS_BETWEEN_LISTINGS).not_done:

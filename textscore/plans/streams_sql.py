@@ -67,3 +67,5 @@ SERVED_SUBMISSIONS = f"""{STEPS}
 SELECT request_id, text, source, {stored_spelling("predicted")} AS sentiment, confidence AS score,
        received_at AS ingested_at
 FROM {predicted("accepted")}"""
+
+STORED_AND_SERVED_MESSAGES = f"{SERVED_SUBMISSIONS} UNION ALL SELECT NULL, * EXCLUDE (id) FROM listed"

@@ -10,7 +10,11 @@ COLUMNS = ("id", "entity", "sentiment", "text")
 
 # The dialect of RFC 4180, in which texts may hold quotes and line breaks. Spark cannot split such files,
 # so a large corpus should come as many of them.
-QUOTED_TEXTS = {"multiLine": "true", "escape": '"', "lineSep": "\n"}
+QUOTED_TEXTS = {"multiLine": "true", "escape": '"'}
+
+# The same for files known to end their records with a line feed. Spark otherwise takes the first line break of a
+# file for the separator, and turns that kind of break into a line feed inside texts too.
+QUOTED_TEXTS_LF = QUOTED_TEXTS | {"lineSep": "\n"}
 
 # A line with more commas than maxColumns would fail the read even in permissive mode.
 _LENIENT = {"mode": "PERMISSIVE", "maxColumns": "1000000"}
@@ -30,9 +34,9 @@ def read_labeled_csv(spark: SparkSession, path: str, **options: str) -> DataFram
 
 
 def write_labeled_csv(posts: DataFrame, path: str) -> None:
-    """Write posts to a new folder so that ``read_labeled_csv`` with ``QUOTED_TEXTS`` gives them back unchanged."""
+    """Write posts to a new folder, from which reading with ``QUOTED_TEXTS_LF`` gives them back unchanged."""
     untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    posts.select(*COLUMNS).write.options(quoteAll="true", **QUOTED_TEXTS, **untrimmed).csv(path)
+    posts.select(*COLUMNS).write.options(quoteAll="true", **QUOTED_TEXTS_LF, **untrimmed).csv(path)
 
 
 def parse_csv_records(records: DataFrame) -> DataFrame:

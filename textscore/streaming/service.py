@@ -28,10 +28,10 @@ class Service:
     progress: Folder
 
     @classmethod
-    def in_folder(cls, home: Folder, submissions: Source, model_folder: Folder) -> Self:
-        """A service that needs no broker: its table, logs and progress all lie under ``home``."""
+    def in_folder(cls, home: Folder, submissions: Source, table: MessageTable, model_folder: Folder) -> Self:
+        """A service that needs no broker: its logs and its progress lie under ``home``."""
         logs = FileLog(home / "message_log"), FileLog(home / "score_log")
-        return cls(submissions, MessageTable(home / "table"), *logs, model_folder, home / "progress")
+        return cls(submissions, table, *logs, model_folder, home / "progress")
 
     def ingest(self, trigger: Trigger) -> StreamingQuery:
         """Start the first stage alone."""
