@@ -35,13 +35,13 @@ def test_serving_compacting_and_exporting(spark, run, folder, capsys):
         " --model {out}/model --progress {out}/service --until-caught-up"
     )
     run("archive --message-log {out}/messages --archive {out}/archive --progress {out}/archiving --until-caught-up")
-    run("compact --table {out}/table --new-table {out}/compact")
-    run("export --table {out}/compact --output {out}/export")
-    run("show --table {out}/compact --rows 1")
+    run("compact --table {out}/table")
+    run("export --table {out}/table --output {out}/export")
+    run("show --table {out}/table --rows 1")
     run("hourly-sentiment --message-log {out}/messages --model {out}/model --progress {out}/hourly --until-caught-up")
     run("label-totals --score-log {out}/scores --table {out}/table --progress {out}/totals --until-caught-up")
     run("learn --posts {data}/training_posts.parquet --model {out}/model --progress {out}/learning --until-caught-up")
-    n_messages = assert_all_scored(folder / "compact")
+    n_messages = assert_all_scored(folder / "table")
     assert spark.read.json((folder / "export").path).count() == n_messages
     assert archive_table(folder / "archive").read().count() == n_messages
     assert sum(row.n_events for row in HourlySentiment(folder / "hourly").read().collect()) == n_messages

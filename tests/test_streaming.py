@@ -20,11 +20,11 @@ from textscore.plans.messages import copy_of_messages
 from textscore.plans.shared_sql import STEPS
 from textscore.sources.dataset import TABLES, Dataset
 from textscore.sources.logs import FileLog, FileSource, LoggedSubmissions
-from textscore.sources.message_table import MessageTable
+from textscore.sources.message_table import RECEIPT, MessageTable
 from textscore.sources.model_store import generations, load_model, save_model
 from textscore.sources.parts import record_quarantine, submission_quarantine
 from textscore.streaming import monitors
-from textscore.streaming.ingest import RECEIPT, archive_raw_stream, archive_table, ingest_stream
+from textscore.streaming.ingest import archive_raw_stream, archive_table, ingest_stream
 from textscore.streaming.label_totals import LabelTotals
 from textscore.streaming.learning import learn_stream
 from textscore.streaming.runner import UNTIL_CAUGHT_UP, quarantine_folder
@@ -261,13 +261,28 @@ def test_write_back_lets_the_last_score_win_whenever_it_arrives(odd, odd_dir, fo
 
     assert reasons(record_quarantine(quarantine_folder(folder / "job"))) == brute_force.reasons_against_scores(odd_dir)
 
-    compacted = MessageTable(folder / "compacted")
-    table.compact_into(compacted)
-    assert_same_rows(compacted.messages.read().collect(), table.scan_messages().collect())
 
+def test_compacting_between_batches_does_not_let_an_older_score_win(odd, odd_dir, folder, feed):
+    source, table = feed.source("score_events"), copy_of_messages(odd, folder / "table")
+
+    def run():
+        table.compact()
+        write_back_stream(source, table, folder / "job", UNTIL_CAUGHT_UP).awaitTermination()
+
+    feed.run_with_restarts(run)
+    merged = table.scan_messages()
+    assert_matches_sql(listing(merged), streams_sql.WRITE_BACK_SCORE_STREAM, odd_dir)
+    table.compact()
+    assert_same_rows(table.scan_messages().collect(), merged.collect())
+    assert all("/snapshots/00000004/" in path for path in table.scan_messages().inputFiles())
 
-def test_the_service_scores_everything_across_restarts(odd_dir, feed, service):
-    feed.run_with_restarts(service.drain)
+
+def test_the_service_scores_everything_across_restarts_and_compactions(odd_dir, feed, service):
+    def run():
+        service.table.compact()
+        service.drain()
+
+    feed.run_with_restarts(run)
     table = listing(service.table.scan_messages(RECEIPT), "request_id")
     assert_matches_sql(table, streams_sql.SERVED_SUBMISSIONS, odd_dir, open_columns=["id"])
     assert not reasons(record_quarantine(quarantine_folder(service.progress / "write_back")))

@@ -200,8 +200,8 @@ def rescore(args: Args) -> None:
 
 
 def compact(args: Args) -> None:
-    """Copy the message table with its scores merged in, for faster reading."""
-    args.table.compact_into(args.new_table)
+    """Patch the scores written back so far into a snapshot of the table, for faster reading."""
+    args.table.compact()
 
 
 def export(args: Args) -> None:
@@ -258,7 +258,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(merge, "table", "records", "new_table", "rejected", "run")
     add(backfill, "table", "model", "new_table")
     add(rescore, "table", "model", "new_table")
-    add(compact, "table", "new_table")
+    add(compact, "table")
     add(export, "table", "output")
     add(show, "table").add_argument("--rows", type=int, default=20)
     runner = add(query, "data", "output")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscore import schemas
 from textscore.folders import stage
 from textscore.operators.events import LOG_ORDER, UNKNOWN_ID, is_ok
 from textscore.operators.messages import with_patch
@@ -49,11 +50,18 @@ def flag_unknown_ids(decoded: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
 
 def apply_scores(messages: DataFrame, scores: DataFrame) -> DataFrame:
-    """Update-only merge: each message takes its id's last score, if any, which ``updated`` then tells.
+    """Update-only merge: each message takes its id's last score, if any, which ``updated`` then tells."""
+    merged = apply_newer_scores(messages.withColumn("score_position", F.lit(None).cast(schemas.LOG_POSITION)), scores)
+    return merged.select(*messages.columns, F.col("score_position").isNotNull().alias("updated"))
+
+
+def apply_newer_scores(messages: DataFrame, scores: DataFrame) -> DataFrame:
+    """The same merge for messages that note in ``score_position`` where in the log their present score stood.
 
     Scores are reduced to one per id before the join, so the join has no hot key.
     """
-    winners = latest_scores(scores).select("id", F.struct("sentiment", "score").alias("winner"))
-    winner = F.col("winner")
-    merged = with_patch(messages.join(winners, "id", "left"), winner.isNotNull(), winner["sentiment"], winner["score"])
-    return merged.select(*messages.columns, winner.isNotNull().alias("updated"))
+    winners = latest_scores(scores).select("id", F.struct(*LOG_ORDER).alias("position"), "sentiment", "score")
+    newest = F.greatest("score_position", "position")
+    is_newer = ~newest.eqNullSafe(F.col("score_position"))
+    merged = with_patch(messages.join(winners, "id", "left"), is_newer, F.col("sentiment"), F.col("score"))
+    return merged.withColumn("score_position", newest).select(*messages.columns)

@@ -17,7 +17,7 @@ from textscore.operators.training import fit_model
 from textscore.plans.messages import copy_of_messages
 from textscore.sources.dataset import Dataset
 from textscore.sources.logs import FileLog
-from textscore.sources.message_table import MessageTable
+from textscore.sources.message_table import RECEIPT, MessageTable
 from textscore.sources.model_store import generations, load_model, load_notes, save_model
 from textscore.streaming import ingest, monitors
 from textscore.streaming.label_totals import LabelTotals
@@ -61,7 +61,7 @@ def ingest_submission_stream(spark: SparkSession, data_dir: str, out_dir: str |
     data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
     table, log = copy_of_messages(data, out / "table"), FileLog(out / "message_log")
     ingest.ingest_stream(data.source("submissions"), table, log, out / "progress", UNTIL_CAUGHT_UP).awaitTermination()
-    stored = table.scan_messages(ingest.RECEIPT).where(F.col("request_id").isNotNull())
+    stored = table.scan_messages(RECEIPT).where(F.col("request_id").isNotNull())
     events = published_messages(log.read()).select(
         F.col("tweet_id").cast("bigint").alias("id"),
         F.col("message_key").alias("event_key"),
@@ -95,7 +95,7 @@ def _new_service(data: Dataset, table: MessageTable, out: Folder) -> Service:
 
 
 def _served_messages(service: Service) -> DataFrame:
-    return listing(service.table.scan_messages(ingest.RECEIPT), "request_id")
+    return listing(service.table.scan_messages(RECEIPT), "request_id")
 
 
 def submit_score_and_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

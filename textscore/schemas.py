@@ -8,6 +8,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string"
 SUBMISSIONS = "request_id bigint, received_at timestamp_ntz, body string"
 MESSAGES = "id bigint, raw_data struct<text: string, source: string>, processed_data string, ingested_at timestamp_ntz"
 LOG_RECORDS = "message_key string, log_offset bigint, partition_no int, logged_at timestamp_ntz, payload binary"
+LOG_POSITION = "struct<logged_at: timestamp_ntz, partition_no: int, log_offset: bigint>"
 SCORES = "id bigint, sentiment string, score double, logged_at timestamp_ntz, partition_no int, log_offset bigint"
 ARCHIVE = "partition_no int, log_offset bigint, id bigint, tweet_text string, source string, ingested_at timestamp_ntz"
 

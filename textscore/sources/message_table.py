@@ -1,39 +1,62 @@
 """The message table on Parquet."""
 
+import json
+
 from pyspark.sql import DataFrame
 
 from textscore import schemas
 from textscore.folders import Folder
-from textscore.operators.scores import apply_scores, latest_scores
+from textscore.operators.scores import apply_newer_scores, latest_scores
 from textscore.sources.logs import FileSource
 from textscore.sources.parts import PartTable
 
+# The audit column through which a sender finds the id of their message.
+RECEIPT = "request_id bigint"
+
+_POSITION = f"score_position {schemas.LOG_POSITION}"
+_CONTENTS = "_parts.json"
+
 
 class MessageTable:
     """Stored messages and the scores written back to them, as two append-only tables that are merged on reading.
 
     Scores can hit any row, so updating Parquet in place would rewrite most files for every micro-batch. Here a
-    batch writes only its own rows. ``compact_into`` pays the merge once, for readers that come often. One job may
-    append messages while another records scores.
+    batch writes only its own rows, and ``compact`` pays for the merge once on behalf of all later readers.
+    One job may append messages while a second records scores and a third compacts.
     """
 
     def __init__(self, folder: Folder):
         self.messages = PartTable(folder / "messages", schemas.MESSAGES)
         self.scores = PartTable(folder / "scores", schemas.SCORES)
+        self._snapshots = PartTable(folder / "snapshots", schemas.MESSAGES)
 
     def append_messages(self, part: str, rows: DataFrame) -> None:
         """Insert rows with new ids, once per ``part``. Columns beyond the table's schema are kept as an audit trail."""
         self.messages.append(part, rows)
 
+    def fill(self, rows: DataFrame) -> None:
+        """Give a new table its first content. Doing so again is an error, as it would repeat ids or lose rows."""
+        if self.messages.folder.names():
+            raise FileExistsError(f"{self.messages.folder.path} already holds messages; write to a new table.")
+        self.append_messages("initial", rows)
+
     def record_scores(self, part: str, scores: DataFrame) -> None:
         """Write decoded scores of stored messages back, once per ``part``. A later score in the log always wins."""
         self.scores.append(part, latest_scores(scores))
 
-    def scan_messages(self, extra_columns: str = "") -> DataFrame:
-        """Every message with its current ``processed_data``."""
-        scored_parts = self.scores.folder.names()
-        messages = self.messages.read(extra_columns=extra_columns)
-        return apply_scores(messages, self.scores.read(scored_parts)).drop("updated") if scored_parts else messages
+    def scan_messages(self, audit_columns: str = "") -> DataFrame:
+        """Every message with its current ``processed_data``, and with the declared audit columns."""
+        return self._merged(self._parts(), audit_columns).drop("score_position")
+
+    def compact(self) -> None:
+        """Write a snapshot with all scores patched in. Readers then merge only what has been added since.
+
+        Of the audit columns, a snapshot keeps the receipt.
+        """
+        parts, snapshots = self._parts(), self._snapshots.folder
+        with snapshots.publishing(f"{int(max(snapshots.names(), default=0)) + 1:08d}") as draft:
+            self._merged(parts, RECEIPT).write.parquet(draft.path)
+            draft.publish_text(_CONTENTS, json.dumps(parts))
 
     def as_stored(self) -> FileSource:
         """The messages as they were appended, without the scores written back since, for a job to follow."""
@@ -43,15 +66,17 @@ class MessageTable:
         """The highest stored id; 0 for an empty table."""
         return self.messages.highest("id") or 0
 
-    def fill(self, rows: DataFrame) -> None:
-        """Give a new table its first content. Doing so again is an error, as it would repeat ids or lose rows."""
-        if self.messages.folder.names():
-            raise FileExistsError(f"{self.messages.folder.path} already holds messages; write to a new table.")
-        self.append_messages("initial", rows)
+    def _parts(self) -> dict[str, list[str]]:
+        # Scores are listed first, so the message of each is among the messages listed after them.
+        return {"scores": self.scores.folder.names(), "messages": self.messages.folder.names()}
 
-    def compact_into(self, target: "MessageTable") -> None:
-        """Copy the table into a new one, with all scores merged in and with files that hold ranges of ids.
-
-        The new table no longer knows where in the log its scores stood, so run this when write-back has caught up.
-        """
-        target.fill(self.scan_messages().repartitionByRange("id").sortWithinPartitions("id"))
+    def _merged(self, parts: dict[str, list[str]], audit_columns: str) -> DataFrame:
+        columns = ", ".join(filter(None, [audit_columns, _POSITION]))
+        snapshot = max(self._snapshots.folder.names(), default=None)
+        if snapshot:
+            covered = json.loads((self._snapshots.folder / snapshot).read_text(_CONTENTS))
+            parts = {kind: sorted(set(names) - set(covered[kind])) for kind, names in parts.items()}
+        rows = self.messages.read(parts["messages"], columns)
+        if snapshot:
+            rows = rows.unionByName(self._snapshots.read([snapshot], columns))
+        return apply_newer_scores(rows, self.scores.read(parts["scores"])) if parts["scores"] else rows

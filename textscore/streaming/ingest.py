@@ -14,9 +14,6 @@ from textscore.sources.message_table import MessageTable
 from textscore.sources.parts import PartTable, record_quarantine, submission_quarantine
 from textscore.streaming.runner import EVERY_SECOND, Batch, Trigger, quarantine_folder, resume_stream
 
-# The audit column through which a sender finds the id of their message.
-RECEIPT = "request_id bigint"
-
 ARCHIVE_SOURCE = "kafka"
 
 

@@ -61,7 +61,8 @@ class LabelTotals:
         """The batch's scores that belong to a stored message and come later in the log than its current one."""
         ids, winners = BatchKeys.of(scores, "id"), latest_scores(scores)
         stored = listing(ids.rows_of(messages)).select("id", "source", F.struct("sentiment", "score").alias("stored"))
-        applied = latest_scores(ids.rows_of(self._moves.read())).select("id", score_event().alias("applied"))
+        earlier = ids.rows_of(self._moves.read_within("id", ids.ranges))
+        applied = latest_scores(earlier).select("id", score_event().alias("applied"))
         is_first = F.col("applied").isNull()
         replaced = [
             F.when(is_first, F.col("stored")[name]).otherwise(F.col("applied")[name]).alias(f"old_{name}")

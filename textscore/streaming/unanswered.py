@@ -50,10 +50,11 @@ class UnansweredEvents:
     def _update(self, batch: Batch) -> None:
         with cached(batch.rows) as records:
             self._spans.append(batch.name, self._answered_spans(records.where("is_score")))
-            nearby = BatchKeys.of(records.select(_this_and_previous_period()), "period").in_ranges()
+            nearby = BatchKeys.of(records.select(_this_and_previous_period()), "period")
             new_events = records.where(~F.col("is_score")).drop("is_score")
-            waiting = self._events.read().where(nearby).where("is_waiting").drop("is_waiting")
-            opened = _by_spans(new_events, self._spans.read().where(nearby), "left_anti")
+            waiting = self._events.read().where(nearby.in_ranges()).where("is_waiting").drop("is_waiting")
+            spans = self._spans.read_within("period", nearby.ranges).where(nearby.in_ranges())
+            opened = _by_spans(new_events, spans, "left_anti")
             closed = _by_spans(waiting, self._spans.read([batch.name]), "left_semi")
             changes = opened.withColumn("is_waiting", F.lit(True)).unionByName(
                 closed.withColumn("is_waiting", F.lit(False))
