@@ -1,4 +1,4 @@
-"""Sliced windows, ids and key ranges, on data in which one key dominates."""
+"""Sliced windows, ids, salting and key ranges, on data in which one key dominates."""
 
 import random
 from datetime import datetime, timedelta
@@ -11,6 +11,7 @@ from tests.comparison import assert_same_rows
 from textscore.operators.frames import small_table
 from textscore.operators.key_ranges import MAX_RANGES, BatchKeys
 from textscore.operators.ordering import SlicedRows, assign_ids, with_unique_numbers
+from textscore.operators.salting import SALT, HotKeys, sample_for_salting
 
 
 def skewed(spark, n_rows):
@@ -62,6 +63,19 @@ def test_unique_numbers_stay_small(spark, n_partitions):
     assert len(set(numbers)) == 900 and 41 < min(numbers) and max(numbers) < 2**20
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_splits_hot_keys_copies_few_rows_and_changes_no_result(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN id END"
+    rows = spark.range(60_000).selectExpr("id AS n", f"{key} AS key")
+    table = spark.range(30_000).selectExpr("id AS key", "-id AS name")
+    hot = HotKeys.among(sample_for_salting(rows), "key")
+    split, copied = hot.split(rows, "n"), hot.copied(table)
+    assert set(hot.n_pieces) == {7, -1, None} and copied.count() == 30_000 + hot.n_pieces[7] - 1
+    assert split.groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 3000
+    salted = split.join(copied, ["key", SALT], how).drop(SALT)
+    assert_same_rows(salted.collect(), rows.join(table, "key", how).collect())
+
+
 def test_a_few_tight_ranges_cover_the_keys_of_a_batch(spark):
     keys = [None, -(2**63), -5, 0, 7, 7, *range(10**9, 10**9 + 50), *[10**power for power in range(2, 8)], 2**63 - 1]
     batch = BatchKeys.of(small_table(spark, [(key,) for key in keys], "id bigint"), "id")

@@ -4,12 +4,11 @@ import re
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import functions as F
 
-from textscore.operators.events import usable_scores
+from textscore.operators.events import decode_scores, usable_scores
 from textscore.operators.key_ranges import BatchKeys
 from textscore.operators.messages import listing
-from textscore.operators.scores import flag_unknown_ids, orphan_scores
+from textscore.operators.scores import flag_unknown_ids
 from textscore.plans import evaluation, features, insights, logs, messages
 from textscore.sources.dataset import Dataset
 
@@ -98,19 +97,10 @@ def test_a_batch_lookup_is_pushed_into_the_scan_and_does_not_shuffle_the_table(s
     assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,7)" in text and "BroadcastHashJoin" in text
 
 
-@pytest.mark.parametrize("lookup", [orphan_scores, flag_unknown_ids])
-def test_spark_splits_a_hot_id_in_plain_lookups(spark, plan, lookup):
-    hot = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
-    scores = spark.range(0, 60_000, 1, 8).select(hot.alias("id"), F.md5(F.col("id").cast("string")).alias("status"))
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, scaled_down):
-        result = lookup(scores, spark.range(0, 59_000).selectExpr("id + 1 AS id"))
-        result.collect()
-        assert "skew=true" in plan(result)
+def test_a_small_batch_of_scores_is_not_shuffled_to_find_its_unknown_ids(odd, plan):
+    decoded = decode_scores(odd.table("score_events"))
+    ids = BatchKeys.of(decoded, "id")
+    assert n_shuffles(plan(flag_unknown_ids(decoded, ids.per_key(odd.table("stored_messages")), ids.hot()))) == 0
 
 
 def test_only_a_table_in_too_few_files_is_spread(spark, sample_dir, tmp_path, plan):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_data import write_rows
+from textscore.operators import bounded, key_ranges
 from textscore.operators.events import published_messages, usable_messages
 from textscore.operators.frames import small_table
 from textscore.operators.messages import listing
@@ -262,6 +263,13 @@ def test_write_back_lets_the_last_score_win_whenever_it_arrives(odd, odd_dir, fo
     assert reasons(record_quarantine(quarantine_folder(folder / "job"))) == brute_force.reasons_against_scores(odd_dir)
 
 
+def test_write_back_of_a_batch_too_large_to_broadcast(spark, sample_dir, monkeypatch):
+    for module in (bounded, key_ranges):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 100)
+    result = streams.write_back_score_stream(spark, sample_dir)
+    assert_matches_sql(result, streams_sql.WRITE_BACK_SCORE_STREAM, sample_dir)
+
+
 def test_compacting_between_batches_does_not_let_an_older_score_win(odd, odd_dir, folder, feed):
     source, table = feed.source("score_events"), copy_of_messages(odd, folder / "table")
 

@@ -13,7 +13,7 @@ from textscore.operators.frames import concurrently
 from textscore.operators.messages import json_lines, label_moves, score_messages, with_stored_score
 from textscore.operators.model import Model
 from textscore.operators.ordering import assign_ids
-from textscore.operators.scores import apply_scores, flag_unknown_ids
+from textscore.operators.scores import apply_scores, flag_unknown_ids, hot_score_ids
 from textscore.operators.submissions import (
     build_message_rows,
     is_accepted,
@@ -46,11 +46,15 @@ def merge_score_log(
     messages: DataFrame, records: DataFrame, target: MessageTable, quarantine: Folder, run: str
 ) -> None:
     """Write the messages to ``target`` with a whole score log merged in; set aside the records that do not apply."""
-    merged = apply_scores(messages, events.usable_scores(records))
-    rejected = events.rejected_records(flag_unknown_ids(events.decode_scores(records), messages))
-    concurrently(
-        quarantine.spark, [lambda: target.fill(merged), lambda: record_quarantine(quarantine).append(run, rejected)]
-    )
+
+    def merge() -> None:
+        target.fill(apply_scores(messages, events.usable_scores(records)))
+
+    def report() -> None:
+        judged = flag_unknown_ids(events.decode_scores(records), messages, hot_score_ids(records))
+        record_quarantine(quarantine).append(run, events.rejected_records(judged))
+
+    concurrently(quarantine.spark, [merge, report])
 
 
 def backfill(messages: DataFrame, model: Model, target: MessageTable) -> None:

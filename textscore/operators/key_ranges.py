@@ -9,7 +9,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textscore.operators.bounded import broadcast_if_small
+from textscore.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small
+from textscore.operators.salting import HotKeys, sample_for_salting
 
 MAX_RANGES = 8
 
@@ -34,10 +35,12 @@ class BatchKeys:
     def of(cls, batch: DataFrame, column: str) -> Self:
         """Summarise the non-null keys of a batch, which should be cached or stored."""
         key = F.col(column)
-        keys = batch.select(key).where(key.isNotNull())
+        keys = batch.select(key)
         magnitude = F.signum(key) * F.floor(F.log2(F.abs(key.cast("double")) + 1) * _GROUPS_PER_DOUBLING)
-        summary = keys.groupBy(magnitude).agg(
-            F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("n")
+        summary = (
+            keys.where(key.isNotNull())
+            .groupBy(magnitude)
+            .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("n"))
         )
         groups = sorted(summary.select("low", "high", "n").collect())
         gaps = [(before.high, after.low) for before, after in pairwise(groups)]
@@ -56,3 +59,9 @@ class BatchKeys:
     def per_key(self, df: DataFrame) -> DataFrame:
         """Mark a join side with at most one row per key for broadcast, if the batch is small enough."""
         return broadcast_if_small(df, self.n_rows)
+
+    def hot(self) -> HotKeys:
+        """The keys to salt in a join with such a side. If that is broadcast, the batch is not shuffled and has none."""
+        if self.n_rows <= MAX_BROADCAST_ROWS:
+            return HotKeys(self.column)
+        return HotKeys.among(sample_for_salting(self.keys), self.column)

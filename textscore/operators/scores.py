@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from textscore import schemas
 from textscore.folders import stage
-from textscore.operators.events import LOG_ORDER, UNKNOWN_ID, is_ok
+from textscore.operators.events import LOG_ORDER, UNKNOWN_ID, decode_scores, is_ok
 from textscore.operators.messages import with_patch
 from textscore.operators.ordering import SlicedRows
+from textscore.operators.salting import SALT, HotKeys, sample_for_salting
 
 
 def score_event() -> Column:
@@ -37,16 +38,25 @@ def match_scores(scores: DataFrame, messages: DataFrame) -> DataFrame:
     return history.select(*scores.columns, "source", "ingested_at", "seq_no", "previous_sentiment")
 
 
-def orphan_scores(scores: DataFrame, messages: DataFrame) -> DataFrame:
-    """The scores whose id is not stored. Nothing depends on the join's partitioning, so Spark may split hot ids."""
-    return scores.join(messages.select("id"), "id", "left_anti").select(*scores.columns)
+def hot_score_ids(records: DataFrame) -> HotKeys:
+    """The ids that dominate a score log, found by decoding a small sample of it."""
+    return HotKeys.among(decode_scores(sample_for_salting(records)), "id")
 
 
-def flag_unknown_ids(decoded: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Decoded score records, where the usable ones whose id is not among ``stored_ids`` become ``unknown_id``."""
-    matched = decoded.join(stored_ids.select("id", F.lit(True).alias("is_stored")), "id", "left")
+def _look_up(scores: DataFrame, stored: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+    return hot.split(scores, "partition_no", "log_offset").join(hot.copied(stored), ["id", SALT], how)
+
+
+def orphan_scores(scores: DataFrame, messages: DataFrame, hot: HotKeys) -> DataFrame:
+    """The scores whose id is not stored."""
+    return _look_up(scores, messages.select("id"), hot, "left_anti").select(*scores.columns)
+
+
+def flag_unknown_ids(decoded: DataFrame, messages: DataFrame, hot: HotKeys) -> DataFrame:
+    """Decoded score records, where the usable ones whose id is not stored become ``unknown_id``."""
+    matched = _look_up(decoded, messages.select("id", F.lit(True).alias("is_stored")), hot, "left")
     status = F.when(is_ok() & F.col("is_stored").isNull(), UNKNOWN_ID).otherwise(F.col("status"))
-    return matched.withColumn("status", status).drop("is_stored")
+    return matched.withColumn("status", status).select(*decoded.columns)
 
 
 def apply_scores(messages: DataFrame, scores: DataFrame) -> DataFrame:

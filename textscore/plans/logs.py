@@ -35,7 +35,8 @@ def match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score events whose id is valid but belongs to no stored message."""
     data = Dataset(spark, data_dir)
-    return scores.orphan_scores(_scores(data), data.table("stored_messages"))
+    hot = scores.hot_score_ids(data.table("score_events"))
+    return scores.orphan_scores(_scores(data), data.table("stored_messages"), hot)
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:

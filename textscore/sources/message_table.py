@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from textscore import schemas
 from textscore.folders import Folder
-from textscore.operators.scores import apply_newer_scores, latest_scores
+from textscore.operators.scores import apply_newer_scores
 from textscore.sources.logs import FileSource
 from textscore.sources.parts import PartTable
 
@@ -41,8 +41,8 @@ class MessageTable:
         self.append_messages("initial", rows)
 
     def record_scores(self, part: str, scores: DataFrame) -> None:
-        """Write decoded scores of stored messages back, once per ``part``. A later score in the log always wins."""
-        self.scores.append(part, latest_scores(scores))
+        """Write scores of stored messages back, once per ``part``. A later score in the log always wins."""
+        self.scores.append(part, scores)
 
     def scan_messages(self, audit_columns: str = "") -> DataFrame:
         """Every message with its current ``processed_data``, and with the declared audit columns."""

@@ -9,6 +9,7 @@ from textscore.functions.times import epoch_seconds
 from textscore.operators.events import identified_messages, usable_scores
 from textscore.operators.frames import cached
 from textscore.operators.key_ranges import BatchKeys
+from textscore.operators.salting import SALT, HotKeys, sample_for_salting
 from textscore.sources.logs import Source
 from textscore.sources.parts import PartTable
 from textscore.sources.result_table import ResultTable
@@ -54,8 +55,9 @@ class UnansweredEvents:
             new_events = records.where(~F.col("is_score")).drop("is_score")
             waiting = self._events.read().where(nearby.in_ranges()).where("is_waiting").drop("is_waiting")
             spans = self._spans.read_within("period", nearby.ranges).where(nearby.in_ranges())
-            opened = _by_spans(new_events, spans, "left_anti")
-            closed = _by_spans(waiting, self._spans.read([batch.name]), "left_semi")
+            hot = HotKeys.among(_with_cell(sample_for_salting(new_events.unionByName(waiting))), "cell")
+            opened = _by_spans(new_events, spans, hot, "left_anti")
+            closed = _by_spans(waiting, self._spans.read([batch.name]), hot, "left_semi")
             changes = opened.withColumn("is_waiting", F.lit(True)).unionByName(
                 closed.withColumn("is_waiting", F.lit(False))
             )
@@ -73,10 +75,13 @@ def _this_and_previous_period() -> Column:
     return F.explode(F.array(F.col("period") - 1, F.col("period"))).alias("period")
 
 
-def _by_spans(events: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    answers = (
-        (events["id"] == spans["id"])
-        & (events["period"] == spans["period"])
-        & events["logged_at"].between(spans["since"], spans["until"])
-    )
-    return events.join(spans, answers, how)
+def _with_cell(df: DataFrame) -> DataFrame:
+    return df.withColumn("cell", F.xxhash64("id", "period"))
+
+
+def _by_spans(events: DataFrame, spans: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+    """Semi or anti join of events with the spans that answer them; a flood of one id in one period is salted."""
+    event, span = hot.split(_with_cell(events), "partition_no", "log_offset"), hot.copied(_with_cell(spans))
+    same_cell = [event[column] == span[column] for column in ("id", "period", SALT)]
+    in_span = event["logged_at"].between(span["since"], span["until"])
+    return event.join(span, [*same_cell, in_span], how).select(*events.columns)

@@ -6,7 +6,7 @@ from textscore.folders import Folder
 from textscore.operators import events
 from textscore.operators.frames import cached
 from textscore.operators.key_ranges import BatchKeys
-from textscore.operators.scores import flag_unknown_ids
+from textscore.operators.scores import flag_unknown_ids, latest_scores
 from textscore.sources.logs import Source
 from textscore.sources.message_table import MessageTable
 from textscore.sources.parts import record_quarantine
@@ -28,9 +28,10 @@ def write_back_stream(
         with cached(events.decode_scores(batch.rows)) as decoded:
             ids = BatchKeys.of(decoded, "id")
             with cached(ids.rows_of(table.messages.read_within("id", ids.ranges).select("id"))) as stored_ids:
-                judged = flag_unknown_ids(decoded, ids.per_key(stored_ids))
+                judged = flag_unknown_ids(decoded, ids.per_key(stored_ids), ids.hot())
                 # In this order, a message that is stored between a crash and the replay cannot make an event vanish.
                 quarantine.append(batch.name, events.rejected_records(judged))
-                table.record_scores(batch.name, judged.where(events.is_ok()))
+                winners = latest_scores(decoded.where(events.is_ok()))
+                table.record_scores(batch.name, winners.join(ids.per_key(stored_ids), "id", "left_semi"))
 
     return resume_stream(source.stream(), progress, write_back, trigger)
