@@ -51,6 +51,9 @@ def test_a_table_too_large_to_ship_is_joined_with_the_same_result(spark, tiny_di
     odd_texts = small_table(spark, [(-1, None), (-2, " "), (-3, "")], "id bigint, text string")
     texts = with_letters(with_text(data.table("stored_messages")).select("id", "text").union(odd_texts))
     assert sorted(joined.with_sums(texts, "sums").collect()) == sorted(shipped.with_sums(texts, "sums").collect())
+    placed = texts.withColumn("place", F.expr("int(pmod(id, 3))"))
+    by_join, by_lookup = (sorted(way.strongest_terms(placed, "place", 2, "id").collect()) for way in (joined, shipped))
+    assert by_join == by_lookup
 
 
 def test_saving_replaces_the_model_and_keeps_earlier_generations(spark, odd, folder):

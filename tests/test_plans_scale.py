@@ -46,9 +46,10 @@ BUDGETS = {
     features.clean_text: (0, 1, 0),
     features.tokenize_text: (0, 1, 0),
     features.fit_vocabulary: (1, 1, 0),
+    features.tf_idf_features: (0, 1, 0),
     insights.predict_messages: (0, 1, 0),
     insights.class_probabilities: (0, 1, 0),
-    insights.explain_predictions: (1, 1, 0),
+    insights.explain_predictions: (0, 1, 0),
     insights.influential_terms_by_label: (2, 1, 0),
     insights.sentiment_by_tag: (1, 1, 0),
     insights.daily_sentiment_by_entity: (1, 1, 0),
@@ -76,7 +77,8 @@ def test_costly_steps_appear_no_more_often_than_needed(spark, odd_dir, plan, que
     text = plan(query(spark, odd_dir))
     n_parsing_steps = sum("from_json" in line for line in text.splitlines())
     assert (n_shuffles(text), text.count("http"), n_parsing_steps) == BUDGETS[query]
-    assert text.count("ArrowEvalPython") <= 1
+    lookups = re.findall(r"ArrowEvalPython \[(\w+)", text)
+    assert len(lookups) == len(set(lookups))
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", text)
 
 

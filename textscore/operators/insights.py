@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscore.folders import stage
-from textscore.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
+from textscore.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, decode_labels
 from textscore.functions.text import tags, tokenize
 from textscore.functions.times import day_of
 from textscore.operators.bounded import broadcast_if_small
 from textscore.operators.frames import share_within, top_per_group
 from textscore.operators.model import Model, labels_by_version, predict
-from textscore.operators.terms import term_counts, term_totals, with_letters
+from textscore.operators.terms import term_totals, with_letters
 
 
 def _net_sentiment(total: str) -> Column:
@@ -81,28 +81,21 @@ def label_shifts(texts: DataFrame, models: Mapping[int, Model], current: int) ->
     return counts.withColumn("share_of_label", share_within("n_messages", "model_version", "label"))
 
 
-def _predictions_with_terms(texts: DataFrame, model: Model) -> DataFrame:
-    return model.analyzer.with_terms(predict(texts, model)).withColumn("sentiment", F.col("predicted"))
-
-
-def _with_contribution(counts: DataFrame, model: Model, name: str) -> DataFrame:
-    value = F.col("term_count") * F.col("idf") * F.get("weights", "best_class")
-    return counts.join(model.joinable_terms(), "term").withColumn(name, value).drop("idf", "weights", "best_class")
-
-
 def explain_predictions(texts: DataFrame, model: Model, n_terms: int = 3) -> DataFrame:
     """For each ``id``, the terms that add most to the margin of its predicted label."""
-    counts = term_counts(_predictions_with_terms(texts, model), "id", "sentiment", "best_class")
-    pushing = _with_contribution(counts, model, "contribution").where(F.col("contribution") > 0)
-    strongest = top_per_group(pushing, ["id"], [F.desc("contribution"), "term"], n_terms)
-    return strongest.select("id", "rank_no", "sentiment", "term", "term_count", "contribution")
+    strongest = model.evidence.strongest_terms(predict(texts, model), "best_class", n_terms, "id", "predicted")
+    sentiment = F.col("predicted").alias("sentiment")
+    return strongest.select("id", "rank_no", sentiment, "term", "term_count", "contribution")
 
 
 def influential_terms(texts: DataFrame, model: Model, n_terms: int = 25) -> DataFrame:
     """For each predicted label, the terms that add most to its margin over all texts with that label."""
-    totals = term_totals(_predictions_with_terms(texts, model), "sentiment", "best_class").withColumnsRenamed(
-        {"doc_count": "n_messages", "total_count": "term_count"}
+    totals = term_totals(model.analyzer.with_terms(predict(texts, model)), "best_class")
+    contributions = totals.join(model.joinable_terms(), "term").select(
+        decode_labels(F.col("best_class"), model.labels).alias("sentiment"),
+        "term",
+        F.col("doc_count").alias("n_messages"),
+        (F.col("total_count") * F.col("idf") * F.get("weights", "best_class")).alias("total_contribution"),
     )
-    contributions = _with_contribution(totals, model, "total_contribution")
     strongest = top_per_group(contributions, ["sentiment"], [F.desc("total_contribution"), "term"], n_terms)
     return strongest.select("sentiment", "rank_no", "term", "n_messages", "total_contribution")

@@ -17,15 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscore.operators.bounded import fetch_if_small
+from textscore.operators.frames import top_per_group
 from textscore.operators.terms import Analyzer, term_counts
 
 # The most numbers (terms times vector width) that are shipped to every executor: 32 MB.
 MAX_SHIPPED_NUMBERS = 4_000_000
 
 Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
+Counter = Callable[[pa.Array], Counts]
 
 
-def _counter(vocabulary: pa.Array, analyzer: Analyzer) -> Callable[[pa.Array], Counts]:
+def _counter(vocabulary: pa.Array, analyzer: Analyzer) -> Counter:
     """A function from a batch of ``letters`` to ``(row, term index, count)`` in ascending order.
 
     It splits the texts itself, since whole strings are much cheaper to transfer than arrays of terms.
@@ -51,10 +53,10 @@ def _counter(vocabulary: pa.Array, analyzer: Analyzer) -> Callable[[pa.Array], C
     return count
 
 
-def with_features(df: DataFrame, vocabulary: pa.Table, analyzer: Analyzer) -> DataFrame:
-    """Add ``features``: the sparse MLlib vector of count times ``idf`` for ``letters``, in the vocabulary's order."""
+def with_features(df: DataFrame, vocabulary: pa.Table, analyzer: Analyzer, weighted: bool = True) -> DataFrame:
+    """Add ``features``: the term counts of ``letters`` as a sparse MLlib vector, times ``idf`` if ``weighted``."""
     count = _counter(vocabulary["term"].combine_chunks(), analyzer)
-    idf = vocabulary["idf"].to_numpy()
+    idf = vocabulary["idf"].to_numpy() if weighted else np.ones(vocabulary.num_rows)
 
     @F.arrow_udf(VectorUDT())
     def tf_idf_vector(batch: pa.Array) -> pa.Array:
@@ -76,6 +78,38 @@ def n_features() -> Column:
     return F.size(F.unwrap_udt("features")["indices"])
 
 
+def feature_rows(df: DataFrame, *keep: str) -> DataFrame:
+    """One row per entry of ``features``: its ``term_index`` and its ``value``."""
+    vector = F.unwrap_udt("features")
+    return df.select(*keep, F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("term_index", "value"))
+
+
+def _summing_function(count: Counter, vectors: np.ndarray) -> Callable[[str], Column]:
+    @F.arrow_udf("array<double>")
+    def sum_term_vectors(texts: pa.Array) -> pa.Array:
+        rows, indexes, counts = count(texts)
+        sums = [np.bincount(rows, counts * column[indexes], len(texts)) for column in vectors.T]
+        starts = np.arange(len(texts) + 1, dtype=np.int32) * len(sums)
+        return pa.ListArray.from_arrays(starts, np.stack(sums, axis=1, dtype=np.float64).ravel())
+
+    return sum_term_vectors
+
+
+def _ranking_function(count: Counter, terms: pa.Array, vectors: np.ndarray, k: int) -> Callable[[str, str], Column]:
+    @F.arrow_udf("array<struct<term: string, term_count: bigint, contribution: double>>")
+    def strongest_terms(texts: pa.Array, places: pa.Array) -> pa.Array:
+        rows, indexes, counts = count(texts)
+        values = counts * vectors[indexes, places.to_numpy()[rows]]
+        # Rows are in order already, and the sort is stable, so ties stay in the order of their terms.
+        ranked = np.lexsort((-values, rows))
+        kept = ranked[(np.arange(len(rows)) - np.searchsorted(rows, rows) < k) & (values[ranked] > 0)]
+        entries = {"term": terms.take(indexes[kept]), "term_count": counts[kept], "contribution": values[kept]}
+        starts = np.searchsorted(rows[kept], np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(list(entries.values()), list(entries)))
+
+    return strongest_terms
+
+
 class TermVectors:
     """A vector of numbers per term, to be summed over the term occurrences of each text.
 
@@ -88,31 +122,42 @@ class TermVectors:
         self._table = table.where(analyzer.is_term("term"))
         self._width = width
         self._analyzer = analyzer
-        shipped = fetch_if_small(self._table, max_numbers // width)
-        self.n_terms = None if shipped is None else shipped.num_rows
-        self._lookup = None if shipped is None else self._summing_function(shipped.sort_by("term"))
+        self.n_terms: int | None = None
+        if (shipped := fetch_if_small(self._table, max_numbers // width)) is not None:
+            shipped = shipped.sort_by("term")
+            self.n_terms = shipped.num_rows
+            self._terms = shipped["term"].combine_chunks()
+            self._vectors = pc.list_flatten(shipped["vector"]).to_numpy().reshape(-1, width)
+            self._count = _counter(self._terms, analyzer)
+            self._sum = _summing_function(self._count, self._vectors)
+
+    @property
+    def is_shipped(self) -> bool:
+        """Whether the table passed the size check."""
+        return self.n_terms is not None
 
     def with_sums(self, df: DataFrame, name: str) -> DataFrame:
         """Add the sum of the vectors of all terms in ``letters``; zeros for a text without any."""
-        if self._lookup is not None:
-            return df.withColumn(name, self._lookup("letters"))
+        if self.is_shipped:
+            return df.withColumn(name, self._sum("letters"))
         if df.isStreaming:
             raise ValueError("This model is too large to ship to the executors; apply it inside foreachBatch.")
         return self._with_joined_sums(df, name)
 
-    def _summing_function(self, shipped: pa.Table) -> Callable[[str], Column]:
-        count = _counter(shipped["term"].combine_chunks(), self._analyzer)
-        width = self._width
-        columns = pc.list_flatten(shipped["vector"]).to_numpy().reshape(-1, width).T.copy()
-
-        @F.arrow_udf("array<double>")
-        def sum_term_vectors(batch: pa.Array) -> pa.Array:
-            rows, indexes, counts = count(batch)
-            sums = [np.bincount(rows, counts * column[indexes], len(batch)) for column in columns]
-            starts = np.arange(len(batch) + 1, dtype=np.int32) * width
-            return pa.ListArray.from_arrays(starts, np.stack(sums, axis=1, dtype=np.float64).ravel())
-
-        return sum_term_vectors
+    def strongest_terms(self, df: DataFrame, place: str, k: int, *keys: str) -> DataFrame:
+        """For each text, which ``keys`` identify, the ``k`` terms that add most to its sum at the given ``place``.
+
+        Returns the keys and ``rank_no, term, term_count, contribution``, for contributions above 0.
+        """
+        if self.is_shipped:
+            rank = _ranking_function(self._count, self._terms, self._vectors, k)
+            entries = df.select(*keys, F.posexplode(rank("letters", place)).alias("rank_no", "entry"))
+            ranked = entries.select(*keys, (F.col("rank_no") + 1).alias("rank_no"), "entry.*")
+        else:
+            hits = term_counts(self._analyzer.with_terms(df), *keys, place).join(self._table, "term")
+            adding = hits.withColumn("contribution", F.col("term_count") * F.get("vector", place))
+            ranked = top_per_group(adding.where(F.col("contribution") > 0), keys, [F.desc("contribution"), "term"], k)
+        return ranked.select(*keys, "rank_no", "term", "term_count", "contribution")
 
     def _with_joined_sums(self, df: DataFrame, name: str) -> DataFrame:
         zeros = F.array_repeat(F.lit(0.0), self._width)

@@ -83,10 +83,10 @@ def term_totals(df: DataFrame, *groups: str, first_of: str | None = None) -> Dat
     ``first_of`` names a column whose least value is kept as well.
     """
     kept = [*groups, first_of] if first_of else groups
-    both = df.withColumn("distinct_terms", F.array_distinct("terms")).select(
-        *kept,
-        F.size("distinct_terms").alias("n_distinct"),
-        F.posexplode(F.concat("distinct_terms", "terms")).alias("place", "term"),
+    both = (
+        df.withColumn("distinct_terms", F.array_distinct("terms"))
+        .withColumn("n_distinct", F.size("distinct_terms"))
+        .select(*kept, "n_distinct", F.posexplode(F.concat("distinct_terms", "terms")).alias("place", "term"))
     )
     return both.groupBy(*groups, "term").agg(
         F.count_if(F.col("place") >= F.col("n_distinct")).alias("total_count"),

@@ -9,7 +9,7 @@ from textscore.folders import stage
 from textscore.operators.bounded import broadcast_if_small
 from textscore.operators.frames import share_within, small_table, top, top_per_group
 from textscore.operators.model import Model, predict
-from textscore.operators.term_lookup import n_features, with_features
+from textscore.operators.term_lookup import feature_rows, n_features, with_features
 from textscore.operators.terms import Analyzer, term_totals
 from textscore.operators.training import TrainingConfig, fetch_vocabulary, useful_tasks
 
@@ -55,14 +55,13 @@ def find_themes(texts: DataFrame, model: Model, label: str, n_themes: int = 8, n
 
 def _typical_terms(assigned: DataFrame, terms: list[str], n_terms: int) -> DataFrame:
     """Per theme, the terms with the most weight in it, discounted by how much of their weight lies in other themes."""
-    names = small_table(assigned.sparkSession, list(enumerate(terms)), "place int, term string")
-    vector = F.unwrap_udt("features")
+    names = small_table(assigned.sparkSession, list(enumerate(terms)), "term_index int, term string")
     weights = (
-        assigned.select("theme_no", F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("place", "value"))
-        .groupBy("theme_no", "place")
+        feature_rows(assigned, "theme_no")
+        .groupBy("theme_no", "term_index")
         .agg(F.sum("value").alias("weight"))
-        .withColumn("weight", F.col("weight") * share_within("weight", "place"))
-        .join(broadcast_if_small(names, len(terms)), "place")
+        .withColumn("weight", F.col("weight") * share_within("weight", "term_index"))
+        .join(broadcast_if_small(names, len(terms)), "term_index")
     )
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"]
     return (

@@ -1,11 +1,13 @@
 """Vocabulary, inverse document frequency and TF-IDF features."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscore.operators.bounded import broadcast_if_small
 from textscore.operators.frames import top
-from textscore.operators.terms import term_counts, term_totals
+from textscore.operators.term_lookup import feature_rows, with_features
+from textscore.operators.terms import Analyzer, term_totals
 
 # The default vocabulary: the most frequent terms among those found in enough posts.
 VOCABULARY_SIZE = 5000
@@ -32,15 +34,20 @@ def inverse_document_frequency(doc_count: Column, n_docs: Column | int) -> Colum
     return F.log((F.lit(n_docs) + 1) / (doc_count + 1))
 
 
-def fit_idf(vocabulary: DataFrame, n_docs: Column | int) -> DataFrame:
+def fit_idf(vocabulary: DataFrame, n_docs: int) -> DataFrame:
     """Add ``n_docs`` and ``idf``. The vocabulary already has the document counts, so the corpus is not read again."""
     with_total = vocabulary.withColumn("n_docs", F.lit(n_docs).cast("bigint"))
     return with_total.withColumn("idf", inverse_document_frequency(F.col("doc_count"), F.col("n_docs")))
 
 
-def tf_idf(documents: DataFrame, vocabulary: DataFrame, vocabulary_size: int, *keep: str) -> DataFrame:
-    """Sparse features as rows: one per document and vocabulary term in it, without length normalisation."""
-    known = broadcast_if_small(vocabulary.select("term", "term_index", "idf"), vocabulary_size)
-    value = F.col("term_count") * F.col("idf")
-    rows = term_counts(documents, *keep).join(known, "term")
-    return rows.select(*keep, "term", "term_index", "term_count", value.alias("tf_idf"))
+def tf_idf(cleaned: DataFrame, vocabulary: pa.Table, analyzer: Analyzer, *keep: str) -> DataFrame:
+    """Sparse features of ``letters`` as rows: one per text and vocabulary term in it, without length normalisation."""
+    counts = feature_rows(with_features(cleaned, vocabulary, analyzer, weighted=False), *keep)
+    terms = cleaned.sparkSession.createDataFrame(vocabulary.select(["term", "term_index", "idf"]))
+    return counts.join(broadcast_if_small(terms, vocabulary.num_rows), "term_index").select(
+        *keep,
+        "term",
+        "term_index",
+        F.col("value").cast("bigint").alias("term_count"),
+        (F.col("value") * F.col("idf")).alias("tf_idf"),
+    )

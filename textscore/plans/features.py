@@ -8,7 +8,8 @@ from textscore.functions import labels, text
 from textscore.jobs.corpus import CorpusTable
 from textscore.operators import corpus, vocabulary
 from textscore.operators.messages import with_text
-from textscore.operators.terms import token_rows
+from textscore.operators.terms import term_totals, token_rows, with_letters
+from textscore.operators.training import STANDARD, fetch_vocabulary
 from textscore.sources.csv_corpus import COLUMNS
 from textscore.sources.dataset import Dataset
 
@@ -60,25 +61,26 @@ def index_validation_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 most frequent training terms among those found in at least five posts."""
-    return _vocabulary(Dataset(spark, data_dir))
+    return vocabulary.fit_vocabulary(_training_terms(Dataset(spark, data_dir)))
 
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverse document frequency of every vocabulary term over the training posts."""
-    return _vocabulary_with_idf(Dataset(spark, data_dir)).select("term", "n_docs", "doc_count", "idf")
+    data = Dataset(spark, data_dir)
+    fitted = vocabulary.fit_idf(vocabulary.fit_vocabulary(_training_terms(data)), _n_training_posts(data))
+    return fitted.select("term", "n_docs", "doc_count", "idf")
 
 
 def tf_idf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse term counts and TF-IDF values of the stored messages, under the vocabulary of the training posts."""
     data = Dataset(spark, data_dir)
-    documents = data.analyzer.analyze(with_text(data.spread("stored_messages")))
-    return vocabulary.tf_idf(documents, _vocabulary_with_idf(data), vocabulary.VOCABULARY_SIZE, "id")
+    fitted = fetch_vocabulary(term_totals(_training_terms(data)), _n_training_posts(data), STANDARD)
+    return vocabulary.tf_idf(with_letters(with_text(data.spread("stored_messages"))), fitted, data.analyzer, "id")
 
 
-def _vocabulary(data: Dataset) -> DataFrame:
-    return vocabulary.fit_vocabulary(data.analyzer.analyze(corpus.prepare_posts(data.spread("training_posts"))))
+def _training_terms(data: Dataset) -> DataFrame:
+    return data.analyzer.analyze(corpus.prepare_posts(data.spread("training_posts")))
 
 
-def _vocabulary_with_idf(data: Dataset) -> DataFrame:
-    n_docs = corpus.prepare_posts(data.table("training_posts")).agg(F.count("*")).scalar()
-    return vocabulary.fit_idf(_vocabulary(data), n_docs)
+def _n_training_posts(data: Dataset) -> int:
+    return corpus.prepare_posts(data.table("training_posts")).count()
