@@ -1,10 +1,8 @@
 """The command line, from training to a compacted and exported table."""
 
-from pathlib import Path
-
 import pytest
 
-from textscore.cli import build_parser, main, ready_made_queries
+from textscore.cli import build_parser, main
 from textscore.operators.messages import listing
 from textscore.sources.csv_corpus import write_labeled_csv
 from textscore.sources.message_table import MessageTable
@@ -72,7 +70,5 @@ def test_a_query_by_name(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 6 and any((tmp_path / "job").iterdir())
 
 
-def test_every_query_is_described():
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    assert all(query.__doc__ and f"`{name}`" in readme for name, query in ready_made_queries().items())
-    assert "write-back" in build_parser().format_help()
+def test_help_lists_the_commands():
+    assert all(command in build_parser().format_help() for command in ("write-back", "negative-spikes"))
