@@ -30,7 +30,8 @@ from textscore.streaming.write_back import write_back_stream
 
 logger = logging.getLogger(__name__)
 
-_SECONDS_BETWEEN_LISTINGS = 1.0
+# A reader beside the live service doubles its pause after each listing, so that it cannot starve the streams.
+_FIRST_PAUSE_SECONDS = 1.0
 
 
 def _score_whole_log(data: Dataset, model: Model, out: Folder) -> DataFrame:
@@ -112,9 +113,12 @@ def live_concurrent_services(spark: SparkSession, data_dir: str, out_dir: str |
     service = _new_service(data, copy_of_messages(data, out / "table"), out)
     with ThreadPoolExecutor(1) as watcher, service.running({"processingTime": "100 milliseconds"}) as stages:
         caught_up = [watcher.submit(catch_up, stage) for stage in stages]
-        while wait(caught_up, _SECONDS_BETWEEN_LISTINGS).not_done:
-            counts = _served_messages(service).agg(F.count("*"), F.count("sentiment")).first()
-            logger.info("The table lists %d messages, %d of them scored", *counts)
+        pause = _FIRST_PAUSE_SECONDS
+        while wait(caught_up, pause).not_done:
+            submitted = _served_messages(service).where(F.col("request_id").isNotNull())
+            counts = submitted.agg(F.count("*"), F.count("sentiment")).first()
+            logger.info("The table lists %d new messages, %d of them scored", *counts)
+            pause *= 2
         for stage in caught_up:
             stage.result()
     return _served_messages(service)
