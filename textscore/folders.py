@@ -54,8 +54,12 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Write a small new UTF-8 file into the folder."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Write a small new file into the folder."""
         with self.publishing(name) as draft, closing(self._files.create(draft._location, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[Self]:
