@@ -1,8 +1,8 @@
 """Documents as token ids, in pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +18,15 @@ from textscore.llm.words import Words
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 500_000
+_REMEMBERED_CHARS = 32
+
+# Latin-1 letters, which no Unicode normalisation joins to anything, and then ASCII punctuation.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
+_ACCENTED_LETTERS = range(ord("ß"), ord("ÿ") + 1)
 
 # Spacing, casing and punctuation on which tokenizers that look beyond a word give themselves away.
-_PROBE = " It's  a\ttest,\r\n\nnaïve ́x ΟΔΟΣ 12 345 (a) -- b\x0b'll\x0c世界 . . end "
+_PROBE = " It's  a\ttest,\r\n\nNaïve ÉTÉ!? Straße. \u0301x ΟΔΟΣ 12 345 (a) -- b\x0b'll\x0c世界 . . end "
 
 
 def tokenize_pieces(
@@ -47,7 +51,7 @@ def tokenize_pieces(
 def _pieces(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, max_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = _encoder(definition.value), np.array([end_id], TOKEN).tobytes()
+    encoder, end = _encoder(definition.value), _packed([end_id])
     names = ["doc_id", "piece", "start", "length", "ids"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     for batch in batches:
@@ -61,37 +65,66 @@ def _pieces(
             yield pa.record_batch(list(map(pa.array, zip(*pieces), types)), names)
 
 
+class _Remembered(dict):
+    """The ids of words, computed on first use. Frequent words come early, so those are the ones that are kept."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_CHARS:
+            self[word] = ids
+        return ids
+
+    def of_each(self, words: pa.Array) -> pa.Array:
+        """The ids of every word of an array."""
+        encoded = words.dictionary_encode()
+        spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.__getitem__, spellings)), pa.binary()).take(encoded.indices)
+
+
 class _Encoder:
-    """A tokenizer. If it drops white space and treats each word alone, the ids of recent words are remembered."""
+    """A tokenizer, with a shortcut for those that fold case and split at white space and after letters.
+
+    For them, a text's ids are those of its words, which repeat, and a run of plain letters needs nothing but the
+    tokenizer's model. A probe text decides whether the shortcut applies.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._model, split = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        self._spelling = {code: split.pre_tokenize_str(chr(code))[0][0] for code in _ACCENTED_LETTERS if split}
+        self._letters, self._others = _Remembered(self._of_letters), _Remembered(self._of_text)
         probe = pa.array([_PROBE])
         self.encode = self._by_word if self._by_word(probe) == self._by_text(probe) else self._by_text
 
+    def _of_text(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _of_letters(self, letters: str) -> bytes:
+        return _packed([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
+
     def _by_text(self, texts: pa.Array) -> list[bytes]:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return [np.array(encode(text).ids, TOKEN).tobytes() for text in texts.to_pylist()]
+        return list(map(self._of_text, texts.to_pylist()))
 
     def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        for new in batched([word for word in spellings if word not in self._known], _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN).tobytes()
-            cuts = (np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * TOKEN.itemsize).tolist()
-            self._known.update((word, ids[start:end]) for word, start, end in zip(new, cuts, cuts[1:]))
-        in_order = pa.array([self._known[word] for word in spellings], pa.binary()).take(words.codes)
-        # Frequent words come early, so the newest are forgotten first.
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()
+        letters, marks = pc.extract_regex(words.vocabulary, _PLAIN_WORD).flatten()
+        starts = self._letters.of_each(pc.utf8_lower(letters.fill_null("")))
+        ends = self._others.of_each(pc.coalesce(marks, words.vocabulary))
+        in_order = pc.binary_join_element_wise(starts, ends, b"").take(words.codes)
         by_text = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(words.count()))), in_order)
         return pc.binary_join(by_text, b"").to_pylist()
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     """One encoder for all tasks of a worker process."""
