@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from textscore.folders import stage
 from textscore.llm.tasks import map_batches, slices, with_text_columns
 from textscore.llm.toxicity_features import GRADE_RATIOS, Lexicon, count_terms
+from textscore.llm.words import shingle_hashes
 from textscore.operators.bounded import broadcast_if_small
-from textscore.operators.frames import small_table
+from textscore.operators.frames import small_table, top_per_group
 
 _N_FOLDS = 5
+_SHINGLE_WORDS = 3
 _ROWS_PER_TASK = 25_000
 _CLEAN = [f"clean_{fold}" for fold in range(_N_FOLDS)]
 _TOXIC = [f"toxic_{fold}" for fold in range(_N_FOLDS)]
@@ -64,7 +66,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with 0 or 1. Other labels, null ones too, are ignored.
 
-    A repeated text counts once, and is toxic if any of its labels says so.
+    Copies of a text count once for each label, and so do most near copies. Otherwise every word of a much-copied toxic
+    text would enter the lexicon.
     """
     sample = stage(_sample(docs, labels, config, id_col, text_col, label_col))
     sizes = np.zeros((2, _N_FOLDS))
@@ -113,8 +116,16 @@ def _sample(
     marks = marks.where("label IN (0, 1)").distinct().join(texts.select("id").distinct(), "id")
     drawn = marks.orderBy(F.xxhash64("id"), F.desc("label")).limit(config.max_rows)
     labelled = texts.join(broadcast_if_small(drawn, config.max_rows), "id")
-    fold = F.pmod(F.hash("text"), F.lit(_N_FOLDS))
-    return labelled.groupBy("text").agg(F.max("label").alias("label")).withColumn("fold", fold)
+    keyed = with_text_columns(labelled, "text", _least_shingles, "least_shingle bigint")
+    originals = top_per_group(keyed, ["least_shingle", "label"], [F.xxhash64("text")], 1)
+    return originals.select("text", "label", F.pmod(F.hash("least_shingle"), F.lit(_N_FOLDS)).alias("fold"))
+
+
+def _least_shingles(texts: pa.Array) -> dict:
+    rows, hashes = shingle_hashes(texts, _SHINGLE_WORDS)
+    least = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, rows, hashes.view(np.int64))
+    return {"least_shingle": least}
 
 
 def _lexicons(sample: DataFrame, sizes: np.ndarray, config: ToxicityConfig) -> list[Lexicon]:
