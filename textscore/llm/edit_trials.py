@@ -21,6 +21,7 @@ DOCUMENTS_PER_RANGE = 20_000
 
 # Bounds the list of cuts. Beyond it ranges grow, and Spark's sort spills them.
 _MAX_RANGES = 100_000
+_SAMPLED_PER_RANGE = 32
 
 
 def edit_trials(
@@ -46,9 +47,8 @@ def _overlapping_ranges(texts: DataFrame) -> DataFrame:
     """One partition for each range of ids, sorted, and led by a copy of the last document of the range before."""
     n_docs, highest = texts.agg(F.count("*"), F.max("doc_id")).first()
     n_ranges = min(max(math.ceil(n_docs / DOCUMENTS_PER_RANGE), parallelism(texts.sparkSession)), _MAX_RANGES)
-    shares = F.expr(f"array({', '.join(f'{place / n_ranges}D' for place in range(1, n_ranges + 1))})")
-    quantiles = texts.agg(F.percentile_approx("doc_id", shares, 10 * n_ranges)).first()[0]
-    last_ids = np.unique([*quantiles[:-1], highest] if n_docs else [0])
+    sample = texts.select("doc_id").sample(min(1.0, _SAMPLED_PER_RANGE * n_ranges / max(n_docs, 1)), seed=0).toArrow()
+    last_ids = np.unique([*np.sort(sample["doc_id"])[::_SAMPLED_PER_RANGE][1:], highest or 0])
 
     @F.arrow_udf("struct<own: int, leads: int>")
     def ranges_of(ids: pa.Array) -> pa.Array:
