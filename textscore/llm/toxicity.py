@@ -81,8 +81,15 @@ def fit_toxicity_model(
     described = map_batches(sample, partial(_describe, lexicons=of_other_folds), "label int, fold int, x array<double>")
     rows = stage(described).coalesce(int(sizes.sum()) // _ROWS_PER_TASK + 1)
     rows = rows.sortWithinPartitions("x", "label").withColumn("features", array_to_vector("x"))
-    boosting = GBTClassifier(maxIter=config.n_trees, maxDepth=config.depth, stepSize=config.learning_rate, seed=0)
-    trees = boosting.setMaxBins(128).fit(rows.where("fold > 0"))
+    trees = GBTClassifier(
+        maxIter=config.n_trees,
+        maxDepth=config.depth,
+        stepSize=config.learning_rate,
+        maxBins=128,
+        featureSubsetStrategy="onethird",
+        minInstancesPerNode=3,
+        seed=0,
+    ).fit(rows.where("fold > 0"))
     # The two ends keep the curve defined and rising even if the fold is empty or has one class only.
     ends = small_table(docs.sparkSession, [(0.0, 0), (1.0, 1)], "margin double, label int")
     margins = _with_margin(rows.where("fold = 0"), trees).select("margin", "label").union(ends)
