@@ -6,7 +6,6 @@ keeps each query's best over all shards.
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +14,11 @@ from pyspark.sql import functions as F
 
 from textscore.llm.rows import one_per_id
 from textscore.llm.tasks import ship_library
+from textscore.llm.vantage_tree import VantageTree
 from textscore.operators.frames import top_per_group
 
-# Covers the rounding of distances between points of length 1, so that no tie is pruned.
-_SLACK = 1e-6
 _MAX_TASKS = 200_000
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -28,16 +27,20 @@ class SearchConfig:
 
     A subtree is skipped if ``relaxation`` times the least distance that the triangle inequality allows for it exceeds
     the distance of the k-th best so far. At 1 the search is exact. Above 1, it is faster and may miss neighbours.
+    How many depends on the data, so each cell first measures its recall against brute force on ``n_probes`` of its
+    queries, and lowers the factor until that reaches ``min_recall``. Set it to 0 to use the factor as it is.
     """
 
     k: int = 20
     relaxation: float = 2.0
+    min_recall: float = 0.97
+    n_probes: int = 64
     leaf_size: int = 256
     shard_size: int = 16_384
     block_size: int = 4096
 
     def __post_init__(self):
-        if self.relaxation < 1 or min(self.k, self.leaf_size, self.shard_size, self.block_size) < 1:
+        if self.relaxation < 1 or min(self.k, self.n_probes, self.leaf_size, self.shard_size, self.block_size) < 1:
             raise ValueError("The relaxation and all sizes must be at least 1.")
 
 
@@ -96,109 +99,26 @@ def _each_of(n: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
 
-@dataclass(frozen=True)
-class _Node:
-    """The ``rows`` of a subtree, which lie between the distances ``near`` and ``far`` from its parent's vantage point."""
-
-    rows: np.ndarray
-    near: float
-    far: float
-    vantage: int | None = None
-    children: tuple["_Node", ...] = ()
-
-
-def _distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
-    return _chord(points @ point)
-
-
-def _chord(cosines: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
-
-
-def _build(points: np.ndarray, rows: np.ndarray, from_parent: np.ndarray, leaf_size: int) -> _Node:
-    """Split the rows, which come sorted by their distance from the parent, at the median distance from the last."""
-    if len(rows) <= leaf_size:
-        return _Node(rows, from_parent[0], from_parent[-1])
-    distances = _distances(points[rows], points[rows[-1]])
-    halves = np.array_split(np.argsort(distances, kind="stable"), 2)
-    children = tuple(_build(points, rows[half], distances[half], leaf_size) for half in halves)
-    return _Node(rows, from_parent[0], from_parent[-1], rows[-1], children)
-
-
-class _Cell:
-    """The search of a block of queries in one shard.
-
-    The shard is scaled into the unit ball and lifted onto the unit sphere by one more coordinate. There, a larger
-    inner product with a query is a smaller Euclidean distance from its direction, which the tree can prune by.
-    """
-
-    def __init__(self, block: pa.Table, shard: pa.Table, config: SearchConfig):
-        self.config = config
-        self.query_ids, self.queries = self._arrays(block)
-        self.ids, self.vectors = self._arrays(shard.sort_by("id"))
-        lengths, query_lengths = np.hypot.reduce(abs(self.vectors), 1), np.hypot.reduce(abs(self.queries), 1)
-        self.points = np.column_stack((self.vectors / lengths.max(), np.sqrt(1 - (lengths / lengths.max()) ** 2)))
-        self.directions = np.pad(self.queries / query_lengths[:, None], ((0, 0), (0, 1)))
-        self.scales = query_lengths * lengths.max()
-        self.best_scores = np.full((len(self.queries), config.k), -np.inf)
-        self.best_rows = np.full(self.best_scores.shape, len(self.ids))
-
-    @staticmethod
-    def _arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        numbers = table["vector"].combine_chunks().flatten().to_numpy()
-        return table["id"].to_numpy(), numbers.reshape(table.num_rows, -1)
-
-    def search(self) -> None:
-        """Scan each query's own leaf for a first bound, then every other leaf that the bound cannot rule out."""
-        root = _build(self.points, np.arange(len(self.ids)), np.zeros(1), self.config.leaf_size)
-        everyone = np.arange(len(self.queries))
-        for first_pass in (True, False):
-            self._visit(root, everyone, np.ones(len(everyone), bool), first_pass)
-
-    def _visit(self, node: _Node, active: np.ndarray, is_home: np.ndarray, first_pass: bool) -> None:
-        if not node.children:
-            self._scan(node.rows, active[is_home == first_pass])
-            return
-        distances = _distances(self.directions[active], self.points[node.vantage])
-        is_inner = distances <= node.children[0].far
-        for child, at_home in zip(node.children, (is_home & is_inner, is_home & ~is_inner)):
-            least = np.maximum(child.near - distances, distances - child.far) - _SLACK
-            radius = _chord(self.best_scores[active, -1] / self.scales[active])
-            enters = at_home if first_pass else self.config.relaxation * least <= radius
-            if enters.any():
-                self._visit(child, active[enters], at_home[enters], first_pass)
-
-    def _scan(self, rows: np.ndarray, active: np.ndarray) -> None:
-        """Offer a leaf's vectors to some queries.
-
-        A matrix product rounds equal vectors differently, so it only picks contenders, which are then scored alike.
-        """
-        k = self.config.k
-        rough = self.queries[active] @ self.vectors[rows].T
-        is_other = self.query_ids[active, None] != self.ids[rows]
-        bars = self.best_scores[active, -1]
-        if len(rows) > k and np.isinf(bars).any():
-            bars = np.maximum(bars, np.partition(np.where(is_other, rough, -np.inf), -k, axis=1)[:, -k])
-        asking, offered = np.nonzero(is_other & (rough >= (bars - _SLACK * self.scales[active])[:, None]))
-        asking, offered = active[asking], rows[offered]
-        scores = np.zeros(len(asking))
-        for query_axis, vector_axis in zip(self.queries.T, self.vectors.T):
-            scores += query_axis[asking] * vector_axis[offered]
-
-        changed = np.unique(asking)
-        asking = np.concatenate((np.repeat(changed, k), asking))
-        offered = np.concatenate((self.best_rows[changed].ravel(), offered))
-        scores = np.concatenate((self.best_scores[changed].ravel(), scores))
-        order = np.lexsort((offered, -scores, asking))
-        best = order[np.searchsorted(asking[order], changed)[:, None] + np.arange(k)]
-        self.best_rows[changed], self.best_scores[changed] = offered[best], scores[best]
+def _arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    table = table.sort_by("id")
+    return table["id"].to_numpy(), table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
 
 def _search(block: pa.Table, shard: pa.Table, config: SearchConfig) -> pa.Table:
-    result = partial(pa.table, schema=pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
     if not block.num_rows or not shard.num_rows:
-        return result([[], [], []])
-    cell = _Cell(block, shard, config)
-    cell.search()
-    found = cell.best_rows < len(cell.ids)
-    return result([cell.query_ids[np.nonzero(found)[0]], cell.ids[cell.best_rows[found]], cell.best_scores[found]])
+        return _FOUND.empty_table()
+    tree, (query_ids, queries) = VantageTree(*_arrays(shard), config.leaf_size), _arrays(block)
+    probes = slice(None, None, math.ceil(len(queries) / config.n_probes))
+    best = tree.search(query_ids, queries, config.k, _safe_relaxation(tree, query_ids[probes], queries[probes], config))
+    found = best.rows < len(tree.ids)
+    return pa.table([query_ids[np.nonzero(found)[0]], tree.ids[best.rows[found]], best.scores[found]], schema=_FOUND)
+
+
+def _safe_relaxation(tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, config: SearchConfig) -> float:
+    """The largest of a few factors up to the configured one with which these queries reach ``min_recall``."""
+    exact = tree.scan(query_ids, queries, config.k).rows
+    for relaxation in config.relaxation ** np.array([1, 1 / 2, 1 / 4]):
+        found = tree.search(query_ids, queries, config.k, relaxation).rows
+        if np.mean(list(map(np.isin, exact, found))) >= config.min_recall:
+            return relaxation
+    return 1.0
