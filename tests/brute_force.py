@@ -28,21 +28,42 @@ def terms(text: str | None, stop_words: Collection[str] = (), word_pairs: bool =
     return words + [" ".join(pair) for pair in zip(words, words[1:]) if word_pairs]
 
 
+class Number:
+    """A JSON number, kept as it was spelt."""
+
+    def __init__(self, spelling: str):
+        self.spelling = spelling
+        self.value = int(spelling) if re.fullmatch("-?[0-9]+", spelling) else float(spelling)
+
+
 def json_object(payload: bytes | str | None) -> dict | None:
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        value = json.loads(payload.decode() if isinstance(payload, bytes) else payload, parse_constant=refuse)
+        text = payload.decode() if isinstance(payload, bytes) else payload
+        value = json.loads(text, parse_constant=refuse, parse_float=Number, parse_int=Number)
     except (TypeError, ValueError):
         return None
     return value if isinstance(value, dict) else None
 
 
+def json_text(value) -> str:
+    if isinstance(value, Number):
+        return value.spelling
+    if isinstance(value, list):
+        return f"[{','.join(map(json_text, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(name)}:{json_text(member)}" for name, member in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
+
+
 def as_text(value) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else json_text(value)
+
+
+def as_number(value) -> int | float | None:
+    return value.value if isinstance(value, Number) else None
 
 
 def fits_64_bits(value) -> bool:
@@ -52,20 +73,20 @@ def fits_64_bits(value) -> bool:
 def decode_message(payload: bytes | None) -> tuple:
     if (event := json_object(payload)) is None:
         return "malformed", None, None, None
-    text, time = as_text(event.get("text")), event.get("timestamp")
+    text, time = as_text(event.get("text")), as_number(event.get("timestamp"))
     status = "no_text" if text is None else "ok"
     return status, as_text(event.get("tweetId")), text, time if fits_64_bits(time) else None
 
 
 def decode_score(payload: bytes | None) -> tuple:
     event = json_object(payload)
-    if event is None or type(event.get("score")) not in (int, float, type(None)):
+    if event is None or not isinstance(event.get("score"), Number | None):
         return "malformed", None, None, None
     spelt, label = as_text(event.get("tweetId")) or "", as_text(event.get("sentiment"))
     number = int(spelt) if re.fullmatch(r"[+-]?[0-9]+", spelt) and fits_64_bits(int(spelt)) else None
     label = "UNKNOWN" if label is None else label.strip("".join(map(chr, range(33))))
     label = "NEUTRAL" if label in ("Irrelevant", "irrelevant") else label.upper()
-    return "bad_id" if number is None else "ok", number, label, float(event.get("score") or 0)
+    return "bad_id" if number is None else "ok", number, label, float(as_number(event.get("score")) or 0)
 
 
 def reasons_against_scores(data_dir: str) -> Counter:
@@ -87,8 +108,8 @@ def validate_submission(body: str | None) -> tuple:
 
 def stored_score(document: str | None) -> tuple:
     members = json_object(document) or {}
-    label, score = members.get("sentiment"), members.get("score")
-    return label if isinstance(label, str) else None, float(score) if type(score) in (int, float) else None
+    label, score = members.get("sentiment"), as_number(members.get("score"))
+    return label if isinstance(label, str) else None, None if score is None else float(score)
 
 
 def prepared_posts(data_dir: str, name: str) -> list[dict]:

@@ -15,6 +15,8 @@ from textscore.operators.submissions import validate_submissions
 VALUES = [
     *["null", "true", "false", "7", "-12", "0.5", "12.0", str(2**63 - 1), str(2**63), "1" + "0" * 50],
     *["0", "01", "1.", "0.12345678901234568", '"caf\xe9 \ufffd"', '"raw\ttab"', '":, }"'],
+    *["1.50", "1e3", "0.0001", "12345678.9", "-0", "1e400", "-1E+400", "12345678901234567890.12", '"1.50"', '"[1.50]"'],
+    *['{"rate":1.00000000000000000001,"note":"2.50 \\" 1e3"}', "[1.50,[-2e-400]]", '"\\"Infinity\\""'],
     *["[]", '[1,"a",null]', "{}", '{"text":"inner","score":2,"source":1.0}'],
     *map(json.dumps, ["", " ", "7", "+7", " 7", "7\n", "\u0667", "0.5", "true", "null", "NaN", "[a]", "{", "\xa0"]),
     *map(json.dumps, ["\x1c\u2003", "Irrelevant", "\x00irrelevant ", "stra\xdfe", 'a "b" \\ \n \U0001f600']),
@@ -26,6 +28,8 @@ DAMAGE = [
     lambda text: text + text,
     lambda text: f"{text},{text}",
     lambda text: f"{text},{text}]}}",
+    lambda text: text + ',{"_end_of_input":1}]} junk',
+    lambda text: f'{text}],"items":[{text}',
     lambda text: f"[{text}]",
     lambda text: text[:-1] + ",}",
     lambda text: text.replace('"', "'"),
@@ -55,6 +59,10 @@ def payloads(spark, names: list[str]):
     return small_table(spark, [(payload,) for payload in encoded + not_utf8], "payload binary")
 
 
+def spelt_members(document: dict) -> dict[str, str]:
+    return {name: brute_force.json_text(value) for name, value in document.items()}
+
+
 def test_message_events(spark):
     decoded = events.decode_messages(payloads(spark, ["tweetId", "text", "timestamp"]))
     for payload, *fields in decoded.select("payload", "status", "tweet_id", "text", "event_timestamp").collect():
@@ -82,7 +90,7 @@ def test_documents_are_read_and_patched(spark):
         assert (row.sentiment, row.score) == brute_force.stored_score(row.processed_data), row.processed_data
         assert row.has_document == (old is not None)
         expected = (old or {}) | {"sentiment": 'NEW "label"', "score": 0.25}
-        assert json.dumps(json.loads(row.patched), sort_keys=True) == json.dumps(expected, sort_keys=True)
+        assert spelt_members(brute_force.json_object(row.patched)) == spelt_members(expected), row.processed_data
 
 
 def test_message_events_survive_encoding(spark):

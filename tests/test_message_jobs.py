@@ -20,7 +20,7 @@ from textscore.sources.reports import REPORT_FILE
 
 def other_members(document):
     members = brute_force.json_object(document) or {}
-    return {name: value for name, value in members.items() if name not in ("sentiment", "score")}
+    return {name: brute_force.json_text(members[name]) for name in members.keys() - {"sentiment", "score"}}
 
 
 @pytest.fixture(scope="module")
@@ -81,8 +81,9 @@ def test_the_export_holds_every_message_as_json(spark, odd_dir, tmp_path, stored
     assert len(lines) == len(stored)
     for line in lines:
         message = stored[line["id"]]
-        document = brute_force.json_object(message["processed_data"])
-        assert line["processedData"] == (message["processed_data"] if document is None else document)
+        document = message["processed_data"]
+        is_object = brute_force.json_object(document) is not None
+        assert line["processedData"] == (json.loads(document) if is_object else document)
         assert line["rawData"] == message["raw_data"]
         assert datetime.fromisoformat(line["ingestedAt"]) == message["ingested_at"]
 

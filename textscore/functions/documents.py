@@ -4,16 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from textscore.functions.json_values import (
+    STRING_LITERAL,
     bind,
     is_string_member,
     json_object,
     json_string,
     object_members,
     parse_object_with_number,
+    shield_numbers,
+    unshield_numbers,
 )
 
 _SCORE_MEMBERS = ["sentiment", "score"]
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def read_processed(document: Column) -> Column:
@@ -23,14 +25,14 @@ def read_processed(document: Column) -> Column:
         sentiment = parsed["sentiment"]
         return parsed.withField("sentiment", F.when(is_string_member(document, "sentiment", sentiment), sentiment))
 
-    parsed = parse_object_with_number(document, "sentiment string", "score double", tolerant=True)
+    parsed = parse_object_with_number(document, ["sentiment"], "score double", tolerant=True)
     return bind(parsed, without_other_types)
 
 
 def patch_processed(document: Column, sentiment: Column, score: Column) -> Column:
     """The document with ``sentiment`` and ``score`` set. A null or non-object document starts out empty.
 
-    Other members keep their value and type, including nulls, nested values and integers of any size.
+    Other members keep their value and type, including nulls, nested values and numbers of any precision.
     """
     fresh = json_object(sentiment.alias("sentiment"), score.alias("score"), keep_nulls=True)
     # Nearly all documents hold nothing else, and listing their keys is far cheaper than rebuilding them.
@@ -42,10 +44,10 @@ def patch_processed(document: Column, sentiment: Column, score: Column) -> Colum
 def _other_members(document: Column) -> Column:
     """Each top-level member but the label and the score, as ``"name":value`` text."""
     # Read as text, the string "1" and the number 1 look alike. In a copy with all strings emptied they do not.
-    emptied = object_members(F.regexp_replace(document, _STRING_LITERAL, '""'))
+    emptied = object_members(F.regexp_replace(document, STRING_LITERAL, '""'))
 
     def as_text(member: Column, twin: Column) -> Column:
-        value = F.when(twin["value"] != "", member["value"]).otherwise(json_string(member["value"]))
+        value = F.when(twin["value"] != "", unshield_numbers(member["value"])).otherwise(json_string(member["value"]))
         return F.when(~member["key"].isin(_SCORE_MEMBERS), F.concat(json_string(member["key"]), F.lit(":"), value))
 
-    return F.zip_with(object_members(document), emptied, as_text)
+    return F.zip_with(object_members(shield_numbers(document)), emptied, as_text)

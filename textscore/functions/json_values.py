@@ -1,16 +1,29 @@
 """Strict reading of JSON objects, on top of Spark's forgiving ``from_json``."""
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-_END = "_end_of_input"
+
+# Marks what this module adds to a document. It is drawn anew in each process and never leaves it in a result, so no
+# sender can put it into a document.
+_MARK = f"m{secrets.token_hex(12)}"
+
+_NEXT_NUMBER = rf'\G((?:[^-"0-9]++|{STRING_LITERAL})*+)([-0-9][-+.0-9eE]*+)'
+
+# How Spark spells a value in which it may have sent a number through a double, or dropped the sign of -0.
+_RESPELT = r'\A(?:[\[{]|-?[0-9]++\.[-0-9E]++\z|0\z|"-?Infinity"\z)'
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -23,16 +36,16 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse_object(document: Column, members: str) -> Column:
-    """A struct of the declared ``members``; null unless the text is exactly one JSON object that fits their types.
+def parse_object(document: Column, names: Sequence[str]) -> Column:
+    """A struct of the named members as text; null unless the text is exactly one JSON object.
 
-    A ``string`` member takes any value, as its JSON text. Absent and null members are null, and of repeated members
-    the last counts.
+    A value that is no string gives its JSON text, with numbers spelt as they were sent. Absent and null members are
+    null, and of repeated members the last counts.
     """
-    return _parse_one(document, f"struct<{_END} string, {members}>")
+    return _with_numbers_as_sent(_parse_struct(document, names), document, names)
 
 
-def parse_object_with_number(document: Column, members: str, number: str, tolerant: bool) -> Column:
+def parse_object_with_number(document: Column, names: Sequence[str], number: str, tolerant: bool) -> Column:
     """``parse_object`` with a further member ``number``, declared as ``"<name> bigint"`` or ``"<name> double"``.
 
     If that member has another type, it is null when ``tolerant``; otherwise the whole result is.
@@ -46,8 +59,8 @@ def parse_object_with_number(document: Column, members: str, number: str, tolera
         is_usable = F.lit(True) if tolerant else parsed[name].isNull() | value.isNotNull()
         return F.when(is_usable, parsed.withField(name, value))
 
-    second_try = bind(parse_object(document, f"{members}, {name} string"), converted)
-    return F.coalesce(parse_object(document, f"{members}, {number}"), second_try)
+    second_try = bind(_parse_struct(document, [*names, name]), converted)
+    return _with_numbers_as_sent(F.coalesce(_parse_struct(document, names, number), second_try), document, names)
 
 
 def object_members(document: Column) -> Column:
@@ -55,16 +68,48 @@ def object_members(document: Column) -> Column:
     return F.map_entries(_parse_one(document, "map<string, string>"))
 
 
+def shield_numbers(document: Column) -> Column:
+    """A valid document with each number wrapped in a marked string, which Spark's parser leaves alone."""
+    return F.regexp_replace(document, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+
+
+def unshield_numbers(text: Column) -> Column:
+    """The text of a member of a shielded document, with its numbers unwrapped."""
+    return F.regexp_replace(text, f'"?{_MARK}([^"]++)"?', "$1")
+
+
+def _with_numbers_as_sent(parsed: Column, document: Column, names: Sequence[str]) -> Column:
+    """Read the few documents again in which a member looks as if its numbers had been respelt."""
+
+    def restored(members: Column, shielded: Column) -> Column:
+        return reduce(lambda struct, name: struct.withField(name, unshield_numbers(shielded[name])), names, members)
+
+    def checked(members: Column) -> Column:
+        is_in_doubt = reduce(or_, [members[name].rlike(_RESPELT) for name in names])
+        again = F.from_json(shield_numbers(document), _as_text(names))
+        return F.when(is_in_doubt, bind(again, lambda shielded: restored(members, shielded))).otherwise(members)
+
+    return bind(parsed, checked)
+
+
+def _as_text(names: Sequence[str], *others: str) -> str:
+    return ", ".join([*(f"{name} string" for name in names), *others])
+
+
+def _parse_struct(document: Column, names: Sequence[str], *others: str) -> Column:
+    return _parse_one(document, f"struct<{_as_text([_MARK, *names], *others)}>")
+
+
 def _parse_one(document: Column, object_type: str) -> Column:
-    # from_json stops after the first value and overlooks what follows. Inside an array that ends with a marker,
-    # the marker comes second only if the document was exactly one value.
-    framed = F.concat(F.lit('{"items":['), document, F.lit(f',{{"{_END}":""}}]}}'))
+    # from_json stops after the first value and overlooks what follows. Inside an array that ends with the mark,
+    # the mark comes second only if the document was exactly one value.
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), document, F.lit(f',{{"{_MARK}":""}}]}}'))
 
     def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        return F.when(parsed["damage"].isNull() & F.get(items, 1)[_END].isNotNull(), F.get(items, 0))
+        items = parsed[_MARK]
+        return F.when(parsed["damage"].isNull() & F.get(items, 1)[_MARK].isNotNull(), F.get(items, 0))
 
-    return bind(F.from_json(framed, f"items array<{object_type}>, damage string", _STRICT), only_item)
+    return bind(F.from_json(framed, f"{_MARK} array<{object_type}>, damage string", _STRICT), only_item)
 
 
 def is_string_member(document: Column, name: str, text: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from textscore.functions.identifiers import parse_id
 from textscore.functions.json_values import json_object, parse_object_with_number, utf8_text
 from textscore.functions.labels import normalize_sentiment
-from textscore.functions.times import epoch_seconds
+from textscore.functions.times import epoch_seconds, event_time
 from textscore.operators.frames import with_once
 
 OK = "ok"
@@ -35,7 +35,7 @@ def _payload() -> Column:
 
 def decode_messages(records: DataFrame) -> DataFrame:
     """Add ``status`` (``ok``, ``no_text`` or ``malformed``), ``tweet_id``, ``text`` and ``event_timestamp``."""
-    parsed = parse_object_with_number(_payload(), "tweetId string, text string", "timestamp bigint", tolerant=True)
+    parsed = parse_object_with_number(_payload(), ["tweetId", "text"], "timestamp bigint", tolerant=True)
     event = F.col("event")
     fields = {
         "status": F.when(event.isNull(), MALFORMED).when(event["text"].isNull(), NO_TEXT).otherwise(OK),
@@ -51,7 +51,7 @@ def decode_scores(records: DataFrame) -> DataFrame:
 
     A score that is not a number makes the record malformed; a missing one counts as 0.
     """
-    parsed = parse_object_with_number(_payload(), "tweetId string, sentiment string", "score double", tolerant=False)
+    parsed = parse_object_with_number(_payload(), ["tweetId", "sentiment"], "score double", tolerant=False)
     event = F.col("event")
     fields = {
         "status": F.when(event.isNull(), MALFORMED).when(F.col("id").isNull(), BAD_ID).otherwise(OK),
@@ -67,6 +67,17 @@ def usable_messages(records: DataFrame) -> DataFrame:
     return decode_messages(records).where(is_ok())
 
 
+def written_at() -> Column:
+    """When a decoded message was written: its own timestamp if that is usable, or else when it was logged."""
+    return F.coalesce(event_time(F.col("event_timestamp")), "logged_at")
+
+
+def with_message_ids(decoded: DataFrame) -> DataFrame:
+    """Add the ``id`` that ``tweet_id`` spells. An otherwise usable record without one becomes ``bad_id``."""
+    status = F.when(is_ok() & F.col("id").isNull(), BAD_ID).otherwise(F.col("status"))
+    return decoded.withColumn("id", parse_id(F.col("tweet_id"))).withColumn("status", status)
+
+
 def identified_messages(records: DataFrame) -> DataFrame:
     """The usable message records whose ``tweet_id`` spells a number, with that number as ``id``."""
     return usable_messages(records).withColumn("id", parse_id(F.col("tweet_id"))).where(F.col("id").isNotNull())

@@ -28,7 +28,7 @@ def parse_submissions(submissions: DataFrame, default_source: str = DEFAULT_SOUR
         fields = F.struct(text.alias("text"), F.coalesce(source, default).alias("source"))
         return F.when(parsed.isNotNull() & is_flat, fields)
 
-    return with_once(submissions, "fields", bind(parse_object(body, "text string, source string"), checked))
+    return with_once(submissions, "fields", bind(parse_object(body, ["text", "source"]), checked))
 
 
 def validate_submissions(submissions: DataFrame, default_source: str = DEFAULT_SOURCE) -> DataFrame:
