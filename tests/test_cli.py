@@ -36,10 +36,18 @@ def test_serving_compacting_and_exporting(spark, run, folder, capsys):
     run("compact --table {out}/table")
     run("export --table {out}/table --output {out}/export")
     run("show --table {out}/table --rows 1")
+    run("show --table {out}/table --ids 1 2")
+    run("show --table {out}/table --between 2026-03-08T00:00 2026-03-08T01:00")
+    run("export-model --model {out}/model --mllib {out}/pipeline")
+    run(
+        "rebuild --message-records {out}/messages --score-records {out}/scores --new-table {out}/new"
+        " --rejected {out}/unusable"
+    )
     run("hourly-sentiment --message-log {out}/messages --model {out}/model --progress {out}/hourly --until-caught-up")
     run("label-totals --score-log {out}/scores --table {out}/table --progress {out}/totals --until-caught-up")
     run("learn --posts {data}/training_posts.parquet --model {out}/model --progress {out}/learning --until-caught-up")
     n_messages = assert_all_scored(folder / "table")
+    assert assert_all_scored(folder / "new") == n_messages
     assert spark.read.json((folder / "export").path).count() == n_messages
     assert archive_table(folder / "archive").read().count() == n_messages
     assert sum(row.n_events for row in HourlySentiment(folder / "hourly").read().collect()) == n_messages

@@ -13,7 +13,7 @@ from textscore.operators.frames import small_table
 from textscore.operators.metrics import judged_predictions, quality
 from textscore.operators.sketches import frequent_terms
 from textscore.operators.terms import Analyzer
-from textscore.operators.themes import NO_THEME, find_themes
+from textscore.operators.themes import NO_THEME, ThemeConfig, find_themes
 from textscore.plans import evaluation, insights, insights_sql, logs, logs_sql, streams, streams_sql
 from textscore.plans.shared_sql import STEPS
 from textscore.sources.dataset import Dataset
@@ -126,12 +126,19 @@ def test_quality_equals_that_of_mllib(spark):
 
 def test_themes_separate_planted_topics(spark, odd):
     texts = ["bad battery drains"] * 9 + ["bad parcel late"] * 6 + ["bad"] + ["good parcel"] * 4
-    themes = find_themes(small_table(spark, list(enumerate(texts)), "id bigint, text string"), odd.model, "Negative", 2)
+    messages = small_table(spark, list(enumerate(texts)), "id bigint, text string")
+    themes = find_themes(messages, odd.model, "Negative", ThemeConfig(n_themes=2))
     found = {row.typical_terms: row for row in themes.collect()}
     assert {terms: row.n_messages for terms, row in found.items()} == {"battery, drains": 9, "late, parcel": 6, None: 1}
     assert found[None].theme_no == NO_THEME
 
 
+def test_themes_use_every_term_however_many_there_are(spark, odd):
+    texts = spark.range(9000).selectExpr("id", "'bad x' || translate(id % 3000, '0123456789', 'abcdefghij') AS text")
+    themes = find_themes(texts, odd.model, "Negative", ThemeConfig(n_themes=2)).collect()
+    assert sum(row.n_messages for row in themes if row.theme_no != NO_THEME) == 9000
+
+
 def test_themes_cover_every_negative_message(spark, data_dir):
     n_negative = sum(label == "Negative" for _, label, _ in run_sql(insights_sql.PREDICT_MESSAGES, data_dir)[1])
     assert sum(row.n_messages for row in insights.negative_message_themes(spark, data_dir).collect()) == n_negative

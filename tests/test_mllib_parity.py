@@ -12,7 +12,7 @@ from textscore.operators.model import predict
 from textscore.operators.terms import Analyzer
 from textscore.operators.training import fit_model
 from textscore.sources.dataset import Dataset
-from textscore.sources.mllib import from_pipeline
+from textscore.sources.mllib import export_pipeline, from_pipeline
 from textscore.sources.model_store import load_model
 
 
@@ -49,6 +49,20 @@ def test_an_imported_model_gives_the_same_answers(posts, stages, folder):
     assert_same_answers(posts, stages, load_model(folder / "model"), tolerance=1e-12)
 
 
+def test_an_export_replaces_the_one_before_and_scores_a_stream(odd, folder):
+    for version in odd.models.values():
+        export_pipeline(version, folder / "export")
+    exported, answers = PipelineModel.load((folder / "export").path), []
+    assert exported.stages[-1].getLabels() == odd.model.labels
+    texts = odd.source("training_posts").stream().dropna(subset="text").withColumn("cleaned_text", clean_text("text"))
+    both = predict(exported.transform(texts), odd.model).select("predicted_label", "predicted")
+    writer = both.writeStream.foreachBatch(lambda rows, _: answers.extend(rows.collect())).trigger(availableNow=True)
+    writer.start(checkpointLocation=(folder / "progress").path).awaitTermination()
+    assert answers and all(theirs == ours for theirs, ours in answers)
+    with pytest.raises(FileExistsError, match="something other than a saved pipeline"):
+        export_pipeline(odd.model, folder)
+
+
 def test_other_stages_are_refused(spark):
     with pytest.raises(ValueError, match="Expected the stages"):
         from_pipeline(spark, PipelineModel([Tokenizer()]))

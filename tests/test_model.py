@@ -5,13 +5,16 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_plans_scale import settings
 from textscore.operators.frames import small_table
 from textscore.operators.messages import with_text
 from textscore.operators.model import Model, class_rows, predict
+from textscore.operators.salting import join_salted
 from textscore.operators.term_lookup import TermVectors
 from textscore.operators.terms import with_letters
+from textscore.plans.features import index_validation_labels
 from textscore.sources.dataset import Dataset
-from textscore.sources.model_store import generations, load_model, load_notes, save_model
+from textscore.sources.model_store import current_model, generations, load_model, load_notes, save_model
 
 
 def answers(spark, model, *texts):
@@ -56,6 +59,31 @@ def test_a_table_too_large_to_ship_is_joined_with_the_same_result(spark, tiny_di
     assert by_join == by_lookup
 
 
+def test_a_hot_key_and_null_are_each_joined_in_many_tasks(spark):
+    rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key")
+    table = spark.range(50).selectExpr("if(id = 0, 'hot', string(id)) AS key", "id AS found")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_salted(rows, table, "key", ["id"], "left").withColumn("task", F.spark_partition_id()).collect()
+    assert len(joined) == 30_000 and sum(row.found is not None for row in joined) == 10_017
+    assert all(len({row.task for row in joined if row.key == key}) > 3 for key in ("hot", None))
+
+
+def test_a_long_history_of_versions_does_not_hide_the_current_model(spark, odd):
+    classes = spark.range(30_000).selectExpr(
+        "id DIV 3 AS model_version", "int(id % 3) AS class_index", "string(id) AS label", "0D AS intercept"
+    )
+    model = current_model(classes, odd.table("model_terms"), odd.analyzer)
+    assert (model.version, model.labels) == (9999, ["29997", "29998", "29999"])
+
+
+def test_any_number_of_labels_can_be_indexed(spark, tmp_path):
+    posts = spark.range(12_000).selectExpr("id", "'brand' AS entity", "string(id) AS sentiment", "'text' AS text")
+    for name in ("training_posts", "validation_posts"):
+        posts.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = index_validation_labels(spark, str(tmp_path)).collect()
+    assert len({row.label_index for row in rows if row.decoded_label == str(row.id)}) == len(rows) == 12_000
+
+
 def test_saving_replaces_the_model_and_keeps_earlier_generations(spark, odd, folder):
     save_model(odd.models[1], folder)
     save_model(odd.model, folder, {"accuracy": 0.5})

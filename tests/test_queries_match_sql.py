@@ -40,6 +40,7 @@ STATEMENTS = {
     evaluation.most_confident_errors: evaluation_sql.MOST_CONFIDENT_ERRORS,
     insights.predict_messages: insights_sql.PREDICT_MESSAGES,
     insights.class_probabilities: insights_sql.CLASS_PROBABILITIES,
+    insights.export_portable_model: insights_sql.EXPORT_PORTABLE_MODEL,
     insights.explain_predictions: insights_sql.EXPLAIN_PREDICTIONS,
     insights.influential_terms_by_label: insights_sql.INFLUENTIAL_TERMS_BY_LABEL,
     insights.sentiment_by_tag: insights_sql.SENTIMENT_BY_TAG,
@@ -53,6 +54,7 @@ STATEMENTS = {
     messages.list_messages: messages_sql.LIST_MESSAGES,
     messages.validate_submissions: messages_sql.VALIDATE_SUBMISSIONS,
     messages.bulk_load_submissions: messages_sql.BULK_LOAD_SUBMISSIONS,
+    messages.rebuild_message_table: messages_sql.REBUILD_MESSAGE_TABLE,
     messages.backfill_unscored_messages: messages_sql.BACKFILL_UNSCORED_MESSAGES,
     messages.rescore_all_messages: messages_sql.RESCORE_ALL_MESSAGES,
     logs.decode_message_events: logs_sql.DECODE_MESSAGE_EVENTS,
@@ -67,6 +69,8 @@ STATEMENTS = {
     logs.lost_offset_ranges: logs_sql.LOST_OFFSET_RANGES,
     logs.event_time_lateness: logs_sql.EVENT_TIME_LATENESS,
     streams.write_back_score_stream: streams_sql.WRITE_BACK_SCORE_STREAM,
+    streams.compact_message_table: streams_sql.COMPACT_MESSAGE_TABLE,
+    streams.lookup_messages: streams_sql.LOOKUP_MESSAGES,
     streams.stream_hourly_sentiment: streams_sql.STREAM_HOURLY_SENTIMENT,
     streams.stream_negative_spikes: streams_sql.STREAM_NEGATIVE_SPIKES,
     streams.stream_score_once: streams_sql.STREAM_SCORE_ONCE,
@@ -79,6 +83,7 @@ STATEMENTS = {
     messages.publish_direct_events: messages_sql.DIRECT_EVENTS,
     streams.score_message_stream: streams_sql.SCORE_EVENTS,
     streams.ingest_submission_stream: streams_sql.INGESTED_SUBMISSIONS,
+    streams.ingest_with_several_writers: streams_sql.MESSAGES_OF_SEVERAL_WRITERS,
     streams.submit_score_and_store: streams_sql.SERVED_SUBMISSIONS,
     streams.live_concurrent_services: streams_sql.STORED_AND_SERVED_MESSAGES,
 }
@@ -90,6 +95,7 @@ OPEN_COLUMNS = {
     messages.publish_direct_events: ["payload", "partition_no"],
     streams.score_message_stream: ["payload"],
     streams.ingest_submission_stream: ["id", "event_key"],
+    streams.ingest_with_several_writers: ["id"],
     streams.submit_score_and_store: ["id"],
     streams.live_concurrent_services: ["id"],
 }

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from tests.test_plans_scale import settings
 from textscore import schemas
 from textscore.folders import scratch_folder
 from textscore.operators.bounded import collect_at_most
 from textscore.operators.frames import small_table
-from textscore.sources.csv_corpus import QUOTED_TEXTS, QUOTED_TEXTS_LF, read_labeled_csv, write_labeled_csv
+from textscore.sources.csv_corpus import read_labeled_csv, read_quoted_csv, write_labeled_csv
 from textscore.sources.jdbc import JdbcMessages, from_database, to_database
 from textscore.sources.logs import FileLog, from_kafka, open_log, to_kafka
 from textscore.sources.parts import PartTable
@@ -39,30 +40,52 @@ def test_quoted_csv_keeps_texts_intact(spark, folder):
     rows = [(number or None, "A, Ltd", "Positive ", text) for number, text in enumerate(texts)]
     posts = small_table(spark, rows, schemas.LABELED_POSTS)
     write_labeled_csv(posts, (folder / "csv").path)
-    assert_same_rows(read_labeled_csv(spark, (folder / "csv").path, **QUOTED_TEXTS_LF).collect(), posts.collect())
+    assert_same_rows(read_quoted_csv(spark, (folder / "csv").path).collect(), posts.collect())
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_quoted_csv_may_end_its_records_either_way(spark, tmp_path, ending):
-    (tmp_path / "posts.csv").write_bytes(ending.join(["1,a,b,plain", "2,a,b,", '3,a,b,"two\n""lines"""', ""]).encode())
-    texts = [row.text for row in read_labeled_csv(spark, str(tmp_path), **QUOTED_TEXTS).collect()]
-    assert texts == ["plain", None, 'two\n"lines"']
+def test_quoted_csv_may_end_its_records_either_way_and_hold_both_breaks(spark, tmp_path, ending):
+    records = ['0,a,b,"two\r\nlines"', "1,a,b,plain", "2,a,b,", "", '3,"a\n\nb",b,"two\n""lines""\r"', ""]
+    (tmp_path / "posts.csv").write_bytes(ending.join(records).encode())
+    texts = [row.text for row in sorted(read_quoted_csv(spark, str(tmp_path)).collect())]
+    assert texts == ["two\r\nlines", "plain", None, 'two\n"lines"\r']
+
+
+@pytest.mark.parametrize("record", ['0,a,b,"never closed', '0,a,b,5" nail', "0,a,b"])
+def test_a_damaged_record_is_reported(spark, tmp_path, record):
+    # The first record is damaged on purpose.
+    (tmp_path / "posts.csv").write_text("\n".join([record, *(f"{number},a,b,fine" for number in range(1, 1000))]))
+    with pytest.raises(Exception, match=f"Damaged CSV record in .*posts.csv: {record}"):
+        read_quoted_csv(spark, str(tmp_path)).where("text <> ''").collect()
+
+
+def test_one_file_is_read_by_many_tasks_wherever_its_blocks_end(spark, tmp_path):
+    texts = ["line\n" * (number % 7) + '"end"' for number in range(300)] + ["long\n" * 2000]
+    records = [f'{number},a,b,"{text.replace('"', '""')}"\n' for number, text in enumerate(texts)]
+    (tmp_path / "posts.csv").write_text("".join(records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        rows = read_quoted_csv(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert [row.text for row in sorted(rows)] == texts and len({row.task for row in rows}) >= 8
+
+
+def id_table(folder) -> PartTable:
+    return PartTable(folder, "id bigint", spans={"id": F.col("id")})
 
 
 def test_a_part_is_written_once_and_all_or_nothing(spark, folder):
-    table = PartTable(folder / "table", "id bigint")
+    table = id_table(folder / "table")
     assert (table.read().count(), table.highest("id")) == (0, None)
     table.append("first", spark.range(3))
     table.append("first", spark.range(100))
     with pytest.raises(Exception, match="lost executor"):
         table.append("second", spark.range(10, 20).where(F.assert_true(F.col("id") < 19, "lost executor").isNull()))
     assert (table.read().count(), table.highest("id")) == (3, 2)
-    PartTable(folder / "table", "id bigint").append("second", spark.range(10, 20))
+    id_table(folder / "table").append("second", spark.range(10, 20))
     assert (table.read().count(), table.highest("id")) == (13, 19)
 
 
 def test_only_the_parts_that_reach_into_a_range_are_read(spark, folder):
-    table = PartTable(folder, "id bigint")
+    table = id_table(folder)
     for name, ids in {"low": (0, 10), "empty": (0, 0), "middle": (10, 20), "high": (20, 30)}.items():
         table.append(name, spark.range(*ids))
     assert {row.id // 10 for row in table.read_within("id", [(-5, 0), (29, 99)]).collect()} == {0, 2}
@@ -98,6 +121,14 @@ def test_a_result_table_keeps_the_newest_row_per_key_and_reads_few_parts(spark,
         assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 3
 
 
+def test_a_snapshot_leaves_out_closed_rows(spark, folder):
+    schema = "key int, is_open boolean"
+    table = ResultTable(folder, schema, ["key"], snapshot_every=2, is_live="is_open")
+    for revision, rows in enumerate([[(1, True), (2, True)], [(1, False)], [(3, True)]]):
+        table.upsert(revision, small_table(spark, rows, schema))
+    assert sorted(row.key for row in spark.read.parquet(*table.read().inputFiles()).collect()) == [2, 3]
+
+
 def test_a_folder_log_keeps_keys_together_and_offsets_rising(spark, folder):
     log = open_log(spark, folder.path)
     records = spark.range(60).selectExpr("string(nullif(id % 6, 0)) AS message_key", "binary('x') AS payload")

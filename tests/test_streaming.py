@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,8 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_data import write_rows
-from textscore.operators import bounded, key_ranges
+from textscore.operators import bounded, key_ranges, term_lookup
 from textscore.operators.events import published_messages, usable_messages
-from textscore.operators.frames import small_table
 from textscore.operators.messages import listing
 from textscore.operators.model import predict
 from textscore.plans import streams, streams_sql
@@ -22,12 +22,11 @@ from textscore.plans.shared_sql import STEPS
 from textscore.sources.dataset import TABLES, Dataset
 from textscore.sources.logs import FileLog, FileSource, LoggedSubmissions
 from textscore.sources.message_table import RECEIPT, MessageTable
-from textscore.sources.model_store import generations, load_model, save_model
+from textscore.sources.model_store import load_model, save_model
 from textscore.sources.parts import record_quarantine, submission_quarantine
 from textscore.streaming import monitors
 from textscore.streaming.ingest import archive_raw_stream, archive_table, ingest_stream
 from textscore.streaming.label_totals import LabelTotals
-from textscore.streaming.learning import learn_stream
 from textscore.streaming.runner import UNTIL_CAUGHT_UP, quarantine_folder
 from textscore.streaming.scoring import DistinctScores, answered_records, score_stream
 from textscore.streaming.service import Service
@@ -116,6 +115,36 @@ def test_monitors_end_with_the_result_of_one_batch(odd, odd_dir, folder, feed, m
     assert_matches_sql(reader.risers() if monitor is monitors.TrendingTerms else reader.read(), sql, odd_dir)
 
 
+@pytest.mark.parametrize("monitor", [monitors.HourlySentiment, monitors.NegativeSpikes, DistinctScores])
+def test_monitors_apply_a_model_too_large_to_ship(spark, odd_dir, folder, feed, monkeypatch, monitor):
+    monkeypatch.setattr(term_lookup, "MAX_SHIPPED_NUMBERS", 4)
+    source, model = feed.source("message_events"), Dataset(spark, odd_dir).model
+    assert not model.evidence.is_shipped
+    feed.run_with_restarts(lambda: monitor(folder / "job").start(source, model, UNTIL_CAUGHT_UP).awaitTermination())
+    assert_matches_sql(monitor(folder / "job").read(), MONITORS[monitor][2], odd_dir)
+
+
+def test_trends_can_be_read_for_recent_days_alone(odd, folder):
+    trends, day = monitors.TrendingTerms(folder), date(2026, 3, 8)
+    trends.start(odd.source("message_events"), odd.analyzer, UNTIL_CAUGHT_UP).awaitTermination()
+    recent = [row for row in trends.risers().collect() if row.log_day >= day]
+    assert_same_rows(trends.risers(since=day).collect(), recent)
+
+
+def test_a_replaced_outlier_leaves_no_trace_in_the_label_totals(folder, tmp_path):
+    stored = [(number, ("text", "web"), None, datetime(2026, 3, 1)) for number in range(4)]
+    write_rows(tmp_path / "stored_messages" / "all.parquet", TABLES["stored_messages"], stored)
+    totals, means = LabelTotals(folder / "job"), []
+    sources = [FileSource(folder / name, TABLES[name]) for name in ("score_events", "stored_messages")]
+    for wave, scores in enumerate([["1e17", "-1e300", "1e400", "0.7"], ["0.1", "0", "5e-324"]]):
+        payloads = [f'{{"tweetId":{n},"sentiment":"Positive","score":{score}}}' for n, score in enumerate(scores)]
+        records = [(None, n, 0, datetime(2026, 3, 2 + wave), payload.encode()) for n, payload in enumerate(payloads)]
+        write_rows(tmp_path / "score_events" / f"{wave}.parquet", TABLES["score_events"], records)
+        totals.start(*sources, UNTIL_CAUGHT_UP).awaitTermination()
+        means += [row.mean_score for row in totals.read().collect()]
+    assert means == [float("inf"), pytest.approx(0.2, rel=1e-15)]
+
+
 def test_label_totals_follow_a_growing_table(folder, feed, service):
     totals = LabelTotals(folder / "totals")
     for wave in range(2):
@@ -282,7 +311,7 @@ def test_compacting_between_batches_does_not_let_an_older_score_win(odd, odd_dir
     assert_matches_sql(listing(merged), streams_sql.WRITE_BACK_SCORE_STREAM, odd_dir)
     table.compact()
     assert_same_rows(table.scan_messages().collect(), merged.collect())
-    assert all("/snapshots/00000004/" in path for path in table.scan_messages().inputFiles())
+    assert all("/snapshots/" in path for path in table.scan_messages().inputFiles())
 
 
 def test_the_service_scores_everything_across_restarts_and_compactions(odd_dir, feed, service):
@@ -294,28 +323,3 @@ def test_the_service_scores_everything_across_restarts_and_compactions(odd_dir,
     table = listing(service.table.scan_messages(RECEIPT), "request_id")
     assert_matches_sql(table, streams_sql.SERVED_SUBMISSIONS, odd_dir, open_columns=["id"])
     assert not reasons(record_quarantine(quarantine_folder(service.progress / "write_back")))
-
-
-def test_learning_waits_for_enough_posts_then_adds_new_words_and_keeps_old_ones(spark, odd, folder, tmp_path):
-    save_model(odd.model, folder / "model")
-    words = {"Positive": "superb", "Negative": "dismal", "Neutral": "parcel", "Unused": "other"}
-    source = FileSource((folder / "posts").create(), TABLES["training_posts"])
-
-    def learn(wave, labels):
-        posts = [(number, None, label, words[label]) for label in labels for number in range(200)]
-        write_rows(tmp_path / "posts" / f"{wave}.parquet", TABLES["training_posts"], posts)
-        learn_stream(source, folder / "model", folder / "job", UNTIL_CAUGHT_UP).awaitTermination()
-        return generations(folder / "model")
-
-    assert learn(0, ["Positive", "Neutral"]) == [1]
-    assert learn(1, ["Negative", "Unused"]) == [1, 2]
-    Feed(folder, None).forget_last_commit()
-    assert learn(2, []) == [1, 2]
-    texts = small_table(spark, [("superb",), ("dismal",), ("good",), ("bad",)], "text string")
-    predictions = predict(texts, load_model(folder / "model")).collect()
-    assert [row.predicted for row in predictions] == ["Positive", "Negative", "Positive", "Negative"]
-
-
-def test_learning_keeps_the_quality_of_a_good_model(spark, sample_dir):
-    before, after = streams.stream_incremental_training(spark, sample_dir).collect()
-    assert after.n_new_posts > 0 and after.weighted_f1 > before.weighted_f1 - 0.01

@@ -10,6 +10,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +19,20 @@ from textscore import schemas
 from textscore.folders import Folder
 from textscore.jobs import messages as message_jobs
 from textscore.jobs.training import train_from_csv
+from textscore.operators.frames import small_table
 from textscore.operators.messages import listing
 from textscore.operators.terms import Analyzer
-from textscore.operators.training import TrainingConfig
+from textscore.operators.training import STANDARD, TrainingConfig
 from textscore.plans import evaluation, features, insights, logs, messages, streams, training
-from textscore.sources.csv_corpus import QUOTED_TEXTS
+from textscore.sources.csv_corpus import read_labeled_csv, read_quoted_csv
 from textscore.sources.logs import FileSource, LoggedSubmissions, Source, open_log
 from textscore.sources.message_table import MessageTable
-from textscore.sources.mllib import from_pipeline
+from textscore.sources.mllib import export_pipeline, from_pipeline
 from textscore.sources.model_store import load_model, save_model
 from textscore.streaming import monitors
 from textscore.streaming.ingest import archive_raw_stream, archive_table, ingest_stream
 from textscore.streaming.label_totals import LabelTotals
-from textscore.streaming.learning import learn_stream
+from textscore.streaming.learning import MIN_POSTS, PER_BATCH, learn_stream
 from textscore.streaming.runner import EVERY_SECOND, UNTIL_CAUGHT_UP, Trigger
 from textscore.streaming.scoring import DistinctScores, score_stream
 from textscore.streaming.service import Service
@@ -75,6 +77,8 @@ _RESOURCES: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
     "submissions": ("folder of Parquet submissions, or a Kafka topic of request bodies", _submissions),
     "backlog": ("Parquet submissions", _parquet(schemas.SUBMISSIONS)),
     "records": ("Parquet log records", _parquet(schemas.LOG_RECORDS)),
+    "message_records": ("Parquet records of the message log", _parquet(schemas.LOG_RECORDS)),
+    "score_records": ("Parquet records of the score log", _parquet(schemas.LOG_RECORDS)),
     "posts": ("folder of labelled Parquet posts", _parquet(schemas.LABELED_POSTS)),
     "table": ("message table", _table),
     "new_table": ("message table to create", _table),
@@ -111,12 +115,15 @@ def _trigger(args: Args) -> Trigger:
     return UNTIL_CAUGHT_UP if args.until_caught_up else EVERY_SECOND
 
 
+def _config(args: Args) -> TrainingConfig:
+    return TrainingConfig(**{field.name: getattr(args, field.name) for field in fields(TrainingConfig)})
+
+
 def train(args: Args) -> None:
     """Train a model from labelled CSV files, report its validation quality and save it."""
     analyzer = Analyzer.of().keeping_negations() if args.negations else Analyzer.of()
-    config = TrainingConfig(**{field.name: getattr(args, field.name) for field in fields(TrainingConfig)})
-    csv_options = {} if args.line_per_record else QUOTED_TEXTS
-    quality = train_from_csv(args.training, args.validation, args.model, analyzer, config, csv_options)
+    read_csv = read_labeled_csv if args.line_per_record else read_quoted_csv
+    quality = train_from_csv(args.training, args.validation, args.model, analyzer, _config(args), read_csv)
     print(f"validation posts: {quality.n_rows}\naccuracy: {quality.accuracy}\nweighted F1: {quality.weighted_f1}")
 
 
@@ -125,6 +132,11 @@ def import_model(args: Args) -> None:
     save_model(from_pipeline(args.spark, PipelineModel.load(args.mllib)), args.model)
 
 
+def export_model(args: Args) -> None:
+    """Save the model as an MLlib pipeline, for a job that has only Spark."""
+    export_pipeline(load_model(args.model), Folder(args.spark, args.mllib))
+
+
 def ingest(args: Args) -> None:
     """Validate submissions as they arrive, store them and publish a message event for each."""
     ingest_stream(args.submissions, args.table, args.message_log, args.progress, _trigger(args)).awaitTermination()
@@ -158,7 +170,8 @@ def serve(args: Args) -> None:
 
 def learn(args: Args) -> None:
     """Keep improving the saved model from labelled posts as they arrive."""
-    learn_stream(args.posts, args.model, args.progress, _trigger(args)).awaitTermination()
+    job = learn_stream(args.posts, args.model, args.progress, _trigger(args), _config(args), args.min_posts)
+    job.awaitTermination()
 
 
 def monitor(args: Args) -> None:
@@ -189,6 +202,11 @@ def merge(args: Args) -> None:
     message_jobs.merge_score_log(args.table.scan_messages(), scores, args.new_table, args.rejected, args.run)
 
 
+def rebuild(args: Args) -> None:
+    """Recover a lost message table from the two logs."""
+    message_jobs.rebuild(args.message_records.read(), args.score_records.read(), args.new_table, args.rejected)
+
+
 def backfill(args: Args) -> None:
     """Copy the message table, scoring the messages that have no label."""
     message_jobs.backfill(args.table.scan_messages(), load_model(args.model), args.new_table)
@@ -210,8 +228,12 @@ def export(args: Args) -> None:
 
 
 def show(args: Args) -> None:
-    """Show the newest messages with their labels."""
-    listing(args.table.scan_messages()).orderBy("id", ascending=False).show(args.rows, truncate=60)
+    """Show messages with their labels: those with some ids, those stored in a period, or else the newest."""
+    if args.ids:
+        rows = args.table.lookup(small_table(args.spark, [(number,) for number in args.ids], "id bigint"))
+    else:
+        rows = args.table.ingested_between(*args.between) if args.between else args.table.newest(args.rows)
+    listing(rows).orderBy("id", ascending=False).show(args.rows, truncate=60)
 
 
 def query(args: Args) -> None:
@@ -236,12 +258,16 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--until-caught-up", action="store_true", help="stop once the input is used up")
         return command
 
-    trainer = add(train, "training", "validation", "model")
-    for field in fields(TrainingConfig):
-        trainer.add_argument(f"--{_flag(field.name)}", type=field.type, default=field.default, help="%(default)s")
+    def with_settings(command: argparse.ArgumentParser, defaults: TrainingConfig) -> argparse.ArgumentParser:
+        for name, default in vars(defaults).items():
+            command.add_argument(f"--{_flag(name)}", type=type(default), default=default, help="%(default)s")
+        return command
+
+    trainer = with_settings(add(train, "training", "validation", "model"), STANDARD)
     trainer.add_argument("--negations", action="store_true", help="keep negations and learn word pairs")
-    trainer.add_argument("--line-per-record", action="store_true", help="no text spans lines, so files can be split")
+    trainer.add_argument("--line-per-record", action="store_true", help="read line by line and tolerate damage")
     add(import_model, "mllib", "model")
+    add(export_model, "model", "mllib")
     add(ingest, "submissions", "table", "message_log", "progress")
     add(score, "message_log", "score_log", "model", "progress").add_argument(
         "--start", choices=["latest", "earliest"], default="latest", help="where the first run begins"
@@ -249,18 +275,24 @@ def build_parser() -> argparse.ArgumentParser:
     add(write_back, "score_log", "table", "progress")
     add(serve, "submissions", "table", "message_log", "score_log", "model", "progress")
     add(archive, "message_log", "archive", "progress")
-    add(learn, "posts", "model", "progress")
+    learner = with_settings(add(learn, "posts", "model", "progress"), PER_BATCH)
+    learner.add_argument("--min-posts", type=int, default=MIN_POSTS, help="posts to wait for before an update")
     for job, (resources, _) in _MONITORS.items():
         add(monitor, *resources, "progress", named_after=job).set_defaults(monitor=job)
     add(publish, "records", "message_log", "rejected", "run")
     add(republish, "table", "message_log", "run")
     add(load, "backlog", "table", "rejected", "run")
     add(merge, "table", "records", "new_table", "rejected", "run")
+    add(rebuild, "message_records", "score_records", "new_table", "rejected")
     add(backfill, "table", "model", "new_table")
     add(rescore, "table", "model", "new_table")
     add(compact, "table")
     add(export, "table", "output")
-    add(show, "table").add_argument("--rows", type=int, default=20)
+    viewer = add(show, "table")
+    viewer.add_argument("--rows", type=int, default=20)
+    choice = viewer.add_mutually_exclusive_group()
+    choice.add_argument("--ids", type=int, nargs="+")
+    choice.add_argument("--between", type=datetime.fromisoformat, nargs=2, metavar="TIME", help="start and end, in UTC")
     runner = add(query, "data", "output")
     runner.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of the queries below")
     runner.formatter_class = argparse.RawDescriptionHelpFormatter

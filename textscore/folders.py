@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from copy import copy
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,15 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._locate(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.path}/{name}")
+        inner = copy(self)
+        inner.path = f"{self.path}/{name}"
+        inner._location = self._locate(inner.path)
+        return inner
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
@@ -43,9 +48,10 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
-    def n_bytes(self) -> int:
-        """The size of everything at this path."""
-        return self._files.getContentSummary(self._location).getLength()
+    def size(self) -> tuple[int, int]:
+        """The number of files and of bytes at this path."""
+        summary = self._files.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in the folder."""
@@ -64,17 +70,32 @@ class Folder:
     @contextmanager
     def publishing(self, name: str) -> Iterator[Self]:
         """Yield a draft path, which becomes the entry ``name`` if the block succeeds and is discarded if not."""
-        draft_name = f"_draft-{uuid.uuid4().hex}"
-        draft, final = self / draft_name, self / name
+        with self.drafting() as draft:
+            yield draft
+            if not draft.move_to(self / name):
+                raise FileExistsError(f"Could not publish {self.path}/{name}; has another job written it?")
+
+    @contextmanager
+    def drafting(self) -> Iterator[Self]:
+        """Yield a new hidden path. What the block writes there is discarded unless the block also moves it."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
         try:
             yield draft
-            renamed = not final.exists() and self._files.rename(draft._location, final._location)
-            # If another writer got there in between, Hadoop has moved the draft inside its folder, where it is hidden.
-            if not renamed or (final / draft_name).exists():
-                raise FileExistsError(f"Could not publish {final.path}; has another job written it?")
         finally:
             self._files.delete(draft._location, True)
 
+    def move_to(self, target: Self) -> bool:
+        """Rename this path in one step. If ``target`` is taken, even by a race, leave both as they were."""
+        if target.exists():
+            return False
+        self._files.mkdirs(target._location.getParent())
+        if not self._files.rename(self._location, target._location) and not target.exists():
+            raise OSError(f"Could not rename {self.path} to {target.path}.")
+        # If another writer got there in between, Hadoop has moved this folder inside theirs.
+        if (nested := target / self._location.getName()).exists():
+            self._files.rename(nested._location, self._location)
+        return not self.exists()
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder under ``spark.checkpoint.dir``, which all executors can reach. It goes when the application ends."""

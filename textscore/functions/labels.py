@@ -30,6 +30,11 @@ def merge_labels(label: Column, folds: Mapping[str, str] = LABEL_FOLDS) -> Colum
     return merged
 
 
+def folds_for(labels: Sequence[str]) -> dict[str, str]:
+    """The folds that a model with these labels needs: none of a label that it has itself."""
+    return {old: new for old, new in LABEL_FOLDS.items() if old not in labels}
+
+
 def normalize_sentiment(label: Column) -> Column:
     """The stored spelling of a label: trimmed and upper-cased, ``UNKNOWN`` for null."""
     trimmed = F.btrim(label, F.lit(_CONTROLS_AND_SPACE))

@@ -62,6 +62,11 @@ def tokenize(text: Column | str) -> Column:
     return F.coalesce(F.split(F.rtrim(spaced), " "), F.array().cast("array<string>"))
 
 
+def words(text: Column | str) -> Column:
+    """The runs of letters, accents and digits of a raw text in any script, lower-cased."""
+    return F.regexp_extract_all(lowercase(text), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+
+
 def tags(text: Column | str) -> Column:
     """The distinct hashtags and mentions of a raw text, lower-cased, with their sign."""
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TAG), 0), lambda tag: F.lower(tag)))

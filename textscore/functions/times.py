@@ -4,6 +4,8 @@ Spark's ``unix_timestamp``, ``timestampdiff`` and ``date_trunc`` go through the
 times that fall into its daylight-saving gap. These expressions never leave ``timestamp_ntz``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ def millis_between(start: Column, end: Column) -> Column:
     return F.floor(_seconds_between(start, end) * 1000).cast("bigint")
 
 
+def is_within(time: str, start: datetime, end: datetime) -> Column:
+    """Whether the named time lies from ``start`` up to but excluding ``end``."""
+    first, after = (F.lit(limit.isoformat()).cast("timestamp_ntz") for limit in (start, end))
+    return (F.col(time) >= first) & (F.col(time) < after)
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar date of a time."""
     return F.to_date(time)

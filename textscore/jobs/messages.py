@@ -13,7 +13,14 @@ from textscore.operators.frames import concurrently
 from textscore.operators.messages import json_lines, label_moves, score_messages, with_stored_score
 from textscore.operators.model import Model
 from textscore.operators.ordering import assign_ids
-from textscore.operators.scores import apply_scores, flag_unknown_ids, hot_score_ids
+from textscore.operators.recovery import recovered_messages
+from textscore.operators.scores import (
+    apply_newer_scores,
+    apply_scores,
+    flag_unknown_ids,
+    hot_score_ids,
+    with_no_score_position,
+)
 from textscore.operators.submissions import (
     build_message_rows,
     is_accepted,
@@ -28,6 +35,7 @@ from textscore.sources.parts import record_quarantine, submission_quarantine
 # Audit columns that the jobs below store beside the table's own.
 MERGE_AUDIT = "updated boolean"
 SCORING_AUDIT = "was_scored_now boolean, previous_sentiment string"
+RECOVERY_AUDIT = "n_texts bigint"
 
 
 def bulk_load(submissions: DataFrame, table: MessageTable, quarantine: Folder, run: str) -> None:
@@ -35,8 +43,10 @@ def bulk_load(submissions: DataFrame, table: MessageTable, quarantine: Folder, r
     validated = stage(without_accepted_bodies(validate_submissions(submissions)))
 
     def store() -> None:
-        numbered = assign_ids(validated.where(is_accepted()), ["received_at", "request_id"], above=table.highest_id())
-        table.append_messages(run, build_message_rows(numbered))
+        if not table.messages.has(run):
+            accepted = validated.where(is_accepted())
+            numbered = assign_ids(accepted, ["received_at", "request_id"], above=table.claim_ids(accepted.count()))
+            table.append_messages(run, build_message_rows(numbered, "request_id"))
 
     rejected = rejected_submissions(validated)
     concurrently(quarantine.spark, [store, lambda: submission_quarantine(quarantine).append(run, rejected)])
@@ -57,6 +67,19 @@ def merge_score_log(
     concurrently(quarantine.spark, [merge, report])
 
 
+def rebuild(message_records: DataFrame, score_records: DataFrame, target: MessageTable, quarantine: Folder) -> None:
+    """Recover a lost table from the two logs into ``target``, from which ingestion and write-back can go on.
+
+    The records that do not apply are set aside in ``messages`` and ``scores`` under ``quarantine``.
+    """
+    announced = stage(events.with_message_ids(events.decode_messages(message_records)))
+    messages = with_no_score_position(recovered_messages(announced.where(events.is_ok())))
+    target.fill(apply_newer_scores(messages, events.usable_scores(score_records)))
+    scores = flag_unknown_ids(events.decode_scores(score_records), target.scan_messages(), hot_score_ids(score_records))
+    for name, judged in {"messages": announced, "scores": scores}.items():
+        record_quarantine(quarantine / name).append("rebuild", events.rejected_records(judged))
+
+
 def backfill(messages: DataFrame, model: Model, target: MessageTable) -> None:
     """Write the messages to ``target``, scoring those that have a text but no label yet."""
     target.fill(score_messages(messages, model, only_unscored=True))

@@ -1,10 +1,10 @@
 """Jobs that train a model and put it into service."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from textscore.folders import Folder
 from textscore.operators.corpus import index_labels, prepare_posts
@@ -13,7 +13,7 @@ from textscore.operators.model import Model
 from textscore.operators.selection import Trial, best_trial, search_grid
 from textscore.operators.terms import Analyzer
 from textscore.operators.training import STANDARD, TrainingConfig, fit_model
-from textscore.sources.csv_corpus import QUOTED_TEXTS, read_labeled_csv
+from textscore.sources.csv_corpus import read_quoted_csv
 from textscore.sources.model_store import load_model, save_model
 
 logger = logging.getLogger(__name__)
@@ -47,13 +47,11 @@ def train_from_csv(
     model_folder: Folder,
     analyzer: Analyzer,
     config: TrainingConfig = STANDARD,
-    csv_options: Mapping[str, str] = QUOTED_TEXTS,
+    read_csv: Callable[[SparkSession, str], DataFrame] = read_quoted_csv,
 ) -> Quality:
     """Train on one CSV corpus, judge on another, and save the model with its quality in place of the previous one."""
-    training, validation = (
-        prepare_posts(read_labeled_csv(model_folder.spark, path, **csv_options))
-        for path in (training_path, validation_path)
-    )
+    spark = model_folder.spark
+    training, validation = (prepare_posts(read_csv(spark, path)) for path in (training_path, validation_path))
     model, quality = train_pipeline(training, validation, analyzer, config)
     save_model(model, model_folder, quality._asdict())
     return quality

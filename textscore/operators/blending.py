@@ -5,79 +5,67 @@ the number of posts in which that model saw the term, so a term that the new pos
 word enters with what the new posts say about it.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscore.operators.corpus import hold_out
-from textscore.operators.frames import top
 from textscore.operators.metrics import quality_per_model
 from textscore.operators.model import Model, ModelClass
 from textscore.operators.training import TrainingConfig, fit_model
-from textscore.operators.vocabulary import inverse_document_frequency
+from textscore.operators.vocabulary import MIN_DOC_COUNT, inverse_document_frequency
 
-# How much a new post may count against an old one. A batch is noisier than the corpus, so less is often better.
-TRUST_LEVELS = (1.0, 0.25)
+# How much a new post may count against an old one: more if the wording has drifted, less if the batch is just noisier.
+TRUST_LEVELS = (4.0, 1.0, 0.25, 0.05)
 
 
-def improve(old: Model, n_old: int, posts: DataFrame, config: TrainingConfig) -> tuple[Model, int]:
-    """The best of ``old`` and its blends with a model of prepared ``posts``, and the number of posts behind it.
+def improve(old: Model, n_old: int, posts: DataFrame, config: TrainingConfig) -> Model | None:
+    """A successor of ``old`` that has learnt from all prepared ``posts``, or None if they would not improve it.
 
-    A fifth of the posts is held out to make that choice, so a misleading batch does not replace a good model.
+    First a fifth of the posts is held out to choose how far to trust the rest. Only if some blend is then strictly
+    better than ``old`` is it made again from all posts, so a misleading batch does not replace a good model.
     """
-    training, held_out = hold_out(posts, "id")
-    new, n_new = fit_model(training, old.analyzer, config), training.count()
-    blends = [blend(old, n_old, new, n_new, config.vocabulary_size, trust) for trust in TRUST_LEVELS]
-    candidates = [*[(model, n_old + n_new) for model in blends], (replace(old, version=None), n_old)]
-    qualities = quality_per_model(held_out, [model for model, _ in candidates])
-    return max(zip(candidates, qualities), key=lambda judged: judged[1].weighted_f1 or 0.0)[0]
-
-
-def blend(old: Model, n_old: int, new: Model, n_new: int, vocabulary_size: int, trust: float = 1.0) -> Model:
-    """Average two models with the same labels, fitted on ``n_old`` and ``n_new`` posts.
-
-    Each new post counts ``trust`` times. The ``vocabulary_size`` terms found in the most posts are kept, with
-    their idf over all posts.
+    keyed = posts.withColumn("split_key", F.when(F.col("id").isNull(), F.hash("text")).otherwise(F.hash("id")))
+    training, held_out = hold_out(keyed, "split_key")
+    trial, n_training = fit_model(training, old.analyzer, config), training.count()
+    blends = [blend(old, n_old, trial, n_training, trust) for trust in TRUST_LEVELS]
+    before, *after = (quality.weighted_f1 or 0.0 for quality in quality_per_model(held_out, [old, *blends]))
+    if max(after) <= before:
+        return None
+    trust = TRUST_LEVELS[after.index(max(after))]
+    return blend(old, n_old, fit_model(posts, old.analyzer, config), posts.count(), trust)
+
+
+def blend(old: Model, n_old: int, new: Model, n_new: int, trust: float = 1.0) -> Model:
+    """Average two models fitted on ``n_old`` and ``n_new`` posts, with each new post counting ``trust`` times.
+
+    The result has every term of both, with its idf over all posts. ``new`` may lack some labels. Adding a constant to
+    all margins changes no probability, so it only moves the differences between the labels that it has.
     """
-    if sorted(old.labels) != sorted(new.labels):
-        raise ValueError(f"Cannot blend a model of {old.labels} with one of {new.labels}.")
-    places = range(len(old.labels))
-    doc_count = F.col("doc_count")
-    both = (
-        _evidence(old, n_old, old.labels)
-        .withColumn("say", doc_count)
-        .unionByName(_evidence(new, n_new, old.labels).withColumn("say", trust * doc_count))
-    )
-    mixed = [F.sum(F.col("say") * F.col("evidence")[place]) / F.sum("say") for place in places]
-    merged = both.groupBy("term").agg(F.sum("doc_count").alias("doc_count"), F.array(*mixed).alias("evidence"))
-    kept = top(merged, [F.desc("doc_count"), "term"], vocabulary_size)
-    terms = kept.withColumn("idf", inverse_document_frequency(doc_count, n_old + n_new)).select(
-        "term",
-        "idf",
-        F.transform("evidence", lambda value: F.coalesce(F.try_divide(value, "idf"), F.lit(0.0))).alias("weights"),
-    )
-    old_intercepts, new_intercepts = _centred_intercepts(old), _centred_intercepts(new)
-    new_share = trust * n_new / (n_old + trust * n_new)
-    classes = [
-        ModelClass(place, label, (1 - new_share) * old_intercepts[label] + new_share * new_intercepts[label])
-        for place, label in enumerate(old.labels)
-    ]
-    return Model(tuple(classes), terms, old.analyzer)
-
-
-def _evidence(model: Model, n_posts: int, labels: list[str]) -> DataFrame:
-    """Per term, the number of posts that its idf implies, and what an occurrence adds to the margin of each label.
-
-    Adding a constant to all margins changes no probability, so they are centred to make two models comparable.
-    """
-    weights: dict[str, Column] = dict(zip(model.labels, model.class_weights()))
-    mean = sum(weights.values()) / len(weights)
-    doc_count = F.greatest((n_posts + 1) / F.exp("idf") - 1, F.lit(1.0))
-    evidence = F.array(*[F.col("idf") * (weights[label] - mean) for label in labels])
-    return model.terms.select("term", doc_count.alias("doc_count"), evidence.alias("evidence"))
-
-
-def _centred_intercepts(model: Model) -> dict[str, float]:
-    mean = sum(model_class.intercept for model_class in model.classes) / len(model.classes)
-    return {model_class.label: model_class.intercept - mean for model_class in model.classes}
+    if not set(new.labels) <= set(old.labels):
+        raise ValueError(f"Cannot blend a model of {new.labels} into one of {old.labels}.")
+
+    def moved[T](before: dict[str, T], towards: dict[str, T], share: T) -> list[T]:
+        level = sum(before[label] - value for label, value in towards.items()) / len(towards)
+        steps = {label: share * (value + level - before[label]) for label, value in towards.items()}
+        return [before[label] + steps.get(label, 0.0) for label in old.labels]
+
+    def evidence(side: str, model: Model) -> dict[str, Column]:
+        return {label: F.coalesce(F.col(side)[place], F.lit(0.0)) for place, label in enumerate(model.labels)}
+
+    both = _evidence(old, n_old).toDF("term", "n_old", "old")
+    both = both.join(_evidence(new, n_new).toDF("term", "n_new", "new"), "term", "full").fillna({"n_new": 0.0})
+    # That the old model lacks a term counts as a few posts in which the term meant nothing.
+    share = trust * F.col("n_new") / (trust * F.col("n_new") + F.coalesce("n_old", F.lit(MIN_DOC_COUNT)))
+    idf = inverse_document_frequency(F.coalesce("n_old", F.lit(0.0)) + F.col("n_new"), n_old + n_new + 1)
+    weights = [value / F.col("idf") for value in moved(evidence("old", old), evidence("new", new), F.col("share"))]
+    terms = both.withColumns({"idf": idf, "share": share}).select("term", "idf", F.array(*weights).alias("weights"))
+
+    before, towards = ({c.label: c.intercept for c in model.classes} for model in (old, new))
+    intercepts = moved(before, towards, trust * n_new / (n_old + trust * n_new))
+    return Model(tuple(map(ModelClass, range(len(intercepts)), old.labels, intercepts)), terms, old.analyzer)
+
+
+def _evidence(model: Model, n_posts: int) -> DataFrame:
+    """Per term, the number of posts that its idf implies, and what an occurrence adds to the margin of each label."""
+    doc_count = F.least(F.greatest((n_posts + 1) / F.exp("idf") - 1, F.lit(1.0)), F.lit(n_posts))
+    return model.terms.select("term", doc_count, F.array(*[F.col("idf") * weight for weight in model.class_weights()]))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscore.functions.labels import LABEL_FOLDS, label_position, merge_labels
-from textscore.operators.bounded import collect_at_most
+from textscore.operators.bounded import broadcast_if_small, collect_at_most
 
 MAX_LABELS = 10_000
 
@@ -63,3 +63,10 @@ def index_labels(posts: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Add ``label_index``, the target's place in ``labels``, and drop posts with any other target."""
     known = posts.where(F.col("target").isin(*labels))
     return known.withColumn("label_index", label_position(F.col("target"), labels))
+
+
+def join_label_index(posts: DataFrame, index: DataFrame) -> DataFrame:
+    """``index_labels`` for a stored ``fit_label_index`` of any size. ``decoded_label`` is the index turned back."""
+    pairs = broadcast_if_small(index.select("label", "label_index"), index.count())
+    indexed = posts.join(pairs.toDF("target", "label_index"), "target")
+    return indexed.join(pairs.toDF("decoded_label", "label_index"), "label_index")

@@ -53,6 +53,13 @@ def share_within(count: str, *groups: str) -> Column:
     return F.try_divide(count, F.sum(count).over(Window.partitionBy(*groups)))
 
 
+def added_up(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The new totals of just the keys that have amounts. Both tables have the same columns, and keys may be null."""
+    sums = [F.sum(column).alias(column) for column in totals.columns if column not in keys]
+    both = totals.unionByName(amounts.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*sums, F.max("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the duration of a block. Lineage stays intact, so a lost executor only costs recomputation."""

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from textscore.folders import stage
 from textscore.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, decode_labels
-from textscore.functions.text import tags, tokenize
+from textscore.functions.text import tags, words
 from textscore.functions.times import day_of
-from textscore.operators.bounded import broadcast_if_small
-from textscore.operators.frames import share_within, top_per_group
+from textscore.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small
+from textscore.operators.frames import share_within, top_per_group, with_once
 from textscore.operators.model import Model, labels_by_version, predict
-from textscore.operators.terms import term_totals, with_letters
+from textscore.operators.terms import Analyzer, term_totals
 
 
 def _net_sentiment(total: str) -> Column:
@@ -50,25 +50,36 @@ def sentiment_by_tag(texts: DataFrame, model: Model) -> DataFrame:
 def sentiment_by_entity(texts: DataFrame, posts: DataFrame, model: Model) -> DataFrame:
     """Predicted sentiment per day around each ``entity`` of the labelled posts that a text names.
 
-    A text names an entity if the words of the cleaned name follow each other in the cleaned text. Texts meet only
-    the names that start with one of their words.
+    A text names an entity if it has its name, as ``_short_names`` gives it, as consecutive words. Mentions are counted
+    before they meet the names, so neither a common word nor a popular brand loads one task.
     """
-    words = F.array_remove(tokenize("letters"), "")
-    phrase = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    names = stage(
-        with_letters(posts.select("entity").distinct(), "entity")
-        .withColumn("words", words)
-        .select("entity", F.get("words", 0).alias("word"), phrase.alias("name"))
-    )
-    mentions = (
-        predict(texts, model)
-        .withColumn("words", words)
-        .select("ingested_at", "predicted", phrase.alias("phrase"), "words")
-        .withColumn("word", F.explode(F.array_distinct("words")))
-        .join(broadcast_if_small(names, names.count()), "word")
-        .where(F.contains("phrase", "name"))
+    names = stage(_short_names(posts.select("entity").distinct(), model.analyzer))
+    n_names, lengths = names.agg(F.count("*"), F.collect_set(F.size(F.split("name", " ")))).first()
+
+    def phrases(length: Column) -> Column:
+        return F.transform("words", lambda _, place: F.array_join(F.slice("words", place + 1, length), " "))
+
+    distinct_phrases = F.array_distinct(F.flatten(F.transform(F.lit(lengths).cast("array<int>"), phrases)))
+    mentions = with_once(predict(texts, model), "words", words("text")).select(
+        day_of("ingested_at").alias("ingest_day"), "predicted", F.explode(distinct_phrases).alias("name")
     )
-    return _predicted_mood(mentions.withColumn("ingest_day", day_of("ingested_at")), "ingest_day", "entity")
+    if n_names <= MAX_BROADCAST_ROWS:
+        mentions = mentions.join(broadcast_if_small(names, n_names), "name", "left_semi")
+    moods = _predicted_mood(mentions, "ingest_day", "name")
+    return moods.join(broadcast_if_small(names, n_names), "name").select("ingest_day", "entity", *moods.columns[2:])
+
+
+def _short_names(entities: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Add the ``name`` by which texts mention each entity: its first word, as in "Acme" for "Acme, Ltd".
+
+    All words are needed if the first is a stop word or starts another name too, or if a number follows it.
+    """
+    worded = entities.select("entity", words("entity").alias("words")).withColumn("head", F.get("words", 0))
+    is_unique = (F.min("words") == F.max("words")).alias("is_unique")
+    has_number = F.array_join(F.slice("words", 2, F.size("words")), "").rlike(r"\p{N}")
+    head_suffices = F.col("is_unique") & analyzer.is_term("head") & ~has_number
+    name = F.when(head_suffices, F.col("head")).otherwise(F.array_join("words", " "))
+    return worded.join(worded.groupBy("head").agg(is_unique), "head").select("entity", name.alias("name"))
 
 
 def label_shifts(texts: DataFrame, models: Mapping[int, Model], current: int) -> DataFrame:

@@ -80,6 +80,7 @@ def predict(df: DataFrame, model: Model, text: Column | str = "text") -> DataFra
 
     Adds ``predicted`` (the label), ``score`` (its probability), ``best_class`` (its place among the model's
     classes), ``margins`` and ``letters``. A text without known terms, or a null one, is decided by the intercepts.
+    A model too large to ship is joined instead, which a streaming job must do batch by batch, as all jobs here do.
     """
     margins = F.col("margins")
     scored = with_once(with_margins(with_letters(df, text), model), "margins", margins)

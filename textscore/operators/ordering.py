@@ -12,7 +12,7 @@ from functools import reduce
 from operator import and_
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -155,11 +155,21 @@ def _with_slice_no(table: DataFrame, columns: Sequence[str], cuts: list[dict]) -
     return with_once(table, _SLICE, F.col("bits")).drop("bits")
 
 
+def with_range_no(table: DataFrame, column: str, cuts: Sequence[int], name: str) -> DataFrame:
+    """Add how many of the ascending ``cuts`` lie below each row's value of an integer column."""
+    return _with_slice_no(table, [column], [{column: cut} for cut in cuts]).withColumnRenamed(_SLICE, name)
+
+
 def assign_ids(table: DataFrame, order_by: Sequence[str], above: int = 0) -> DataFrame:
     """Add consecutive ``id`` values, starting just above ``above``, along a unique order of a stored table."""
     return SlicedRows.of(table, [], order_by).with_row_number("id").to_frame().withColumn("id", F.col("id") + above)
 
 
+def numbers_per_row(spark: SparkSession) -> int:
+    """The most numbers that ``with_unique_numbers`` uses up for each row."""
+    return _MAX_TASKS_PER_CORE * parallelism(spark)
+
+
 def with_unique_numbers(df: DataFrame, name: str, above: int) -> DataFrame:
     """Add unique numbers greater than ``above``, with gaps and in no particular order, in one pass without a shuffle.
 
@@ -167,6 +177,6 @@ def with_unique_numbers(df: DataFrame, name: str, above: int) -> DataFrame:
     up 2**33 numbers per task and batch, and a long-running stream would overflow. Write the result before using it
     twice.
     """
-    n_tasks = _MAX_TASKS_PER_CORE * parallelism(df.sparkSession)
+    n_tasks = numbers_per_row(df.sparkSession)
     row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
     return df.coalesce(n_tasks).withColumn(name, row_in_task * n_tasks + F.spark_partition_id() + above + 1)

@@ -1,7 +1,7 @@
 """Spreading the hot keys of a join over many tasks."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -57,3 +57,10 @@ class HotKeys:
         hot = small_table(df.sparkSession, list(self.n_pieces.items()), f"hot_key bigint, {SALT} int")
         is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
         return df.join(broadcast_if_small(hot, len(self.n_pieces)), is_hot, "left").drop("hot_key").fillna({SALT: 1})
+
+
+def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on a key of any type. Rows of a hot key, null included, are dealt out by a hash of ``spread_by``."""
+    rows, table = (side.withColumn("key_hash", F.xxhash64(key)) for side in (rows, table))
+    hot = HotKeys.among(sample_for_salting(rows), "key_hash")
+    return hot.split(rows, *spread_by).join(hot.copied(table), [key, "key_hash", SALT], how).drop("key_hash", SALT)

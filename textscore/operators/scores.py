@@ -59,9 +59,14 @@ def flag_unknown_ids(decoded: DataFrame, messages: DataFrame, hot: HotKeys) -> D
     return matched.withColumn("status", status).select(*decoded.columns)
 
 
+def with_no_score_position(messages: DataFrame) -> DataFrame:
+    """Mark messages as not yet scored from the log, so that any score is newer."""
+    return messages.withColumn("score_position", F.lit(None).cast(schemas.LOG_POSITION))
+
+
 def apply_scores(messages: DataFrame, scores: DataFrame) -> DataFrame:
     """Update-only merge: each message takes its id's last score, if any, which ``updated`` then tells."""
-    merged = apply_newer_scores(messages.withColumn("score_position", F.lit(None).cast(schemas.LOG_POSITION)), scores)
+    merged = apply_newer_scores(with_no_score_position(messages), scores)
     return merged.select(*messages.columns, F.col("score_position").isNotNull().alias("updated"))
 
 

@@ -15,9 +15,11 @@ import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from textscore.operators.bounded import fetch_if_small
 from textscore.operators.frames import top_per_group
+from textscore.operators.salting import join_salted
 from textscore.operators.terms import Analyzer, term_counts
 
 # The most numbers (terms times vector width) that are shipped to every executor: 32 MB.
@@ -118,12 +120,12 @@ class TermVectors:
     terms, so texts with the same terms get the same sums to the last bit.
     """
 
-    def __init__(self, table: DataFrame, width: int, analyzer: Analyzer, max_numbers: int = MAX_SHIPPED_NUMBERS):
+    def __init__(self, table: DataFrame, width: int, analyzer: Analyzer, max_numbers: int | None = None):
         self._table = table.where(analyzer.is_term("term"))
         self._width = width
         self._analyzer = analyzer
         self.n_terms: int | None = None
-        if (shipped := fetch_if_small(self._table, max_numbers // width)) is not None:
+        if (shipped := fetch_if_small(self._table, (max_numbers or MAX_SHIPPED_NUMBERS) // width)) is not None:
             shipped = shipped.sort_by("term")
             self.n_terms = shipped.num_rows
             self._terms = shipped["term"].combine_chunks()
@@ -154,7 +156,7 @@ class TermVectors:
             entries = df.select(*keys, F.posexplode(rank("letters", place)).alias("rank_no", "entry"))
             ranked = entries.select(*keys, (F.col("rank_no") + 1).alias("rank_no"), "entry.*")
         else:
-            hits = term_counts(self._analyzer.with_terms(df), *keys, place).join(self._table, "term")
+            hits = self._hits(df, *keys, place)
             adding = hits.withColumn("contribution", F.col("term_count") * F.get("vector", place))
             ranked = top_per_group(adding.where(F.col("contribution") > 0), keys, [F.desc("contribution"), "term"], k)
         return ranked.select(*keys, "rank_no", "term", "term_count", "contribution")
@@ -167,8 +169,14 @@ class TermVectors:
             zeros,
             lambda sums, hit: F.zip_with(sums, hit["vector"], lambda so_far, value: so_far + hit["term_count"] * value),
         )
-        keyed = df.withColumn("text_digest", F.sha2("letters", 256))
-        texts = self._analyzer.with_terms(keyed.select("text_digest", "letters").distinct())
-        sums = term_counts(texts, "text_digest").join(self._table, "term").groupBy("text_digest").agg(total.alias(name))
-        summed = keyed.drop(name).join(sums, "text_digest", "left")
+        keyed = df.drop(name).withColumn("text_digest", F.sha2("letters", 256))
+        texts = keyed.where(F.col("letters").isNotNull()).select("text_digest", "letters").distinct()
+        sums = self._hits(texts, "text_digest").groupBy("text_digest").agg(total.alias(name))
+        # Rows with the same text, or with none, still differ in their ids or times.
+        spread_by = [field.name for field in keyed.schema if isinstance(field.dataType, AtomicType)]
+        summed = join_salted(keyed, sums, "text_digest", spread_by, "left")
         return summed.withColumn(name, F.coalesce(name, zeros)).drop("text_digest")
+
+    def _hits(self, df: DataFrame, *keep: str) -> DataFrame:
+        """Each distinct term of each text with its count and vector. Common terms are spread over many tasks."""
+        return join_salted(term_counts(self._analyzer.with_terms(df), *keep), self._table, "term", keep)

@@ -1,81 +1,102 @@
-"""Grouping texts into themes by spherical k-means over TF-IDF vectors."""
+"""Grouping texts into themes by spherical k-means over hashed TF-IDF vectors."""
+
+from dataclasses import dataclass
 
-import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscore.folders import stage
-from textscore.operators.bounded import broadcast_if_small
-from textscore.operators.frames import share_within, small_table, top, top_per_group
+from textscore.operators.frames import share_within, top, top_per_group
 from textscore.operators.model import Model, predict
-from textscore.operators.term_lookup import feature_rows, n_features, with_features
 from textscore.operators.terms import Analyzer, term_totals
-from textscore.operators.training import TrainingConfig, fetch_vocabulary, useful_tasks
+from textscore.operators.vocabulary import inverse_document_frequency
 
-# The theme of texts that hold no word of the theme vocabulary.
+# The theme of texts that hold nothing but stop words, mood words and rare words.
 NO_THEME = 0
 
-_VOCABULARY = TrainingConfig(vocabulary_size=2000, min_df=3)
-_N_MOOD_WORDS = 100
+# Every step of k-means is a Spark job, so a task with fewer texts costs more to start than to run.
+_MIN_TEXTS_PER_TASK = 20_000
 
 
-def _mood_words(model: Model, label: str) -> set[str]:
-    """The common terms that speak most for or against a label. They say how people feel, not what about."""
-    weights = model.class_weights()
-    lead = weights[model.labels.index(label)] - sum(weights) / len(weights) if label in model.labels else F.lit(0.0)
-    # A term occurs in about exp(-idf) of all texts, so this is its part in the variance of the label's margin.
-    influence = F.pow(F.col("idf") * lead, 2) * F.exp(-F.col("idf"))
-    strongest = top(model.terms, [influence.desc(), "term"], _N_MOOD_WORDS)
-    return {row.term for row in strongest.select("term").collect()}
+@dataclass(frozen=True)
+class ThemeConfig:
+    """Settings of a search for themes. Every term counts, however many there are.
+
+    Attributes:
+        n_themes: the most themes to form.
+        n_typical_terms: how many terms describe a theme.
+        min_df: the fewest texts that a term must share to bring them together.
+        n_mood_words: how many of the model's strongest terms to ignore. They say how people feel, not what about.
+        n_features: the width of the vectors into which terms are hashed.
+    """
 
+    n_themes: int = 8
+    n_typical_terms: int = 8
+    min_df: int = 3
+    n_mood_words: int = 100
+    n_features: int = 2**16
 
-def find_themes(texts: DataFrame, model: Model, label: str, n_themes: int = 8, n_terms: int = 8) -> DataFrame:
+
+def find_themes(texts: DataFrame, model: Model, label: str, config: ThemeConfig = ThemeConfig()) -> DataFrame:
     """Cluster all texts that the model gives ``label`` by what they talk about.
 
     One row per theme: its size and share, the mean confidence, its ``typical_terms`` from the most typical on, and
     the id of its most confidently labelled text. Every such text counts in exactly one theme.
     """
-    analyzer = Analyzer(model.analyzer.stop_words | _mood_words(model, label) | {""})
-    chosen = stage(predict(texts, model).where(F.col("predicted") == label).select("id", "score", "letters"))
+    analyzer = Analyzer(model.analyzer.stop_words | _mood_words(model, label, config.n_mood_words) | {""})
+    chosen = analyzer.with_terms(predict(texts, model).where(F.col("predicted") == label))
+    chosen = stage(chosen.select("id", "score", "terms"))
     n_texts = chosen.count()
-    vocabulary = fetch_vocabulary(term_totals(analyzer.with_terms(chosen)), n_texts, _VOCABULARY)
-    vocabulary = vocabulary.filter(pc.field("idf") > 0)
-    vectors = stage(with_features(chosen, vocabulary, analyzer).drop("letters"))
-    assigned = _assign_themes(vectors, min(n_themes, vocabulary.num_rows), useful_tasks(n_texts, vocabulary))
+    assigned = _assign_themes(chosen, n_texts, config)
     sizes = assigned.groupBy("theme_no").agg(
         F.count("*").alias("n_messages"),
         F.avg("score").alias("mean_score"),
         F.max_by("id", F.struct("score", "id")).alias("example_id"),
     )
-    return sizes.join(_typical_terms(assigned, vocabulary["term"].to_pylist(), n_terms), "theme_no", "left").select(
+    return sizes.join(_typical_terms(assigned, n_texts, config), "theme_no", "left").select(
         "theme_no", "n_messages", share_within("n_messages").alias("share"), "mean_score", "typical_terms", "example_id"
     )
 
 
-def _typical_terms(assigned: DataFrame, terms: list[str], n_terms: int) -> DataFrame:
+def _mood_words(model: Model, label: str, n_words: int) -> set[str]:
+    """The common terms that speak most for or against a label."""
+    weights = model.class_weights()
+    lead = weights[model.labels.index(label)] - sum(weights) / len(weights) if label in model.labels else F.lit(0.0)
+    # A term occurs in about exp(-idf) of all texts, so this is its part in the variance of the label's margin.
+    influence = F.pow(F.col("idf") * lead, 2) * F.exp(-F.col("idf"))
+    return {row.term for row in top(model.terms, [influence.desc(), "term"], n_words).select("term").collect()}
+
+
+def _assign_themes(texts: DataFrame, n_texts: int, config: ThemeConfig) -> DataFrame:
+    if n_texts == 0:
+        return texts.withColumn("theme_no", F.lit(NO_THEME))
+    counted = HashingTF(numFeatures=config.n_features, inputCol="terms", outputCol="counts").transform(texts)
+    idf = IDF(minDocFreq=config.min_df, inputCol="counts", outputCol="features").fit(counted)
+    vectors, n_themes = idf.transform(counted), min(config.n_themes, idf.idf.numNonzeros())
+    has_words = F.coalesce(F.array_max(F.unwrap_udt("features")["values"]), F.lit(0.0)) > 0
+    if n_themes < 2:
+        return vectors.withColumn("theme_no", F.when(has_words, 1).otherwise(NO_THEME))
+    worded = vectors.where(has_words)
+    k_means = KMeans(k=n_themes, distanceMeasure="cosine", maxIter=15, seed=0)
+    clusters = k_means.fit(worded.coalesce(n_texts // _MIN_TEXTS_PER_TASK + 1))
+    clustered = clusters.transform(worded).withColumn("theme_no", F.col("prediction") + 1).drop("prediction")
+    return clustered.unionByName(vectors.where(~has_words).withColumn("theme_no", F.lit(NO_THEME)))
+
+
+def _typical_terms(assigned: DataFrame, n_texts: int, config: ThemeConfig) -> DataFrame:
     """Per theme, the terms with the most weight in it, discounted by how much of their weight lies in other themes."""
-    names = small_table(assigned.sparkSession, list(enumerate(terms)), "term_index int, term string")
+    weight = F.col("total_count") * inverse_document_frequency(F.col("n_holders"), n_texts) * F.col("share")
     weights = (
-        feature_rows(assigned, "theme_no")
-        .groupBy("theme_no", "term_index")
-        .agg(F.sum("value").alias("weight"))
-        .withColumn("weight", F.col("weight") * share_within("weight", "term_index"))
-        .join(broadcast_if_small(names, len(terms)), "term_index")
+        term_totals(assigned, "theme_no")
+        .withColumn("n_holders", F.sum("doc_count").over(Window.partitionBy("term")))
+        .withColumn("share", share_within("total_count", "term"))
+        .where((F.col("n_holders") >= config.min_df) & (weight > 0))
     )
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"]
     return (
-        top_per_group(weights, ["theme_no"], [F.desc("weight"), "term"], n_terms)
+        top_per_group(weights, ["theme_no"], [weight.desc(), "term"], config.n_typical_terms)
         .groupBy("theme_no")
         .agg(F.array_join(in_rank_order, ", ").alias("typical_terms"))
     )
-
-
-def _assign_themes(vectors: DataFrame, n_themes: int, n_tasks: int) -> DataFrame:
-    has_words = n_features() > 0
-    if n_themes < 2:
-        return vectors.withColumn("theme_no", F.when(has_words, 1).otherwise(NO_THEME))
-    worded = vectors.where(has_words)
-    clusters = KMeans(k=n_themes, distanceMeasure="cosine", maxIter=15, seed=0).fit(worded.coalesce(n_tasks))
-    clustered = clusters.transform(worded).withColumn("theme_no", F.col("prediction") + 1).drop("prediction")
-    return clustered.unionByName(vectors.where(~has_words).withColumn("theme_no", F.lit(NO_THEME)))

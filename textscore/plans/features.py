@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscore.folders import output_folder
-from textscore.functions import labels, text
+from textscore.folders import output_folder, stage
+from textscore.functions import text
 from textscore.jobs.corpus import CorpusTable
 from textscore.operators import corpus, vocabulary
 from textscore.operators.messages import with_text
@@ -53,10 +53,9 @@ def fit_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_validation_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation labels turned into training's indexes and back, without the posts whose label training never saw."""
     data = Dataset(spark, data_dir)
-    known = list(corpus.fit_labels(corpus.prepare_posts(data.table("training_posts"))))
-    indexed = corpus.index_labels(corpus.prepare_posts(data.table("validation_posts")), known)
-    decoded = labels.decode_labels(F.col("label_index"), known)
-    return indexed.select("id", "entity", "label_index", decoded.alias("decoded_label"))
+    index = stage(fit_label_index(spark, data_dir))
+    indexed = corpus.join_label_index(corpus.prepare_posts(data.table("validation_posts")), index)
+    return indexed.select("id", "entity", "label_index", "decoded_label")
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

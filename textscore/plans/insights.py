@@ -1,16 +1,20 @@
 """What the stored messages say according to the current model, and how well that model still fits them."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscore.folders import output_folder
 from textscore.functions.labels import NEGATIVE
+from textscore.functions.text import clean_text
 from textscore.operators import drift, insights, sketches
 from textscore.operators.corpus import prepare_posts
 from textscore.operators.messages import having_text, listing
 from textscore.operators.model import class_rows, predict
-from textscore.operators.themes import find_themes
+from textscore.operators.themes import ThemeConfig, find_themes
 from textscore.sources.dataset import Dataset
+from textscore.sources.mllib import export_pipeline
 from textscore.sources.model_store import load_model, save_model
 
 # Probabilities below this are reported as 0.
@@ -42,6 +46,16 @@ def class_probabilities(spark: SparkSession, data_dir: str, out_dir: str | None
     return rows.withColumn("probability", F.when(probability < NEGLIGIBLE, 0.0).otherwise(probability))
 
 
+def export_portable_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the current model as an MLlib pipeline, and label the stored messages with that, loaded again."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir) / "pipeline"
+    export_pipeline(data.model, folder)
+    cleaned = _texts(data).select("id", clean_text("text").alias("cleaned_text"))
+    scored = PipelineModel.load(folder.path).transform(cleaned)
+    score = F.get(vector_to_array("probability"), F.col("prediction").cast("int"))
+    return scored.select("id", "prediction", "predicted_label", score.alias("score"))
+
+
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message, the three terms that pushed most towards its predicted label."""
     data = Dataset(spark, data_dir)
@@ -83,6 +97,12 @@ def negative_message_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_themes(_texts(data), data.model, NEGATIVE)
 
 
+def feedback_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subjects of the complaints that came through the feedback form."""
+    data = Dataset(spark, data_dir)
+    return find_themes(having_text(data.spread("feedback_messages")), data.model, NEGATIVE, ThemeConfig(n_themes=12))
+
+
 def cleaning_loss_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, what each cleaning rule removes and how many messages are left with nothing to score."""
     data = Dataset(spark, data_dir)

@@ -1,9 +1,16 @@
 """DuckDB statements of the queries in ``insights``."""
 
-from textscore.plans.shared_sql import CLEANING_RULES, STEPS, class_scores, cleaned, predicted, terms
+from textscore.plans.shared_sql import CLEANING_RULES, STEPS, class_scores, predicted, terms
 
 PREDICT_MESSAGES = f"{STEPS} SELECT id, predicted AS sentiment, confidence AS score FROM {predicted('texts')}"
 
+EXPORT_PORTABLE_MODEL = f"""{STEPS},
+places AS (
+    SELECT class_index, (row_number() OVER (ORDER BY class_index) - 1)::DOUBLE AS prediction
+    FROM model_classes WHERE model_version = (FROM current_version))
+SELECT id, prediction, predicted AS predicted_label, confidence AS score
+FROM {predicted("texts")} JOIN places USING (class_index)"""
+
 CLASS_PROBABILITIES = f"""{STEPS}
 SELECT id, class_index, label, margin, CASE WHEN probability < 1e-12 THEN 0 ELSE probability END AS probability,
        is_predicted
@@ -40,9 +47,18 @@ SELECT ingested_at::DATE AS ingest_day, source, count(*) AS n_messages, count(se
        avg(score) FILTER (sentiment IS NOT NULL) AS mean_score
 FROM listed GROUP BY ingest_day, source"""
 
+_SPACED_WORDS = f"array_to_string(regexp_extract_all({CLEANING_RULES[0]}, '[\\pL\\pM\\pN]+'), ' ')"
+
 DAILY_SENTIMENT_BY_ENTITY = f"""{STEPS},
-names AS (SELECT DISTINCT entity, trim({cleaned("entity")}) AS name FROM training_posts),
-phrases AS (SELECT ingest_day, predicted, ' ' || {cleaned("text")} || ' ' AS phrase FROM {predicted("texts")})
+entities AS (
+    SELECT DISTINCT entity, {_SPACED_WORDS.format("entity")} AS whole, split_part(whole, ' ', 1) AS head
+    FROM training_posts),
+names AS (
+    SELECT entity, CASE WHEN count(DISTINCT whole) OVER (PARTITION BY head) > 1 OR regexp_matches(whole, ' .*\\pN')
+                             OR head IN (SELECT word FROM stop_words) THEN whole ELSE head END AS name
+    FROM entities),
+phrases AS (
+    SELECT ingest_day, predicted, ' ' || {_SPACED_WORDS.format("text")} || ' ' AS phrase FROM {predicted("texts")})
 SELECT ingest_day, entity, count(*) AS n_messages, count(*) FILTER (predicted = 'Positive') AS n_positive,
        count(*) FILTER (predicted = 'Negative') AS n_negative, (n_positive - n_negative) / n_messages AS net_sentiment
 FROM phrases JOIN names ON name <> '' AND contains(phrase, ' ' || name || ' ') GROUP BY ingest_day, entity"""

@@ -38,8 +38,8 @@ def bulk_load_submissions(spark: SparkSession, data_dir: str, out_dir: str | Non
     data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
     table = copy_of_messages(data, out / "table")
     jobs.bulk_load(data.spread("submissions"), table, out / "rejected", run="submissions")
-    old = table.messages.read(["stored_messages"]).withColumn("is_new", F.lit(False))
-    new = table.messages.read(["submissions"]).withColumn("is_new", F.lit(True))
+    old = table.messages.read_part("stored_messages").withColumn("is_new", F.lit(False))
+    new = table.messages.read_part("submissions").withColumn("is_new", F.lit(True))
     return listing(old.unionByName(new), "is_new").select("id", "is_new", "text", "source", "sentiment", "ingested_at")
 
 
@@ -53,6 +53,15 @@ def merge_score_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
     return merged.select("id", "updated", "sentiment", "score", n_members.alias("n_members"), "processed_data")
 
 
+def rebuild_message_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The message table as recovered from the two logs alone, with the number of rival texts for each id."""
+    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    table = MessageTable(out / "table")
+    jobs.rebuild(data.spread("message_events"), data.spread("score_events"), table, out / "rejected")
+    recovered = listing(table.scan_messages(jobs.RECOVERY_AUDIT), "n_texts")
+    return recovered.select("id", "text", "sentiment", "score", "ingested_at", "n_texts")
+
+
 def backfill_unscored_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The message table after scoring the messages that never got a label."""
     data, table = Dataset(spark, data_dir), MessageTable(output_folder(spark, out_dir) / "table")

@@ -18,6 +18,13 @@ rescored AS (
     SELECT id, sentiment AS old_sentiment, {stored_spelling("predicted")} AS new_sentiment, confidence
     FROM {predicted("texts")})"""
 
+REBUILD_MESSAGE_TABLE = f"""{STEPS},
+firsts AS (
+    SELECT id, text, coalesce(written_at, logged_at) AS ingested_at,
+           count(DISTINCT text) OVER (PARTITION BY id) AS n_texts
+    FROM identified QUALIFY row_number() OVER (PARTITION BY id ORDER BY logged_at, partition_no, log_offset) = 1)
+SELECT id, text, sentiment, score, ingested_at, n_texts FROM firsts LEFT JOIN winners USING (id)"""
+
 BACKFILL_UNSCORED_MESSAGES = f"""{_RESCORED}
 SELECT id, new_sentiment IS NOT NULL AS backfilled, coalesce(new_sentiment, sentiment) AS sentiment,
        coalesce(confidence, score) AS score

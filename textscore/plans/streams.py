@@ -2,21 +2,26 @@
 
 import logging
 from concurrent.futures import ThreadPoolExecutor, wait
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscore.folders import Folder, output_folder
+from textscore.folders import Folder, output_folder, stage
+from textscore.functions.labels import folds_for
+from textscore.functions.times import is_within
+from textscore.jobs.messages import bulk_load
 from textscore.operators.corpus import index_labels, prepare_posts
-from textscore.operators.events import published_messages
-from textscore.operators.frames import small_table
+from textscore.operators.events import published_messages, usable_scores
+from textscore.operators.frames import concurrently, small_table
 from textscore.operators.messages import listing
 from textscore.operators.metrics import quality_per_model
 from textscore.operators.model import Model
 from textscore.operators.training import fit_model
 from textscore.plans.messages import copy_of_messages
 from textscore.sources.dataset import Dataset
-from textscore.sources.logs import FileLog
+from textscore.sources.logs import FileLog, Selection
 from textscore.sources.message_table import RECEIPT, MessageTable
 from textscore.sources.model_store import generations, load_model, load_notes, save_model
 from textscore.streaming import ingest, monitors
@@ -33,6 +38,8 @@ logger = logging.getLogger(__name__)
 # A reader beside the live service doubles its pause after each listing, so that it cannot starve the streams.
 _FIRST_PAUSE_SECONDS = 1.0
 
+LOOKUP_PERIOD = (datetime(2026, 3, 9, 19), datetime(2026, 3, 9, 23))
+
 
 def _score_whole_log(data: Dataset, model: Model, out: Folder) -> DataFrame:
     save_model(model, out / "model")
@@ -74,6 +81,26 @@ def ingest_submission_stream(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
+def ingest_with_several_writers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The message table after two streams and a bulk load added a third of the submissions each, all at once."""
+    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    table, writer_no = copy_of_messages(data, out / "table"), F.pmod("request_id", F.lit(3)).cast("int")
+
+    def stream(number: int) -> None:
+        own = Selection(data.source("submissions"), writer_no == number)
+        job = own, MessageTable(out / "table"), FileLog(out / "message_log"), out / f"progress-{number}"
+        ingest.ingest_stream(*job, UNTIL_CAUGHT_UP).awaitTermination()
+
+    def load() -> None:
+        own = data.spread("submissions").where(writer_no == 2)
+        bulk_load(own, MessageTable(out / "table"), out / "rejected", run="backlog")
+
+    concurrently(spark, [partial(stream, 0), partial(stream, 1), load])
+    return table.scan_messages(RECEIPT).select(
+        "id", "request_id", writer_no.alias("writer_no"), "raw_data.*", "ingested_at"
+    )
+
+
 def write_back_score_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The message table after every streamed score has been written onto its message."""
     data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
@@ -82,6 +109,41 @@ def write_back_score_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     return listing(table.scan_messages())
 
 
+def compact_message_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every message in two snapshots: one taken while scores were still being written back, and one afterwards."""
+    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    table = copy_of_messages(data, out / "table")
+
+    def write_back(is_early: bool) -> None:
+        scores = Selection(data.source("score_events"), (F.col("partition_no") < 2) == is_early)
+        write_back_stream(scores, table, out / ("early" if is_early else "late"), UNTIL_CAUGHT_UP).awaitTermination()
+
+    write_back(is_early=True)
+    first, _ = concurrently(spark, [partial(table.compact, table.extent()), partial(write_back, is_early=False)])
+    earlier = listing(table.snapshot(first)).select("id", "sentiment", "score")
+    later = listing(table.snapshot(table.compact()))
+    return earlier.toDF("id", "snapshot_sentiment", "snapshot_score").join(later, "id")
+
+
+def lookup_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: tuple[datetime, datetime] = LOOKUP_PERIOD
+) -> DataFrame:
+    """The messages that were stored in a period, and those that were scored in it, fetched by time and by id."""
+    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    table = copy_of_messages(data, out / "table")
+    write_back_stream(data.source("score_events"), table, out / "progress", UNTIL_CAUGHT_UP).awaitTermination()
+    table.compact()
+    scored = usable_scores(data.table("score_events").where(is_within("logged_at", *period)))
+    ids = stage(scored.select("id").distinct())
+
+    def answer(kind: str, rows: DataFrame) -> DataFrame:
+        found = F.col("ingested_at").isNotNull().alias("found")
+        return rows.select(F.lit(kind).alias("lookup_kind"), "id", found, *rows.columns[1:])
+
+    by_time, by_id = listing(table.ingested_between(*period)), ids.join(listing(table.lookup(ids)), "id", "left")
+    return answer("time", by_time).union(answer("id", by_id))
+
+
 def archive_raw_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flat archive of every raw payload of the message log."""
     out = output_folder(spark, out_dir)
@@ -186,18 +248,26 @@ def stream_incremental_training(spark: SparkSession, data_dir: str, out_dir: str
 
     Generation 1 is the model before any update.
     """
-    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    return _learn(Dataset(spark, data_dir), "training_posts", "validation_posts", output_folder(spark, out_dir))
+
+
+def learn_drifting_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same for the feed of posts labelled since the model was saved, whose wording has moved on."""
+    return _learn(Dataset(spark, data_dir), "labelled_feed", "feed_validation_posts", output_folder(spark, out_dir))
+
+
+def _learn(data: Dataset, training: str, validation: str, out: Folder) -> DataFrame:
     folder = out / "model"
     if not generations(folder):
         save_model(data.model, folder)
-    learn_stream(data.source("training_posts"), folder, out / "progress", UNTIL_CAUGHT_UP).awaitTermination()
-    numbers = generations(folder)
-    posts = index_labels(prepare_posts(data.spread("validation_posts")), data.model.labels)
+    learn_stream(data.source(training), folder, out / "progress", UNTIL_CAUGHT_UP).awaitTermination()
+    numbers, labels = generations(folder), data.model.labels
+    posts = index_labels(prepare_posts(data.spread(validation), folds=folds_for(labels)), labels)
     qualities = quality_per_model(posts, [load_model(folder, number) for number in numbers])
     rows = [
         (number, load_notes(folder, number).get("n_new_posts", 0), *quality)
         for number, quality in zip(numbers, qualities)
     ]
     return small_table(
-        spark, rows, "generation int, n_new_posts bigint, n_rows bigint, accuracy double, weighted_f1 double"
+        out.spark, rows, "generation int, n_new_posts bigint, n_rows bigint, accuracy double, weighted_f1 double"
     )

@@ -4,6 +4,24 @@ from textscore.plans.shared_sql import STEPS, predicted, stored_spelling, terms
 
 WRITE_BACK_SCORE_STREAM = f"{STEPS} FROM written_back"
 
+COMPACT_MESSAGE_TABLE = f"""{STEPS},
+early AS (
+    FROM ok_scores WHERE partition_no < 2
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY logged_at DESC, partition_no DESC, log_offset DESC) = 1)
+SELECT id, coalesce(e.sentiment, l.sentiment) AS snapshot_sentiment, coalesce(e.score, l.score) AS snapshot_score,
+       w.* EXCLUDE (id)
+FROM written_back w JOIN listed l USING (id) LEFT JOIN early e USING (id)"""
+
+_IN_PERIOD = "{0} >= TIMESTAMP '2026-03-09 19:00:00' AND {0} < TIMESTAMP '2026-03-09 23:00:00'"
+
+LOOKUP_MESSAGES = f"""{STEPS}
+SELECT 'time' AS lookup_kind, id, true AS found, * EXCLUDE (id)
+FROM written_back WHERE {_IN_PERIOD.format("ingested_at")}
+UNION ALL
+SELECT 'id', asked.id, w.id IS NOT NULL, w.* EXCLUDE (id)
+FROM (SELECT DISTINCT id FROM ok_scores WHERE {_IN_PERIOD.format("logged_at")}) asked
+LEFT JOIN written_back w ON w.id = asked.id"""
+
 STREAM_HOURLY_SENTIMENT = f"""{STEPS}
 SELECT date_trunc('hour', coalesce(written_at, logged_at)) AS hour_start, predicted AS sentiment, count(*) AS n_events,
        avg(confidence) AS mean_score
@@ -63,6 +81,10 @@ SELECT request_id, text, source, received_at AS ingested_at, text AS event_text,
        epoch(date_trunc('second', received_at))::BIGINT AS event_timestamp
 FROM accepted"""
 
+MESSAGES_OF_SEVERAL_WRITERS = f"""{STEPS}
+SELECT request_id, ((request_id % 3 + 3) % 3)::INT AS writer_no, text, source, received_at AS ingested_at FROM accepted
+UNION ALL SELECT NULL, NULL, text, source, ingested_at FROM listed"""
+
 SERVED_SUBMISSIONS = f"""{STEPS}
 SELECT request_id, text, source, {stored_spelling("predicted")} AS sentiment, confidence AS score,
        received_at AS ingested_at

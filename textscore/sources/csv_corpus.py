@@ -1,20 +1,15 @@
 """Labelled posts as headerless CSV records of ``id,entity,sentiment,text``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textscore.functions.identifiers import parse_id
-from textscore.operators.frames import with_once
+from textscore.operators.frames import parallelism, with_once
 
 COLUMNS = ("id", "entity", "sentiment", "text")
 
-# The dialect of RFC 4180, in which texts may hold quotes and line breaks. Spark cannot split such files,
-# so a large corpus should come as many of them.
-QUOTED_TEXTS = {"multiLine": "true", "escape": '"'}
-
-# The same for files known to end their records with a line feed. Spark otherwise takes the first line break of a
-# file for the separator, and turns that kind of break into a line feed inside texts too.
-QUOTED_TEXTS_LF = QUOTED_TEXTS | {"lineSep": "\n"}
+# A longer stretch between two quotes is taken for damage, before it can fill an executor's memory.
+MAX_RECORD_BYTES = 2**26
 
 # A line with more commas than maxColumns would fail the read even in permissive mode.
 _LENIENT = {"mode": "PERMISSIVE", "maxColumns": "1000000"}
@@ -25,18 +20,66 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 def read_labeled_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read the four columns by position. No line fails the read: what is missing or not a number becomes null.
 
-    By default every line is a record, so files can be split but quoted line breaks tear a text apart.
-    Pass ``**QUOTED_TEXTS`` to keep texts intact.
+    Every line is a record, so a quoted line break tears a text apart. ``read_quoted_csv`` keeps texts intact.
     """
     as_text = ", ".join(f"{column} string" for column in COLUMNS)
     rows = spark.read.schema(as_text).options(**_LENIENT | options).csv(path)
     return rows.withColumn("id", parse_id(F.col("id")))
 
 
+def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the dialect of RFC 4180 without loss. Records may end in LF or CRLF, and texts may hold either.
+
+    A damaged record, such as one with an unclosed quote, fails the read with an error that shows it. Unlike Spark's
+    ``multiLine`` mode, this splits a large file over many tasks.
+    """
+    parsed = parse_csv_records(_records(spark, path))
+    return parsed.where(F.col("well_formed") | _refusal(F.col("csv_text"))).select(*COLUMNS)
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file`` and ``csv_text`` of each record.
+
+    A record of several lines starts and ends with the only two of them that have an odd number of quotes. So the
+    number of odd lines before a line tells which record it belongs to, and each block of a file can count its own.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("n_odd"),
+        F.col("value").alias("csv_text"),
+    )
+    n_odd, in_block = F.col("n_odd"), Window.partitionBy("file", "block").orderBy("line_no")
+    blocks = lines.groupBy("file", "block").agg(F.sum(n_odd).alias("n_odd"))
+    carried = (F.sum(n_odd).over(Window.partitionBy("file").orderBy("block")) - n_odd).alias("carried")
+    n_before = F.col("carried") + F.sum(n_odd).over(in_block) - n_odd
+    record_no = F.when(n_before % 2 + n_odd > 0, -1 - F.shiftright(n_before, 1)).otherwise(F.col("line_no"))
+
+    def joined(order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, "csv_text")))["csv_text"], "\n")
+
+    return (
+        lines.withColumn("line_no", F.monotonically_increasing_id())
+        .join(blocks.select("file", "block", carried), ["file", "block"])
+        .withColumn("record_no", record_no)
+        .groupBy("file", "block", "record_no")
+        .agg(joined("line_no").alias("csv_text"))
+        .where((F.octet_length("csv_text") <= MAX_RECORD_BYTES) | _refusal(F.col("csv_text")))
+        .repartition(parallelism(spark), "file", "record_no")
+        .groupBy("file", "record_no")
+        .agg(F.regexp_replace(joined("block"), r"\r\z", "").alias("csv_text"))
+        .where("csv_text <> ''")
+    )
+
+
+def _refusal(record: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("Damaged CSV record in "), "file", F.lit(": "), F.substring(record, 1, 200)))
+
+
 def write_labeled_csv(posts: DataFrame, path: str) -> None:
-    """Write posts to a new folder, from which reading with ``QUOTED_TEXTS_LF`` gives them back unchanged."""
+    """Write posts to a new folder, from which ``read_quoted_csv`` gives them back unchanged."""
     untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    posts.select(*COLUMNS).write.options(quoteAll="true", **QUOTED_TEXTS_LF, **untrimmed).csv(path)
+    posts.select(*COLUMNS).write.options(quoteAll="true", escape='"', lineSep="\n", **untrimmed).csv(path)
 
 
 def parse_csv_records(records: DataFrame) -> DataFrame:

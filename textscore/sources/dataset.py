@@ -10,16 +10,19 @@ from textscore.operators.bounded import collect_at_most
 from textscore.operators.model import Model
 from textscore.operators.terms import Analyzer
 from textscore.sources.logs import FileSource
-from textscore.sources.model_store import models_from_tables
+from textscore.sources.model_store import current_model, models_from_tables
 
 TABLES = {
     "training_posts": schemas.LABELED_POSTS,
     "validation_posts": schemas.LABELED_POSTS,
+    "labelled_feed": schemas.LABELED_POSTS,
+    "feed_validation_posts": schemas.LABELED_POSTS,
     "polarity_posts": schemas.POLARITY_POSTS,
     "documents": schemas.DOCUMENTS,
     "csv_records": schemas.CSV_RECORDS,
     "submissions": schemas.SUBMISSIONS,
     "stored_messages": schemas.MESSAGES,
+    "feedback_messages": schemas.MESSAGES,
     "message_events": schemas.LOG_RECORDS,
     "score_events": schemas.LOG_RECORDS,
     "model_classes": schemas.MODEL_CLASSES,
@@ -50,13 +53,12 @@ class Dataset:
 
         Tables in many files, as all large ones are, come back without a shuffle.
         """
-        table = self.table(name)
-        n_tasks = self._tasks_if_too_few(name, table)
+        table, n_tasks = self.table(name), self._tasks_if_too_few(name)
         return table.repartition(n_tasks) if n_tasks else table
 
     def source(self, name: str) -> FileSource:
         """A table as the source of a stream, spread in the same way."""
-        return FileSource(self._folder(name), TABLES[name], self._tasks_if_too_few(name, self.table(name)))
+        return FileSource(self._folder(name), TABLES[name], self._tasks_if_too_few(name))
 
     @cached_property
     def analyzer(self) -> Analyzer:
@@ -68,18 +70,17 @@ class Dataset:
         """All model versions, oldest first."""
         return models_from_tables(self.table("model_classes"), self.table("model_terms"), self.analyzer)
 
-    @property
+    @cached_property
     def model(self) -> Model:
         """The current model, which is the highest version."""
-        return self.models[max(self.models)]
+        return current_model(self.table("model_classes"), self.table("model_terms"), self.analyzer)
 
     def _folder(self, name: str) -> Folder:
         return self._root / f"{name}.parquet"
 
-    def _tasks_if_too_few(self, name: str, table: DataFrame) -> int | None:
-        n_cores, n_files = self._root.spark.sparkContext.defaultParallelism, len(table.inputFiles())
+    def _tasks_if_too_few(self, name: str) -> int | None:
+        n_cores, (n_files, n_bytes) = self._root.spark.sparkContext.defaultParallelism, self._folder(name).size()
         if 2 * n_files > n_cores:
             return None
-        n_bytes = self._folder(name).n_bytes()
         n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
         return n_tasks if n_tasks >= 2 * max(n_files, n_bytes // _ROW_GROUP_BYTES) else None

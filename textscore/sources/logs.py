@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from typing import Literal, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscore import schemas
@@ -73,25 +73,39 @@ class FileSource:
 
 
 class FileLog(FileSource):
-    """A log in a folder, with one writer at a time. Publishing is exactly once: a repeated part is skipped."""
+    """A log in a folder. Publishing is exactly once: a repeated part is skipped."""
 
     def __init__(self, folder: Folder, min_partitions: int | None = None, **options: str):
         super().__init__(folder.create(), schemas.LOG_RECORDS, min_partitions, **options)
-        self._parts = PartTable(folder, schemas.LOG_RECORDS)
+        self._parts = PartTable(folder, schemas.LOG_RECORDS, spans={"offset": F.col("log_offset")})
 
     def publish(self, part: str, records: DataFrame) -> None:
         """Append records above all earlier offsets. Equal keys share a partition; unkeyed records are spread."""
-        if self._parts.has(part):
-            return
-        highest = self._parts.highest("log_offset")
-        numbered = with_unique_numbers(records, "log_offset", above=-1 if highest is None else highest)
-        spread_by = F.coalesce("message_key", F.col("log_offset").cast("string"))
-        now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds")
-        placement = {
-            "partition_no": F.pmod(F.hash(spread_by), F.lit(N_PARTITIONS)),
-            "logged_at": F.lit(now).cast("timestamp_ntz"),
-        }
-        self._parts.append(part, numbered.withColumns(placement))
+
+        def placed(highest: int | None) -> DataFrame:
+            numbered = with_unique_numbers(records, "log_offset", above=-1 if highest is None else highest)
+            spread_by = F.coalesce("message_key", F.col("log_offset").cast("string"))
+            now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds")
+            placement = {
+                "partition_no": F.pmod(F.hash(spread_by), F.lit(N_PARTITIONS)),
+                "logged_at": F.lit(now).cast("timestamp_ntz"),
+            }
+            return numbered.withColumns(placement)
+
+        self._parts.append_above(part, "offset", placed)
+
+
+class Selection:
+    """The rows of a source that meet a condition, for one of several jobs that share the source."""
+
+    def __init__(self, source: Source, condition: Column):
+        self._source = source
+        self._condition = condition
+        self.can_seek = source.can_seek
+
+    def stream(self, start: StartPosition = "earliest") -> DataFrame:
+        """Those rows as a stream."""
+        return self._source.stream(start).where(self._condition)
 
 
 class KafkaLog:
@@ -137,8 +151,10 @@ class LoggedSubmissions:
 
     def stream(self, start: StartPosition = "earliest") -> DataFrame:
         """The records as ``schemas.SUBMISSIONS``. A request's id is its offset and four digits of partition."""
+        too_many = F.raise_error(f"Request ids would collide with more than {self._MAX_PARTITIONS:,} partitions.")
+        partition = F.when(F.col("partition_no") < self._MAX_PARTITIONS, F.col("partition_no")).otherwise(too_many)
         return self._log.stream(start).select(
-            (F.col("log_offset") * self._MAX_PARTITIONS + F.col("partition_no")).alias("request_id"),
+            (F.col("log_offset") * self._MAX_PARTITIONS + partition).alias("request_id"),
             F.col("logged_at").alias("received_at"),
             F.col("payload").cast("string").alias("body"),
         )

@@ -1,20 +1,54 @@
 """The message table on Parquet."""
 
-import json
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from textscore import schemas
 from textscore.folders import Folder
+from textscore.functions.times import epoch_seconds, is_within
+from textscore.operators.key_ranges import BatchKeys
+from textscore.operators.ordering import with_range_no
 from textscore.operators.scores import apply_newer_scores
 from textscore.sources.logs import FileSource
-from textscore.sources.parts import PartTable
+from textscore.sources.parts import PartTable, Series, Span, overlaps
 
 # The audit column through which a sender finds the id of their message.
 RECEIPT = "request_id bigint"
 
+ROWS_PER_RANGE = 4_000_000
+
 _POSITION = f"score_position {schemas.LOG_POSITION}"
-_CONTENTS = "_parts.json"
+
+
+class Extent(NamedTuple):
+    """How many parts of scores and of messages a table had at some moment."""
+
+    scores: int = 0
+    messages: int = 0
+
+
+class IdRange(NamedTuple):
+    """A file of compacted messages, sorted by id. The files of a snapshot do not overlap."""
+
+    ids: Span
+    seconds: Span
+    n_rows: int
+    snapshot: int
+    name: str
+
+
+class _Contents(NamedTuple):
+    """Ranges of the last snapshot, and the numbers of parts that came after it."""
+
+    ranges: Sequence[IdRange]
+    scores: Sequence[int]
+    messages: Sequence[int]
 
 
 class MessageTable:
@@ -22,21 +56,36 @@ class MessageTable:
 
     Scores can hit any row, so updating Parquet in place would rewrite most files for every micro-batch. Here a
     batch writes only its own rows, and ``compact`` pays for the merge once on behalf of all later readers.
-    One job may append messages while a second records scores and a third compacts.
+    Any number of jobs may append messages, record scores and compact at the same time.
     """
 
-    def __init__(self, folder: Folder):
-        self.messages = PartTable(folder / "messages", schemas.MESSAGES)
-        self.scores = PartTable(folder / "scores", schemas.SCORES)
-        self._snapshots = PartTable(folder / "snapshots", schemas.MESSAGES)
+    def __init__(self, folder: Folder, rows_per_range: int = ROWS_PER_RANGE):
+        self.messages = PartTable(folder / "messages", schemas.MESSAGES, {"id": F.col("id"), "seconds": _seconds()})
+        self.scores = PartTable(folder / "scores", schemas.SCORES, {"id": F.col("id")})
+        self._spark = folder.spark
+        self._snapshots = Series(folder / "snapshots", remembered_notes=2)
+        self._claims = Series(folder / "id_claims", remembered_notes=1)
+        self._rows_per_range = rows_per_range
+
+    def claim_ids(self, n_ids: int) -> int:
+        """Reserve ``n_ids`` ids just above the one returned, which is at least any that is stored or reserved.
+
+        A writer that dies leaves a gap, and holds up nobody.
+        """
+        while True:
+            last = self._claims.last()
+            above = max(self.messages.highest("id") or 0, self._claims.note(last)["up_to"] if last else 0)
+            with self._claims.folder.drafting() as draft:
+                if self._claims.publish(draft, last + 1, {"up_to": above + n_ids}):
+                    return above
 
     def append_messages(self, part: str, rows: DataFrame) -> None:
-        """Insert rows with new ids, once per ``part``. Columns beyond the table's schema are kept as an audit trail."""
+        """Insert rows with claimed ids, once per ``part``. Columns beyond the schema are kept as an audit trail."""
         self.messages.append(part, rows)
 
     def fill(self, rows: DataFrame) -> None:
         """Give a new table its first content. Doing so again is an error, as it would repeat ids or lose rows."""
-        if self.messages.folder.names():
+        if self.messages.last():
             raise FileExistsError(f"{self.messages.folder.path} already holds messages; write to a new table.")
         self.append_messages("initial", rows)
 
@@ -44,39 +93,115 @@ class MessageTable:
         """Write scores of stored messages back, once per ``part``. A later score in the log always wins."""
         self.scores.append(part, scores)
 
-    def scan_messages(self, audit_columns: str = "") -> DataFrame:
-        """Every message with its current ``processed_data``, and with the declared audit columns."""
-        return self._merged(self._parts(), audit_columns).drop("score_position")
-
-    def compact(self) -> None:
-        """Write a snapshot with all scores patched in. Readers then merge only what has been added since.
-
-        Of the audit columns, a snapshot keeps the receipt.
-        """
-        parts, snapshots = self._parts(), self._snapshots.folder
-        with snapshots.publishing(f"{int(max(snapshots.names(), default=0)) + 1:08d}") as draft:
-            self._merged(parts, RECEIPT).write.parquet(draft.path)
-            draft.publish_text(_CONTENTS, json.dumps(parts))
+    def extent(self) -> Extent:
+        """How far the table has grown. Scores are counted first, so the message of each is counted too."""
+        return Extent(self.scores.last(), self.messages.last())
 
     def as_stored(self) -> FileSource:
         """The messages as they were appended, without the scores written back since, for a job to follow."""
         return FileSource(self.messages.folder.create(), schemas.MESSAGES)
 
-    def highest_id(self) -> int:
-        """The highest stored id; 0 for an empty table."""
-        return self.messages.highest("id") or 0
-
-    def _parts(self) -> dict[str, list[str]]:
-        # Scores are listed first, so the message of each is among the messages listed after them.
-        return {"scores": self.scores.folder.names(), "messages": self.messages.folder.names()}
-
-    def _merged(self, parts: dict[str, list[str]], audit_columns: str) -> DataFrame:
-        columns = ", ".join(filter(None, [audit_columns, _POSITION]))
-        snapshot = max(self._snapshots.folder.names(), default=None)
-        if snapshot:
-            covered = json.loads((self._snapshots.folder / snapshot).read_text(_CONTENTS))
-            parts = {kind: sorted(set(names) - set(covered[kind])) for kind, names in parts.items()}
-        rows = self.messages.read(parts["messages"], columns)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read([snapshot], columns))
-        return apply_newer_scores(rows, self.scores.read(parts["scores"])) if parts["scores"] else rows
+    def scan_messages(self, audit_columns: str = "") -> DataFrame:
+        """Every message with its current ``processed_data``, and with the declared audit columns."""
+        return self._merged(self._contents(), audit_columns).drop("score_position")
+
+    def stored_ids(self, ids: BatchKeys) -> DataFrame:
+        """Those of a batch's ids that are stored. Only the id column of the files around them is read."""
+        return ids.rows_of(self._merged(self._around(ids)._replace(scores=())).select("id"))
+
+    def lookup(self, ids: DataFrame) -> DataFrame:
+        """The messages whose id is in the ``id`` column, from only the files and parts that can hold them."""
+        keys = BatchKeys.of(ids, "id")
+        around = self._around(keys)
+        rows = self._merged(around._replace(ranges=_touched(around.ranges, keys.keys)), where=keys.in_ranges())
+        return keys.rows_of(rows).drop("score_position")
+
+    def ingested_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The messages stored from ``start`` up to but excluding ``end``, both in UTC and without a zone."""
+        everything = self._contents()
+        period = [tuple(time.replace(tzinfo=UTC).timestamp() // 1 for time in (start, end))]
+        contents = everything._replace(
+            ranges=[file for file in everything.ranges if overlaps(file.seconds, period)],
+            messages=self.messages.reaching("seconds", period, everything.messages),
+        )
+        return self._merged(contents, where=is_within("ingested_at", start, end)).drop("score_position")
+
+    def newest(self, n_rows: int) -> DataFrame:
+        """The messages with the highest ids, for which only the end of the last snapshot is read."""
+        contents = self._contents()
+        backwards = contents.ranges[::-1]
+        n_above = accumulate((file.n_rows for file in backwards), initial=0)
+        rows = self._merged(contents._replace(ranges=[file for file, n in zip(backwards, n_above) if n < n_rows]))
+        return rows.drop("score_position").orderBy(F.desc("id")).limit(n_rows)
+
+    def compact(self, extent: Extent | None = None, min_parts: int = 1) -> int:
+        """Fold the parts up to ``extent``, or all, into a snapshot if there are ``min_parts``. Returns its number.
+
+        Only the id ranges that got a message or a score are rewritten; the snapshot shares the others with the one
+        before. Of the audit columns, it keeps the receipt.
+        """
+        last, extent = self._snapshots.last(), extent or self.extent()
+        contents = self._contents(last, extent)
+        if len(contents.scores) + len(contents.messages) < min_parts:
+            return last
+        ids = self.scores.read(contents.scores).select("id").union(self.messages.read(contents.messages).select("id"))
+        touched = _touched(contents.ranges, ids)
+        rows = _with_range_no(self._merged(contents._replace(ranges=touched), RECEIPT), contents.ranges)
+        with self._snapshots.folder.drafting() as draft:
+            in_order = rows.repartitionByRange("id").sortWithinPartitions("range_no", "id")
+            in_order.write.option("maxRecordsPerFile", self._rows_per_range).parquet(draft.path, partitionBy="range_no")
+            ranges = sorted({*contents.ranges} - {*touched} | {*self._ranges_in(draft, last + 1)})
+            covered = [max(parts.start, parts.stop) - 1 for parts in (contents.scores, contents.messages)]
+            if self._snapshots.publish(draft, last + 1, {"extent": covered, "ranges": ranges}):
+                return last + 1
+        return self.compact(extent, min_parts)
+
+    def snapshot(self, number: int) -> DataFrame:
+        """The messages as one compaction left them."""
+        return self._merged(self._contents(number, Extent())).drop("score_position")
+
+    def _contents(self, snapshot: int | None = None, extent: Extent | None = None) -> _Contents:
+        snapshot = self._snapshots.last() if snapshot is None else snapshot
+        note = self._snapshots.note(snapshot) if snapshot else {"extent": Extent(), "ranges": []}
+        ranges = [IdRange(tuple(ids), tuple(seconds), *rest) for ids, seconds, *rest in note["ranges"]]
+        later = (range(covered + 1, last + 1) for covered, last in zip(note["extent"], extent or self.extent()))
+        return _Contents(ranges, *later)
+
+    def _around(self, ids: BatchKeys) -> _Contents:
+        contents = self._contents()
+        return _Contents(
+            [file for file in contents.ranges if overlaps(file.ids, ids.ranges)],
+            self.scores.reaching("id", ids.ranges, contents.scores),
+            self.messages.reaching("id", ids.ranges, contents.messages),
+        )
+
+    def _merged(self, contents: _Contents, audit_columns: str = "", where: Column | str = "true") -> DataFrame:
+        rows = self.messages.read(contents.messages, ", ".join(filter(None, [audit_columns, _POSITION])))
+        if contents.ranges:
+            paths = [f"{self._snapshots.path(file.snapshot)}/{file.name}" for file in contents.ranges]
+            rows = rows.union(self._read(rows.schema, paths))
+        rows = rows.where(where)
+        return apply_newer_scores(rows, self.scores.read(contents.scores)) if contents.scores else rows
+
+    def _ranges_in(self, draft: Folder, snapshot: int) -> Iterable[IdRange]:
+        name = F.substring_index("_metadata.file_path", "/", -2)
+        spans = [F.array(F.min(value), F.max(value)) for value in (F.col("id"), _seconds())]
+        files = self._read(schemas.MESSAGES, [draft.path]).groupBy(name).agg(*spans, F.count("*")).collect()
+        return (IdRange(tuple(ids), tuple(seconds), n_rows, snapshot, name) for name, ids, seconds, n_rows in files)
+
+    def _read(self, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+
+def _seconds() -> Column:
+    return epoch_seconds(F.col("ingested_at"))
+
+
+def _with_range_no(rows: DataFrame, ranges: Sequence[IdRange]) -> DataFrame:
+    """An id between two ranges goes with the upper one, and an id above all with the last."""
+    return with_range_no(rows, "id", [file.ids[1] for file in ranges[:-1]], "range_no")
+
+
+def _touched(ranges: Sequence[IdRange], ids: DataFrame) -> list[IdRange]:
+    numbers = _with_range_no(ids, ranges).select("range_no").distinct().collect() if ranges else []
+    return [ranges[number] for (number,) in sorted(numbers)]

@@ -1,17 +1,27 @@
-"""Taking over a classifier that was trained as an MLlib pipeline."""
+"""Exchanging classifiers with jobs that use MLlib pipelines."""
+
+import json
+import uuid
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, IDFModel, IndexToString, StopWordsRemover, Tokenizer
-from pyspark.sql import SparkSession
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.sql import Row, SparkSession
 
+from textscore.folders import Folder, scratch_folder
+from textscore.operators.bounded import fetch_if_small
 from textscore.operators.model import Model
 from textscore.operators.terms import Analyzer
 from textscore.operators.training import from_regression
 
 STAGES = (Tokenizer, StopWordsRemover, CountVectorizerModel, IDFModel, LogisticRegressionModel, IndexToString)
 
+# MLlib keeps all weights in one value and sends it along with every task: 400 MB at this limit.
+MAX_EXPORTED_WEIGHTS = 50_000_000
+
 
 def from_pipeline(spark: SparkSession, pipeline: PipelineModel) -> Model:
     """The model that gives raw texts the answers which a pipeline of ``STAGES`` gives their cleaned form."""
@@ -23,3 +33,63 @@ def from_pipeline(spark: SparkSession, pipeline: PipelineModel) -> Model:
     stop_words = [word if remover.getCaseSensitive() else word.lower() for word in remover.getStopWords()]
     vocabulary = pa.table({"term": counter.vocabulary, "idf": idf.idf.toArray()})
     return from_regression(spark, regression, names.getLabels(), vocabulary, Analyzer.of(stop_words))
+
+
+def to_pipeline(model: Model) -> PipelineModel:
+    """The pipeline of ``STAGES`` that gives a ``cleaned_text`` the answers which the model gives its raw form.
+
+    It adds ``probability``, ``prediction`` and ``predicted_label``.
+    """
+    if model.analyzer.word_pairs:
+        raise ValueError("A model of word pairs cannot be expressed in these stages.")
+    spark, n_classes = model.terms.sparkSession, len(model.classes)
+    if (terms := fetch_if_small(model.joinable_terms(), MAX_EXPORTED_WEIGHTS // n_classes)) is None:
+        raise ValueError(f"MLlib cannot hold a model of more than {MAX_EXPORTED_WEIGHTS:,} weights.")
+    terms, n_terms = terms.sort_by("term"), terms.num_rows
+    weights = DenseMatrix(n_classes, n_terms, terms["weights"].combine_chunks().flatten().to_numpy())
+    regression = Row(
+        numClasses=n_classes,
+        numFeatures=n_terms,
+        interceptVector=DenseVector([model_class.intercept for model_class in model.classes]),
+        coefficientMatrix=weights,
+        isMultinomial=True,
+    )
+    idf = Row(idf=DenseVector(terms["idf"].to_numpy()), docFreq=[0] * n_terms, numDocs=0)
+    stop_words = sorted(model.analyzer.stop_words)
+    stages = [
+        Tokenizer(inputCol="cleaned_text", outputCol="tokens"),
+        StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=stop_words, caseSensitive=True),
+        CountVectorizerModel.from_vocabulary(terms["term"].to_pylist(), "terms", "term_counts"),
+        _fitted_stage(spark, IDFModel, "feature", idf).setInputCol("term_counts").setOutputCol("features"),
+        _fitted_stage(spark, LogisticRegressionModel, "classification", regression, "numClasses", "numFeatures"),
+        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=model.labels),
+    ]
+    return PipelineModel(stages)
+
+
+def export_pipeline(model: Model, folder: Folder) -> None:
+    """Save ``to_pipeline`` where any Spark job can load it. An earlier export is kept beside it under a hidden name."""
+    if not set(folder.names()) <= {"metadata", "stages"}:
+        raise FileExistsError(f"{folder.path} holds something other than a saved pipeline.")
+    parent, name = folder / "..", PurePosixPath(folder.path).name
+    with parent.publishing(name) as draft:
+        to_pipeline(model).save(draft.path)
+        if folder.exists():
+            folder.move_to(parent / f"_replaced-{name}-{uuid.uuid4().hex}")
+
+
+def _fitted_stage[T](spark: SparkSession, kind: type[T], package: str, data: Row, *int_columns: str) -> T:
+    """A stage with given weights. MLlib has no constructor for that, so it is loaded from its saved form."""
+    folder = scratch_folder(spark)
+    metadata = {
+        "class": f"org.apache.spark.ml.{package}.{kind.__name__}",
+        "timestamp": 0,
+        "sparkVersion": spark.version,
+        "uid": kind.__name__,
+        "paramMap": {},
+        "defaultParamMap": {},
+    }
+    (folder / "metadata").publish_text("part-00000", json.dumps(metadata))
+    row = spark.createDataFrame([data]).coalesce(1)
+    row.withColumns({name: row[name].cast("int") for name in int_columns}).write.parquet((folder / "data").path)
+    return kind.load(folder.path)

@@ -9,11 +9,11 @@ from collections.abc import Mapping
 from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from textscore.folders import Folder
-from textscore.operators.bounded import collect_at_most
+from textscore.operators.bounded import MAX_BROADCAST_ROWS, collect_at_most
 from textscore.operators.corpus import MAX_LABELS
 from textscore.operators.model import Model, ModelClass
 from textscore.operators.terms import Analyzer
@@ -60,20 +60,35 @@ def load_notes(folder: Folder, generation: int | None = None) -> dict[str, Any]:
     return json.loads(_generation_folder(folder, generation).read_text(_HEADER))["notes"]
 
 
+def current_model(classes: DataFrame, terms: DataFrame, analyzer: Analyzer) -> Model:
+    """The highest version in a pair of tables shaped like ``schemas.MODEL_CLASSES`` and ``MODEL_TERMS``."""
+    newest_first = _class_rows(classes).orderBy(F.desc("model_version")).take(MAX_LABELS + 1)
+    newest = [row for row in newest_first if row.model_version == newest_first[0].model_version]
+    (model,) = _models(newest, terms, analyzer).values()
+    return model
+
+
 def models_from_tables(classes: DataFrame, terms: DataFrame, analyzer: Analyzer) -> dict[int, Model]:
-    """Every model in a pair of tables shaped like ``schemas.MODEL_CLASSES`` and ``MODEL_TERMS``, oldest first."""
-    rows = collect_at_most(classes.select("model_version", *ModelClass._fields), MAX_LABELS, "model classes")
+    """Every version in those tables, oldest first."""
+    return _models(collect_at_most(_class_rows(classes), MAX_BROADCAST_ROWS, "model classes"), terms, analyzer)
+
+
+def _class_rows(classes: DataFrame) -> DataFrame:
+    return classes.select("model_version", *ModelClass._fields)
+
+
+def _models(rows: list[Row], terms: DataFrame, analyzer: Analyzer) -> dict[int, Model]:
     if not rows:
         raise ValueError("The table of model classes is empty.")
-    return {
-        version: Model(
-            classes=tuple(ModelClass(*row[1:]) for row in version_rows),
-            terms=terms.where(F.col("model_version") == version).select("term", "idf", "weights"),
-            analyzer=analyzer,
-            version=version,
-        )
-        for version, version_rows in groupby(sorted(rows), key=lambda row: row.model_version)
-    }
+    by_version = groupby(sorted(rows), key=lambda row: row.model_version)
+    return {version: _model(version, list(own), terms, analyzer) for version, own in by_version}
+
+
+def _model(version: int, rows: list[Row], terms: DataFrame, analyzer: Analyzer) -> Model:
+    if len(rows) > MAX_LABELS:
+        raise ValueError(f"Model version {version} has more than {MAX_LABELS:,} classes.")
+    own_terms = terms.where(F.col("model_version") == version).select("term", "idf", "weights")
+    return Model(tuple(ModelClass(*row[1:]) for row in rows), own_terms, analyzer, version)
 
 
 def _name(generation: int) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscore.folders import Folder
@@ -10,51 +10,50 @@ from textscore.sources.parts import PartTable
 
 SNAPSHOT_EVERY = 50
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-
 
 class ResultTable:
     """Rows with a key, of which each batch writes only those that changed.
 
-    Every ``snapshot_every`` batches the whole result is written instead, so a reader never opens more parts than
-    that. The table belongs to one job and its progress folder.
+    Every ``snapshot_every`` batches the whole result is written instead, so a reader, who must be given the same
+    number, never opens more parts than that. A row that fails ``is_live`` deletes its key, and snapshots leave it
+    out. The table belongs to one job and its progress folder.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
+        is_live: Column | str = "true",
+    ):
         self._parts = PartTable(folder, f"{schema}, revision bigint")
         self._keys = keys
         self._snapshot_every = snapshot_every
+        self._is_live = is_live
 
     def has(self, revision: int) -> bool:
         """Whether a revision has been written."""
-        return any(self._parts.has(_part_name(revision, kind)) for kind in (_SNAPSHOT, _CHANGES))
+        return self._parts.has(str(revision))
 
     def upsert(self, revision: int, rows: DataFrame) -> None:
         """Insert or replace rows by key. Revisions must ascend; repeating one changes nothing."""
-        if self.has(revision):
-            return
-        live = self._live_parts()
-        rows = rows.withColumn("revision", F.lit(revision).cast("bigint"))
-        if len(live) >= self._snapshot_every:
-            rows, live = self._newest(self._parts.read(live).unionByName(rows)), []
-        self._parts.append(_part_name(revision, _CHANGES if live else _SNAPSHOT), rows)
+        rows, current = rows.withColumn("revision", F.lit(revision).cast("bigint")), self._current_parts()
+        if len(current) == self._snapshot_every:
+            rows = self._newest(self._parts.read(current).unionByName(rows)).where(self._is_live)
+        self._parts.append(str(revision), rows)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._live_parts()
-        rows = self._parts.read(live)
-        return (self._newest(rows) if len(live) > 1 else rows).drop("revision")
+        current = self._current_parts()
+        rows = self._parts.read(current)
+        return (self._newest(rows) if len(current) > 1 else rows).where(self._is_live).drop("revision")
 
-    def _live_parts(self) -> list[str]:
-        names = self._parts.folder.names()
-        return names[max((place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0) :]
+    def _current_parts(self) -> range:
+        last = self._parts.last()
+        return range(max(1, last - (last - 1) % self._snapshot_every), last + 1)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[column for column in rows.columns if column not in self._keys])
         newest = rows.groupBy(*self._keys).agg(F.max_by(values, "revision").alias("newest"))
         return newest.select(*self._keys, "newest.*").select(*rows.columns)
-
-
-def _part_name(revision: int, kind: str) -> str:
-    return f"{revision:012d}-{kind}"

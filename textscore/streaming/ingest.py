@@ -1,5 +1,8 @@
 """Accepting submissions, and archiving raw log records."""
 
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +11,7 @@ from textscore.folders import Folder
 from textscore.jobs.messages import publish_messages
 from textscore.operators import events, submissions
 from textscore.operators.frames import cached, concurrently
-from textscore.operators.ordering import with_unique_numbers
+from textscore.operators.ordering import numbers_per_row, with_unique_numbers
 from textscore.sources.logs import Log, Source
 from textscore.sources.message_table import MessageTable
 from textscore.sources.parts import PartTable, record_quarantine, submission_quarantine
@@ -24,22 +27,25 @@ def ingest_stream(
 
     Events are made from the rows as stored, so a score can never overtake its message and a replayed batch
     publishes the ids that it was given the first time. Rejected submissions go to the job's quarantine.
+    Each batch claims its ids first, so other jobs may add to the table at the same time.
     """
     quarantine = submission_quarantine(quarantine_folder(progress))
 
     def ingest(batch: Batch) -> None:
         with cached(submissions.without_accepted_bodies(submissions.validate_submissions(batch.rows))) as validated:
-            quarantine.append(batch.name, submissions.rejected_submissions(validated))
-            numbered = with_unique_numbers(validated.where(submissions.is_accepted()), "id", above=table.highest_id())
-            table.append_messages(batch.name, submissions.build_message_rows(numbered, "request_id"))
-        publish_messages(table.messages.read([batch.name]), sink, batch.name)
+            accepted, rejected = validated.where(submissions.is_accepted()), submissions.rejected_submissions(validated)
+            above = table.claim_ids(accepted.count() * numbers_per_row(accepted.sparkSession))
+            rows = submissions.build_message_rows(with_unique_numbers(accepted, "id", above), "request_id")
+            store = partial(table.append_messages, batch.name, rows)
+            concurrently(progress.spark, [store, partial(quarantine.append, batch.name, rejected)])
+        publish_messages(table.messages.read_part(batch.name), sink, batch.name)
 
     return resume_stream(source.stream(), progress, ingest, trigger)
 
 
 def archive_table(folder: Folder) -> PartTable:
     """The flat archive of raw payloads in a folder."""
-    return PartTable(folder, schemas.ARCHIVE)
+    return PartTable(folder, schemas.ARCHIVE, spans={"id": F.col("id")})
 
 
 def archive_raw_stream(
@@ -49,9 +55,8 @@ def archive_raw_stream(
     quarantine = record_quarantine(quarantine_folder(progress))
     payload = F.col("payload")
 
-    def copy(batch: Batch) -> None:
-        numbered = with_unique_numbers(batch.rows.where(payload.isNotNull()), "id", above=archive.highest("id") or 0)
-        rows = numbered.select(
+    def archived(records: DataFrame, highest: int | None) -> DataFrame:
+        return with_unique_numbers(records.where(payload.isNotNull()), "id", above=highest or 0).select(
             "partition_no",
             "log_offset",
             "id",
@@ -59,9 +64,10 @@ def archive_raw_stream(
             F.lit(ARCHIVE_SOURCE).alias("source"),
             F.col("logged_at").alias("ingested_at"),
         )
+
+    def copy(batch: Batch) -> None:
         rejected = events.rejected_records(batch.rows.where(payload.isNull()).withColumn("status", F.lit("no_payload")))
-        concurrently(
-            progress.spark, [lambda: archive.append(batch.name, rows), lambda: quarantine.append(batch.name, rejected)]
-        )
+        store = partial(archive.append_above, batch.name, "id", partial(archived, batch.rows))
+        concurrently(progress.spark, [store, partial(quarantine.append, batch.name, rejected)])
 
     return resume_stream(source.stream(), progress, copy, trigger)

@@ -1,13 +1,15 @@
 """Live totals of messages per source and current label."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textscore import schemas
 from textscore.folders import Folder
 from textscore.operators.events import usable_scores
-from textscore.operators.frames import cached
+from textscore.operators.frames import added_up, cached
 from textscore.operators.key_ranges import BatchKeys
 from textscore.operators.messages import listing
 from textscore.operators.scores import latest_scores, score_event
@@ -17,7 +19,11 @@ from textscore.sources.result_table import ResultTable
 from textscore.streaming.runner import EVERY_SECOND, Batch, Trigger, resume_stream
 
 _GROUP = ("source", "sentiment")
-_SUMS = ("n_messages", "n_scores", "score_sum")
+_KEYS = (*_GROUP, "band")
+
+_BAND_BITS = 16
+_BAND_OF_INFINITY = 100
+_EXACT = "decimal(38, 18)"
 
 
 class LabelTotals:
@@ -25,18 +31,17 @@ class LabelTotals:
 
     Spark's streaming aggregates cannot retract. So each batch first records its relabellings, with the old and the
     new label, and then moves those messages between groups. Messages are counted once, when they first appear.
+
+    A sum of doubles would keep the rounding error of every score that it ever held. Scores are therefore summed as
+    decimals, within bands of like magnitude, so that taking one back leaves no trace.
     """
 
     def __init__(self, folder: Folder):
         self._progress = folder / "progress"
-        self._moves = PartTable(
-            folder / "moves", f"{schemas.SCORES}, source string, old_sentiment string, old_score double"
-        )
-        self._totals = ResultTable(
-            folder / "totals",
-            "source string, sentiment string, n_messages bigint, n_scores bigint, score_sum double",
-            _GROUP,
-        )
+        moves = f"{schemas.SCORES}, source string, old_sentiment string, old_score double"
+        totals = f"source string, sentiment string, band int, n_messages bigint, units {_EXACT}"
+        self._moves = PartTable(folder / "moves", moves, spans={"id": F.col("id")})
+        self._totals = ResultTable(folder / "totals", totals, _KEYS, is_live=F.col("n_messages") > 0)
 
     def start(self, scores: Source, messages: FileSource, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
         """Start or resume the job. ``messages`` are the rows as they were stored, before any of these scores."""
@@ -47,15 +52,17 @@ class LabelTotals:
         def apply(batch: Batch) -> None:
             with cached(batch.rows) as rows:
                 self._moves.append(batch.name, self._relabellings(rows.where(is_score), messages.read()))
-                totals = self._totals_after(rows.where(~is_score), self._moves.read([batch.name]))
+                totals = self._totals_after(rows.where(~is_score), self._moves.read_part(batch.name))
                 self._totals.upsert(batch.number, totals)
 
         return resume_stream(arrivals, self._progress, apply, trigger)
 
     def read(self) -> DataFrame:
         """The number of messages and their mean score, per source and current label."""
-        occupied = self._totals.read().where(F.col("n_messages") > 0)
-        return occupied.select(*_GROUP, "n_messages", F.try_divide("score_sum", "n_scores").alias("mean_score"))
+        score_sum = F.sum(_scaled(F.col("units").cast("double"), F.col("band")))
+        mean_score = F.try_divide(score_sum, F.sum(F.when(F.col("band").isNotNull(), F.col("n_messages"))))
+        groups = self._totals.read().groupBy(*_GROUP)
+        return groups.agg(F.sum("n_messages").alias("n_messages"), mean_score.alias("mean_score"))
 
     def _relabellings(self, scores: DataFrame, messages: DataFrame) -> DataFrame:
         """The batch's scores that belong to a stored message and come later in the log than its current one."""
@@ -76,22 +83,22 @@ class LabelTotals:
         )
 
     def _totals_after(self, new_messages: DataFrame, moves: DataFrame) -> DataFrame:
-        """The new totals of the groups that some message leaves or enters."""
+        """The new totals of the groups and bands that some message leaves or enters."""
         out_and_in = F.expr("stack(2, old_sentiment, old_score, -1, sentiment, score, 1)")
         signed = moves.select("source", out_and_in.alias("sentiment", "score", "sign")).unionByName(
             new_messages.select(*_GROUP, "score", F.lit(1).alias("sign"))
         )
         sign, score = F.col("sign"), F.col("score")
-        changes = signed.select(
-            *_GROUP,
-            sign.alias("n_messages"),
-            F.when(score.isNotNull(), sign).otherwise(0).alias("n_scores"),
-            F.coalesce(sign * score, F.lit(0.0)).alias("score_sum"),
-            F.lit(True).alias("is_change"),
-        )
-        totals = (
-            changes.unionByName(self._totals.read(), allowMissingColumns=True)
-            .groupBy(*_GROUP)
-            .agg(*[F.sum(name).alias(name) for name in _SUMS], F.max("is_change").alias("has_changed"))
-        )
-        return totals.where("has_changed").drop("has_changed")
+        is_infinite = F.abs(score) == math.inf
+        # The two infinities get bands above all numbers, whose unit overflows to infinity again.
+        band = F.when(is_infinite, _BAND_OF_INFINITY + F.signum(score)).when(score == 0, 0)
+        banded = signed.withColumn("band", band.otherwise(F.floor(F.log2(F.abs(score)) / _BAND_BITS)).cast("int"))
+        units = sign * F.when(is_infinite, F.signum(score)).otherwise(_scaled(score, -F.col("band")))
+        amounts = banded.select(*_KEYS, sign.alias("n_messages"), units.cast(_EXACT).alias("units"))
+        return added_up(self._totals.read(), amounts, _KEYS)
+
+
+def _scaled(value: Column, band: Column) -> Column:
+    """The value times the unit of a band, in two steps because the unit itself need not fit a double."""
+    root = F.pow(F.lit(2.0), band * (_BAND_BITS // 2))
+    return value * root * root

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textscore.folders import Folder
+from textscore.functions.labels import folds_for
 from textscore.operators.blending import improve
-from textscore.operators.corpus import fit_labels, hold_out, index_labels, prepare_posts
+from textscore.operators.corpus import index_labels, prepare_posts
 from textscore.operators.model import Model
-from textscore.operators.training import EmptyVocabularyError, TrainingConfig
+from textscore.operators.training import MAX_VOCABULARY_SIZE, EmptyVocabularyError, TrainingConfig
 from textscore.sources.logs import Source
 from textscore.sources.model_store import load_model, load_notes, save_model
 from textscore.sources.parts import PartTable
@@ -19,7 +20,9 @@ from textscore.streaming.runner import EVERY_SECOND, Batch, Trigger, resume_stre
 logger = logging.getLogger(__name__)
 
 # A batch has few posts per term, so its fit needs a stronger penalty than that of a whole corpus.
-PER_BATCH = TrainingConfig(strength=0.1)
+PER_BATCH = TrainingConfig(vocabulary_size=MAX_VOCABULARY_SIZE, strength=0.1)
+
+MIN_POSTS = 200
 
 
 def learn_stream(
@@ -28,36 +31,45 @@ def learn_stream(
     progress: Folder,
     trigger: Trigger = EVERY_SECOND,
     config: TrainingConfig = PER_BATCH,
-    min_posts_per_label: int = 50,
+    min_posts: int = MIN_POSTS,
 ) -> StreamingQuery:
-    """Fit on each batch of labelled posts, blend the result into the saved model, and save that as its successor.
+    """Fit on each batch of labelled posts, blend the result into the saved model, and save that if it is better.
 
-    Earlier posts are never read again, so an update costs the same however many came before. Posts wait until
-    there are ``min_posts_per_label`` of every label; those with a label that the model lacks are left out.
+    Earlier posts are never read again, so an update costs the same however many came before. Posts wait only until
+    there are ``min_posts`` of them with two different labels; those with a label that the model lacks are left out.
     Each saved model notes the batch that it includes, so a replay learns nothing twice. No other job may save
     into ``model_folder`` meanwhile.
     """
-    received = PartTable(progress / "posts", "id bigint, text string, target string")
+    received = PartTable(progress / "posts", "id bigint, text string, target string", {"label": F.xxhash64("target")})
+    settled = progress / "settled"
 
-    def learn(batch: Batch) -> None:
-        model, notes = load_model(model_folder), load_notes(model_folder)
-        known = index_labels(prepare_posts(batch.rows), model.labels)
-        received.append(batch.name, known.select("id", "text", "target"))
-        parts = received.folder.names()
-        n_learnt = parts.index(notes["last_batch"]) + 1 if notes.get("last_batch") in parts else 0
-        posts = received.read(parts[n_learnt:])
-        counts = fit_labels(hold_out(posts, "id")[0])
-        if min(counts.get(label, 0) for label in model.labels) < min_posts_per_label:
-            logger.info("Waiting for more posts; so far there are %s", counts)
-            return
+    def settle(batch: Batch, model: Model, waiting: range) -> bool:
+        """Learn from the waiting parts or turn them down; False if they must wait for more."""
+        notes, labels = load_notes(model_folder), received.span("label", waiting)
+        if notes.get("last_batch") == batch.name:
+            return True
+        if labels is None or labels[0] == labels[1] or (n_new := received.read(waiting).count()) < min_posts:
+            return False
         n_old = notes.get("n_posts") or _least_corpus_size(model, config)
         try:
-            successor, n_posts = improve(model, n_old, posts, config)
-        except EmptyVocabularyError as error:
-            logger.info("Waiting for more posts: %s", error)
-            return
-        notes = {"last_batch": batch.name, "n_posts": n_posts, "n_new_posts": n_posts - n_old}
-        save_model(successor, model_folder, notes)
+            successor = improve(model, n_old, received.read(waiting), config)
+        except EmptyVocabularyError:
+            return False
+        if successor is None:
+            logger.warning("The %d posts up to batch %d do not improve the model", n_new, batch.number)
+        else:
+            notes = {"last_batch": batch.name, "n_posts": n_old + n_new, "n_new_posts": n_new}
+            save_model(successor, model_folder, notes)
+        return True
+
+    def learn(batch: Batch) -> None:
+        model = load_model(model_folder)
+        known = index_labels(prepare_posts(batch.rows, folds=folds_for(model.labels)), model.labels)
+        received.append(batch.name, known.select("id", "text", "target"))
+        last = received.last()
+        last_settled = next((number for number in range(last, 0, -1) if (settled / str(number)).exists()), 0)
+        if settle(batch, model, range(last_settled + 1, last + 1)):
+            (settled / str(last)).create()
 
     return resume_stream(source.stream(), progress, learn, trigger)
 

@@ -1,5 +1,6 @@
 """Running aggregates over the logs. ``start`` starts or resumes a monitor, and ``read`` gives its current result."""
 
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textscore.functions.labels import NEGATIVE
-from textscore.functions.times import day_of, event_time, hour_start
-from textscore.operators.events import decode_messages, decode_scores, usable_messages
+from textscore.functions.times import day_of, hour_start
+from textscore.operators.events import decode_messages, decode_scores, usable_messages, written_at
 from textscore.operators.frames import share_within, top_per_group
 from textscore.operators.model import Model, predict
 from textscore.operators.sketches import distinct_sketch
@@ -22,44 +23,51 @@ from textscore.streaming.state import RunningAggregate
 class HourlySentiment(RunningAggregate):
     """Count and mean confidence per predicted label and hour in which the messages were written."""
 
-    schema = "hour_start timestamp_ntz, sentiment string, n_events bigint, mean_score double"
+    schema = "hour_start timestamp_ntz, sentiment string, n_events bigint, score_sum double"
     keys = ("hour_start", "sentiment")
 
     def start(self, messages: Source, model: Model, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
         """An event without a usable timestamp counts in the hour in which it was logged."""
-        written_at = F.coalesce(event_time(F.col("event_timestamp")), "logged_at")
-        hours = (
-            predict(usable_messages(messages.stream()), model)
-            .groupBy(hour_start(written_at).alias("hour_start"), F.col("predicted").alias("sentiment"))
-            .agg(F.count("*").alias("n_events"), F.avg("score").alias("mean_score"))
-        )
-        return self._keep_up_to_date(hours, trigger)
+
+        def amounts(events: DataFrame) -> DataFrame:
+            return predict(events, model).select(
+                hour_start(written_at()).alias("hour_start"),
+                F.col("predicted").alias("sentiment"),
+                F.lit(1).alias("n_events"),
+                F.col("score").alias("score_sum"),
+            )
+
+        return self._keep_adding(usable_messages(messages.stream()), amounts, trigger)
+
+    def read(self) -> DataFrame:
+        """The counts, each with its ``mean_score``."""
+        return super().read().withColumn("mean_score", F.col("score_sum") / F.col("n_events")).drop("score_sum")
 
 
 class NegativeSpikes(RunningAggregate):
     """The share of negative messages in an hour that slides by quarters, with an alert where they dominate."""
 
-    schema = "window_start timestamp_ntz, n_events bigint, n_negative bigint, negative_share double, alert boolean"
+    schema = "window_start timestamp_ntz, n_events bigint, n_negative bigint"
     keys = ("window_start",)
 
-    def start(
-        self, messages: Source, model: Model, trigger: Trigger = EVERY_SECOND, min_events: int = 20
-    ) -> StreamingQuery:
-        """A window raises an alert if it has at least ``min_events`` events and more than half are negative."""
-        n_events, n_negative = F.col("n_events"), F.col("n_negative")
-        windows = (
-            predict(usable_messages(messages.stream()), model)
-            .groupBy(F.window("logged_at", "60 minutes", "15 minutes"))
-            .agg(F.count("*").alias("n_events"), F.count_if(F.col("predicted") == NEGATIVE).alias("n_negative"))
-            .select(
+    def start(self, messages: Source, model: Model, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
+        """Each event counts in the four windows in which it was logged."""
+
+        def amounts(events: DataFrame) -> DataFrame:
+            windows = predict(events, model).select(F.window("logged_at", "60 minutes", "15 minutes"), "predicted")
+            return windows.select(
                 F.col("window.start").alias("window_start"),
-                n_events,
-                n_negative,
-                (n_negative / n_events).alias("negative_share"),
-                ((n_events >= min_events) & (2 * n_negative > n_events)).alias("alert"),
+                F.lit(1).alias("n_events"),
+                (F.col("predicted") == NEGATIVE).cast("int").alias("n_negative"),
             )
-        )
-        return self._keep_up_to_date(windows, trigger)
+
+        return self._keep_adding(usable_messages(messages.stream()), amounts, trigger)
+
+    def read(self, min_events: int = 20) -> DataFrame:
+        """A window raises an ``alert`` if it has at least ``min_events`` events and more than half are negative."""
+        n_events, n_negative = F.col("n_events"), F.col("n_negative")
+        alert = (n_events >= min_events) & (2 * n_negative > n_events)
+        return super().read().withColumns({"negative_share": n_negative / n_events, "alert": alert})
 
 
 class RejectRates(RunningAggregate):
@@ -127,14 +135,15 @@ class TrendingTerms(RunningAggregate):
         )
         return self._keep_up_to_date(counts, trigger)
 
-    def risers(self, n_terms: int = 10) -> DataFrame:
-        """Per day, the words whose count rose most since the calendar day before."""
+    def risers(self, n_terms: int = 10, since: date | None = None) -> DataFrame:
+        """Per day, the words whose count rose most since the calendar day before. ``since`` skips older days."""
+        counts = self.read().where(F.col("log_day") >= since - timedelta(days=1)) if since else self.read()
         by_day = Window.partitionBy("term").orderBy("log_day")
         follows_yesterday = F.lag("log_day").over(by_day) == F.date_sub("log_day", 1)
         compared = (
-            self.read()
-            .withColumn("n_previous", F.when(follows_yesterday, F.lag("n_events").over(by_day)).otherwise(0))
+            counts.withColumn("n_previous", F.when(follows_yesterday, F.lag("n_events").over(by_day)).otherwise(0))
             .withColumn("rise", F.col("n_events") - F.col("n_previous"))
+            .where(F.col("log_day") >= since if since else F.lit(True))
         )
         rising = top_per_group(compared.where(F.col("rise") > 0), ["log_day"], [F.desc("rise"), "term"], n_terms)
         return rising.select("log_day", "rank_no", "term", "n_events", "n_previous", "rise")

@@ -1,6 +1,7 @@
 """Scoring the message log."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textscore.folders import Folder
 from textscore.functions.json_values import json_object
 from textscore.operators import events
-from textscore.operators.frames import cached
+from textscore.operators.frames import cached, shared
 from textscore.operators.model import Model, predict
 from textscore.sources.logs import FileLog, Log, Source, StartPosition
 from textscore.sources.model_store import load_model
@@ -86,8 +87,10 @@ class DistinctScores:
             if self._scores.has(batch.name):
                 batch.discard()
             else:
-                predictions = predict(batch.rows, model)
-                self._scores.append(batch.name, events.to_score_events(predictions, "text", "event_timestamp"))
+                # A joined model reads its input several times, and a batch may update its state only once.
+                with nullcontext(batch.rows) if model.evidence.is_shipped else shared(batch.rows) as rows:
+                    scores = events.to_score_events(predict(rows, model), "text", "event_timestamp")
+                    self._scores.append(batch.name, scores)
 
         return resume_stream(unseen, self._progress, score, trigger, settings=self._settings)
 

@@ -1,5 +1,7 @@
 """The whole service: submissions -> message table -> message log -> score log -> message table."""
 
+import logging
+import threading
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -15,10 +17,17 @@ from textscore.streaming.runner import EVERY_SECOND, UNTIL_CAUGHT_UP, Trigger
 from textscore.streaming.scoring import score_stream
 from textscore.streaming.write_back import write_back_stream
 
+logger = logging.getLogger(__name__)
+
+_SECONDS_BETWEEN_CHECKS = 1.0
+
 
 @dataclass(frozen=True)
 class Service:
-    """Three streaming jobs that meet only in the table and the two logs, each with progress of its own."""
+    """Three streaming jobs that meet only in the table and the two logs, each with progress of its own.
+
+    The table is compacted whenever it has gained ``compact_after`` parts, which bounds what a reader has to merge.
+    """
 
     submissions: Source
     table: MessageTable
@@ -26,6 +35,7 @@ class Service:
     score_log: Log
     model_folder: Folder
     progress: Folder
+    compact_after: int = 200
 
     @classmethod
     def in_folder(cls, home: Folder, submissions: Source, table: MessageTable, model_folder: Folder) -> Self:
@@ -50,6 +60,7 @@ class Service:
         """Run the stages one after another until every submission that has arrived is stored and scored."""
         for start in (self.ingest, self.score, self.write_back):
             start(UNTIL_CAUGHT_UP).awaitTermination()
+        self.table.compact(min_parts=self.compact_after)
 
     @contextmanager
     def running(self, trigger: Trigger = EVERY_SECOND) -> Iterator[list[StreamingQuery]]:
@@ -59,4 +70,19 @@ class Service:
             for start in (self.ingest, self.score, self.write_back):
                 stages.append(start(trigger))
                 stops.callback(stages[-1].stop)
+            stopped = threading.Event()
+            compactor = threading.Thread(target=self._keep_compact, args=[stopped], name="compaction")
+            compactor.start()
+            stops.callback(compactor.join)
+            stops.callback(stopped.set)
             yield stages
+
+    def _keep_compact(self, stopped: threading.Event) -> None:
+        pause = _SECONDS_BETWEEN_CHECKS
+        while not stopped.wait(pause):
+            try:
+                self.table.compact(min_parts=self.compact_after)
+                pause = _SECONDS_BETWEEN_CHECKS
+            except Exception:
+                pause *= 2
+                logger.exception("Compaction failed and left the table as it was; trying again in %.0f s", pause)

@@ -1,12 +1,13 @@
 """Streaming aggregations whose current result is kept in a table."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from textscore.folders import Folder
+from textscore.operators.frames import added_up
 from textscore.sources.result_table import ResultTable
 from textscore.streaming.runner import Batch, Trigger, resume_stream
 
@@ -62,3 +63,13 @@ class RunningAggregate:
                 self._result.upsert(batch.number, batch.rows)
 
         return resume_stream(aggregated, self._progress, upsert, trigger, "update", self._settings)
+
+    def _keep_adding(
+        self, stream: DataFrame, amounts: Callable[[DataFrame], DataFrame], trigger: Trigger
+    ) -> StreamingQuery:
+        """Add the ``amounts`` of each batch to a result of sums. Unlike a stream, a batch can do any join."""
+
+        def add(batch: Batch) -> None:
+            self._result.upsert(batch.number, added_up(self._result.read(), amounts(batch.rows), self.keys))
+
+        return resume_stream(stream, self._progress, add, trigger)

@@ -16,7 +16,10 @@ from textscore.sources.result_table import ResultTable
 from textscore.streaming.runner import EVERY_SECOND, Batch, Trigger, resume_stream
 
 _EVENT = ("partition_no", "log_offset", "id", "logged_at")
-_EVENT_SCHEMA = "partition_no int, log_offset bigint, id bigint, logged_at timestamp_ntz"
+_EVENT_SCHEMA = (
+    "partition_no int, log_offset bigint, id bigint, logged_at timestamp_ntz, period bigint, is_waiting boolean"
+)
+_SPAN_SCHEMA = "id bigint, period bigint, since timestamp_ntz, until timestamp_ntz"
 
 
 class UnansweredEvents:
@@ -31,10 +34,8 @@ class UnansweredEvents:
     def __init__(self, folder: Folder, patience: int = 600):
         self._patience = patience
         self._progress = folder / "progress"
-        self._spans = PartTable(folder / "spans", "id bigint, period bigint, since timestamp_ntz, until timestamp_ntz")
-        self._events = ResultTable(
-            folder / "waiting", f"{_EVENT_SCHEMA}, period bigint, is_waiting boolean", [*_EVENT, "period"]
-        )
+        self._spans = PartTable(folder / "spans", _SPAN_SCHEMA, spans={"period": F.col("period")})
+        self._events = ResultTable(folder / "waiting", _EVENT_SCHEMA, [*_EVENT, "period"], is_live="is_waiting")
 
     def start(self, messages: Source, scores: Source, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
         """Start or resume the job."""
@@ -46,18 +47,18 @@ class UnansweredEvents:
 
     def read(self) -> DataFrame:
         """The events that no score seen so far answers, the most recent ones included."""
-        return self._events.read().where("is_waiting").select(*_EVENT)
+        return self._events.read().select(*_EVENT)
 
     def _update(self, batch: Batch) -> None:
         with cached(batch.rows) as records:
             self._spans.append(batch.name, self._answered_spans(records.where("is_score")))
             nearby = BatchKeys.of(records.select(_this_and_previous_period()), "period")
             new_events = records.where(~F.col("is_score")).drop("is_score")
-            waiting = self._events.read().where(nearby.in_ranges()).where("is_waiting").drop("is_waiting")
+            waiting = self._events.read().where(nearby.in_ranges()).drop("is_waiting")
             spans = self._spans.read_within("period", nearby.ranges).where(nearby.in_ranges())
             hot = HotKeys.among(_with_cell(sample_for_salting(new_events.unionByName(waiting))), "cell")
             opened = _by_spans(new_events, spans, hot, "left_anti")
-            closed = _by_spans(waiting, self._spans.read([batch.name]), hot, "left_semi")
+            closed = _by_spans(waiting, self._spans.read_part(batch.name), hot, "left_semi")
             changes = opened.withColumn("is_waiting", F.lit(True)).unionByName(
                 closed.withColumn("is_waiting", F.lit(False))
             )

@@ -27,7 +27,7 @@ def write_back_stream(
     def write_back(batch: Batch) -> None:
         with cached(events.decode_scores(batch.rows)) as decoded:
             ids = BatchKeys.of(decoded, "id")
-            with cached(ids.rows_of(table.messages.read_within("id", ids.ranges).select("id"))) as stored_ids:
+            with cached(table.stored_ids(ids)) as stored_ids:
                 judged = flag_unknown_ids(decoded, ids.per_key(stored_ids), ids.hot())
                 # In this order, a message that is stored between a crash and the replay cannot make an event vanish.
                 quarantine.append(batch.name, events.rejected_records(judged))
