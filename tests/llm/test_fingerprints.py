@@ -30,7 +30,8 @@ def test_likeness_estimates_similarity_without_bias_however_few_bins_are_filled(
 def test_every_row_gets_a_fingerprint_of_its_whole_text(spark):
     long_text = prose(random.Random(0), 50_000)
     texts = [None, "", " \n", "One two", "one  TWO", "one", long_text, long_text[: len(long_text) // 2]]
-    docs = with_clashing_columns(texts_table(spark, [(None, text) for text in texts])).withColumn("fingerprint", F.lit(0))
+    docs = texts_table(spark, [(None, text) for text in texts])
+    docs = with_clashing_columns(docs).withColumn("fingerprint", F.lit(0))
     result = Fingerprinter().with_fingerprint(docs)
     prints = [row.fingerprint for row in result.collect()]
     assert result.columns == docs.columns and {len(packed) for packed in prints} == {128}

@@ -23,10 +23,10 @@ CHATTER = "<p>Well, I must say, that is what I always thought. Really, it is.</p
         f"<main><article>{STORY}<section id=comments>{CHATTER * 20}</section></article><aside>{CHATTER}</aside></main>",
         f"<div class=cookieBanner>{CHATTER * 9}</div><div class='post tag-cookies'>{STORY}<form>{CHATTER}</form></div>",
         f"<form><div class='layout sidebar-left'><div>{STORY}</div><div class=sidebar>{CHATTER}</div></div></form>",
-        f"<article><header><h1>Flood</h1></header><div><p>{FIRST}<div class=ad>Buy, now.</div><p>{SECOND}</div></article>",
+        f"<article><header><h1>Flood</h1></header><div><p>{FIRST}<div class=ad>Buy!</div><p>{SECOND}</div></article>",
         f"<div><h1>Flood</h1><div class=text><p>{FIRST}</p><p hidden>{FIRST}</p><p>{SECOND}</p>{LINKS}</div></div>",
         f"<table><tr><td class=l>{LINKS}<td class=m>{STORY}<tr><td class=r>Contact us.</table>",
-        f"<title>T</title><script>a = '<p>x, y.</p>'</script><style>p {{}}</style><!-- <p>no</p> --><![odd]>{STORY}</i>",
+        f"<title>T</title><script>a = '<p>x</p>'</script><style>p{{}}</style><!-- <p>no</p> --><![odd]>{STORY}</i>",
         f"<div class=t>Flood<br>{FIRST}<br><br>{SECOND}</div><div class=u>Imprint</div>",
     ],
 )
@@ -51,7 +51,8 @@ def test_odd_pages(spark):
         "<div>" * 20_000 + "deep": "deep",
         f"<article>{f'<p>{FIRST}' * 20_000}": "\n".join([FIRST] * 20_000),
     }
-    table = with_clashing_columns(small_table(spark, [(html, "old") for html in [*pages] * 2], "html string, text string"))
+    rows = [(html, "old") for html in pages] * 2
+    table = with_clashing_columns(small_table(spark, rows, "html string, text string"))
     result = extract_main_text(table.coalesce(2))
     assert result.columns == table.columns and [row.text for row in result.collect()] == [*pages.values()] * 2
     assert extract_main_text(table.limit(0)).collect() == []

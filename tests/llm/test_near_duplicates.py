@@ -41,7 +41,8 @@ def texts() -> dict:
         chain.append(edited(rng, chain[-1], 3))
     numbered = [f"w{number}" for number in range(101)]
     everything = [
-        *[None, "", " \t", " \t", "One", "one", "ÉTÉ", "été", "a b c", "A\x0bB\r\n c", "a\xa0b c", "ha " * 50, "ha " * 9],
+        *[None, "", " \t", " \t", "One", "one", "ÉTÉ", "été", "a b c", "A\x0bB\r\n c", "a\xa0b c"],
+        *["ha " * 50, "ha " * 9],
         *[" ".join(numbered[:n]) for n in (101, 81, 64)],
         *[original] * 20,
         *[edited(rng, original, rng.randint(1, 9)) for _ in range(120)],
@@ -72,7 +73,8 @@ def test_components_are_found_when_no_task_sees_all_links(spark):
     nodes = random.Random(0).sample(range(1000), 200)
     links = [*zip(nodes[:40], nodes[1:40]), *((nodes[40], leaf) for leaf in nodes[41:150]), (nodes[151], nodes[152])]
     found = connected_components(small_table(spark, links, "a bigint, b bigint"), links_per_task=50)
-    assert sorted(found.collect()) == sorted(pair for pair in least_reachable(nodes, links).items() if pair[0] > pair[1])
+    expected = [(node, least) for node, least in least_reachable(nodes, links).items() if least < node]
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_a_join_is_whole_with_more_hot_keys_than_are_broadcast(spark, monkeypatch):

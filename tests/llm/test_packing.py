@@ -58,7 +58,8 @@ def test_sequences_give_back_every_documents_ids(spark, name):
     docs = with_clashing_columns(texts_table(spark, [*enumerate(texts), (4, texts[4]), (None, "no id")]))
     pieces = tokenize_pieces(docs, tokenizer_file(name), end_id=1, max_tokens=64)
     packed = pack(pieces.selectExpr("*", "'extra' AS rank", "'extra' AS share", "'old' AS offset"), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, TOKEN).tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, TOKEN).tolist() for row in assembled}
 
     restored, rows = [[] for _ in texts], sorted(packed.collect())
     for row in rows:

@@ -12,6 +12,7 @@ from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.llm.test_repeats import by_counting_windows
 from textscore.llm import queries, queries_sql
+from textscore.llm.cli import main
 
 
 def by_id(data_dir: str, table: str, key: str = "doc_id") -> dict[int, dict]:
@@ -44,13 +45,15 @@ def test_repeated_passages(spark, tiny_dir):
     assert sorted(queries.repeated_passages(spark, tiny_dir).collect()) == expected
 
 
-def test_page_articles(spark, sample_dir):
+def test_page_articles_from_the_command_line(spark, sample_dir, tmp_path):
     expected = []
     for page in brute_force.read_table(sample_dir, "pages"):
         blocks = re.split("</?(?:h1|p|br)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = [" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks]
+        text = "\n".join(filter(None, lines))
         expected.append((page["page_id"], page["url"], text, len(text)))
-    assert_same_rows(queries.page_articles(spark, sample_dir).collect(), expected)
+    main(queries.QUERIES, ["page_articles", "--data", sample_dir, "--output", f"{tmp_path}/articles"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/articles").collect(), expected)
 
 
 def test_held_out_toxicity(spark, sample_dir):

@@ -39,7 +39,7 @@ def test_a_known_prefix_is_not_compared_again(monkeypatch):
 
 def by_counting_windows(texts: dict, window: int) -> list[tuple]:
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    counts = Counter(text[start : start + window] for text in encoded.values() for start in range(len(text) - window + 1))
+    counts = Counter(text[at : at + window] for text in encoded.values() for at in range(len(text) - window + 1))
     rows = []
     for doc_id, text in encoded.items():
         removed, until = [], 0
@@ -62,7 +62,8 @@ def test_repeats_equal_those_of_counting_every_window(spark, window, limits):
     original, passage, long_text = prose(rng, 200, "de"), prose(rng, 80), prose(rng, 25_000)
     texts = [
         *[None, "", "short", "short", "q" * window, "z" * (window + 1), "la " * 400, "é" * 90 + "€" * 150],
-        *[f"{mark}{passage[:size][::-1]}{mark}" for size, marks in ((window, "<>"), (window - 1, "[]")) for mark in marks],
+        *[mark + passage[:window][::-1] + mark for mark in "<>"],
+        *[mark + passage[: window - 1][::-1] + mark for mark in "[]"],
         *[edited(rng, original, rng.randint(0, 8)) for _ in range(30)],
         *[prose(rng, 20) + passage[rng.randrange(100) : rng.randrange(250, 400)] + prose(rng, 20) for _ in range(40)],
         *["".join(rng.choices("01", [9, 1], k=600)) for _ in range(5)],

@@ -44,7 +44,7 @@ def scores(spark, model, texts) -> list[float]:
 def test_unseen_texts_are_told_apart_even_if_long_or_disguised(spark, model):
     rng = random.Random(1)
     toxic = [*(post(rng, True) for _ in range(50)), post(rng, True, 50_000)]
-    toxic += [post(rng, True, insults=[disguise]) for disguise in ("BL0RFW1T!!", "z.o.g.m.u.c.k", "quibw@d", "blorfest")]
+    toxic += [post(rng, True, insults=[insult]) for insult in ("BL0RFW1T!!", "z.o.g.m.u.c.k", "quibw@d", "blorfest")]
     clean = [*(post(rng, False) for _ in range(200)), post(rng, False, 50_000), None, "", " ", None]
     assert min(scores(spark, model, toxic)) > 0.7 and max(scores(spark, model, clean)) < 0.3
 

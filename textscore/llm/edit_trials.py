@@ -35,7 +35,7 @@ def edit_trials(
     A null text is empty, and texts of any length count whole. Rows without an id are left out, a repeated id counts
     once, other columns are ignored, a single document is its own next, and no rows give no rows.
     """
-    schema = "doc_id bigint, n_chars bigint, edited_text string, fingerprint binary, edited_fingerprint binary, next binary"
+    schema = "doc_id long, n_chars long, edited_text string, fingerprint binary, edited_fingerprint binary, next binary"
     ranges = _overlapping_ranges(identified_texts(docs, id_col, text_col))
     trials = map_batches(ranges, partial(_trials, fingerprinter=fingerprinter), schema)
     near = partial(fingerprinter.likeness, F.col("fingerprint"))

@@ -1,6 +1,7 @@
 """A web page as a list of text blocks, each under its path of tags from the root."""
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -17,8 +18,16 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _UNSHOWN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+_WHOLE_PAGE = frozenset("body html main".split())
 # The open elements that a start tag ends, although their end tags are missing.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+}
 
 # The elements, roles and words in class names or ids by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -36,7 +45,7 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``path`` numbers its sequence of tags and first class names from the root."""
+    """A block element. ``path`` numbers its sequence of tags from the root, each with its first class or id."""
 
     tag: str
     parent: "Element | None"
@@ -55,7 +64,7 @@ class Block(NamedTuple):
 
 
 class Page(HTMLParser):
-    """The ``elements`` and ``blocks`` of a page in order. Inline elements belong to their block, and any input parses."""
+    """The ``elements`` and ``blocks`` of a page in order. Inline elements belong to their block. Any input parses."""
 
     def __init__(self, html: str):
         super().__init__()
@@ -113,8 +122,8 @@ class Page(HTMLParser):
         names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
         is_named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
         heads_article = tag == "header" and self._n_open["article"] > 0
-        is_furniture = (is_named and tag not in ("html", "body", "main")) or (tag in _FURNITURE_TAGS and not heads_article)
-        label = next(iter(names.split()), "")
+        is_furniture = (is_named and tag not in _WHOLE_PAGE) or (tag in _FURNITURE_TAGS and not heads_article)
+        label = next(iter(values.get("class", "").split()), values.get("id", "").rstrip(string.digits))
         path = self._paths.setdefault((parent.path, tag, label), len(self._paths) + 1)
         self.elements.append(Element(tag, parent, path, is_furniture, holds_article=tag in ("h1", "main")))
         return self.elements[-1]

@@ -7,7 +7,7 @@ centroids, for its registers or scripts. A text that is far even from its neares
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +71,8 @@ def fit_language_model(
     docs: DataFrame, config: LanguageConfig = LanguageConfig(), text_col: str = "text", label_col: str = "lang"
 ) -> LanguageModel:
     """Learn from the rows that have a label and a text with a letter. A repeated text counts once per language."""
-    sample = stage(_sample(docs.select(F.col(label_col).cast("string").alias("lang"), F.col(text_col).alias("text")), config))
+    labelled = docs.select(F.col(label_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    sample = stage(_sample(labelled, config))
     n_texts = np.zeros(_N_FEATURES)
     for gram, n in sample.select(F.explode("grams").alias("gram")).groupBy("gram").count().collect():
         n_texts[gram] = n
@@ -169,5 +170,5 @@ def _fit_language(texts: pa.Table, idf: np.ndarray, config: LanguageConfig) -> p
     medians = [np.median(cosines.max(axis=1)[bands == band]) for band in seen]
     # Below the shortest texts seen, the cosine falls with the square root of the length.
     usual = np.interp(_LENGTH_BANDS, seen, medians) * 2 ** (np.minimum(_LENGTH_BANDS - seen[0], 0) / 2)
-    repeated = partial(np.repeat, repeats=len(centroids), axis=0)
-    return pa.table({"lang": texts["lang"].take(repeated([0])), "centroid": [*centroids], "usual": [*repeated([usual])]})
+    language, n_centroids = texts["lang"][0].as_py(), len(centroids)
+    return pa.table({"lang": [language] * n_centroids, "centroid": [*centroids], "usual": [usual] * n_centroids})

@@ -100,7 +100,9 @@ def fit_mixture(docs: DataFrame, targets: Targets, keep_share: float = 0.5, toke
     return Mixture(targets, dict(zip(cells.tolist(), probabilities.tolist())), float(abs(np.concatenate(gaps)).max()))
 
 
-def rake(tokens: np.ndarray, values: Sequence[np.ndarray], shares: Sequence[np.ndarray], keep_share: float) -> np.ndarray:
+def rake(
+    tokens: np.ndarray, values: Sequence[np.ndarray], shares: Sequence[np.ndarray], keep_share: float
+) -> np.ndarray:
     """Iterative proportional fitting with weights that are cut off at 1.
 
     ``tokens`` has an entry per cell, and so has each array of ``values``, which index that dimension's ``shares``.

@@ -135,10 +135,11 @@ def _postings(sketches: DataFrame, config: NearDuplicateConfig) -> DataFrame:
 
 
 def _candidate_groups(postings: DataFrame, config: NearDuplicateConfig) -> DataFrame:
-    """Groups that hold every candidate pair: each document with those it overlaps in short lists, and each long list."""
+    """Groups that hold all candidate pairs: each document with its overlaps in short lists, and each long list."""
     is_short, doc_id, size = F.col("n_rows") <= config.short_list, F.col("doc_id"), F.col("n_shingles")
     lists = postings.where(is_short).groupBy("value").agg(F.collect_list(F.struct(size, doc_id)).alias("entries"))
-    larger = F.filter("entries", lambda entry: (entry > F.struct(size, doc_id)) & config.reaches(size, entry.n_shingles))
+    own = F.struct(size, doc_id)
+    larger = F.filter("entries", lambda entry: (entry > own) & config.reaches(size, entry.n_shingles))
     met = (
         lists.where(F.size("entries") > 1)
         .select(F.inline("entries"), "entries")
@@ -161,7 +162,8 @@ def _verify(families: DataFrame, sketches: DataFrame, texts: DataFrame, config:
     load = F.greatest(F.col("n_shingles") / _TILE_SHINGLES, F.lit(1 / config.tile_documents)).alias("load")
     members = families.union(heads).join(sketches, "doc_id")
     members = stage(members.select(F.col("component_id").alias("group"), "doc_id", load))
-    payloads = having_ids(texts, members.select("doc_id")).select("doc_id", F.col("text").cast("binary").alias("payload"))
+    fetched = having_ids(texts, members.select("doc_id"))
+    payloads = fetched.select("doc_id", F.col("text").cast("binary").alias("payload"))
     return connect_within_groups(members, payloads, partial(_link_exactly, config=config))
 
 

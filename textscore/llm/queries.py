@@ -138,6 +138,20 @@ def tempered_mixture(profile: DataFrame) -> Mixture:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability in a mixture that evens out sources, languages and topics, and whether it is drawn."""
+    """Each document's probability in an evener mixture of sources, languages and topics, and whether it is drawn."""
     profile = token_profile(Corpus(spark, data_dir).spread("documents"))
     return draw_mixture(profile, tempered_mixture(profile))
+
+
+QUERIES = (
+    similar_embeddings,
+    toxicity_scores,
+    near_duplicate_groups,
+    page_articles,
+    packed_sequences,
+    secret_findings,
+    fingerprint_likeness,
+    repeated_passages,
+    document_languages,
+    source_mixture,
+)

@@ -1,4 +1,4 @@
-"""DuckDB statements for the results in ``queries`` that SQL can state. They compare all pairs, so they are for tests."""
+"""DuckDB statements of the results in ``queries`` that SQL can state, for the tests to compare with."""
 
 EXACT_NEIGHBOURS = """
 WITH usable AS (
@@ -35,5 +35,6 @@ FROM sets JOIN reached USING (doc_id) GROUP BY doc_id, len(shingles)"""
 EDITED_TEXT_DIGESTS = """
 WITH texts AS (SELECT doc_id, coalesce(text, '') AS text, length(coalesce(text, '')) AS n_chars FROM documents)
 SELECT doc_id, n_chars, sha256(left(text, n_chars - n_chars // 3) || left(
-    coalesce(lag(text) OVER (ORDER BY doc_id), (SELECT arg_max(text, doc_id) FROM texts)), n_chars // 3)) AS edited_sha256
+    coalesce(lag(text) OVER (ORDER BY doc_id), (SELECT arg_max(text, doc_id) FROM texts)), n_chars // 3
+)) AS edited_sha256
 FROM texts"""

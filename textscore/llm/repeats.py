@@ -100,8 +100,9 @@ def _repeated_spans(texts: DataFrame, window: int, limits: SortLimits) -> DataFr
 def _split_crowds(texts: DataFrame, anchors: Anchors, limits: SortLimits) -> Anchors:
     """Mark the anchors that a sample of the documents shows to be crowded, depth by depth."""
     share = min(1.0, _SAMPLED_PER_CROWD / limits.crowd)
+    sample = texts.sample(share, seed=0)
     for _ in anchors.depths[1:]:
-        seen = map_batches(texts.sample(share, seed=0), partial(_surroundings, anchors=anchors), "key long, around long")
+        seen = map_batches(sample, partial(_surroundings, anchors=anchors), "key bigint, around bigint")
         crowds = seen.distinct().groupBy("key").count().where(F.col("count") > share * limits.crowd)
         found = {row.key for row in crowds.orderBy(F.desc("count")).take(_MAX_CROWDED_ANCHORS)}
         if not found:

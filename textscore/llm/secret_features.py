@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The published shapes of widely used credentials.
 KNOWN_FORMATS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]{16,}+-----END [A-Z ]{0,20}PRIVATE KEY-----",
+    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s\\]{16,}+-----END [A-Z ]*PRIVATE KEY-----",
     "cloud_access_key": r"(?:AKIA|ASIA)[A-Z0-9]{16,}+|AIza[\w-]{35,}+",
     "code_host_token": r"gh[pousr]_[A-Za-z0-9]{30,}+|glpat-[\w-]{20,}+",
     "chat_token": r"xox[abprs]-[A-Za-z0-9-]{10,}+",

@@ -40,7 +40,9 @@ class SecretModel:
     votes_sql: str
 
 
-def fit_secret_model(findings: DataFrame, dictionary: Sequence[str], config: ForestConfig = ForestConfig()) -> SecretModel:
+def fit_secret_model(
+    findings: DataFrame, dictionary: Sequence[str], config: ForestConfig = ForestConfig()
+) -> SecretModel:
     """Learn from ``value``, ``before``, ``after``, ``path`` and ``is_secret``, such as reviewed ``find_secrets`` rows.
 
     Rows with a null value or label are ignored. If no false alarm is left to learn from, every candidate is a secret.
@@ -75,7 +77,7 @@ def find_secrets(
 ) -> DataFrame:
     """One row per candidate, with the forest's ``score`` and ``is_secret``, which holds from ``threshold`` on.
 
-    The other columns are ``doc_id``, ``start`` (code points before the value), ``length``, ``kind``, and what the forest
+    Also returns ``doc_id``, ``start`` (code points before the value), ``length``, ``kind``, and what the forest
     saw: ``value``, ``before``, ``after`` and ``path``. Texts are scanned whole, however long. A null or empty text has
     no candidates, and a null path is an ordinary one. Rows without an id are left out, a repeated id counts once, other
     columns are ignored, and no rows give no rows.
@@ -108,7 +110,7 @@ def redact_secrets(
     def shown(candidate: Column, score: Column) -> Column:
         return F.concat(candidate.lead, F.when(score >= threshold, REDACTED).otherwise(candidate.value))
 
-    pieces = F.zip_with("gaps", F.zip_with("candidates", "scores", shown), lambda gap, match: F.concat_ws("", gap, match))
+    pieces = F.zip_with("gaps", F.zip_with("candidates", "scores", shown), lambda gap, kept: F.concat_ws("", gap, kept))
     text = F.when(F.size("matches") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
     return scored.select(F.col("row").withField(f"`{text_col}`", text).alias("row")).select("row.*")
 

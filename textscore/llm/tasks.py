@@ -1,10 +1,12 @@
 """Running NumPy and Arrow code inside Spark tasks, a bounded slice of the rows at a time."""
 
 import io
+import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +23,23 @@ from textscore.llm.rows import unused_name
 SLICE_BYTES = 2**21
 SLICE_ROWS = 1024
 
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
-    _ship_once(spark.sparkContext)
+_shipping = threading.Lock()
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
-@cache
-def _ship_once(context: SparkContext) -> None:
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable on the executors, unless it came in an archive that was submitted with the job."""
     package, archive = Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():
-        return  # It was loaded from an archive, which spark-submit has already shipped.
-    with zipfile.ZipFile(archive, "w") as files:
-        for module in package.rglob("*.py"):
-            files.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder, name = scratch_folder(SparkSession.active()), f"{package.name}-tasks.zip"
-    folder.publish_bytes(name, archive.getvalue())
-    context.addPyFile((folder / name).path)
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        with zipfile.ZipFile(archive, "w") as files:
+            for module in package.rglob("*.py"):
+                files.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        folder, name = scratch_folder(spark), f"{package.name}-{uuid.uuid4().hex}.zip"
+        folder.publish_bytes(name, archive.getvalue())
+        spark.sparkContext.addPyFile((folder / name).path)
+        _shipped_to.add(spark.sparkContext)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:

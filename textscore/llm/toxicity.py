@@ -1,8 +1,8 @@
 """Toxicity scores from gradient-boosted trees over dense features, calibrated by isotonic regression.
 
 The lexicon is learnt from the labels, so it fits whatever languages the corpus has. A training text would always find
-its own words in it, which would teach the trees to trust it too much. The texts are therefore dealt into folds, and each
-is described with the lexicon of the other folds. One fold is kept from the trees and calibrates their output.
+its own words in it, which would teach the trees to trust it too much. The texts are therefore dealt into folds, and
+each is described with the lexicon of the other folds. One fold is kept from the trees and calibrates their output.
 """
 
 from collections.abc import Iterator
@@ -48,7 +48,7 @@ class ToxicityConfig:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted scorer. Without both toxic and clean examples it has no trees, and gives every text the ``base_rate``."""
+    """A fitted scorer. Without both toxic and clean examples it has no trees and gives all texts the ``base_rate``."""
 
     base_rate: float
     lexicon: Lexicon | None = None
