@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscore.folders import stage
+from textscore.llm.cli import main
 from textscore.llm.language import fit_language_model, identify_language
 from textscore.llm.mixing import draw_mixture, with_tokens_and_topic
 from textscore.llm.near_duplicates import drop_near_duplicates
@@ -80,3 +81,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside(docs: DataFrame, *columns: str) -> DataFrame:
     """Some columns, beside the whole row in ``row``, where the columns that an operator adds cannot touch it."""
     return docs.select(F.struct("*").alias("row"), *columns)
+
+
+if __name__ == "__main__":
+    main([run])
