@@ -79,7 +79,8 @@ def fit_toxicity_model(
 
     *of_other_folds, lexicon = _lexicons(sample, sizes, config)
     described = map_batches(sample, partial(_describe, lexicons=of_other_folds), "label int, fold int, x array<double>")
-    rows = stage(described).coalesce(int(sizes.sum()) // _ROWS_PER_TASK + 1)
+    # MLlib samples by position, so the rows are put in an order that depends on nothing but their values.
+    rows = stage(described).repartitionById(int(sizes.sum()) // _ROWS_PER_TASK + 1, F.hash("x"))
     rows = rows.sortWithinPartitions("x", "label").withColumn("features", array_to_vector("x"))
     trees = GBTClassifier(
         maxIter=config.n_trees,
