@@ -89,7 +89,8 @@ def _repeated_spans(texts: DataFrame, window: int, limits: SortLimits) -> DataFr
         strides.append(strides[-1] * limits.fan_out)
 
     sort = partial(_sort, anchors=anchors, n_buckets=n_buckets, stride=strides.pop(), limits=limits)
-    parcels = map_batches(texts, sort, _PARCELS).repartitionById(n_buckets, "bucket")
+    # A task that runs again after the loss of an executor must form the same runs, so its texts need a fixed order.
+    parcels = map_batches(texts.sortWithinPartitions("doc_id"), sort, _PARCELS).repartitionById(n_buckets, "bucket")
     for stride in reversed(strides):
         relay = partial(_relay, n_buckets=n_buckets, stride=stride)
         parcels = map_batches(parcels, relay, _PARCELS).repartitionById(n_buckets, "bucket")
