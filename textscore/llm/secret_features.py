@@ -1,6 +1,7 @@
 """What a secret scan looks for, and how it describes a candidate. Everything here is a built-in Spark expression."""
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ CODE_WORDS = """
     path placeholder read redacted request required secret self service settings string test token user value your
 """.split()
 
+_N_SHELVES = 512
 _NAME_PART = r"[A-Z]?[a-z]{3,}|[A-Z]{3,}(?![a-z])"
 _CLASS_RUN = r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"
 _SAMPLE_PATH = r"(?i)(?<![a-z])(?:tests?|examples?|samples?|fixtures?|docs?|readme|lock)(?![a-z])"
@@ -67,14 +69,13 @@ def kind_of(value: Column, lead: Column) -> Column:
 def features(value: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]) -> Column:
     """A candidate as an array of numbers: its length, transitions, dictionary coverage, path and neighbouring words."""
     length = F.greatest(F.length(value), F.lit(1))
-    known_words = F.lit(f" {' '.join(dictionary)} ")
+    is_known = _membership(dictionary)
 
     def share(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
 
     def add_if_known(covered: Column, part: Column) -> Column:
-        is_known = known_words.contains(F.concat(F.lit(" "), F.lower(part), F.lit(" ")))
-        return covered + F.when(is_known, F.length(part)).otherwise(0)
+        return covered + F.when(is_known(F.lower(part)), F.length(part)).otherwise(0)
 
     measures = [
         length,
@@ -96,3 +97,12 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
         F.concat_ws(" ", before, after).rlike(rf"(?i)(?<![a-z.@])(?:{PLACEHOLDERS})(?![a-z])"),
     ]
     return F.array(*(F.coalesce(measure.cast("double"), F.lit(0.0)) for measure in measures))
+
+
+def _membership(words: Sequence[str]) -> Callable[[Column], Column]:
+    """A hashed lookup in one literal. ``Column.isin`` would call the JVM once for each word."""
+    shelves = [" "] * _N_SHELVES
+    for word in filter(str.isalpha, words):
+        shelves[zlib.crc32(word.encode()) % _N_SHELVES] += f"{word} "
+    table = F.split(F.lit(",".join(shelves)), ",")
+    return lambda word: table[F.crc32(word) % _N_SHELVES].contains(F.concat(F.lit(" "), word, F.lit(" ")))
