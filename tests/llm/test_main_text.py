@@ -27,6 +27,8 @@ CHATTER = "<p>Well, I must say, that is what I always thought. Really, it is.</p
         f"<div><h1>Flood</h1><div class=text><p>{FIRST}</p><p hidden>{FIRST}</p><p>{SECOND}</p>{LINKS}</div></div>",
         f"<table><tr><td class=l>{LINKS}<td class=m>{STORY}<tr><td class=r>Contact us.</table>",
         f"<title>T</title><script>a = '<p>x</p>'</script><style>p{{}}</style><!-- <p>no</p> --><![odd]>{STORY}</i>",
+        f"<div id=top><h2>Site</h2></div><nav>{LINKS}</nav><div>{STORY.replace('<h1>', '<h1 id=flood-alert>')}</div>",
+        f"<div class=site-header><h1>Site</h1><p>News, daily.</p></div><div class=c1>{STORY}</div><div>{CHATTER}</div>",
         f"<div class=t>Flood<br>{FIRST}<br><br>{SECOND}</div><div class=u>Imprint</div>",
     ],
 )
@@ -41,6 +43,10 @@ def test_short_blocks_and_inline_markup_of_the_article_stay():
     assert lines[3:] == ["Next", "one", "two", "3", "4", "No", "Fish & chips, see €5 <b>", "Source"]
 
 
+def test_a_declared_article_may_be_much_shorter_than_its_surroundings():
+    assert main_text(f"<article><h1>Flood</h1><p>Over</p></article><div class=z>{CHATTER * 2}</div>") == "Flood\nOver"
+
+
 def test_odd_pages(spark):
     pages = {
         None: "",

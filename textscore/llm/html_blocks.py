@@ -18,7 +18,6 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _UNSHOWN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_WHOLE_PAGE = frozenset("body html main".split())
 # The open elements that a start tag ends, although their end tags are missing.
 _ENDS = {
     "li": {"li"},
@@ -30,13 +29,15 @@ _ENDS = {
 }
 
 # The elements, roles and words in class names or ids by which pages mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     commentlist comments complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav
     navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar social
     sponsor sponsored subscribe toolbar widget""".split()
 )
+_NEVER_FURNITURE = HEADINGS | frozenset("body html main".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names that describe a layout or file an article under a subject, such as has-sidebar or tag-cookies.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -120,9 +121,9 @@ class Page(HTMLParser):
 
     def _new_element(self, tag: str, values: dict[str, str], parent: Element) -> Element:
         names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-        is_named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
-        heads_article = tag == "header" and self._n_open["article"] > 0
-        is_furniture = (is_named and tag not in _WHOLE_PAGE) or (tag in _FURNITURE_TAGS and not heads_article)
+        words = set() if tag in _NEVER_FURNITURE else {tag, *map(str.lower, _NAME_PART.findall(names))}
+        heads_page = "header" in words and not self._n_open["article"] and words.isdisjoint(_ARTICLE_WORDS)
+        is_furniture = heads_page or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
         label = next(iter(values.get("class", "").split()), values.get("id", "").rstrip(string.digits))
         path = self._paths.setdefault((parent.path, tag, label), len(self._paths) + 1)
         self.elements.append(Element(tag, parent, path, is_furniture, holds_article=tag in ("h1", "main")))

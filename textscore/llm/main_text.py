@@ -18,8 +18,10 @@ from textscore.llm.tasks import with_text_columns
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؛؟।]")
 # Elements that divide a page into areas.
 _AREAS = frozenset("article body div form html main section".split())
-# How much more text counts where the page itself says that its article is.
-_DECLARED_WEIGHT = {"main": 4.0, "article": 16.0}
+# How many times more text counts within these elements, and within the element that holds a headline.
+_DECLARED_WEIGHT = {"main": 16.0, "article": 16.0}
+_HEADLINE_WEIGHT = 8.0
+_MAX_WEIGHT = 2.0**20
 _MAX_LINKED_SHARE = 0.6
 
 
@@ -51,11 +53,18 @@ def main_text(html: str, threshold: float = 0.6) -> str:
     is_content = [scores.get(block.element.path, -1) >= bar for block in blocks]
     # A headline often stands just outside the area of its paragraphs.
     for place in reversed(range(len(blocks) - 1)):
-        if blocks[place].element.tag in HEADINGS and blocks[place].element.path in scores:
-            is_content[place] |= is_content[place + 1]
+        heading, following = blocks[place].element, blocks[place + 1].element
+        if heading.tag in HEADINGS and heading.path in scores and is_content[place + 1] and following.tag != "h1":
+            is_content[place] |= _is_within(following, heading.parent)
     return "\n".join(block.text for block, is_kept in zip(blocks, is_content) if is_kept)
 
 
+def _is_within(element: Element | None, outer: Element) -> bool:
+    while element not in (None, outer):
+        element = element.parent
+    return element is outer
+
+
 def _weights(page: Page) -> dict[Element, float]:
     """What text counts for in each element: nothing within furniture, and more within a declared article.
 
@@ -68,11 +77,12 @@ def _weights(page: Page) -> dict[Element, float]:
     for element in reversed(others):
         element.parent.n_chars += element.n_chars
         element.parent.holds_article |= element.holds_article
-    weights = {root: 1.0}
+    weights, headlined = {root: 1.0}, {element.parent for element in others if element.tag == "h1"}
     for element in others:
         is_wrapper = element.holds_article and element.tag != "header" and 2 * element.n_chars > root.n_chars
-        is_shut_out = not weights[element.parent] or (element.is_furniture and not is_wrapper)
-        weights[element] = 0.0 if is_shut_out else max(weights[element.parent], _DECLARED_WEIGHT.get(element.tag, 1.0))
+        factor = _DECLARED_WEIGHT.get(element.tag, 1.0) * (_HEADLINE_WEIGHT if element in headlined else 1.0)
+        is_shut_out = element.is_furniture and not is_wrapper
+        weights[element] = 0.0 if is_shut_out else min(weights[element.parent] * factor, _MAX_WEIGHT)
     return weights
 
 
