@@ -5,6 +5,7 @@ its own words in it, which would teach the trees to trust it too much. The texts
 each is described with the lexicon of the other folds. One fold is kept from the trees and calibrates their output.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,7 @@ from textscore.operators.frames import small_table, top_per_group
 _N_FOLDS = 5
 _SHINGLE_WORDS = 3
 _ROWS_PER_TASK = 25_000
+_ROWS_FOR_HALF_TRUST = 100
 _CLEAN = [f"clean_{fold}" for fold in range(_N_FOLDS)]
 _TOXIC = [f"toxic_{fold}" for fold in range(_N_FOLDS)]
 
@@ -43,7 +45,7 @@ class ToxicityConfig:
     min_toxic_texts: int = 3
     n_trees: int = 20
     depth: int = 3
-    learning_rate: float = 0.3
+    learning_rate: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -88,13 +90,10 @@ def fit_toxicity_model(
         stepSize=config.learning_rate,
         maxBins=128,
         featureSubsetStrategy="onethird",
-        minInstancesPerNode=3,
+        minInstancesPerNode=math.isqrt(int(sizes.sum(axis=1).min())),
         seed=0,
     ).fit(rows.where("fold > 0"))
-    # The two ends keep the curve defined and rising even if the fold is empty or has one class only.
-    ends = small_table(docs.sparkSession, [(0.0, 0), (1.0, 1)], "margin double, label int")
-    margins = _with_margin(rows.where("fold = 0"), trees).select("margin", "label").union(ends)
-    return ToxicityModel(base_rate, lexicon, trees, IsotonicRegression(featuresCol="margin").fit(margins))
+    return ToxicityModel(base_rate, lexicon, trees, _calibration(rows.where("fold = 0"), sizes[:, 0].sum(), trees))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -112,6 +111,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return scored.select(F.col("row").withField("score", F.col("prediction")).alias("row")).select("row.*")
 
 
+def _calibration(rows: DataFrame, n_rows: float, trees: GBTClassificationModel) -> IsotonicRegressionModel:
+    """A rising curve from 0 to 1. On few rows it would follow single labels, so it then leans on the trees' output."""
+    trust = float(n_rows / (n_rows + _ROWS_FOR_HALF_TRUST))
+    label = trust * F.col("label") + (1 - trust) * F.col("margin")
+    ends = small_table(rows.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "margin double, label double")
+    return IsotonicRegression(featuresCol="margin").fit(ends.union(_with_margin(rows, trees).select("margin", label)))
+
+
 def _with_margin(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
     return trees.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("margin"))
 

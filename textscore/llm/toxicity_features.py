@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from textscore.llm.words import Words, distinct
 
 # A term's grade is the number of these ratios by which it is likelier in a toxic text than in a clean one.
-GRADE_RATIOS = (4, 16, 64, 256)
+GRADE_RATIOS = (4, 8, 16, 32, 64, 128, 256, 512)
 
 # Second-person pronouns and possessives of English, German, French and Spanish.
 SECOND_PERSON = """
