@@ -11,6 +11,7 @@ from textscore.operators.blending import blend
 from textscore.operators.frames import small_table
 from textscore.operators.model import Model, predict
 from textscore.plans import streams
+from textscore.sources.dataset import Dataset
 from textscore.sources.logs import FileSource
 from textscore.sources.model_store import generations, load_model, load_notes, save_model
 from textscore.streaming.learning import learn_stream
@@ -57,6 +58,15 @@ def test_posts_without_ids_that_do_not_help_are_not_deployed(odd, folder, learn)
     assert learn({"Positive": "good", "Negative": "bad"}, ids=[None] * 200) == [1]
 
 
+def test_a_batch_with_swapped_labels_is_not_deployed(spark, sample_dir, folder):
+    data, source = Dataset(spark, sample_dir), FileSource(folder / "posts", schemas.LABELED_POSTS)
+    save_model(data.model, folder / "model")
+    swapped = data.table("training_posts").replace({"Positive": "Negative", "Negative": "Positive"}, subset="sentiment")
+    swapped.write.parquet(source.folder.path)
+    learn_stream(source, folder / "model", folder / "job", UNTIL_CAUGHT_UP).awaitTermination()
+    assert generations(folder / "model") == [1]
+
+
 def test_a_blend_keeps_every_old_term_with_its_effect(spark, odd):
     word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("term")
     terms = spark.range(20_000).select(word, F.lit(2.0).alias("idf"), F.lit([0.5, -1.0, 0.25]).alias("weights"))

@@ -152,7 +152,9 @@ def test_too_few_posts_fail_with_a_clear_message(spark):
 def test_a_worse_candidate_is_not_promoted(spark, sample_dir, folder, problem, validation_posts):
     deployed, candidate = training.retrain_and_promote(spark, sample_dir, folder.path).collect()
     assert deployed.weighted_f1 > candidate.weighted_f1 > 0.5 and deployed.n_rows == candidate.n_rows
-    converged = problem.quality(validation_posts, strength=0.01)
+    labels = load_model(folder).labels
+    judged = [post for post in validation_posts if post["target"] in labels]
+    converged = problem.quality(judged, strength=0.01)
     assert (candidate.n_rows, candidate.accuracy, candidate.weighted_f1) == pytest.approx(converged, abs=0.03)
     assert (deployed.is_active, candidate.is_active, generations(folder)) == (True, False, [1])
 

@@ -10,20 +10,29 @@ from pyspark.sql import functions as F
 
 from textscore.operators.corpus import hold_out
 from textscore.operators.metrics import quality_per_model
-from textscore.operators.model import Model, ModelClass
+from textscore.operators.model import Model, ModelClass, predict
 from textscore.operators.training import TrainingConfig, fit_model
 from textscore.operators.vocabulary import MIN_DOC_COUNT, inverse_document_frequency
 
 # How much a new post may count against an old one: more if the wording has drifted, less if the batch is just noisier.
 TRUST_LEVELS = (4.0, 1.0, 0.25, 0.05)
 
+# Drift leaves most of the answers right that a model is sure of. Swapped or random labels do not.
+SURE_FROM = 0.8
+MIN_AGREEMENT = 0.6
+
 
 def improve(old: Model, n_old: int, posts: DataFrame, config: TrainingConfig) -> Model | None:
     """A successor of ``old`` that has learnt from all prepared ``posts``, or None if they would not improve it.
 
-    First a fifth of the posts is held out to choose how far to trust the rest. Only if some blend is then strictly
-    better than ``old`` is it made again from all posts, so a misleading batch does not replace a good model.
+    Posts that contradict what ``old`` is sure of are turned down at once, as their own hold-out would vouch for them.
+    Otherwise a fifth is held out to choose how far to trust the rest. Only if some blend is then strictly better than
+    ``old`` is it made again from all posts.
     """
+    sure = predict(posts, old).where(F.col("score") >= SURE_FROM)
+    n_sure, n_agreeing = sure.agg(F.count("*"), F.count_if(F.col("predicted") == F.col("target"))).first()
+    if n_agreeing < MIN_AGREEMENT * n_sure:
+        return None
     keyed = posts.withColumn("split_key", F.when(F.col("id").isNull(), F.hash("text")).otherwise(F.hash("id")))
     training, held_out = hold_out(keyed, "split_key")
     trial, n_training = fit_model(training, old.analyzer, config), training.count()
