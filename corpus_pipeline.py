@@ -14,7 +14,7 @@ from textscore.llm.language import fit_language_model, identify_language
 from textscore.llm.mixing import draw_mixture, with_tokens_and_topic
 from textscore.llm.near_duplicates import drop_near_duplicates
 from textscore.llm.queries import Corpus, packing_layout, starter_secret_model, tempered_mixture, token_profile
-from textscore.llm.secret_scan import redact_secrets
+from textscore.llm.secret_scan import REDACTED, redact_secrets
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +38,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker and count ``n_chars`` anew. Every row stays, and a null text stays as it is."""
+    """Replace credentials by a marker and count those texts anew. All other rows stay as they are, null ones too."""
     redacted = redact_secrets(docs, starter_secret_model(docs))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
+    n_chars = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
