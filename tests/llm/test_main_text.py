@@ -29,6 +29,10 @@ CHATTER = "<p>Well, I must say, that is what I always thought. Really, it is.</p
         f"<title>T</title><script>a = '<p>x</p>'</script><style>p{{}}</style><!-- <p>no</p> --><![odd]>{STORY}</i>",
         f"<div id=top><h2>Site</h2></div><nav>{LINKS}</nav><div>{STORY.replace('<h1>', '<h1 id=flood-alert>')}</div>",
         f"<div class=site-header><h1>Site</h1><p>News, daily.</p></div><div class=c1>{STORY}</div><div>{CHATTER}</div>",
+        f"<div class=c>{STORY}<div class=k><h3>4 voices</h3>{f'<div class=q><b>al</b>{CHATTER}</div>' * 4}</div></div>",
+        f"<article>{STORY}<section><h3>4 voices</h3>{f'<article>{CHATTER * 3}</article>' * 4}</section></article>",
+        f"<div>{LINKS}</div><div>{STORY}</div><div><p>All rights reserved, always.</p></div>",
+        f"<div class=m><div class=ti>Flood</div><div class=p>{FIRST}</div><div class=p>{SECOND}</div></div>Imprint",
         f"<div class=t>Flood<br>{FIRST}<br><br>{SECOND}</div><div class=u>Imprint</div>",
     ],
 )
@@ -43,6 +47,11 @@ def test_short_blocks_and_inline_markup_of_the_article_stay():
     assert lines[3:] == ["Next", "one", "two", "3", "4", "No", "Fish & chips, see €5 <b>", "Source"]
 
 
+def test_a_lead_between_headline_and_body_stays():
+    html = f"<div class=w><h1>Flood</h1><div class=l><p>In short</p></div><div class=r>{f'<p>{FIRST}' * 5}</div></div>"
+    assert main_text(html).split("\n") == ["Flood", "In short", *[FIRST] * 5]
+
+
 def test_a_declared_article_may_be_much_shorter_than_its_surroundings():
     assert main_text(f"<article><h1>Flood</h1><p>Over</p></article><div class=z>{CHATTER * 2}</div>") == "Flood\nOver"
 

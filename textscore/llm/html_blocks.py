@@ -46,14 +46,21 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``path`` numbers its sequence of tags from the root, each with its first class or id."""
+    """A block element, labelled by its first class or its id, with totals over everything in it.
+
+    ``n_chars`` leaves out links and headings. ``path`` numbers the sequence of tags and labels from the root.
+    """
 
     tag: str
     parent: "Element | None"
-    path: int
+    label: str = ""
     is_furniture: bool = False
+    is_headlined: bool = False
     holds_article: bool = False
+    first_block: "Block | None" = None
+    n_blocks: int = 0
     n_chars: int = 0
+    path: int = 0
 
 
 class Block(NamedTuple):
@@ -69,9 +76,8 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__()
-        self.elements = [Element("", None, 0)]
+        self.elements = [Element("", None)]
         self.blocks: list[Block] = []
-        self._paths: dict[tuple[int, str, str], int] = {}
         # For each open tag: its name, its block element, whether it is hidden, and whether it is within a link.
         self._open = [("", self.elements[0], False, False)]
         self._n_open: Counter[str] = Counter()
@@ -80,6 +86,7 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
+        self._sum_up()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -125,11 +132,27 @@ class Page(HTMLParser):
         heads_page = "header" in words and not self._n_open["article"] and words.isdisjoint(_ARTICLE_WORDS)
         is_furniture = heads_page or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
         label = next(iter(values.get("class", "").split()), values.get("id", "").rstrip(string.digits))
-        path = self._paths.setdefault((parent.path, tag, label), len(self._paths) + 1)
-        self.elements.append(Element(tag, parent, path, is_furniture, holds_article=tag in ("h1", "main")))
+        parent.is_headlined |= tag == "h1"
+        self.elements.append(Element(tag, parent, label, is_furniture, holds_article=tag in ("h1", "main")))
         return self.elements[-1]
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._open[-1][1], min(self._n_linked, len(text))))
+            element = self._open[-1][1]
+            self.blocks.append(block := Block(text, element, min(self._n_linked, len(text))))
+            element.n_blocks += 1
+            element.n_chars += 0 if element.tag in HEADINGS else len(text) - block.n_linked
+            while element and not element.first_block:
+                element.first_block, element = block, element.parent
         self._pieces, self._n_linked = [], 0
+
+    def _sum_up(self) -> None:
+        paths = {}
+        for element in self.elements[1:]:
+            # The headline sets its element apart, even on a page without class names.
+            step = element.parent.path, element.tag, element.label, element.is_headlined
+            element.path = paths.setdefault(step, len(paths) + 1)
+        for element in reversed(self.elements[1:]):
+            element.parent.n_blocks += element.n_blocks
+            element.parent.n_chars += element.n_chars
+            element.parent.holds_article |= element.holds_article

@@ -7,22 +7,27 @@ there is no shuffle and a host with very many pages costs nothing extra.
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame
 
-from textscore.llm.html_blocks import HEADINGS, Block, Element, Page
+from textscore.llm.html_blocks import Block, Element, Page
 from textscore.llm.tasks import with_text_columns
 
+# Characters and punctuation marks.
+type Ratios = tuple[float, float]
+
 # Sentence punctuation of Latin, Chinese, Japanese, Arabic and Indic scripts.
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؛؟।]")
 # Elements that divide a page into areas.
 _AREAS = frozenset("article body div form html main section".split())
+_WHOLE_PAGE = frozenset({"", "body", "html"})
 # How many times more text counts within these elements, and within the element that holds a headline.
 _DECLARED_WEIGHT = {"main": 16.0, "article": 16.0}
 _HEADLINE_WEIGHT = 8.0
 _MAX_WEIGHT = 2.0**20
 _MAX_LINKED_SHARE = 0.6
+_MAX_BYLINE_CHARS = 50
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", threshold: float = 0.6) -> DataFrame:
@@ -42,47 +47,67 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", threshold: float
 def main_text(html: str, threshold: float = 0.6) -> str:
     """The article of one page."""
     page = Page(html)
-    weights = _weights(page)
-    blocks = [block for block in page.blocks if weights[block.element]]
+    threads = _threads(page)
+    weights = _weights(page, threads)
     by_path = defaultdict(list)
-    for block in blocks:
-        by_path[block.element.path].append(block)
+    for block in page.blocks:
+        if weights[block.element]:
+            by_path[block.element.path].append(block)
     ratios = {path: _ratios(own, weights[own[0].element]) for path, own in by_path.items() if not _is_links(own)}
-    scores = {path: math.sqrt(text * marks) for path, (text, marks) in _smoothed(ratios, page).items()}
+    scores = {path: math.sqrt(text * marks) for path, (text, marks) in _smoothed(ratios, page, threads).items()}
+    blocks = [block for block in page.blocks if weights[block.element] and block.element.path in scores]
     bar = threshold * max(scores.values(), default=0)
-    is_content = [scores.get(block.element.path, -1) >= bar for block in blocks]
-    # A headline often stands just outside the area of its paragraphs.
-    for place in reversed(range(len(blocks) - 1)):
-        heading, following = blocks[place].element, blocks[place + 1].element
-        if heading.tag in HEADINGS and heading.path in scores and is_content[place + 1] and following.tag != "h1":
-            is_content[place] |= _is_within(following, heading.parent)
-    return "\n".join(block.text for block, is_kept in zip(blocks, is_content) if is_kept)
+    content = [block for block in blocks if scores[block.element.path] >= bar]
+    return "\n".join(block.text for block in [*_opening(blocks, content[0]), *content]) if content else ""
+
 
+def _opening(blocks: list[Block], first: Block) -> list[Block]:
+    """The headline and lead of an article whose ``first`` paragraph stands in an area of its own."""
+    earlier = [] if first.element.tag == "h1" else blocks[: blocks.index(first)]
+    start = max((place for place, block in enumerate(earlier) if block.element.tag == "h1"), default=None)
+    if start is None:
+        return []
+    around, holder = first.element, earlier[start].element.parent
+    while around not in (None, holder):
+        around = around.parent
+    return earlier[start:] if around and (holder.tag not in _WHOLE_PAGE or start == len(earlier) - 1) else []
 
-def _is_within(element: Element | None, outer: Element) -> bool:
-    while element not in (None, outer):
-        element = element.parent
-    return element is outer
 
+def _threads(page: Page) -> set[int]:
+    """The paths of posts, such as comments, and of the elements that hold nothing else.
+
+    Posts are like elements side by side, each an article or led by a short line that names its author.
+    """
+    siblings = defaultdict(list)
+    for element in page.elements:
+        if element.tag in ("article", "div") and element.first_block and not element.holds_article:
+            siblings[element.parent, element.path].append(element)
 
-def _weights(page: Page) -> dict[Element, float]:
+    def is_post(element: Element) -> bool:
+        text, lead, _ = element.first_block
+        has_byline = element.n_blocks > 1 and len(text) <= _MAX_BYLINE_CHARS and lead.tag not in ("h2", "h3")
+        return element.tag == "article" or has_byline
+
+    paths = set()
+    for (parent, path), own in siblings.items():
+        if len(own) > 1 and all(map(is_post, own)):
+            holds_nothing_else = sum(post.n_chars for post in own) == parent.n_chars and not parent.holds_article
+            paths |= {path, parent.path} if holds_nothing_else else {path}
+    return paths
+
+
+def _weights(page: Page, threads: set[int]) -> dict[Element, float]:
     """What text counts for in each element: nothing within furniture, and more within a declared article.
 
     An element that is marked as furniture but holds the headline and most of the text is a wrapper of the whole page.
     """
-    for block in page.blocks:
-        if block.element.tag not in HEADINGS:
-            block.element.n_chars += len(block.text) - block.n_linked
     root, *others = page.elements
-    for element in reversed(others):
-        element.parent.n_chars += element.n_chars
-        element.parent.holds_article |= element.holds_article
-    weights, headlined = {root: 1.0}, {element.parent for element in others if element.tag == "h1"}
+    weights = {root: 1.0}
     for element in others:
         is_wrapper = element.holds_article and element.tag != "header" and 2 * element.n_chars > root.n_chars
-        factor = _DECLARED_WEIGHT.get(element.tag, 1.0) * (_HEADLINE_WEIGHT if element in headlined else 1.0)
-        is_shut_out = element.is_furniture and not is_wrapper
-        weights[element] = 0.0 if is_shut_out else min(weights[element.parent] * factor, _MAX_WEIGHT)
+        factor = _DECLARED_WEIGHT.get(element.tag, 1.0) * (_HEADLINE_WEIGHT if element.is_headlined else 1.0)
+        most = 0.0 if element.is_furniture and not is_wrapper else 1.0 if element.path in threads else _MAX_WEIGHT
+        weights[element] = min(weights[element.parent] * factor, most)
     return weights
 
 
@@ -90,7 +115,7 @@ def _is_links(blocks: list[Block]) -> bool:
     return sum(block.n_linked for block in blocks) > _MAX_LINKED_SHARE * sum(len(block.text) for block in blocks)
 
 
-def _ratios(blocks: list[Block], weight: float) -> tuple[float, float]:
+def _ratios(blocks: list[Block], weight: float) -> Ratios:
     """The characters and punctuation marks of a path, for each element that its blocks stand in side by side.
 
     An article's paragraphs have one parent, whereas comments and teasers each have their own.
@@ -101,18 +126,21 @@ def _ratios(blocks: list[Block], weight: float) -> tuple[float, float]:
     return weight * n_chars / n_parents, weight * (1 + n_marks / n_parents)
 
 
-def _smoothed(ratios: dict[int, tuple[float, float]], page: Page) -> dict[int, tuple[float, float]]:
+def _smoothed(ratios: dict[int, Ratios], page: Page, threads: set[int]) -> dict[int, Ratios]:
     """Raise each path's ratios to the best of its area, which keeps an article's headings, lists and tables.
 
-    An area passes its ratios on to the areas within it, except the page's body, which holds everything.
+    An area passes its ratios on to the areas within it, unless those are threads or it is the whole page.
     """
     root, *others = page.elements
+    n_alike = Counter((element.parent, element.path) for element in others)
     areas, parents = {root.path: root}, {}
     for element in others:
-        outer = areas[element.parent.path]
-        opens_area = element.tag in _AREAS or (element.tag == "td" and outer.tag in ("", "html", "body"))
-        areas[element.path] = element if opens_area and outer.tag != "article" else outer
-        if areas[element.path] is element and outer.tag not in ("", "html", "body"):
+        outer, is_thread = areas[element.parent.path], element.path in threads
+        is_paragraph = element.n_blocks <= 1 and n_alike[element.parent, element.path] > 1
+        is_division = element.tag in _AREAS or (element.tag == "td" and outer.tag in _WHOLE_PAGE)
+        opens_area = is_division and outer.tag != "article" and (outer.tag in _WHOLE_PAGE or not is_paragraph)
+        area = areas.setdefault(element.path, element if opens_area or is_thread else outer)
+        if area is element and not is_thread and outer.tag not in _WHOLE_PAGE:
             parents[element.path] = outer.path
     best = defaultdict(lambda: (0.0, 0.0))
     for path, own in ratios.items():
