@@ -66,6 +66,7 @@ def with_text_columns(
 
     @F.arrow_udf(struct)
     def of_batch(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array([of_slice(texts[rows]) for rows in slices(texts)], pa.struct(fields)).combine_chunks()
 
     # Spark would copy a deterministic function into every filter on its result, and so run it twice.
@@ -78,8 +79,14 @@ def map_batches(
     df: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        # Workers outlive their tasks, and Arrow would hold on to its peak memory.
+        pa.default_memory_pool().release_unused()
+
     ship_library(df.sparkSession)
-    return df.mapInArrow(transform, schema)
+    return df.mapInArrow(tidily, schema)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

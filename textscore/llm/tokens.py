@@ -2,7 +2,7 @@
 
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -51,7 +51,7 @@ def tokenize_pieces(
 def _pieces(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, max_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = _encoder(definition.value), _packed([end_id])
+    encoder, end = _Encoder(definition.value), _packed([end_id])
     names = ["doc_id", "piece", "start", "length", "ids"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     for batch in batches:
@@ -93,23 +93,25 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model, split = self._tokenizer.model, self._tokenizer.pre_tokenizer
-        self._spelling = {code: split.pre_tokenize_str(chr(code))[0][0] for code in _ACCENTED_LETTERS if split}
-        self._letters, self._others = _Remembered(self._of_letters), _Remembered(self._of_text)
-        probe = pa.array([_PROBE])
-        self.encode = self._by_word if self._by_word(probe) == self._by_text(probe) else self._by_text
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        model, split = tokenizer.model, tokenizer.pre_tokenizer
+        spelling = {code: split.pre_tokenize_str(chr(code))[0][0] for code in _ACCENTED_LETTERS if split}
 
-    def _of_text(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        # Methods would tie the remembered words into a reference cycle, and keep their memory beyond the task.
+        def of_text(text: str) -> bytes:
+            return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _of_letters(self, letters: str) -> bytes:
-        return _packed([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
+        def of_letters(letters: str) -> bytes:
+            return _packed([token.id for token in model.tokenize(letters.translate(spelling))])
 
-    def _by_text(self, texts: pa.Array) -> list[bytes]:
-        return list(map(self._of_text, texts.to_pylist()))
+        self._of_text, self._letters, self._others = of_text, _Remembered(of_letters), _Remembered(of_text)
+        self._has_shortcut = self._by_word(pa.array([_PROBE])) == [of_text(_PROBE)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text."""
+        return self._by_word(texts) if self._has_shortcut else list(map(self._of_text, texts.to_pylist()))
 
     def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
@@ -123,9 +125,3 @@ class _Encoder:
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One encoder for all tasks of a worker process."""
-    return _Encoder(definition)
