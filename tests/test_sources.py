@@ -10,7 +10,9 @@ from tests.test_plans_scale import settings
 from textscore import schemas
 from textscore.folders import scratch_folder
 from textscore.operators.bounded import collect_at_most
+from textscore.operators.corpus import prepare_posts
 from textscore.operators.frames import small_table
+from textscore.sources import csv_corpus
 from textscore.sources.csv_corpus import read_labeled_csv, read_quoted_csv, write_labeled_csv
 from textscore.sources.jdbc import JdbcMessages, from_database, to_database
 from textscore.sources.logs import FileLog, from_kafka, open_log, to_kafka
@@ -35,7 +37,13 @@ def test_csv_lines_are_read_leniently(spark, tmp_path):
     assert read_labeled_csv(spark, str(tmp_path)).collect() == [row for rows in lines.values() for row in rows]
 
 
-def test_quoted_csv_keeps_texts_intact(spark, folder):
+@pytest.fixture(params=["small files", "large files"])
+def file_size(request, monkeypatch):
+    if request.param == "large files":
+        monkeypatch.setattr(csv_corpus, "MAX_WHOLE_FILE_BYTES", 0)
+
+
+def test_quoted_csv_keeps_texts_intact(spark, folder, file_size):
     texts = ["a\r\nb", "\rc\n", ' "quoted", ', '\\"', "ends in \\", '""', " ", "\t", "#a", "\x00 \U0001f600", None]
     rows = [(number or None, "A, Ltd", "Positive ", text) for number, text in enumerate(texts)]
     posts = small_table(spark, rows, schemas.LABELED_POSTS)
@@ -44,7 +52,7 @@ def test_quoted_csv_keeps_texts_intact(spark, folder):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_quoted_csv_may_end_its_records_either_way_and_hold_both_breaks(spark, tmp_path, ending):
+def test_quoted_csv_may_end_its_records_either_way_and_hold_both_breaks(spark, tmp_path, file_size, ending):
     records = ['0,a,b,"two\r\nlines"', "1,a,b,plain", "2,a,b,", "", '3,"a\n\nb",b,"two\n""lines""\r"', ""]
     (tmp_path / "posts.csv").write_bytes(ending.join(records).encode())
     texts = [row.text for row in sorted(read_quoted_csv(spark, str(tmp_path)).collect())]
@@ -52,14 +60,15 @@ def test_quoted_csv_may_end_its_records_either_way_and_hold_both_breaks(spark, t
 
 
 @pytest.mark.parametrize("record", ['0,a,b,"never closed', '0,a,b,5" nail', "0,a,b"])
-def test_a_damaged_record_is_reported(spark, tmp_path, record):
+def test_a_damaged_record_is_reported(spark, tmp_path, file_size, record):
     # The first record is damaged on purpose.
     (tmp_path / "posts.csv").write_text("\n".join([record, *(f"{number},a,b,fine" for number in range(1, 1000))]))
     with pytest.raises(Exception, match=f"Damaged CSV record in .*posts.csv: {record}"):
-        read_quoted_csv(spark, str(tmp_path)).where("text <> ''").collect()
+        prepare_posts(read_quoted_csv(spark, str(tmp_path))).collect()
 
 
-def test_one_file_is_read_by_many_tasks_wherever_its_blocks_end(spark, tmp_path):
+def test_one_file_is_read_by_many_tasks_wherever_its_blocks_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_corpus, "MAX_WHOLE_FILE_BYTES", 1500)
     texts = ["line\n" * (number % 7) + '"end"' for number in range(300)] + ["long\n" * 2000]
     records = [f'{number},a,b,"{text.replace('"', '""')}"\n' for number, text in enumerate(texts)]
     (tmp_path / "posts.csv").write_text("".join(records))

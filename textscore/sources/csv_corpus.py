@@ -8,6 +8,9 @@ from textscore.operators.frames import parallelism, with_once
 
 COLUMNS = ("id", "entity", "sentiment", "text")
 
+# Spark does not split files up to this size.
+MAX_WHOLE_FILE_BYTES = 2**22
+
 # A longer stretch between two quotes is taken for damage, before it can fill an executor's memory.
 MAX_RECORD_BYTES = 2**26
 
@@ -33,12 +36,22 @@ def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
     A damaged record, such as one with an unclosed quote, fails the read with an error that shows it. Unlike Spark's
     ``multiLine`` mode, this splits a large file over many tasks.
     """
-    parsed = parse_csv_records(_records(spark, path))
-    return parsed.where(F.col("well_formed") | _refusal(F.col("csv_text"))).select(*COLUMNS)
+    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_WHOLE_FILE_BYTES)
+    records = (_records_by_file if large_files.isEmpty() else _records_by_block)(spark, path)
+    records = records.withColumn("csv_text", F.regexp_replace("csv_text", r"\r\z", "")).where("csv_text <> ''")
+    post = F.when(F.col("well_formed"), F.struct(*COLUMNS)).otherwise(_refusal())
+    return with_once(parse_csv_records(records), "post", post).select("post.*")
+
 
+def _records_by_file(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file`` and ``csv_text`` of each record, without a shuffle, for files that are too small to be split."""
+    records = F.regexp_extract_all("value", F.lit(r'\G(?:\A﻿)?((?:[^"\n]++|"[^"]*+"?)*+)\n?'), 1)
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file"), F.explode_outer(records).alias("csv_text"))
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` and ``csv_text`` of each record.
+
+def _records_by_block(spark: SparkSession, path: str) -> DataFrame:
+    """The same records for files of any size.
 
     A record of several lines starts and ends with the only two of them that have an odd number of quotes. So the
     number of odd lines before a line tells which record it belongs to, and each block of a file can count its own.
@@ -64,16 +77,15 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("record_no", record_no)
         .groupBy("file", "block", "record_no")
         .agg(joined("line_no").alias("csv_text"))
-        .where((F.octet_length("csv_text") <= MAX_RECORD_BYTES) | _refusal(F.col("csv_text")))
+        .where((F.octet_length("csv_text") <= MAX_RECORD_BYTES) | _refusal())
         .repartition(parallelism(spark), "file", "record_no")
         .groupBy("file", "record_no")
-        .agg(F.regexp_replace(joined("block"), r"\r\z", "").alias("csv_text"))
-        .where("csv_text <> ''")
+        .agg(joined("block").alias("csv_text"))
     )
 
 
-def _refusal(record: Column) -> Column:
-    return F.raise_error(F.concat(F.lit("Damaged CSV record in "), "file", F.lit(": "), F.substring(record, 1, 200)))
+def _refusal() -> Column:
+    return F.raise_error(F.concat(F.lit("Damaged CSV record in "), "file", F.lit(": "), F.substring("csv_text", 1, 99)))
 
 
 def write_labeled_csv(posts: DataFrame, path: str) -> None:
@@ -98,8 +110,7 @@ def parse_csv_records(records: DataFrame) -> DataFrame:
     fields = F.regexp_extract_all(F.concat("csv_text", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     is_whole = F.octet_length(F.array_join("fields", ",")) == F.octet_length("csv_text")
     has_valid_id = value(0).isNull() | parse_id(value(0)).isNotNull()
-    judged = with_once(records, "fields", fields).withColumn(
-        "well_formed", F.coalesce((F.size("fields") == len(COLUMNS)) & is_whole & has_valid_id, F.lit(False))
-    )
+    well_formed = F.coalesce((F.size("fields") == len(COLUMNS)) & is_whole & has_valid_id, F.lit(False))
+    judged = with_once(with_once(records, "fields", fields), "well_formed", well_formed)
     values = {column: F.when(F.col("well_formed"), value(place)) for place, column in enumerate(COLUMNS)}
     return judged.withColumns(values | {"id": parse_id(values["id"])}).drop("fields")
