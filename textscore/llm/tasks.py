@@ -23,6 +23,8 @@ from textscore.llm.rows import unused_name
 SLICE_BYTES = 2**21
 SLICE_ROWS = 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipping = threading.Lock()
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -42,10 +44,20 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python one slice at a time, unless its user has chosen a batch size in bytes.
+
+    Spark's default is made for short rows. A batch of documents reaches tens of megabytes, and each task holds several
+    copies of it outside the heap, where Spark neither counts nor spills them.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive row ranges of about ``SLICE_BYTES`` of text. A longer text is never split."""
     sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES // SLICE_ROWS)
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
@@ -57,6 +69,7 @@ def with_text_columns(
     Only the text leaves the JVM, and there is no shuffle. Columns of the same names are replaced.
     """
     ship_library(df.sparkSession)
+    bound_batches(df.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -79,6 +92,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
     ship_library(df.sparkSession)
+    bound_batches(df.sparkSession)
     return df.mapInArrow(transform, schema)
 
 
