@@ -76,6 +76,15 @@ def test_salting_splits_hot_keys_copies_few_rows_and_changes_no_result(spark, ho
     assert_same_rows(salted.collect(), rows.join(table, "key", how).collect())
 
 
+def test_the_sample_for_salting_does_not_grow_with_the_data(spark):
+    sizes = []
+    for n_rows in (30_000_000, 120_000_000):
+        sample = sample_for_salting(spark.range(n_rows), n_rows).selectExpr("IF(id % 3 = 0, 7, id) AS key")
+        assert set(HotKeys.among(sample, "key").n_pieces) == {7}
+        sizes.append(sample.count())
+    assert sizes[1] == pytest.approx(sizes[0], rel=0.1)
+
+
 def test_a_few_tight_ranges_cover_the_keys_of_a_batch(spark):
     keys = [None, -(2**63), -5, 0, 7, 7, *range(10**9, 10**9 + 50), *[10**power for power in range(2, 8)], 2**63 - 1]
     batch = BatchKeys.of(small_table(spark, [(key,) for key in keys], "id bigint"), "id")

@@ -64,4 +64,4 @@ class BatchKeys:
         """The keys to salt in a join with such a side. If that is broadcast, the batch is not shuffled and has none."""
         if self.n_rows <= MAX_BROADCAST_ROWS:
             return HotKeys(self.column)
-        return HotKeys.among(sample_for_salting(self.keys), self.column)
+        return HotKeys.among(sample_for_salting(self.keys, self.n_rows), self.column)

@@ -13,13 +13,18 @@ from textscore.operators.frames import parallelism, small_table
 
 SALT = "salt"
 
-_SAMPLED_SHARE = 0.02
+_MAX_SAMPLED_SHARE = 0.02
+_SAMPLED_PER_PIECE = 1000
 _PIECES_PER_TASK = 4
 
 
-def sample_for_salting(rows: DataFrame) -> DataFrame:
-    """Enough rows to find hot keys in. Take them before any costly step, which then runs on the sample alone."""
-    return rows.sample(_SAMPLED_SHARE, seed=0)
+def sample_for_salting(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Enough rows to find hot keys in. Take them before any costly step, which then runs on the sample alone.
+
+    Pass ``n_rows`` where it is known or cheap to count. The sample then grows with the cluster and not with the data.
+    """
+    enough = _SAMPLED_PER_PIECE * _PIECES_PER_TASK * parallelism(rows.sparkSession)
+    return rows.sample(min(_MAX_SAMPLED_SHARE, enough / (n_rows or 1)), seed=0)
 
 
 @dataclass(frozen=True)

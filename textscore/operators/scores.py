@@ -40,7 +40,7 @@ def match_scores(scores: DataFrame, messages: DataFrame) -> DataFrame:
 
 def hot_score_ids(records: DataFrame) -> HotKeys:
     """The ids that dominate a score log, found by decoding a small sample of it."""
-    return HotKeys.among(decode_scores(sample_for_salting(records)), "id")
+    return HotKeys.among(decode_scores(sample_for_salting(records, records.count())), "id")
 
 
 def _look_up(scores: DataFrame, stored: DataFrame, hot: HotKeys, how: str) -> DataFrame:
