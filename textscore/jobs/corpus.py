@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from textscore import schemas
 from textscore.folders import Folder
-from textscore.operators.frames import concurrently
+from textscore.operators.frames import cached
 from textscore.sources.csv_corpus import COLUMNS, parse_csv_records
 from textscore.sources.parts import PartTable
 
@@ -19,10 +19,7 @@ class CorpusTable:
 
     def load(self, delivery: str, records: DataFrame) -> None:
         """Add a named delivery of ``record_id, csv_text`` rows. Loading the same delivery again adds nothing."""
-        parsed = parse_csv_records(records)
-        posts = parsed.where("well_formed").select("record_id", *COLUMNS)
-        rejected = parsed.where(~F.col("well_formed")).select("record_id", "csv_text")
-        concurrently(
-            records.sparkSession,
-            [lambda: self.posts.append(delivery, posts), lambda: self.quarantine.append(delivery, rejected)],
-        )
+        is_damaged = ~F.col("well_formed")
+        with cached(parse_csv_records(records).withColumn("csv_text", F.when(is_damaged, F.col("csv_text")))) as parsed:
+            self.posts.append(delivery, parsed.where("well_formed").select("record_id", *COLUMNS))
+            self.quarantine.append(delivery, parsed.where(is_damaged).select("record_id", "csv_text"))

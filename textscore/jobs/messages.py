@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 
 from textscore.folders import Folder, stage
 from textscore.operators import events
-from textscore.operators.frames import concurrently
+from textscore.operators.frames import cached, concurrently
 from textscore.operators.messages import json_lines, label_moves, score_messages, with_stored_score
 from textscore.operators.model import Model
 from textscore.operators.ordering import assign_ids
 from textscore.operators.recovery import recovered_messages
-from textscore.operators.scores import (
-    apply_newer_scores,
-    apply_scores,
-    flag_unknown_ids,
-    hot_score_ids,
-    with_no_score_position,
-)
+from textscore.operators.salting import HotKeys, sample_for_salting
+from textscore.operators.scores import apply_newer_scores, apply_scores, flag_unknown_ids, with_no_score_position
 from textscore.operators.submissions import (
     build_message_rows,
     is_accepted,
@@ -56,15 +51,11 @@ def merge_score_log(
     messages: DataFrame, records: DataFrame, target: MessageTable, quarantine: Folder, run: str
 ) -> None:
     """Write the messages to ``target`` with a whole score log merged in; set aside the records that do not apply."""
-
-    def merge() -> None:
-        target.fill(apply_scores(messages, events.usable_scores(records)))
-
-    def report() -> None:
-        judged = flag_unknown_ids(events.decode_scores(records), messages, hot_score_ids(records))
-        record_quarantine(quarantine).append(run, events.rejected_records(judged))
-
-    concurrently(quarantine.spark, [merge, report])
+    with cached(events.decode_scores(records)) as decoded:
+        merged = apply_scores(messages, decoded.where(events.is_ok()))
+        rejected = events.rejected_records(_judged_scores(decoded, messages))
+        writes = [lambda: target.fill(merged), lambda: record_quarantine(quarantine).append(run, rejected)]
+        concurrently(quarantine.spark, writes)
 
 
 def rebuild(message_records: DataFrame, score_records: DataFrame, target: MessageTable, quarantine: Folder) -> None:
@@ -74,10 +65,15 @@ def rebuild(message_records: DataFrame, score_records: DataFrame, target: Messag
     """
     announced = stage(events.with_message_ids(events.decode_messages(message_records)))
     messages = with_no_score_position(recovered_messages(announced.where(events.is_ok())))
-    target.fill(apply_newer_scores(messages, events.usable_scores(score_records)))
-    scores = flag_unknown_ids(events.decode_scores(score_records), target.scan_messages(), hot_score_ids(score_records))
-    for name, judged in {"messages": announced, "scores": scores}.items():
-        record_quarantine(quarantine / name).append("rebuild", events.rejected_records(judged))
+    with cached(events.decode_scores(score_records)) as decoded:
+        target.fill(apply_newer_scores(messages, decoded.where(events.is_ok())))
+        for name, judged in {"messages": announced, "scores": _judged_scores(decoded, target.scan_messages())}.items():
+            record_quarantine(quarantine / name).append("rebuild", events.rejected_records(judged))
+
+
+def _judged_scores(decoded: DataFrame, messages: DataFrame) -> DataFrame:
+    """``flag_unknown_ids`` for cached records. Counting them also fills the cache for the jobs that follow."""
+    return flag_unknown_ids(decoded, messages, HotKeys.among(sample_for_salting(decoded, decoded.count()), "id"))
 
 
 def backfill(messages: DataFrame, model: Model, target: MessageTable) -> None:
@@ -108,12 +104,8 @@ def republish_unscored(messages: DataFrame, log: Log, run: str) -> None:
 
 def publish_direct(requests: DataFrame, log: Log, quarantine: Folder, run: str) -> None:
     """Publish ready-made events from ``payload`` without validating or storing them. Only non-objects are refused."""
-    decoded = events.decode_messages(requests)
     is_refused = F.col("status") == events.MALFORMED
-    concurrently(
-        quarantine.spark,
-        [
-            lambda: log.publish(run, events.encode_messages(decoded.where(~is_refused))),
-            lambda: record_quarantine(quarantine).append(run, events.rejected_records(decoded.where(is_refused))),
-        ],
-    )
+    payload_if_refused = F.when(is_refused, F.col("payload"))
+    with cached(events.decode_messages(requests).withColumn("payload", payload_if_refused)) as decoded:
+        record_quarantine(quarantine).append(run, events.rejected_records(decoded.where(is_refused)))
+        log.publish(run, events.encode_messages(decoded.where(~is_refused)))
