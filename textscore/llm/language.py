@@ -154,16 +154,20 @@ def _unit_weights(grams: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.
 
 
 def _fit_language(texts: pa.Table, idf: np.ndarray, config: LanguageConfig) -> pa.Table:
-    texts = texts.sort_by("draw")
-    vectors, bands = np.zeros((texts.num_rows, _N_FEATURES), np.float32), np.zeros(texts.num_rows)
-    for row, (grams, counts) in enumerate(zip(texts["grams"].to_numpy(), texts["counts"].to_numpy())):
-        vectors[row, grams], bands[row] = _unit_weights(grams, counts, idf), np.round(np.log2(counts.sum()))
+    vectors, bands = [], np.zeros(texts.num_rows)
+    for place, row in enumerate(np.argsort(texts["draw"].to_numpy())):
+        grams, counts = (texts[name][row].values.to_numpy() for name in ("grams", "counts"))
+        vectors.append((grams, _unit_weights(grams, counts, idf)))
+        bands[place] = np.round(np.log2(counts.sum()))
 
     clusters = np.arange(len(vectors)) % config.centroids_per_language
     for _ in range(_KMEANS_ROUNDS):
-        sums = (np.unique(clusters)[:, None] == clusters).astype(np.float32) @ vectors
+        sums = np.zeros((config.centroids_per_language, _N_FEATURES), np.float32)
+        for cluster, (grams, weights) in zip(clusters, vectors):
+            sums[cluster, grams] += weights
+        sums = sums[np.unique(clusters)]
         centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        cosines = vectors @ centroids.T
+        cosines = np.array([centroids.take(grams, axis=1) @ weights for grams, weights in vectors])
         clusters = cosines.argmax(axis=1)
 
     seen = np.unique(bands)

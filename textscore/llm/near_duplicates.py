@@ -5,16 +5,15 @@
 2. Inverted lists of the retained values give the overlaps between sketches. A document is left out of the lists of its
    commonest values, as many as a near duplicate is sure to outlast, so stock phrases produce no candidates.
 3. The sketch of a candidate pair's union estimates its similarity. Pairs that pass are gathered into families.
-4. Each family's texts are fetched once, and exact Jaccard similarity on the spelled-out shingles decides the links.
+4. Each family's texts are fetched once, and exact Jaccard similarity on the unhashed shingles decides the links.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
-from itertools import accumulate, count
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from textscore.folders import stage
 from textscore.llm.components import connect_within_groups, unite
 from textscore.llm.rows import having_ids, identified_texts, join_summary, one_per_id
 from textscore.llm.tasks import with_text_columns
-from textscore.llm.words import distinct, shingle_hashes, shingle_set
+from textscore.llm.words import sets_by_text, shingle_hashes, shingle_numbers
 
 # Candidates must meet in this many lists, which unrelated documents hardly ever do.
 _LIST_OVERLAP = 3
@@ -110,8 +109,7 @@ def drop_near_duplicates(
 
 def _sketch(texts: pa.Array, config: NearDuplicateConfig) -> dict:
     rows, hashes = shingle_hashes(texts, config.shingle_words)
-    values = (hashes >> 1).astype(np.int64)
-    sets = [distinct(own) for own in np.split(values, np.searchsorted(rows, np.arange(1, len(texts))))]
+    sets = sets_by_text(rows, (hashes >> 1).astype(np.int64), len(texts))
     return {
         "n_shingles": [len(own) for own in sets],
         "set_digest": [xxhash.xxh3_128_digest(own) for own in sets],
@@ -169,7 +167,7 @@ def _verify(families: DataFrame, sketches: DataFrame, texts: DataFrame, config:
 
 def _overlap_matrix(sets: Sequence[np.ndarray]) -> np.ndarray:
     """The sizes of the intersections of a tile's sets, above the diagonal."""
-    owners = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(own) for own in sets])
     _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = counts > 1
     owners, columns = owners[is_shared[codes]], (np.cumsum(is_shared) - 1)[codes[is_shared[codes]]]
@@ -208,8 +206,8 @@ def _union_sketch_passes(left: np.ndarray, right: np.ndarray, config: NearDuplic
 
 
 def _link_exactly(texts: Sequence[bytes], roots: np.ndarray, config: NearDuplicateConfig) -> np.ndarray:
-    numbers = defaultdict(count().__next__)
-    sets = [np.fromiter(map(numbers.__getitem__, shingle_set(text, config.shingle_words)), np.int32) for text in texts]
+    utf8 = pa.array(texts, pa.large_binary()).view(pa.large_string())
+    sets = sets_by_text(*shingle_numbers(utf8, config.shingle_words), len(texts))
     sizes, overlaps = np.array([len(own) for own in sets]), _overlap_matrix(sets)
     is_linked = [config.reaches(row.astype(np.int64), size + sizes - row) for size, row in zip(sizes, overlaps)]
     return unite(roots, *np.nonzero(is_linked))

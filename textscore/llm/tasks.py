@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, a bounded slice of the rows at a time."""
 
+import ctypes
 import io
+import sys
 import threading
 import uuid
 import zipfile
@@ -78,12 +80,15 @@ def with_text_columns(
         return pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
 
     @F.arrow_udf(struct)
-    def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array([of_slice(texts[rows]) for rows in slices(texts)], pa.struct(fields)).combine_chunks()
+    def of_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [of_slice(texts[rows]) for rows in slices(texts)]
+            yield pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
+        release_spare_memory()
 
     # Spark would copy a deterministic function into every filter on its result, and so run it twice.
     result = unused_name(df)
-    computed = df.withColumn(result, of_batch.asNondeterministic()(F.col(text_col).cast("string")))
+    computed = df.withColumn(result, of_task.asNondeterministic()(F.col(text_col).cast("string")))
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
@@ -93,7 +98,19 @@ def map_batches(
     """``mapInArrow`` for functions that use this library."""
     ship_library(df.sparkSession)
     bound_batches(df.sparkSession)
-    return df.mapInArrow(transform, schema)
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        release_spare_memory()
+
+    return df.mapInArrow(of_task, schema)
+
+
+def release_spare_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its tasks, and would keep the peak of each allocator."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -18,7 +18,7 @@ from textscore.llm.words import Words
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 150_000
 _REMEMBERED_CHARS = 32
 
 # Latin-1 letters, which no Unicode normalisation joins to anything, and then ASCII punctuation.

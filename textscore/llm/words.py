@@ -66,10 +66,25 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     return words.rows[is_start], mix(shingles[is_start])
 
 
-def shingle_set(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
-    """The same shingles of one UTF-8 text, spelled out."""
-    words = text.lower().split()
-    return set(zip(*(words[place:] for place in range(min(shingle_words, len(words))))))
+def shingle_numbers(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same shingles without hashing: within one call, two get the same number only if they have the same words."""
+    words = Words.of(pc.ascii_lower(texts))
+    n_words, counts = len(words.codes), words.count()
+    codes, n_codes = np.pad(words.codes + 1, (0, shingle_words)), len(words.vocabulary) + 1
+    n_ahead = np.cumsum(counts)[words.rows] - np.arange(n_words)
+    shingles = np.zeros(n_words, np.int64)
+    for place in range(shingle_words):
+        if shingles.max(initial=0) >= np.iinfo(np.int64).max // n_codes:
+            shingles = np.searchsorted(distinct(shingles), shingles)
+        shingles *= n_codes
+        shingles += codes[place : place + n_words] * (n_ahead > place)
+    is_start = n_ahead >= np.minimum(counts, shingle_words)[words.rows]
+    return words.rows[is_start], shingles[is_start]
+
+
+def sets_by_text(rows: np.ndarray, values: np.ndarray, n_texts: int) -> list[np.ndarray]:
+    """The ``distinct`` values of each text. ``rows`` gives the text of each value, in rising order."""
+    return [distinct(own) for own in np.split(values, np.searchsorted(rows, np.arange(1, n_texts)))]
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
