@@ -30,6 +30,27 @@ def test_all_marginals_are_met_however_the_rows_are_divided(spark):
     assert again == drawn.doc_id[drawn.sampled].sum()
 
 
+def test_each_of_thousands_of_sources_has_its_own_target_beside_a_hot_one(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "if(id < 1000, 'hot', string(id)) AS source", "10 AS n_tokens")
+    drawn = draw_mixture(docs, fit_mixture(docs, tempered_targets(docs, ["source"]))).toPandas()
+    of_small = 1500 / (2000 + 1000**0.5)
+    expected = [of_small / 1000**0.5] * 1000 + [of_small] * 2000
+    assert [*drawn.sort_values("doc_id").probability] == pytest.approx(expected)
+
+
+def test_raking_on_the_cluster_equals_raking_in_memory(spark):
+    sizes = {"hot": 9000, "empty": 0, None: 400} | {f"s{n}": 100 + n for n in range(400)}
+    cells = [(source, lang, size) for source, size in sizes.items() for lang in ("en", "de", "unwanted", None)]
+    cells.append(("scarce", "en", 1))
+    rows = [(n, source, lang, size * (20 + n % 3)) for n, (source, lang, size) in enumerate(cells)]
+    docs = small_table(spark, rows, "doc_id bigint, source string, lang string, n_tokens bigint")
+    targets = {"lang": {"en": 0.4, "de": 0.3, "unwanted": 0, "absent": 0.1}, **tempered_targets(docs, ["source"])}
+    mixtures = [fit_mixture(docs, targets, 0.2), fit_mixture(docs, targets, 0.2, max_local_cells=0)]
+    local, joined = (dict(draw_mixture(docs, mix).select("doc_id", "probability").collect()) for mix in mixtures)
+    assert joined == pytest.approx(local) and (min(local.values()), max(local.values())) == (0, 1)
+    assert [mix.largest_gap for mix in mixtures] == pytest.approx([0.1, 0.1])
+
+
 def test_raking_keeps_the_odds_between_cells():
     values, shares = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.array([0.5, 0.5])] * 2
     a, b, c, d = rake(np.array([50.0, 10, 20, 20]), values, shares, keep_share=0.1)
@@ -46,7 +67,10 @@ def test_a_scarce_value_gives_all_it_has_and_an_unwanted_one_nothing():
     [
         ([], {}),
         ([(1, "a", 0), (2, None, None)], {}),
-        ([(1, "a", 8), (1, "a", 8), (None, "b", 4), (2, None, 4), (3, "b", None), (4, "c", -1)], {"a": 0.5, "b": 0.25}),
+        (
+            [(1, "a", 8), (1, "a", 8), (None, "b", 4), (2, None, 4), (3, "b", None), (4, "c", -1)],
+            {"a": 0.5, "b": 0.25, None: 0.25},
+        ),
     ],
     ids=["empty", "no tokens", "nulls and repeats"],
 )
@@ -54,7 +78,8 @@ def test_odd_rows_all_get_a_probability(spark, rows, shares):
     docs = with_clashing_columns(small_table(spark, rows, "doc_id bigint, source string, n_tokens bigint"))
     targets = tempered_targets(docs, ["source"])
     drawn = draw_mixture(docs, fit_mixture(docs, targets))
-    assert targets == {"source": shares} and drawn.columns == [*docs.columns, "probability", "sampled"]
+    assert {column: dict(table.collect()) for column, table in targets.items()} == {"source": shares}
+    assert drawn.columns == [*docs.columns, "probability", "sampled"]
     assert sum(0 <= row.probability <= 1 and row.sampled is not None for row in drawn.collect()) == len(rows)
 
 

@@ -1,31 +1,33 @@
 """Sampling a corpus so that its tokens meet target shares by source, language and topic at once.
 
-Spark sums the tokens of every combination of values. Iterative proportional fitting rakes that small table to all the
+Spark sums the tokens of every combination of values. Iterative proportional fitting rakes that table to all the
 marginals, which gives each combination a probability, and every document is then drawn with its combination's.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscore.folders import scratch_folder, stage
 from textscore.llm.rows import unused_name
 from textscore.llm.tasks import with_text_columns
 from textscore.llm.words import Words
-from textscore.operators.bounded import broadcast_if_small, collect_at_most
+from textscore.operators.bounded import broadcast_if_small
 from textscore.operators.frames import small_table
 
-# For each column, the share of the tokens that each of its values is to have. Shares that add up to more than 1 are
-# scaled down. All other values, null included, together get what is left of 1.
-type Targets = Mapping[str, Mapping[str, float]]
+# For each column, the share of the tokens that each of its values is to have, as a mapping or as a table of ``value``
+# and ``share`` with one row per value. Shares that add up to more than 1 are scaled down. All other values count as
+# null, which gets what is left of 1 besides any share of its own.
+type Targets = Mapping[str, Mapping[str, float] | DataFrame]
 
-MAX_CELLS = 1_000_000
+MAX_LOCAL_CELLS = 1_000_000
 
 _MAX_ROUNDS = 1000
 _TOLERANCE = 1e-9
@@ -34,16 +36,26 @@ _KEYWORD_LETTERS = 7
 
 @dataclass(frozen=True)
 class Mixture:
-    """The probability of each combination of values, by the number that ``_cell`` gives it.
+    """A table with the ``probability`` of each of the ``n_cells`` combinations of values, by their ``_keys``.
 
     ``largest_gap`` is the largest difference between a target share and the expected one; 0 if all targets can be met.
     """
 
     targets: Targets
-    probabilities: Mapping[int, float]
+    probabilities: DataFrame
+    n_cells: int
     largest_gap: float
 
 
+@dataclass(frozen=True)
+class _Shares:
+    """The targets of a column, adding up to 1: a table of the ``named`` values, and the share of the ``rest``."""
+
+    named: DataFrame
+    rest: float
+    n_values: int
+
+
 def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8, text_col: str = "text") -> DataFrame:
     """Add or replace ``n_tokens`` and ``topic``, for corpora that come without them.
 
@@ -66,38 +78,46 @@ def _profile(texts: pa.Array, n_topics: int) -> dict:
 
 
 def tempered_targets(
-    docs: DataFrame, columns: Sequence[str], exponent: float = 0.5, max_values: int = 300, tokens_col: str = "n_tokens"
+    docs: DataFrame, columns: Sequence[str], exponent: float = 0.5, tokens_col: str = "n_tokens"
 ) -> Targets:
     """Targets in proportion to each value's tokens raised to ``exponent``, which favours the smaller values.
 
-    The ``max_values`` largest values of a column get a share of their own. The rest, with null, count as one value.
+    Every value that has tokens, null too, gets a share of its own, however many values there are.
     """
-    total = docs.agg(F.sum(_tokens(tokens_col))).first()[0] or 0
     targets = {}
     for column in columns:
         sums = docs.groupBy(F.col(column).cast("string").alias("value")).agg(F.sum(_tokens(tokens_col)).alias("n"))
-        largest = dict(sums.where("value IS NOT NULL AND n > 0").orderBy(F.desc("n"), "value").take(max_values))
-        whole = sum(n**exponent for n in (*largest.values(), total - sum(largest.values())) if n)
-        targets[column] = {value: n**exponent / whole for value, n in largest.items()}
+        weights = stage(sums.where("n > 0").select("value", F.pow("n", exponent).alias("weight")))
+        whole = weights.agg(F.sum("weight")).first()[0] or 1
+        targets[column] = weights.select("value", (F.col("weight") / whole).alias("share"))
     return targets
 
 
-def fit_mixture(docs: DataFrame, targets: Targets, keep_share: float = 0.5, tokens_col: str = "n_tokens") -> Mixture:
+def fit_mixture(
+    docs: DataFrame,
+    targets: Targets,
+    keep_share: float = 0.5,
+    tokens_col: str = "n_tokens",
+    max_local_cells: int = MAX_LOCAL_CELLS,
+) -> Mixture:
     """Find probabilities with which the sample is expected to have ``keep_share`` of all tokens, in the target shares.
 
     No document is drawn twice, so a value with too few tokens gives all it has, and the others make up for it. Null
-    and negative token counts are 0, and repeated rows all count.
+    and negative token counts are 0, and repeated rows all count. Up to ``max_local_cells`` combinations are raked in
+    memory, which spares Spark jobs in every pass. More are raked by the cluster, with the same result.
     """
-    if not 0 < keep_share <= 1 or any(share < 0 for shares in targets.values() for share in shares.values()):
-        raise ValueError("keep_share must be above 0 and at most 1, and no target may be negative.")
-    sums = docs.groupBy(_cell(targets).alias("cell")).agg(F.sum(_tokens(tokens_col)))
-    cells, tokens = np.array(sorted(collect_at_most(sums, MAX_CELLS, "combinations")), np.int64).reshape(-1, 2).T
-    shares = [_with_rest(list(named.values())) for named in targets.values()]
-    values = np.unravel_index(cells, [len(of_column) for of_column in shares])
-    probabilities = rake(tokens.astype(float), values, shares, keep_share)
-    drawn = tokens * probabilities
-    gaps = [np.bincount(v, drawn, len(wanted)) / (drawn.sum() or 1) - wanted for v, wanted in zip(values, shares)]
-    return Mixture(targets, dict(zip(cells.tolist(), probabilities.tolist())), float(abs(np.concatenate(gaps)).max()))
+    if not 0 < keep_share <= 1:
+        raise ValueError("keep_share must be above 0 and at most 1.")
+    keys, shares = _keys(targets), [_with_rest(docs.sparkSession, named) for named in targets.values()]
+    cells = docs.groupBy(*(key.alias(name) for name, key in keys.items()))
+    cells = cells.agg(F.sum(_tokens(tokens_col)).cast("double").alias("tokens"))
+    for n, (key, wanted) in enumerate(zip(keys, shares)):
+        named = broadcast_if_small(wanted.named.toDF(f"value_{n}", f"share_{n}"), wanted.n_values)
+        cells = cells.join(named, F.col(key) == F.col(f"value_{n}"), "left").fillna(wanted.rest, f"share_{n}")
+    cells = stage(cells)
+    n_cells = cells.count()
+    raked = (_rake_in_memory if n_cells <= max_local_cells else _rake_with_joins)(cells, shares, keep_share)
+    return Mixture(targets, raked.select(*keys, "probability"), n_cells, _largest_gap(raked, shares))
 
 
 def rake(
@@ -123,14 +143,16 @@ def rake(
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0, id_col: str = "doc_id") -> DataFrame:
-    """Add or replace each row's ``probability`` and whether it is ``sampled``, without a shuffle.
+    """Add or replace each row's ``probability`` and whether it is ``sampled``.
 
     The draw is a hash of the id and the seed, so a task that runs again decides the same. Rows with the same id, or
-    with none, share one draw. A combination of values that the mixture was not fitted on has probability 0.
+    with none, share one draw. A combination of values that the mixture was not fitted on has probability 0. Rows are
+    shuffled only if the combinations are too many to broadcast.
     """
-    name, entries = unused_name(docs), list(mixture.probabilities.items())
-    table = small_table(docs.sparkSession, entries, "cell bigint, probability double").select(F.struct("*").alias(name))
-    joined = docs.join(broadcast_if_small(table, len(entries)), _cell(mixture.targets) == F.col(name).cell, "left")
+    name = unused_name(docs)
+    table = broadcast_if_small(mixture.probabilities.select(F.struct("*").alias(name)), mixture.n_cells)
+    is_same = [key.eqNullSafe(F.col(name)[field]) for field, key in _keys(mixture.targets).items()]
+    joined = docs.join(table, is_same, "left")
     probability = F.coalesce(F.col(name).probability, F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(id_col, F.lit(f"mixture {seed}")), 11) / 2.0**53
     return joined.withColumns({"probability": probability, "sampled": draw < probability}).drop(name)
@@ -140,20 +162,92 @@ def _tokens(tokens_col: str) -> Column:
     return F.greatest(F.col(tokens_col).cast("long"), F.lit(0))
 
 
-def _cell(targets: Targets) -> Column:
-    """The number of a row's combination. In each column, 0 stands for the values that the targets do not name."""
-
-    def extended(cell: Column, column: str) -> Column:
-        named = F.lit([str(value) for value in targets[column]]).cast("array<string>")
-        place = F.coalesce(F.array_position(named, F.col(column).cast("string")), F.lit(0))
-        return cell * (len(targets[column]) + 1) + place
-
-    return reduce(extended, targets, F.lit(0).cast("long"))
-
-
-def _with_rest(shares: list[float]) -> np.ndarray:
-    named = math.fsum(shares)
-    return np.array([1 - named if named < 1 - _TOLERANCE else 0, *shares]) / max(named, 1)
+def _keys(targets: Targets) -> dict[str, Column]:
+    """The values that make up a row's combination. Those that a mapping of targets does not name are null."""
+
+    def key(column: str) -> Column:
+        value, named = F.col(column).cast("string"), targets[column]
+        return value if isinstance(named, DataFrame) else F.when(value.isin([*map(str, named)]), value)
+
+    return {f"key_{n}": key(column) for n, column in enumerate(targets)}
+
+
+def _with_rest(spark: SparkSession, shares: Mapping[str, float] | DataFrame) -> _Shares:
+    if not isinstance(shares, DataFrame):
+        rows = [(None if value is None else str(value), float(share)) for value, share in shares.items()]
+        shares = small_table(spark, rows, "value string, share double")
+    value, share = F.col("value").cast("string"), F.col("share").cast("double")
+    sums = shares.agg(F.count(value), F.min(share), F.sum(share), F.sum(F.when(value.isNull(), share))).first()
+    n_named, least, total, of_null = (number or 0 for number in sums)
+    if least < 0:
+        raise ValueError("No target may be negative.")
+    left, scale = 1 - total if total < 1 - _TOLERANCE else 0, max(total, 1)
+    named = shares.where(value.isNotNull()).select(value.alias("value"), (share / scale).alias("share"))
+    return _Shares(named, (of_null + left) / scale, n_named + 1)
+
+
+def _largest_gap(raked: DataFrame, shares: Sequence[_Shares]) -> float:
+    drawn = F.col("tokens") * F.col("probability")
+    total = raked.agg(F.sum(drawn)).first()[0] or 1
+    rests = [(n, None, wanted.rest) for n, wanted in enumerate(shares)]
+    terms = small_table(raked.sparkSession, rests, "column_no int, value string, share double")
+    for n, wanted in enumerate(shares):
+        terms = terms.union(wanted.named.select(F.lit(n), "value", "share"))
+        terms = terms.union(raked.select(F.lit(n), f"value_{n}", -drawn / total))
+    return terms.groupBy("column_no", "value").agg(F.sum("share").alias("gap")).agg(F.max(F.abs("gap"))).first()[0]
+
+
+def _rake_in_memory(cells: DataFrame, shares: Sequence[_Shares], keep_share: float) -> DataFrame:
+    table, values, wanted = cells.toArrow(), [], []
+    for n in range(len(shares)):
+        codes = table[f"value_{n}"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        values.append(codes)
+        wanted.append(table[f"share_{n}"].to_numpy()[np.unique(codes, return_index=True)[1]])
+    probabilities = rake(table["tokens"].to_numpy(), values, wanted, keep_share)
+    table = table.append_column("probability", pa.array(probabilities, pa.float64()))
+    return stage(cells.sparkSession.createDataFrame(table))
+
+
+def _rake_with_joins(cells: DataFrame, shares: Sequence[_Shares], keep_share: float) -> DataFrame:
+    """The steps of ``rake`` on a table of any size. Only single numbers leave the cluster."""
+    spark, tokens, weight = cells.sparkSession, F.col("tokens"), F.col("weight")
+    probability, supply = F.least(weight, F.lit(1.0)), F.sum(F.when(F.col("is_wanted"), tokens).otherwise(0))
+    budget = keep_share * (cells.agg(F.sum(tokens)).first()[0] or 0)
+    cells = cells.withColumn("is_wanted", reduce(and_, (F.col(f"share_{n}") > 0 for n in range(len(shares)))))
+    cells = cells.withColumn("weight", F.col("is_wanted").cast("double") * keep_share)
+    factors, drawn = [], F.sum(tokens * probability)
+    for n in range(len(shares)):
+        share = F.max(f"share_{n}")
+        level = _tokens_per_share(cells.groupBy(f"value_{n}").agg(share.alias("share"), supply.alias("supply")), budget)
+        factors.append(F.when(drawn > _TOLERANCE, F.least(share * level, supply) / drawn).otherwise(1))
+    scratch = scratch_folder(spark)
+    for pass_no in range(_MAX_ROUNDS):
+        cells = cells.withColumn("before", probability)
+        for n, (wanted, factor) in enumerate(zip(shares, factors)):
+            by_value = cells.groupBy(F.col(f"value_{n}").alias("value")).agg(factor.alias("factor"))
+            cells = cells.join(broadcast_if_small(by_value, wanted.n_values), F.expr(f"value_{n} <=> value"))
+            cells = cells.withColumn("weight", F.least(weight * F.col("factor"), F.lit(1 / _TOLERANCE)))
+            cells = cells.drop("value", "factor")
+        # Passes take turns between two folders, so neither the plan nor the scratch space grows with their number.
+        path = (scratch / f"weights-{pass_no % 2}").path
+        cells.write.parquet(path, mode="overwrite")
+        cells = spark.read.schema(cells.schema).parquet(path)
+        if cells.where(F.abs(probability - F.col("before")) > _TOLERANCE).isEmpty():
+            break
+    return cells.withColumn("probability", probability)
+
+
+def _tokens_per_share(values: DataFrame, budget: float) -> float:
+    """``_within_supply`` for a table: a value's goal is its ``share`` times this number, or its ``supply`` if less."""
+    share, supply, level = F.col("share"), F.col("supply"), 0.0
+    values, n_were_open = stage(values.where(share > 0)), None
+    while True:
+        is_open = share * level <= supply
+        sums = F.count_if(is_open), F.sum(F.when(is_open, share)), F.sum(F.when(is_open, 0).otherwise(supply))
+        n_open, open_share, given = values.agg(*sums).first()
+        if n_open in (0, n_were_open):
+            return level
+        level, n_were_open = max(level, (budget - given) / open_share), n_open
 
 
 def _within_supply(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
