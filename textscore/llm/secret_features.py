@@ -21,9 +21,11 @@ SECRET_NAMES = "password|passwd|passphrase|pwd|secret|token|key|credentials?|aut
 HARMLESS_NAMES = "sha|md5|commit|checksum|digest|hash|uuid|etag|integrity|revision|version|request|trace"
 PLACEHOLDERS = "example|sample|dummy|placeholder|changeme|redacted|your|insert|xxxx|todo"
 
-# What leads up to an assigned value, a bearer token or the password of a URL. Each starts with a rare character and
-# looks back from there, which is far cheaper than trying every name at every position.
-_ASSIGNMENT = rf"""[:=](?<=(?i:{SECRET_NAMES})["']?[ \t]{{0,3}}[:=])[=>]?[ \t]{{0,3}}["']?"""
+# What leads up to an assigned value, a bearer token or the password of a URL. An assignment starts where its name ends
+# and looks back only if a sign follows. That is far cheaper than trying every name at every position, and it also
+# sees a name that is itself a candidate.
+_SIGN = r"""[ \t]*+[:=][=>]?[ \t]*+["']?"""
+_ASSIGNMENT = rf"""(?=[ \t:=])(?<![ \t])(?=[ \t]*+[:=])(?<=(?i:{SECRET_NAMES})["']?){_SIGN}"""
 _BEARER = r"Bearer[ ]"
 _URL_USER = r"://[^\s:/@]{1,64}+:"
 _KNOWN = "|".join(KNOWN_FORMATS.values())
@@ -37,7 +39,7 @@ CANDIDATE = (
     rf"|(?<![\w+/-]){_LONG_CODE}"
 )
 # The part of a match of CANDIDATE that comes before the value.
-LEAD = rf"""^(?:{_URL_USER}|[:=][=>]?[ \t]{{0,3}}["']?|{_BEARER})?"""
+LEAD = rf"^(?:{_URL_USER}|{_SIGN}|{_BEARER})?"
 
 # Parts of the names in source code and settings, which every dictionary starts with.
 CODE_WORDS = """
@@ -70,6 +72,8 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
     """A candidate as an array of numbers: its length, transitions, dictionary coverage, path and neighbouring words."""
     length = F.greatest(F.length(value), F.lit(1))
     is_known = _membership(dictionary)
+    # Blanks that align a value do not take it any further from its name.
+    before = F.regexp_replace(before, r"[ \t]+", " ")
 
     def share(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
