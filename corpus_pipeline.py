@@ -13,7 +13,15 @@ from textscore.llm.cli import main
 from textscore.llm.language import fit_language_model, identify_language
 from textscore.llm.mixing import draw_mixture, with_tokens_and_topic
 from textscore.llm.near_duplicates import drop_near_duplicates
-from textscore.llm.queries import Corpus, packing_layout, starter_secret_model, tempered_mixture, token_profile
+from textscore.llm.packing import pack
+from textscore.llm.queries import (
+    SEQUENCE_TOKENS,
+    Corpus,
+    starter_secret_model,
+    tempered_mixture,
+    token_pieces,
+    token_profile,
+)
 from textscore.llm.secret_scan import REDACTED, redact_secrets
 
 
@@ -57,9 +65,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its place in a sequence of 4,096 tokens.
 
+    Pieces carry their token ``ids``, so ``assemble_sequences`` needs nothing else to put the sequences together.
     A null or empty text is one end token. Rows without an id go, and a repeated id is packed once.
     """
-    return packing_layout(docs)
+    return pack(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -1,10 +1,18 @@
 """The corpus pipeline, stage by stage, on a corpus with planted cases."""
 
+import os
 import random
+from pathlib import Path
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, edited, prose, with_clashing_columns
 from textscore.folders import stage
+from textscore.llm.packing import assemble_sequences
+from textscore.llm.queries import END_ID, TOKENIZER_NAME
+from textscore.llm.tokens import TOKEN
 from textscore.operators.frames import small_table
 
 # A made-up password that opens nothing.
@@ -37,6 +45,18 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_the_rest(spark):
     assert max(row.offset + row.length for row in packed) <= 4096
 
 
+def test_the_packed_pieces_alone_give_the_training_sequences(spark):
+    texts = ["password=[REDACTED] end", prose(random.Random(0), 5000), ""]
+    docs = small_table(spark, [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)], DOCUMENTS)
+    packed = stage(corpus_pipeline.pack_sequences(spark, docs, ""))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, TOKEN) for row in assemble_sequences(packed).collect()}
+    found = [[] for _ in texts]
+    for row in packed.orderBy("piece").collect():
+        found[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_NAME))
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for text in texts]
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     small_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -68,14 +68,18 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents stands in its sequence, with a checksum of its token ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents in pieces that fit a sequence, each with its token ids and their checksum.
 
     The folder of the tokenizer defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_NAME)
-    pieces = tokenize_pieces(docs, tokenizer_file, END_ID, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return tokenize_pieces(docs, tokenizer_file, END_ID, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of the documents stands in its sequence, with a checksum in place of its token ids."""
+    return pack(token_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
